@@ -6,6 +6,7 @@ minimised by solving for the two sets in turn. A moving-average term only change
 which leaves a search along that one coefficient.
 """
 
+import math
 from itertools import product
 
 import numpy as np
@@ -19,6 +20,9 @@ from wattloom.settings import SEASON_HOURS, Order
 # Series are solved side by side, this many at a time, which keeps their lags in the CPU cache.
 _BLOCK = 256
 _MOST_SWEEPS = 2000
+# Either polynomial can absorb a trend or a cycle, and each choice is a local minimum. So each in
+# turn starts from these, which remove nothing, a level, a trend, or a cycle of 2, 3, 4 or 6 steps.
+_CYCLES = ((1,), (1, -1), (1, -2, 1), (1, 1), (1, 0, -1), (1, 2, 1), (1, 1, 1), (1, 0, 1), (1, -1, 1))
 _MA_GRID = np.sin(np.linspace(-np.pi / 2, np.pi / 2, 13))
 _MA_REFINEMENTS = 14
 _GOLDEN_STEP = (3 - 5**0.5) / 2
@@ -93,12 +97,12 @@ def _fit(series: pa.Array, p: int, q: int, seasonal_p: int, warm_up: int, exact:
 
         def deviance(trial: np.ndarray) -> np.ndarray:
             _, moments, log_spread = moments_at(trial)
-            least = _alternate(moments, hourly, daily, tolerance=1e-9)[2]
+            least = _alternate(moments, daily, tolerance=1e-9)[2]
             return n_residuals * np.log(least.clip(1e-300)) + log_spread
 
         ma = _search(deviance, len(values))
         columns, moments, log_spread = moments_at(ma)
-        hourly, daily, _ = _alternate(moments, hourly, daily)
+        hourly, daily, _ = _alternate(moments, daily)
     # Residuals are formed directly: the moments would lose a nearly perfect fit in rounding.
     weights = (daily[:, :, None] * hourly[:, None, :]).reshape(len(values), 1, -1)
     sigma2 = ((weights @ columns) ** 2).sum(axis=(1, 2)) / n_residuals * scale[:, 0] ** 2
@@ -139,26 +143,42 @@ def _search(deviance, n_series: int) -> np.ndarray:
 
 
 def _solve(moments: np.ndarray):
-    """The best hourly and daily polynomial. There can be local minima, so several starts are tried."""
+    """The best hourly and daily polynomial, and their sum of squares, over all starting points."""
     n_series, n_daily, n_hourly = moments.shape[:3]
-    starts = np.array([(1.0, *terms) for terms in product((0.0, 1.0, -1.0), repeat=n_daily - 1)])
-    hourly = np.tile(np.eye(n_hourly)[0], (n_series * len(starts), 1))
-    solutions = _alternate(moments.repeat(len(starts), axis=0), hourly, np.tile(starts, (n_series, 1)))
-    best = solutions[2].reshape(n_series, -1).argmin(axis=1) + len(starts) * np.arange(n_series)
+    by_hourly = _pair_up(moments)[0].transpose(0, 2, 1)
+    starts = _starts(n_series, n_daily) + [_best_factor(by_hourly, each)[0] for each in _starts(n_series, n_hourly)]
+    solutions = _alternate(np.concatenate([moments] * len(starts)), np.concatenate(starts))
+    best = solutions[2].reshape(len(starts), n_series).argmin(axis=0) * n_series + np.arange(n_series)
     return [part[best] for part in solutions]
 
 
-def _alternate(moments: np.ndarray, hourly: np.ndarray, daily: np.ndarray, tolerance: float = 1e-13):
-    """Improve the two polynomials in turn until a series' sum of squares stops falling."""
-    hourly, daily, least = hourly.copy(), daily.copy(), np.full(len(moments), np.inf)
-    pairs = moments.transpose(0, 1, 3, 2, 4).reshape(len(moments), daily.shape[1] ** 2, -1)
-    noise = 1e-15 * np.abs(pairs).max(axis=(1, 2)) + 1e-300
+def _starts(n_series: int, size: int) -> list[np.ndarray]:
+    return [np.tile(np.pad(cycle, (0, size - len(cycle))), (n_series, 1)) for cycle in _CYCLES if len(cycle) <= size]
+
+
+def _pair_up(moments: np.ndarray):
+    """The moments as ``[series, pair of daily lags, pair of hourly lags]``, and their rounding noise.
+
+    That noise can make singular moments slightly negative, and the sum of squares would then fall
+    without end. A ridge just above it prevents that.
+    """
+    n_series, n_daily, n_hourly = moments.shape[:3]
+    pairs = moments.transpose(0, 1, 3, 2, 4).reshape(n_series, n_daily**2, n_hourly**2)
+    noise = 1e-16 * pairs.max(axis=(1, 2)) + 1e-200
+    return pairs + 1000 * noise[:, None, None] * np.outer(np.eye(n_daily), np.eye(n_hourly)), noise
+
+
+def _alternate(moments: np.ndarray, daily: np.ndarray, tolerance: float = 1e-13):
+    """From a daily polynomial, improve the two in turn until a series' sum of squares stops falling."""
+    pairs, noise = _pair_up(moments)
+    hourly, daily = np.empty((len(moments), moments.shape[2])), daily.astype(float)
+    least = np.full(len(moments), np.inf)
     moving = np.arange(len(moments))
     for _ in range(_MOST_SWEEPS):
-        own, own_noise = pairs[moving], noise[moving]
-        hourly[moving], _ = _best_factor(own, daily[moving], hourly[moving], own_noise)
-        daily[moving], squares = _best_factor(own.transpose(0, 2, 1), hourly[moving], daily[moving], own_noise)
-        falling = least[moving] - squares > tolerance * np.abs(squares) + own_noise
+        own = pairs[moving]
+        hourly[moving], _ = _best_factor(own, daily[moving])
+        daily[moving], squares = _best_factor(own.transpose(0, 2, 1), hourly[moving])
+        falling = least[moving] - squares > tolerance * squares + noise[moving]
         least[moving] = squares
         moving = moving[falling]
         if not len(moving):
@@ -166,11 +186,11 @@ def _alternate(moments: np.ndarray, hourly: np.ndarray, daily: np.ndarray, toler
     return hourly, daily, least
 
 
-def _best_factor(pairs: np.ndarray, fixed: np.ndarray, free: np.ndarray, noise: np.ndarray):
-    """Least squares for one polynomial. A ridge the size of rounding noise steadies singular cases."""
-    size = free.shape[1]
+def _best_factor(pairs: np.ndarray, fixed: np.ndarray):
+    """One polynomial by least squares, given the other, and the sum of squares that it reaches."""
+    size = math.isqrt(pairs.shape[2])
     outer = (fixed[:, :, None] * fixed[:, None, :]).reshape(len(fixed), 1, -1)
     quadratic = (outer @ pairs).reshape(-1, size, size)
-    ridge = (100 * noise * (fixed**2).sum(axis=1))[:, None, None] * np.eye(size - 1)
-    free[:, 1:] -= np.linalg.solve(quadratic[:, 1:, 1:] + ridge, quadratic[:, 1:] @ free[:, :, None])[:, :, 0]
-    return free, (free[:, None, :] @ quadratic @ free[:, :, None])[:, 0, 0]
+    free = np.ones((len(fixed), size))
+    free[:, 1:] = -np.linalg.solve(quadratic[:, 1:, 1:], quadratic[:, 1:, :1])[:, :, 0]
+    return free, (quadratic[:, 0] * free).sum(axis=1)

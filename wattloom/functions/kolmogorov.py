@@ -65,7 +65,7 @@ def _exact_batch(gaps: pa.Array, smaller: pa.Array, larger: pa.Array) -> pa.Arra
     unsettled = unsettled[np.argsort(m[unsettled] / n[unsettled], kind="stable")]
     for start in range(0, len(unsettled), _BLOCK):
         block = unsettled[start : start + _BLOCK]
-        pvalues[block] = 1.0 - _share_inside(gap[block], n[block], m[block])
+        pvalues[block] = 1.0 - _share_inside(gap[block].clip(1), n[block], m[block])
     return pa.array(pvalues.clip(0, 1)[places.ravel()], mask=tests[:, 1] == 0)
 
 

@@ -20,6 +20,11 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, column(value))
 
 
+def not_negative(value: Column) -> Column:
+    """The value, raised to zero if it is below. Unlike ``greatest``, this keeps a null."""
+    return F.when(value <= 0, 0.0).otherwise(value)
+
+
 def rounded(value: Column | str, decimals: int) -> Column:
     """The same result as ``round``, several times faster.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.estimation import estimate, estimate_from_moments, lags_of
 from wattloom.functions.models import MODEL_FIELDS, order_label
-from wattloom.functions.numbers import array_mean, finite, is_finite
+from wattloom.functions.numbers import array_mean, finite, is_finite, not_negative
 from wattloom.functions.projection import project
 from wattloom.operators.series import NO_VARIATION, daily_change, each_hour, train_size
 from wattloom.settings import CANDIDATES, DEFAULT_ORDER, SEASON_HOURS, WARM_UP_HOURS, Order
@@ -55,10 +55,10 @@ def with_split(series: DataFrame) -> DataFrame:
 
 
 def holdout_scores(means: Column) -> dict[str, Column]:
-    """Errors of forecast means, raised to zero, against ``test_kwh``; null if the forecast ran away."""
+    """Errors of forecast means, raised to zero, against ``test_kwh``; null if there are none or they ran away."""
 
     def errors(measure) -> Column:
-        return F.zip_with("test_kwh", means, lambda kwh, mean: measure(kwh - F.greatest(mean, F.lit(0.0)), kwh))
+        return F.zip_with("test_kwh", means, lambda kwh, mean: measure(kwh - not_negative(mean), kwh))
 
     relative = F.array_compact(errors(lambda error, kwh: F.when(kwh > 0, F.abs(error) / kwh)))
     scores = (

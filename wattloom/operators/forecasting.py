@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.models import model_label
-from wattloom.functions.numbers import array_mean, array_sum, array_with, rounded
+from wattloom.functions.numbers import array_mean, array_sum, array_with, not_negative, rounded
 from wattloom.functions.projection import project
 from wattloom.operators.fitting import holdout_scores, with_split
 from wattloom.operators.series import NO_VARIATION, hour_after, train_size
@@ -16,10 +16,10 @@ from wattloom.settings import HORIZON_HOURS, SEASON_HOURS, WARM_UP_HOURS, Z_80
 
 def prediction_columns(mean: Column, standard_error: Column) -> list[Column]:
     """The prediction and its 80% interval. Only the upper bound may be negative."""
-    zero, margin = F.lit(0.0), Z_80 * standard_error
+    margin = Z_80 * standard_error
     return [
-        rounded(F.greatest(mean, zero), 9).alias("predicted_kwh"),
-        rounded(F.greatest(mean - margin, zero), 9).alias("lower_kwh"),
+        rounded(not_negative(mean), 9).alias("predicted_kwh"),
+        rounded(not_negative(mean - margin), 9).alias("lower_kwh"),
         rounded(mean + margin, 9).alias("upper_kwh"),
     ]
 
@@ -41,7 +41,7 @@ def with_projection(series: DataFrame, horizon: int = HORIZON_HOURS) -> DataFram
 
 def mean_prediction() -> Column:
     """The mean of a projection's predictions; null for an empty one."""
-    return array_mean(F.transform("projection.mean", lambda mean: rounded(F.greatest(mean, F.lit(0.0)), 9)))
+    return array_mean(F.transform("projection.mean", lambda mean: rounded(not_negative(mean), 9)))
 
 
 def forecast_hours(projected: DataFrame) -> DataFrame:
