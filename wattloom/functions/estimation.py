@@ -153,7 +153,8 @@ def _solve(moments: np.ndarray):
 
 
 def _starts(n_series: int, size: int) -> list[np.ndarray]:
-    return [np.tile(np.pad(cycle, (0, size - len(cycle))), (n_series, 1)) for cycle in _CYCLES if len(cycle) <= size]
+    polynomials = sorted({(cycle + (0,) * size)[:size] for cycle in _CYCLES})
+    return [np.tile(polynomial, (n_series, 1)) for polynomial in polynomials]
 
 
 def _pair_up(moments: np.ndarray):
