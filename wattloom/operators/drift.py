@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import add_hours, each_hour_of, floor_hour, in_period
+from wattloom.functions.evaluation import with_costly_column
 from wattloom.functions.kolmogorov import exact_pvalue, ks_gap, limit_pvalue
 from wattloom.functions.numbers import finite, rounded
 from wattloom.operators import series as series_steps
@@ -33,8 +34,9 @@ def _with_statistic(series: DataFrame) -> DataFrame:
     return measured.withColumn("ks_statistic", F.try_divide("ks_gap", F.col("n_current") * F.col("n_reference")))
 
 
-def _with_verdict(tests: DataFrame, pvalue: str) -> DataFrame:
-    return tests.withColumn("drift_detected", F.coalesce(F.col(pvalue) < DRIFT_LEVEL, F.lit(False)))
+def _with_verdict(tests: DataFrame, name: str, pvalue: Column) -> DataFrame:
+    detected = F.coalesce(F.col(name) < DRIFT_LEVEL, F.lit(False))
+    return with_costly_column(tests, name, F.round(pvalue, 9)).withColumn("drift_detected", detected)
 
 
 def with_drift_test(series: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
@@ -46,7 +48,7 @@ def with_drift_test(series: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     reference = F.array_compact(series_steps.observed_between(since, until))
     tests = _with_statistic(series.withColumn("reference_kwh", reference))
     pvalue = exact_pvalue(F.col("ks_gap"), F.col("n_current"), F.col("n_reference"))
-    return _with_verdict(tests.withColumn("ks_pvalue", F.round(pvalue, 9)), "ks_pvalue")
+    return _with_verdict(tests, "ks_pvalue", pvalue)
 
 
 def tested_series(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -> DataFrame:
@@ -62,7 +64,7 @@ def both_prepared(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS)
     reference = F.transform("series_kwh", lambda kwh: rounded(kwh, 6)).alias("reference_kwh")
     tests = _with_statistic(series_steps.at_forecast_dates(earlier.select(*histories.columns, reference), days))
     pvalue = limit_pvalue(F.col("ks_statistic"), F.col("n_current"), F.col("n_reference"))
-    return _with_verdict(tests.withColumn("limit_pvalue", F.round(pvalue, 9)), "limit_pvalue")
+    return _with_verdict(tests, "limit_pvalue", pvalue)
 
 
 def backfill(gold: DataFrame, run_times: list[datetime], days: int = HISTORY_DAYS) -> DataFrame:

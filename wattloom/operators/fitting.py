@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.estimation import estimate, estimate_from_moments, lags_of
+from wattloom.functions.evaluation import with_costly_column
 from wattloom.functions.models import MODEL_FIELDS, order_label
 from wattloom.functions.numbers import array_mean, finite, is_finite, not_negative
 from wattloom.functions.projection import project
@@ -91,8 +92,8 @@ def with_candidates(series: DataFrame, exact: bool = False) -> DataFrame:
                 project(train, _model_of(F.col(name)), F.col("n_test"))["mean"].alias("means"),
             )
         )
-    tried = with_split(series).withColumns(fits).withColumn("candidates", F.array(*trials))
-    return tried.withColumn("candidates", F.transform("candidates", _judge_trial)).drop(*fits)
+    tried = with_split(series).withColumns(fits).withColumn("trials", F.array(*trials))
+    return with_costly_column(tried, "candidates", F.transform("trials", _judge_trial)).drop("trials", *fits)
 
 
 def _judge_trial(trial: Column) -> Column:
@@ -162,7 +163,7 @@ def with_trained_model(series: DataFrame, exact: bool = False) -> DataFrame:
 
     The refit gives ``fitted``, ``aic`` and ``bic``; they are null if no candidate succeeded.
     """
-    chosen = with_candidates(series, exact).withColumn("winner", F.get(by_merit("candidates"), 0))
+    chosen = with_costly_column(with_candidates(series, exact), "winner", F.get(by_merit("candidates"), 0))
     winner, fit = F.col("winner"), F.col("refit")
     order = F.struct(*[F.coalesce(winner[name], F.lit(0)).alias(name) for name in Order._fields])
     # Without a winner the warm-up takes the whole series, which leaves nothing to fit.
@@ -204,9 +205,8 @@ def fit_pooled(series: DataFrame) -> DataFrame:
     by an ordinary aggregation, and only those few numbers are iterated on.
     """
     lags = lags_of(DEFAULT_ORDER.p, DEFAULT_ORDER.seasonal_p)
-    hours = each_hour(series.withColumn("mean_kwh", array_mean("series_kwh")))
-    # One condition on both columns stays above the generator, so each mean is computed once.
-    hours = hours.where(F.when(F.col("position") >= WARM_UP_HOURS, F.col("mean_kwh")) > LEAST_MEAN_KWH)
+    in_use = with_costly_column(series, "mean_kwh", array_mean("series_kwh")).where(F.col("mean_kwh") > LEAST_MEAN_KWH)
+    hours = each_hour(in_use).where(F.col("position") >= WARM_UP_HOURS)
     scaled = hours.select("position", *[(daily_change(lag) / F.col("mean_kwh")).alias(f"w{lag}") for lag in lags])
     fleet = scaled.agg(
         F.count_if(F.col("position") == WARM_UP_HOURS).alias("n_meters"),
