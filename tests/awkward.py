@@ -59,7 +59,8 @@ BODIES = (
     '{"id": "load", "id": "fit", "namespace": "other", "namespace": "metering", "tasks": []}',
     '{"\\u0069d": "lo\\u0061d", "namespace": "Metering", "n": ' + "1" * 5000 + "}",
     '{"a": "password: secret: x", "b": "SECRET:\'9"}',
-    '{"db_Password": "abc",\r\n"secret": "{{ x }}",\n"password": "KV(x",\n"t": "{{", "secret":\t"z",\n"password" : "n"}',
+    '{"db_Password": "abc",\r\n"secret": "{{ x }}",\n"password": "KV(x",\n'
+    '"t": "{{", "secret":\t"z",\n"password" : "n"}',
     """{"q": "read('é.sql') read('E.sql') thread('kv('URL')') kv('') kv( 'URL') kv('load')kv('load ') KV('URL')"}""",
 )
 

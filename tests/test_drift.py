@@ -9,8 +9,9 @@ from pytest import approx
 
 from tests import brute_force
 from tests.brute_force import drift_tests, hourly_sums
-from tests.support import NOW, assert_same_rows, at, grouped, rows_of, sql_rows
-from wattloom.functions.kolmogorov import exact_pvalue, ks_gap
+from tests.support import NOW, assert_same_rows, at, grouped, rows_of, sql_rows, tuples_of
+from wattloom.functions.kolmogorov import exact_pvalue
+from wattloom.operators.drift import ks_statistics
 from wattloom.plans import drift
 
 
@@ -40,9 +41,12 @@ def test_gap_takes_equal_values_together_and_is_symmetric(spark):
     random = np.random.default_rng(3)
     samples = [[float(value) for value in random.integers(-2, 3, random.integers(1, 9))] for _ in range(200)]
     pairs = [*zip(samples, samples[1:]), ([0.0, 1.0], [1.0, -0.0])]
-    rows = spark.createDataFrame(pairs, "a array<double>, b array<double>")
-    found = [tuple(row) for row in rows.select(ks_gap("a", "b"), ks_gap("b", "a")).collect()]
-    assert found == [(brute_force.ks_statistic(a, b) * len(a) * len(b),) * 2 for a, b in pairs]
+    wanted = [(number, brute_force.ks_statistic(a, b) * len(a) * len(b)) for number, (a, b) in enumerate(pairs)]
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    rows = spark.createDataFrame(numbered, "number int, a array<double>, b array<double>")
+    for names in (("series_kwh", "reference_kwh"), ("reference_kwh", "series_kwh")):
+        found = ks_statistics(rows.toDF("number", *names), ["number"], longest=8)
+        assert tuples_of(found, "number", "ks_gap") == wanted
 
 
 def test_each_meter_is_tested_against_its_raw_earlier_hours(spark, data_dir):

@@ -116,7 +116,8 @@ def test_only_drifted_meters_are_retrained(spark, data_dir, trained, series):
 
 def test_default_order_converges(spark, data_dir, series):
     rows = rows_of(training.fit_default_order(spark, data_dir))
-    assert tuples_of(rows, "meter_id", "n_residuals") == sorted((m, len(y) - 75) for m, y in series.items() if len(y) >= 99)
+    long_enough = sorted((meter, len(values) - 75) for meter, values in series.items() if len(values) >= 99)
+    assert tuples_of(rows, "meter_id", "n_residuals") == long_enough
     for row in rows:
         values = series[row["meter_id"]]
         least = least_variance([values], 2, 2)

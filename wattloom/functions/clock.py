@@ -63,6 +63,11 @@ def hour_of_day(instant: Column | str) -> Column:
     return F.pmod(hour_number(instant), F.lit(24)).cast("int")
 
 
+def hour_bit(instant: Column | str) -> Column:
+    """Bit h for hour h of the day. ``bit_or`` then gathers a day's distinct hours in one integer."""
+    return F.call_function("shiftleft", F.lit(1), hour_of_day(instant))
+
+
 def week_start(instant: Column | str) -> Column:
     """The Monday of the instant's week."""
     day = utc_day(instant)

@@ -2,10 +2,17 @@
 
 import json
 import sys
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+try:
+    import yaml
+except ImportError:
+    yaml = None
 
 # How a definition calls a sub-job, opens a template, and refers to a SQL file or a stored key.
 SUBFLOW_SUFFIX = ".Subflow"
@@ -47,26 +54,26 @@ def secret_hits(body: str) -> Column:
     return F.when(F.col(body).rlike(SECRET_PATTERN), F.flatten(F.transform(F.split(body, "\n"), hits)))
 
 
-def outline(body: str) -> Column:
-    """The top-level fields and sub-job calls of a body; null unless it is one strict JSON object.
+def outline(body: str, syntax: str = "json") -> Column:
+    """The top-level fields and sub-job calls of a body; null unless it is one strict JSON or YAML object.
 
-    Spark's JSON functions ignore trailing text and can't search to any depth, so the standard
-    library reads the bodies.
+    Spark's JSON functions ignore trailing text and can't search to any depth, so Python reads
+    the bodies.
     """
-    fields = (
-        "has_id boolean, has_namespace boolean, has_tasks boolean, "
-        "flow_id string, namespace string, subflows array<string>"
-    )
-    return F.arrow_udf(_outline_batch, fields)(body)
+    decode = {"json": _decode_json, "yaml": _decode_yaml}[syntax]
+    if syntax == "yaml" and yaml is None:
+        raise ImportError("reading YAML definitions needs the PyYAML package")
 
+    def outline_batch(bodies: pa.Array) -> pa.Array:
+        return pa.array([_outline_of(body, decode) for body in bodies.to_pylist()], _OUTLINE)
 
-def _outline_batch(bodies: pa.Array) -> pa.Array:
-    return pa.array([_outline_of(body) for body in bodies.to_pylist()], _OUTLINE)
+    # Marked like this, the call isn't repeated for each filter on its result.
+    return F.arrow_udf(outline_batch, from_arrow_type(_OUTLINE)).asNondeterministic()(body)
 
 
-def _outline_of(body: str | None) -> tuple | None:
+def _outline_of(body: str | None, decode: Callable[[str], object]) -> tuple | None:
     try:
-        document = _decode(body or "")
+        document = decode(body or "")
     except ValueError:
         return None
     if not isinstance(document, dict):
@@ -81,7 +88,14 @@ def _outline_of(body: str | None) -> tuple | None:
     )
 
 
-def _decode(body: str):
+def _decode_yaml(body: str):
+    try:
+        return yaml.safe_load(body)
+    except (yaml.YAMLError, RecursionError) as error:
+        raise ValueError("not a YAML document") from error
+
+
+def _decode_json(body: str):
     # Numbers are never used, so integers of any length may pass as floats; int() refuses NaN and Infinity.
     decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
     try:
@@ -97,10 +111,14 @@ def _decode(body: str):
             sys.setrecursionlimit(usual_limit)
 
 
-def _subflow_targets(document: dict):
-    pending = [document]
+def _subflow_targets(document: dict) -> Iterator[str]:
+    pending, visited = [document], set()
     while pending:
         node = pending.pop()
+        # YAML aliases can make a node its own descendant.
+        if id(node) in visited:
+            continue
+        visited.add(id(node))
         if isinstance(node, dict):
             target = _text(node.get("flowId"))
             if target is not None and (_text(node.get("type")) or "").endswith(SUBFLOW_SUFFIX):

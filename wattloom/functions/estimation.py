@@ -7,7 +7,6 @@ which leaves a search along that one coefficient.
 """
 
 import math
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattloom.functions.lists import lengths_of, to_lists, to_matrix
+from wattloom.functions.models import MODEL_FIELDS, MODEL_TYPE, lags_of
+from wattloom.functions.projection import project_batch
 from wattloom.settings import SEASON_HOURS, Order
 
 # Series are solved side by side, this many at a time, which keeps their lags in the CPU cache.
-_BLOCK = 256
+_BLOCK = 128
 _MOST_SWEEPS = 2000
 # Either polynomial can absorb a trend or a cycle, and each choice is a local minimum. So each in
 # turn starts from these, which remove nothing, a level, a trend, or a cycle of 2, 3, 4 or 6 steps.
@@ -28,37 +29,23 @@ _MA_REFINEMENTS = 14
 _GOLDEN_STEP = (3 - 5**0.5) / 2
 
 
-def lags_of(p: int, seasonal_p: int) -> list[int]:
-    """The lags of the daily change that enter a residual, lag 0 first."""
-    return [SEASON_HOURS * day + hour for day in range(seasonal_p + 1) for hour in range(p + 1)]
-
-
-def estimate(values: Column, order: Column, warm_up: Column, exact: bool = False) -> Column:
+def estimate(values: Column, order: Column, warm_up: Column, steps: Column, exact: bool = False) -> Column:
     """Fit the model of ``order``, a struct like ``Order``, to the hours of ``values`` after ``warm_up``.
 
-    Gives ``ar``, ``ma``, ``seasonal_ar``, ``sigma2`` and ``log_spread``; ``sigma2`` is NaN if
-    nothing can be fitted. By default the residual before the first one is taken as zero (least
-    squares). With ``exact`` it is unknown and a Kalman filter gives the likelihood, in which
+    Gives the ``model``, whose ``sigma2`` is NaN if nothing can be fitted, and its forecast
+    ``means`` for the next ``steps`` hours. By default the residual before the first one is taken
+    as zero (least squares). With ``exact`` it is unknown, as in the state-space likelihood, and
     ``log_spread`` is the sum of the logs of the prediction variances, relative to ``sigma2``.
     """
 
-    def estimate_batch(series: pa.Array, orders: pa.Array, warm_ups: pa.Array) -> pa.Array:
+    def estimate_batch(series: pa.Array, orders: pa.Array, warm_ups: pa.Array, horizons: pa.Array) -> pa.Array:
         problems = np.column_stack([part.to_numpy() for part in (*orders.flatten(), warm_ups)])
-        terms = [np.zeros((len(series), sizes.max(initial=0))) for sizes in problems.T[:3]]
-        sigma2, log_spread = np.full((2, len(series)), np.nan)
-        fittable = lengths_of(series) > problems[:, 3]
-        for problem in np.unique(problems[fittable], axis=0):
-            alike = np.flatnonzero(fittable & (problems == problem).all(axis=1))
-            for block in np.array_split(alike, -(-len(alike) // _BLOCK)):
-                with np.errstate(all="ignore"):
-                    *found, sigma2[block], log_spread[block] = _fit(series.take(block), *problem, exact)
-                for target, coefficients in zip(terms, found):
-                    target[block, : coefficients.shape[1]] = coefficients
-        fields = [*map(to_lists, terms, problems.T), pa.array(sigma2), pa.array(log_spread)]
-        return pa.StructArray.from_arrays(fields, ["ar", "ma", "seasonal_ar", "sigma2", "log_spread"])
-
-    result = "ar array<double>, ma array<double>, seasonal_ar array<double>, sigma2 double, log_spread double"
-    return F.arrow_udf(estimate_batch, result)(values, order, warm_up)
+        models, log_spread = _fit_all(series, problems, exact)
+        means = project_batch(series, models, horizons).field("mean")
+        return pa.StructArray.from_arrays([models, log_spread, means], ["model", "log_spread", "means"])
+
+    result = f"model {MODEL_TYPE}, log_spread double, means array<double>"
+    return F.arrow_udf(estimate_batch, result)(values, order, warm_up, steps)
 
 
 def estimate_from_moments(moments: Column, order: Order) -> Column:
@@ -74,57 +61,84 @@ def estimate_from_moments(moments: Column, order: Order) -> Column:
     return F.arrow_udf(solve_batch, "ar array<double>, seasonal_ar array<double>, sigma2 double")(moments)
 
 
+def _fit_all(series: pa.Array, problems: np.ndarray, exact: bool) -> tuple[pa.Array, pa.Array]:
+    """Fit each series by its row of ``problems``: p, q, seasonal p and the warm-up."""
+    terms = [np.zeros((len(series), sizes.max())) for sizes in problems.T[:3]]
+    sigma2, log_spread = np.full((2, len(series)), np.nan)
+    fittable = lengths_of(series) > problems[:, 3]
+    for problem in np.unique(problems[fittable], axis=0):
+        alike = np.flatnonzero(fittable & (problems == problem).all(axis=1))
+        for block in np.array_split(alike, math.ceil(len(alike) / _BLOCK)):
+            with np.errstate(all="ignore"):
+                *found, sigma2[block], log_spread[block] = _fit(series.take(block), *problem, exact)
+            for target, coefficients in zip(terms, found):
+                target[block, : coefficients.shape[1]] = coefficients
+    models = pa.StructArray.from_arrays([*map(to_lists, terms, problems.T), pa.array(sigma2)], MODEL_FIELDS)
+    return models, pa.array(log_spread)
+
+
 def _fit(series: pa.Array, p: int, q: int, seasonal_p: int, warm_up: int, exact: bool):
-    values = to_matrix(series, warm_up)
-    change = values[:, SEASON_HOURS:] - values[:, :-SEASON_HOURS]
-    # Scaling avoids overflow. A series that isn't finite is fitted as zeros and keeps a NaN sigma2.
-    scale = np.abs(change).max(axis=1, keepdims=True)
-    change = np.nan_to_num(change / scale, posinf=0, neginf=0)
-    hours = np.arange(warm_up, values.shape[1])
-    counted = hours[:, None] < lengths_of(series)
-    lagged = np.ascontiguousarray(change.T)[hours[:, None] - SEASON_HOURS - lags_of(p, seasonal_p)]
-
-    def moments_at(ma: np.ndarray):
-        columns, log_spread = _whiten(lagged, counted, ma, exact)
-        moments = (columns @ columns.transpose(0, 2, 1)).reshape(-1, *(seasonal_p + 1, p + 1) * 2)
-        return columns, moments, log_spread
-
-    ma = np.zeros(len(values))
-    columns, moments, log_spread = moments_at(ma)
+    n_residuals = lengths_of(series) - warm_up
+    columns, scale = _lag_columns(series, lags_of(p, seasonal_p), warm_up, exact)
+    shape = (seasonal_p + 1, p + 1)
+
+    ma = np.zeros(len(series))
+    moments, spread = _moments(columns, ma, shape)
     hourly, daily, _ = _solve(moments)
-    n_residuals = counted.sum(axis=0)
     if q:
 
         def deviance(trial: np.ndarray) -> np.ndarray:
-            _, moments, log_spread = moments_at(trial)
+            moments, spread = _moments(_whiten(columns, trial), trial, shape)
             least = _alternate(moments, daily, tolerance=1e-9)[2]
-            return n_residuals * np.log(least.clip(1e-300)) + log_spread
+            return n_residuals * np.log(least.clip(1e-300)) + np.log(spread)
 
-        ma = _search(deviance, len(values))
-        columns, moments, log_spread = moments_at(ma)
+        ma = _search(deviance, len(series))
+        columns = _whiten(columns, ma)
+        moments, spread = _moments(columns, ma, shape)
         hourly, daily, _ = _alternate(moments, daily)
+
     # Residuals are formed directly: the moments would lose a nearly perfect fit in rounding.
-    weights = (daily[:, :, None] * hourly[:, None, :]).reshape(len(values), 1, -1)
-    sigma2 = ((weights @ columns) ** 2).sum(axis=(1, 2)) / n_residuals * scale[:, 0] ** 2
-    return -hourly[:, 1:], ma[:, None][:, :q], -daily[:, 1:], sigma2, log_spread
+    weights = (daily[:, :, None] * hourly[:, None, :]).reshape(len(series), -1)
+    residuals = np.einsum("hsl,sl->hs", columns[:, :, :-1], weights)
+    from_start = ma * (residuals * columns[:, :, -1]).sum(axis=0)
+    sigma2 = ((residuals**2).sum(axis=0) - from_start**2 / spread) / n_residuals * scale**2
+    return -hourly[:, 1:], ma[:, None][:, :q], -daily[:, 1:], sigma2, np.log(spread)
+
+
+def _lag_columns(series: pa.Array, lags: list[int], warm_up: int, exact: bool):
+    """The lagged daily changes as ``[hour, series, lag]``, zero before a series' first residual.
+
+    Each series is divided by its scale, which is returned too, so that nothing overflows. One
+    that isn't finite becomes zeros. With ``exact``, a last column marks the first residual's hour.
+    """
+    values = np.ascontiguousarray(to_matrix(series, warm_up, align_end=True).T)
+    change = values[SEASON_HOURS:] - values[:-SEASON_HOURS]
+    hours = np.arange(warm_up, len(values))
+    age = hours[:, None] - (len(values) - lengths_of(series) + warm_up)
+    lagged = np.array([np.where(age >= 0, change[hours - SEASON_HOURS - lag], 0.0) for lag in lags])
+    scale = np.abs(lagged).max(axis=(0, 1))
+    scaled = np.where((scale > 0) & (scale < np.inf), lagged / scale, 0.0)
+    return np.stack([*scaled, exact & (age == 0)], axis=2), scale
+
+
+def _whiten(columns: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Undo each series' moving average in its columns."""
+    whitened, gain = columns.copy(), np.repeat(ma[:, None], columns.shape[2], axis=1)
+    for earlier, later in zip(whitened, whitened[1:]):
+        later -= gain * earlier
+    return whitened
 
 
-def _whiten(lagged: np.ndarray, counted: np.ndarray, ma: np.ndarray, exact: bool):
-    """Undo the moving average in ``lagged[hour, lag, series]``; gives ``[series, lag, hour]``.
+def _moments(whitened: np.ndarray, ma: np.ndarray, shape: tuple[int, int]):
+    """The sums of products of the lags, and the product of the relative prediction variances.
 
-    Once the lags are observed, the only hidden state is the last residual. The Kalman filter is
-    then scalar, and its variances are the ratios of successive sums 1 + ma^2 + ma^4 + ...
+    Once the lags are observed, the only hidden state is the residual before the first one, and
+    the last column traces its echo. Integrating it out gives just what a Kalman filter would.
     """
-    variance = np.ones(counted.shape)
-    if ma.any():
-        if exact:
-            sums = np.cumsum((ma**2) ** np.arange(len(counted) + 1)[:, None], axis=0)
-            variance = sums[1:] / sums[:-1]
-        lagged, gain = lagged.copy(), ma / variance
-        for hour in range(1, len(lagged)):
-            lagged[hour] -= gain[hour - 1] * lagged[hour - 1]
-    whitened = lagged * (counted / np.sqrt(variance))[:, None, :]
-    return np.ascontiguousarray(whitened.transpose(2, 1, 0)), (counted * np.log(variance)).sum(axis=0)
+    sums = whitened.transpose(1, 2, 0) @ whitened.transpose(1, 0, 2)
+    echo, spread = ma[:, None] * sums[:, -1, :-1], 1 + ma**2 * sums[:, -1, -1]
+    moments = sums[:, :-1, :-1] - echo[:, :, None] * echo[:, None, :] / spread[:, None, None]
+    return moments.reshape(-1, *shape, *shape), spread
 
 
 def _search(deviance, n_series: int) -> np.ndarray:

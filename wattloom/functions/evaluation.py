@@ -1,4 +1,4 @@
-"""Keeping costly expressions from being computed more than once."""
+"""Columns that are added in several steps, because Spark would evaluate a single expression slowly."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,16 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     every filter and Python call that uses it. It never does so with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_rank(rows: DataFrame, name: str, value: str, ascending: str, longest: int, ties: bool = True) -> DataFrame:
+    """Add how many elements of the sorted array ``ascending`` are below ``value``, or with ``ties`` equal to it.
+
+    This is a binary search over arrays of up to ``longest`` elements. Its steps are written out,
+    so it stays in generated code, which a lambda over the array would not.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        is_passed = f"get({ascending}, {name} + {2**bit - 1}) {'<=' if ties else '<'} {value}"
+        rows = rows.withColumn(name, F.expr(f"{name} + if({is_passed}, {2**bit}, 0)"))
+    return rows

@@ -1,9 +1,11 @@
-"""The two-sample Kolmogorov-Smirnov test on array columns.
+"""P-values of the two-sample Kolmogorov-Smirnov test.
 
-The statistic is kept as a whole number, the *gap*: the statistic times both sample sizes. The
-exact p-value jumps at these whole numbers, so it must not see a rounded fraction.
+The exact p-value takes the statistic as a whole number, the *gap*: the statistic times both
+sample sizes. It jumps at these whole numbers, so it must not see a rounded fraction.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,29 +18,10 @@ _SMALLEST_Z = 0.2
 _TERMS = 24
 # Beyond this z the exact p-value is below 1e-13, far under the nine decimals that are reported.
 _LARGEST_Z = 4.0
-_BLOCK = 64
-
-
-def ks_gap(first: Column | str, second: Column | str) -> Column:
-    """The widest distance between the samples' distribution functions, times both sizes.
-
-    A walk over the pooled values in order goes up for one sample and down for the other. It is
-    measured only where the value changes, so equal values count together.
-    """
-
-    def moves(sample: Column | str, move: Column) -> Column:
-        return array_with(F.sort_array(sample), move, lambda at, by: F.struct(at.alias("at"), by.alias("by")))
-
-    def state(height: Column, widest: Column, at: Column) -> Column:
-        return F.struct(height.alias("height"), widest.alias("widest"), at.alias("at"))
-
-    def advance(walk: Column, move: Column) -> Column:
-        settled = F.when(move["at"] != walk["at"], F.abs(walk["height"]))
-        return state(walk["height"] + move["by"], F.greatest(walk["widest"], settled), move["at"])
-
-    pooled = F.sort_array(F.concat(moves(first, F.array_size(second)), moves(second, -F.array_size(first))))
-    zero = F.lit(0).cast("long")
-    return F.aggregate(pooled, state(zero, zero, F.lit(0.0)), advance)["widest"]
+# Tests are counted side by side, this many at a time.
+_BLOCK = 256
+# Path counts at most double with each step, so they can't overflow within this many.
+_STEPS_PER_RESCALE = 512
 
 
 def limit_pvalue(statistic: Column, n_first: Column, n_second: Column) -> Column:
@@ -60,9 +43,8 @@ def _exact_batch(gaps: pa.Array, smaller: pa.Array, larger: pa.Array) -> pa.Arra
     distinct, places = np.unique(tests, axis=0, return_inverse=True)
     gap, n, m = distinct.T
     pvalues = np.zeros(len(distinct))
+    # These stay sorted by gap, so the tests of a block have bands of similar width.
     unsettled = np.flatnonzero(gap < _LARGEST_Z * np.sqrt(n * m * (n + m)))
-    # Tests of similar shape are counted together, because their bands cover the same cells.
-    unsettled = unsettled[np.argsort(m[unsettled] / n[unsettled], kind="stable")]
     for start in range(0, len(unsettled), _BLOCK):
         block = unsettled[start : start + _BLOCK]
         pvalues[block] = 1.0 - _share_inside(gap[block].clip(1), n[block], m[block])
@@ -72,20 +54,24 @@ def _exact_batch(gaps: pa.Array, smaller: pa.Array, larger: pa.Array) -> pa.Arra
 def _share_inside(gap: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """The share of lattice paths from (0, 0) to (n, m) with |i*m - j*n| < gap throughout (Hodges 1958).
 
-    Row i of the path counts is the running sum of row i - 1 within the band. Each row is divided
-    by its total, whose logarithm is kept, so the counts can't overflow.
+    After k steps, ``paths[i + 1]`` counts the paths that have reached (i, k - i). That is Pascal's
+    triangle, with the two cells beside the band cleared at every step.
     """
-    rows = np.arange(n.max() + 1)[:, None]
-    centre = np.minimum(rows, n) * m
-    first, last = np.maximum((centre - gap) // n + 1, 0), np.minimum((centre + gap - 1) // n, m)
-    cells = np.arange(m.max() + 2)
-    paths = ((cells >= first[0, :, None]) & (cells <= last[0, :, None])).astype(float)
-    totals = np.ones(first.shape)
-    for row in range(1, len(rows)):
-        band = slice(first[row].min(), last[row].max() + 2)
-        reached = np.cumsum(paths[:, band] * (cells[band] >= first[row, :, None]), axis=1)
-        totals[row] = reached[:, -1]
-        paths[:, band] = reached * ((cells[band] <= last[row, :, None]) / totals[row, :, None].clip(1e-300))
-    with np.errstate(divide="ignore"):
-        growth = np.log(totals[1:] * rows[1:] / (rows[1:] + m))
-    return np.exp(np.where(rows[1:] <= n, growth, 0.0).sum(axis=0))
+    tests, size = np.arange(len(gap)), n + m
+    steps = np.arange(1, size.max() + 1)
+    centre = np.minimum(steps[:, None], size) * n
+    under_band, over_band = ((centre - gap) // size + 1).clip(0), (centre + gap - 1) // size + 2
+    paths = np.zeros((over_band.max() + 1, len(tests)))
+    paths[1] = 1.0
+    arrived, log_scale = np.zeros((2, len(tests)))
+    for step, under, over in zip(steps, under_band, over_band):
+        low, high = under.min(), over.max()
+        paths[low + 1 : high] += paths[low : high - 1]
+        paths[under, tests] = paths[over, tests] = 0.0
+        if step % _STEPS_PER_RESCALE == 0:
+            scale = paths.max(axis=0).clip(1e-300)
+            paths /= scale
+            log_scale += np.log(scale) * (step <= size)
+        arrived = np.where(step == size, paths[n + 1, tests], arrived)
+    log_all_paths = np.array([math.log(math.comb(total, part)) for total, part in zip(size, n)])
+    return arrived * np.exp(log_scale - log_all_paths)

@@ -14,6 +14,12 @@ from wattloom.functions.numbers import column, is_finite
 from wattloom.settings import LARGEST_ORDER, SEASON_HOURS
 
 MODEL_FIELDS = ("ar", "ma", "seasonal_ar", "sigma2")
+MODEL_TYPE = "struct<ar: array<double>, ma: array<double>, seasonal_ar: array<double>, sigma2: double>"
+
+
+def lags_of(p: int, seasonal_p: int) -> list[int]:
+    """The lags of w that enter a residual, lag 0 first."""
+    return [SEASON_HOURS * day + hour for day in range(seasonal_p + 1) for hour in range(p + 1)]
 
 
 def is_loadable(model: Column | str) -> Column:

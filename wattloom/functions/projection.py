@@ -5,12 +5,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattloom.functions.estimation import lags_of
 from wattloom.functions.lists import lengths_of, to_lists, to_matrix
+from wattloom.functions.models import lags_of
 from wattloom.settings import LARGEST_ORDER, SEASON_HOURS, WARM_UP_HOURS
 
 _MOST_TERMS = tuple(LARGEST_ORDER)
 _LAGS = np.array(lags_of(LARGEST_ORDER.p, LARGEST_ORDER.seasonal_p))
+# Series are continued side by side, this many at a time, which bounds a worker's memory.
+_BLOCK = 1024
 
 
 def project(values: Column, model: Column, steps: Column) -> Column:
@@ -19,26 +21,33 @@ def project(values: Column, model: Column, steps: Column) -> Column:
     Residuals are zero during the warm-up and in the future. Both arrays are empty if the model
     is null or the series is shorter than the warm-up.
     """
-    return F.arrow_udf(_project_batch, "mean array<double>, standard_error array<double>")(values, model, steps)
+    return F.arrow_udf(project_batch, "mean array<double>, standard_error array<double>")(values, model, steps)
 
 
-def _project_batch(series: pa.Array, models: pa.Array, steps: pa.Array) -> pa.Array:
+def project_batch(series: pa.Array, models: pa.Array, steps: pa.Array) -> pa.Array:
+    """``project`` for values that are in a Python worker already."""
+    blocks = [slice(start, start + _BLOCK) for start in range(0, len(series), _BLOCK)]
+    with np.errstate(all="ignore"):
+        return pa.concat_arrays([_project_block(series[block], models[block], steps[block]) for block in blocks])
+
+
+def _project_block(series: pa.Array, models: pa.Array, steps: pa.Array) -> pa.Array:
     usable = models.is_valid().to_numpy(zero_copy_only=False) & (lengths_of(series) >= WARM_UP_HOURS)
     n_steps = np.where(usable, steps.to_numpy(), 0)
     *terms, sigma2 = models.flatten()
     # Shorter lists are padded with zeros, so models of all orders run side by side.
-    ar, ma, seasonal_ar = (to_matrix(part, most).T for part, most in zip(terms, _MOST_TERMS))
+    ar, (ma,), seasonal_ar = (to_matrix(part, most).T for part, most in zip(terms, _MOST_TERMS))
     hourly, daily = (np.vstack([np.ones(len(series)), -part]) for part in (ar, seasonal_ar))
     weights = (daily[:, None] * hourly[None, :]).reshape(len(_LAGS), -1)
     values = np.ascontiguousarray(to_matrix(series, WARM_UP_HOURS, align_end=True).T)
 
-    with np.errstate(all="ignore"):
-        pushes = np.zeros((n_steps.max(initial=2), len(series)))
-        pushes[0] = ma[0] * _last_residual(values, lengths_of(series), weights, ma[0])
-        mean = _advance(values[-WARM_UP_HOURS:], weights, pushes)
-        pushes[0], pushes[1] = 1.0, ma[0]
-        response = _advance(np.zeros((WARM_UP_HOURS, len(series))), weights, pushes)
-        error = np.sqrt(sigma2.to_numpy(zero_copy_only=False) * np.cumsum(response**2, axis=0))
+    pushes = np.zeros((n_steps.max(initial=2), len(series)))
+    if ma[n_steps > 0].any():
+        pushes[0] = ma * _last_residual(values, lengths_of(series), weights, ma)
+    mean = _advance(values[-WARM_UP_HOURS:], weights, pushes)
+    pushes[0], pushes[1] = 1.0, ma
+    response = _advance(np.zeros((WARM_UP_HOURS, len(series))), weights, pushes)
+    error = np.sqrt(sigma2.to_numpy(zero_copy_only=False) * np.cumsum(response**2, axis=0))
     return pa.StructArray.from_arrays(
         [to_lists(mean.T, n_steps), to_lists(error.T, n_steps)], ["mean", "standard_error"]
     )

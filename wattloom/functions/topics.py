@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattloom.functions.numbers import column, finite
+from wattloom.functions.numbers import column
 
 # The subscription meter/sensor/+/state, where + stands for exactly one level, and the two
 # parts of a topic that are not the metric's name.
@@ -25,13 +25,13 @@ def metric_name(topic: Column | str) -> Column:
     return F.replace(F.replace(topic, F.lit(DEVICE_PREFIX)), F.lit(STATE_SUFFIX))
 
 
-def payload_value(payload: Column | str) -> Column:
-    """The payload as a finite number, or null.
+def payload_number(payload: Column | str) -> Column:
+    """The payload's value if it is a decimal number, or null. One that is too large is infinite.
 
     A plain cast is too lenient: it also takes 'NaN', '12d' and hexadecimal floats.
     """
     text = column(payload)
-    return F.when(text.rlike(rf"\A{_PADDING}{_DECIMAL}{_PADDING}\z"), finite(text.try_cast("double")))
+    return F.when(text.rlike(rf"\A{_PADDING}{_DECIMAL}{_PADDING}\z"), text.try_cast("double"))
 
 
 def is_blank(payload: Column | str) -> Column:

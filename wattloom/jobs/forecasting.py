@@ -7,10 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import floor_hour
+from wattloom.functions.clock import HOUR, as_utc, floor_hour
 from wattloom.jobs.together import together
 from wattloom.jobs.training import save_run_log
-from wattloom.operators import drift, forecasting, registry, run_log, scoring, series, serving
+from wattloom.operators import drift, fitting, forecasting, registry, run_log, scoring, series, serving
 from wattloom.settings import HISTORY_DAYS
 from wattloom.sources.catalog import DRIFT_CHECKS, FORECASTS, GOLD, MODEL_RUNS, SCORES
 from wattloom.sources.folders import materialize
@@ -19,6 +19,7 @@ from wattloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_WINDOW = timedelta(days=HISTORY_DAYS)
 _FORECAST_FACTS = ("meter_id", "forecast_date", "first_hour", "n_points", "fitted", "model_order", "projection")
 
 
@@ -38,58 +39,92 @@ class SavedBatch:
     rejected: DataFrame
 
 
-def run_forecast(warehouse: Warehouse, run_time: datetime, keep_issues: bool = True) -> ForecastRun:
+def run_forecast(
+    warehouse: Warehouse,
+    run_time: datetime,
+    keep_issues: bool = True,
+    pooled_fallback: bool = False,
+    score_since: datetime | None = None,
+) -> ForecastRun:
     """The six-hourly job: score the last complete forecast, test for drift, forecast, and log it all.
 
-    Scores and drift results are saved for every meter, whether or not it can be forecast.
+    Scores and drift results are saved for every meter, whether or not it can be forecast. With
+    ``pooled_fallback``, a meter without a model of its own is forecast by the fleet's. With
+    ``score_since``, forecasts issued earlier are neither scored nor read, which keeps the job's
+    cost from growing with the age of the tables.
     """
-    spark, now, gold = warehouse.spark, floor_hour(run_time), warehouse.table(GOLD)
-
-    def score() -> DataFrame:
-        issued = warehouse.table(FORECASTS)
-        issued.ensure()
-        return materialize(scoring.score_last_complete(issued.read(), gold.read(), now), "scores")
-
-    def forecast() -> DataFrame:
-        tested = drift.tested_series(gold.read(now - timedelta(days=2 * HISTORY_DAYS), now), now)
-        return _project(warehouse, series.with_statistics(tested), "mean_kwh", "std_sample", *drift.TEST_COLUMNS)
-
-    scores, projected = together(spark, score, forecast)
-    meters = projected.join(scores.select("meter_id", F.struct("*").alias("score")), "meter_id", "left")
-    meters = meters.withColumns(
-        {
-            "run_id": registry.run_id_for(registry.FORECAST, now),
-            "started_at": F.lit(now),
-            "mean_forecast": forecasting.mean_prediction(),
-        }
+    spark, now = warehouse.spark, floor_hour(run_time)
+
+    def forecast_and_test() -> tuple[DataFrame, DataFrame]:
+        samples = series.with_statistics(drift.samples(warehouse.table(GOLD).read(now - 2 * _WINDOW, now), now))
+        projected = _project(warehouse, samples, pooled_fallback, ("mean_kwh", "std_sample", *drift.SAMPLE_COLUMNS))
+        return projected, materialize(drift.exact_tests(projected), "drift")
+
+    scores, (projected, tests) = together(spark, lambda: _score(warehouse, now, score_since), forecast_and_test)
+    meters = (
+        projected.drop(*drift.SAMPLE_COLUMNS)
+        .withColumn("mean_forecast", forecasting.mean_prediction())
+        .join(tests.select("meter_id", *drift.TEST_COLUMNS), "meter_id")
+        .join(scores.select("meter_id", F.struct("*").alias("score")), "meter_id", "left")
+        .withColumns({"run_id": registry.run_id_for(registry.FORECAST, now), "started_at": F.lit(now)})
     )
     forecasts = _forecast_rows(projected)
+
+    def save_scores_and_forecasts() -> None:
+        # Scores go first: new forecasts may replace the very rows that were scored.
+        save_scores(warehouse, scores)
+        save_forecasts(warehouse, forecasts, keep_issues)
+
     *_, n_by_status = together(
         spark,
-        lambda: save_forecasts(warehouse, forecasts, keep_issues),
-        lambda: save_scores(warehouse, scores),
-        lambda: save_drift_checks(warehouse, projected),
-        lambda: save_run_log(warehouse, run_log.forecast_entries(meters)),
+        save_scores_and_forecasts,
+        lambda: save_drift_checks(warehouse, tests),
+        lambda: save_run_log(warehouse, run_log.forecast_entries(materialize(meters.drop("projection"), "run"))),
         lambda: _report_statuses(projected),
     )
     return ForecastRun(meters, forecasts, n_by_status)
 
 
-def issue_forecasts(warehouse: Warehouse, run_time: datetime) -> ForecastRun:
+def issue_forecasts(warehouse: Warehouse, run_time: datetime, pooled_fallback: bool = False) -> ForecastRun:
     """Forecast and save, without scoring or testing for drift."""
-    gold = warehouse.table(GOLD).read(floor_hour(run_time) - timedelta(days=HISTORY_DAYS), run_time)
-    projected = _project(warehouse, series.prepare(gold, run_time))
+    now = floor_hour(run_time)
+    prepared = series.prepare(warehouse.table(GOLD).read(now - _WINDOW, now), now)
+    projected = _project(warehouse, prepared, pooled_fallback)
     forecasts = _forecast_rows(projected)
     save_forecasts(warehouse, forecasts)
     return ForecastRun(projected, forecasts, _report_statuses(projected))
 
 
-def _project(warehouse: Warehouse, prepared: DataFrame, *carried: str) -> DataFrame:
+def backfill_drift(warehouse: Warehouse, run_times: list[datetime]) -> int:
+    """Save the drift results of missed runs, each as it would have come out then. Returns their number."""
+    gold = warehouse.table(GOLD).read(floor_hour(min(run_times)) - 2 * _WINDOW, max(run_times))
+    tests = drift.exact_tests(drift.samples_for_runs(gold, run_times))
+    return save_drift_checks(warehouse, materialize(tests, "drift"))
+
+
+def _score(warehouse: Warehouse, now: datetime, since: datetime | None) -> DataFrame:
+    table = warehouse.table(FORECASTS)
+    table.ensure()
+    issued, gold = table.read(since), warehouse.table(GOLD).read(since, now + HOUR)
+    if since:
+        issued = issued.where(F.col("forecast_date") >= as_utc(since))
+    return materialize(scoring.score_last_complete(issued, gold, now), "scores")
+
+
+def _project(
+    warehouse: Warehouse, prepared: DataFrame, pooled_fallback: bool, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Run every series through its model once; all outputs of a run are derived from this copy."""
-    models = registry.usable_models(warehouse.table(MODEL_RUNS).read())
-    projected = forecasting.with_projection(prepared.join(models, "meter_id", "left"))
+    runs = warehouse.table(MODEL_RUNS)
+    runs.ensure()
+    models = registry.usable_models(runs.read())
+    if pooled_fallback:
+        modelled = fitting.with_pooled_model(prepared).join(models, "meter_id", "left")
+        modelled = modelled.withColumn("fitted", F.coalesce("fitted", "pooled"))
+    else:
+        modelled = prepared.join(models, "meter_id", "left")
     outcome = (forecasting.run_status().alias("run_status"), F.col("run_id").alias("model_run_id"))
-    return materialize(projected.select(*_FORECAST_FACTS, *outcome, *carried), "forecast")
+    return materialize(forecasting.with_projection(modelled).select(*_FORECAST_FACTS, *outcome, *carried), "forecast")
 
 
 def _forecast_rows(projected: DataFrame) -> DataFrame:
@@ -114,7 +149,7 @@ def save_forecasts(warehouse: Warehouse, forecasts: DataFrame, keep_issues: bool
 
 def save_batch(warehouse: Warehouse, batch: DataFrame, run_time: datetime) -> SavedBatch:
     """Store predictions made elsewhere in place of their hours. Rows without a prediction are rejected."""
-    issue = serving.as_issue(batch, run_time)
+    issue = materialize(serving.as_issue(batch, run_time), "batch")
     rejected = issue.where(F.isnull("predicted_kwh"))
     n_saved, n_rejected = together(
         warehouse.spark,

@@ -11,6 +11,7 @@ from wattloom.functions.clock import HOUR, as_utc, floor_hour
 from wattloom.operators import consumption, counters
 from wattloom.settings import REFRESH_HOURS
 from wattloom.sources.catalog import GOLD, SILVER
+from wattloom.sources.folders import materialize
 from wattloom.sources.merges import replace_since, upsert
 from wattloom.sources.warehouse import Warehouse
 
@@ -49,7 +50,8 @@ def refresh_trailing(warehouse: Warehouse, run_time: datetime, hours: int = REFR
 def recompute_hours(warehouse: Warehouse, since: datetime | None = None) -> int:
     """Replace each meter's hours that silver has readings for, late ones included. Returns the new rows."""
     readings = warehouse.table(SILVER).read(since=floor_hour(since) if since else None)
-    return upsert(warehouse.table(GOLD), counters.hourly_consumption(readings), on=["meter_id", "hour_ts"])
+    hours = materialize(counters.hourly_consumption(readings), "hours")
+    return upsert(warehouse.table(GOLD), hours, on=["meter_id", "hour_ts"])
 
 
 def rebuild(warehouse: Warehouse) -> DataFrame:

@@ -48,8 +48,10 @@ def retrain_drifted(warehouse: Warehouse, run_time: datetime, exact: bool = Fals
     ``old_test_mae`` on the same held-out hours as the new one.
     """
     gold = warehouse.table(GOLD).read(floor_hour(run_time) - timedelta(days=2 * HISTORY_DAYS), run_time)
-    tested = drift.tested_series(gold, run_time).where("drift_detected")
-    drifted = tested.select("meter_id", "forecast_date", "n_points", "series_kwh", "ks_statistic")
+    samples = drift.samples(gold, run_time).select(*drift.TEST_KEY, "n_points", *drift.SAMPLE_COLUMNS)
+    samples = materialize(samples, "samples")
+    detections = drift.exact_tests(samples).where("drift_detected").select("meter_id", "ks_statistic")
+    drifted = samples.drop("reference_kwh").join(detections, "meter_id")
     earlier = _earlier_runs(warehouse, run_time)
     compared = forecasting.with_holdout(drifted.join(registry.usable_models(earlier), "meter_id", "left"))
     old = {"old_run_id": F.when(forecasting.can_hold_out(), F.col("run_id")), "old_test_mae": F.col("test_mae")}
@@ -99,10 +101,10 @@ def export_models(runs: DataFrame, archive_path: str | None) -> Table | None:
     archive, entries = Table(runs.sparkSession, archive_path, MODEL_ARCHIVE), registry.archive_entries(runs)
     if archive.exists():
         entries = entries.subtract(archive.read_periods(archive.periods_of(entries)))
-    upsert(archive, entries)
+    upsert(archive, materialize(entries, "archive"))
     return archive
 
 
 def save_run_log(warehouse: Warehouse, entries: DataFrame) -> int:
     """Store log entries, replacing whatever their runs had logged before."""
-    return upsert(warehouse.table(RUN_LOG), entries, on=["meter_id", "run_id"])
+    return upsert(warehouse.table(RUN_LOG), entries, on=["meter_id", "run_id", "started_at"])

@@ -46,10 +46,16 @@ def check_gold(warehouse: Warehouse) -> GoldVerdict:
     return verdict
 
 
-def validate_flows(warehouse: Warehouse) -> FlowVerdict:
-    """Run every check on the job definitions of all sites. Each body is read once."""
-    definitions = materialize(flow_checks.inspect(warehouse.table(FLOW_FILES).read()), "definitions")
+def validate_flows(
+    warehouse: Warehouse,
+    files: DataFrame | None = None,
+    syntax: str = "json",
+    namespace: str = flow_checks.EXPECTED_NAMESPACE,
+) -> FlowVerdict:
+    """Run every check on the given job definitions, by default the warehouse's. Each body is read once."""
+    files = warehouse.table(FLOW_FILES).read() if files is None else files
+    definitions = materialize(flow_checks.inspect(files, syntax), "definitions")
     table = warehouse.table(FLOW_FINDINGS)
-    table.overwrite(flow_checks.all_findings(definitions, warehouse.table(KNOWN_NAMES).read()))
+    table.overwrite(flow_checks.all_findings(definitions, warehouse.table(KNOWN_NAMES).read(), namespace))
     findings = table.read()
     return FlowVerdict(findings, flow_checks.site_verdicts(definitions, findings))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import hour_of_day, utc_day
+from wattloom.functions.clock import hour_bit, hour_of_day, utc_day
 from wattloom.functions.numbers import finite, is_finite, percent, rounded
 from wattloom.operators.counters import GOLD_KEY
 from wattloom.operators.quantiles import sketch_quantiles
+from wattloom.operators.skew import broadcast_if_small
+
+TIER_LABELS = ("colour", "tariff_period")
 
 
 def hourly_totals(gold: DataFrame, *also_by: str) -> DataFrame:
@@ -25,22 +28,33 @@ def fullest_copies(gold: DataFrame) -> DataFrame:
     A refresh cut in mid-hour leaves a partial copy of that hour, so the greatest value is the true one.
     """
     values = F.struct(*[finite(name).alias(name) for name in ("consumption_kwh", "index_kwh")])
-    keys = gold.groupBy(*GOLD_KEY).agg(F.max(values).alias("fullest"), F.count("*").alias("n_copies"))
+    # Spark sorts for this aggregate, and gold is nearly in time order already.
+    keys = gold.groupBy("hour_ts", "meter_id", "tier_num", *TIER_LABELS)
+    keys = keys.agg(F.max(values).alias("fullest"), F.count("*").alias("n_copies"))
     return keys.select(*GOLD_KEY, "fullest.*", "n_copies")
 
 
+def with_tier_label(rows: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Add ``tier_label``, the colour and period of the row's tier; null if the tier is unknown."""
+    # Should several metrics feed one tier, the join must still not repeat rows.
+    labels = tiers.groupBy("tier_num").agg(F.min(F.struct(*TIER_LABELS)).alias("tier_label"))
+    return rows.join(broadcast_if_small(labels), "tier_num", "left")
+
+
 def daily_by_tariff(gold: DataFrame, tiers: DataFrame) -> DataFrame:
     """Daily consumption by tariff colour and period. Labels come from the tier list, not from the rows."""
-    measured = gold.where(is_finite("consumption_kwh")).drop("colour", "tariff_period")
-    labelled = measured.join(tiers, "tier_num", "left").fillna("unknown", ["colour", "tariff_period"])
+    by_tier = (
+        gold.where(is_finite("consumption_kwh"))
+        .groupBy("meter_id", utc_day("hour_ts").alias("usage_day"), "tier_num")
+        .agg(F.bit_or(hour_bit("hour_ts")).alias("hours"), F.sum("consumption_kwh").alias("consumption_kwh"))
+    )
+    labels = [F.coalesce(f"tier_label.{name}", F.lit("unknown")).alias(name) for name in TIER_LABELS]
+    # One shuffle by meter and day serves both this grouping and the day's total.
     days = (
-        labelled.withColumn("hour", hour_of_day("hour_ts"))
-        .groupBy("meter_id", utc_day("hour_ts").alias("usage_day"), "colour", "tariff_period")
-        .agg(
-            # One bit per hour counts distinct hours without the extra shuffle of a distinct aggregate.
-            F.expr("bit_count(bit_or(shiftleft(1, hour)))").alias("n_hours"),
-            F.sum("consumption_kwh").alias("consumption_kwh"),
-        )
+        with_tier_label(by_tier, tiers)
+        .repartition("meter_id", "usage_day")
+        .groupBy("meter_id", "usage_day", *labels)
+        .agg(F.bit_count(F.bit_or("hours")).alias("n_hours"), F.sum("consumption_kwh").alias("consumption_kwh"))
     )
     days = days.withColumn("day_kwh", F.sum("consumption_kwh").over(Window.partitionBy("meter_id", "usage_day")))
     consumption = rounded("consumption_kwh", 6)

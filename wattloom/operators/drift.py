@@ -1,82 +1,113 @@
-"""Has consumption changed? The current window is compared with the reference window before it."""
+"""Has consumption changed? The current window is compared with the reference window before it.
 
+A *samples* row holds the two windows' values as the arrays ``series_kwh`` and ``reference_kwh``.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import add_hours, each_hour_of, floor_hour, in_period
-from wattloom.functions.evaluation import with_costly_column
-from wattloom.functions.kolmogorov import exact_pvalue, ks_gap, limit_pvalue
+from wattloom.functions.evaluation import with_costly_column, with_rank
+from wattloom.functions.kolmogorov import exact_pvalue, limit_pvalue
 from wattloom.functions.numbers import finite, rounded
-from wattloom.operators import series as series_steps
+from wattloom.operators import series
 from wattloom.operators.consumption import hourly_totals
 from wattloom.operators.quantiles import SKETCH_ACCURACY
 from wattloom.operators.skew import with_running_max
 from wattloom.settings import DRIFT_LEVEL, HISTORY_DAYS
 from wattloom.sources.catalog import DRIFT_CHECKS
 
+TEST_KEY = ("meter_id", "forecast_date")
+SAMPLE_COLUMNS = ("series_kwh", "reference_kwh")
 TEST_COLUMNS = ("n_current", "n_reference", "ks_statistic", "ks_pvalue", "drift_detected")
 
 # The fleet's samples are each represented by this many evenly spaced quantiles.
 _FLEET_QUANTILES = 1000
 
 
-def _with_statistic(series: DataFrame) -> DataFrame:
-    """Compare ``series_kwh`` with ``reference_kwh``, which is already at six decimals."""
-    measured = series.withColumns(
-        {
-            "n_current": F.col("n_points"),
-            "n_reference": F.array_size("reference_kwh"),
-            "ks_gap": ks_gap(F.transform("series_kwh", lambda kwh: rounded(kwh, 6)), "reference_kwh"),
-        }
-    )
-    return measured.withColumn("ks_statistic", F.try_divide("ks_gap", F.col("n_current") * F.col("n_reference")))
-
+def samples(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -> DataFrame:
+    """Each meter's prepared series and the raw hours of the window before it, from one read of both."""
+    return _with_reference(series.prepare(gold, run_time, days, earlier_days=days), days)
 
-def _with_verdict(tests: DataFrame, name: str, pvalue: Column) -> DataFrame:
-    detected = F.coalesce(F.col(name) < DRIFT_LEVEL, F.lit(False))
-    return with_costly_column(tests, name, F.round(pvalue, 9)).withColumn("drift_detected", detected)
 
+def samples_for_runs(gold: DataFrame, run_times: list[datetime], days: int = HISTORY_DAYS) -> DataFrame:
+    """``samples`` for many past runs. Gold is read and shuffled once for all of them."""
+    histories = series.history_for_runs(gold, run_times, timedelta(days=2 * days), timedelta())
+    dated = histories.withColumn("forecast_date", each_hour_of(run_times))
+    return _with_reference(series.at_forecast_dates(dated, days), days)
 
-def with_drift_test(series: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
-    """Test each prepared series against the raw hours of the window before it, by the exact p-value.
 
-    The history must cover both windows. Without reference hours there are no numbers and no drift.
-    """
+def _with_reference(prepared: DataFrame, days: int) -> DataFrame:
     since, until = (add_hours("forecast_date", -24 * days * windows) for windows in (2, 1))
-    reference = F.array_compact(series_steps.observed_between(since, until))
-    tests = _with_statistic(series.withColumn("reference_kwh", reference))
-    pvalue = exact_pvalue(F.col("ks_gap"), F.col("n_current"), F.col("n_reference"))
-    return _with_verdict(tests, "ks_pvalue", pvalue)
+    return prepared.withColumn("reference_kwh", F.array_compact(series.observed_between(since, until)))
 
 
-def tested_series(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -> DataFrame:
-    """Each meter's series with its drift test, from a single read of both windows."""
-    return with_drift_test(series_steps.prepare(gold, run_time, days, earlier_days=days), days)
-
-
-def both_prepared(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -> DataFrame:
-    """Like ``tested_series``, with the reference window filled and capped too, by the limit p-value."""
-    histories = series_steps.history(series_steps.recent_hours(gold, run_time, 2 * days))
+def samples_both_prepared(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -> DataFrame:
+    """Like ``samples``, with the reference window filled and capped too."""
+    histories = series.history(series.recent_hours(gold, run_time, 2 * days))
     histories = histories.withColumn("forecast_date", F.lit(floor_hour(run_time)))
-    earlier = series_steps.with_window(histories, add_hours("forecast_date", -24 * days), days)
+    earlier = series.with_window(histories, add_hours("forecast_date", -24 * days), days)
     reference = F.transform("series_kwh", lambda kwh: rounded(kwh, 6)).alias("reference_kwh")
-    tests = _with_statistic(series_steps.at_forecast_dates(earlier.select(*histories.columns, reference), days))
+    return series.at_forecast_dates(earlier.select(*histories.columns, reference), days)
+
+
+def ks_statistics(sample_rows: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
+    """The widest distance between the two distribution functions of each samples row; null if one is empty.
+
+    Values are compared at six decimals, which the reference, of up to ``longest`` values, has
+    already. ``ks_gap`` is the statistic times both sizes, a whole number.
+
+    The current sample leads most at one of its own values and lags most just before one, so each
+    of its values is ranked within the reference. Of equal values the last leads and the first
+    lags most, which takes them together.
+    """
+    ordered = sample_rows.withColumns({name: F.sort_array(name) for name in SAMPLE_COLUMNS})
+    values = ordered.select(
+        *keys,
+        "reference_kwh",
+        F.array_size("series_kwh").alias("n_current"),
+        F.array_size("reference_kwh").alias("n_reference"),
+        F.posexplode_outer("series_kwh").alias("position", "kwh"),
+    ).withColumn("kwh", rounded("kwh", 6))
+    values = with_rank(values, "n_below", "kwh", "reference_kwh", longest, ties=False)
+    values = with_rank(values, "n_up_to", "kwh", "reference_kwh", longest)
+
+    n_current, n_reference = F.col("n_current").cast("long"), F.col("n_reference").cast("long")
+    lead = (F.col("position") + 1) * n_reference - F.col("n_up_to") * n_current
+    lag = F.col("n_below") * n_current - F.col("position") * n_reference
+    gaps = values.groupBy(*keys, "n_current", "n_reference").agg(F.max(F.greatest(lead, lag)).alias("ks_gap"))
+    return gaps.withColumn("ks_statistic", F.try_divide("ks_gap", n_current * n_reference))
+
+
+def exact_tests(sample_rows: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """Test each meter and run by the exact p-value. Without reference hours there are no numbers and no drift."""
+    pvalue = exact_pvalue(F.col("ks_gap"), F.col("n_current"), F.col("n_reference"))
+    return _with_verdict(ks_statistics(sample_rows, TEST_KEY, 24 * days), "ks_pvalue", pvalue)
+
+
+def limit_tests(sample_rows: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """Like ``exact_tests``, by the p-value's limit for large samples."""
     pvalue = limit_pvalue(F.col("ks_statistic"), F.col("n_current"), F.col("n_reference"))
-    return _with_verdict(tests, "limit_pvalue", pvalue)
+    return _with_verdict(ks_statistics(sample_rows, TEST_KEY, 24 * days), "limit_pvalue", pvalue)
 
 
-def backfill(gold: DataFrame, run_times: list[datetime], days: int = HISTORY_DAYS) -> DataFrame:
-    """``tested_series`` for many past runs. Gold is read and shuffled once for all of them."""
-    histories = series_steps.history_for_runs(gold, run_times, timedelta(days=2 * days), timedelta())
-    dated = histories.withColumn("forecast_date", each_hour_of(run_times))
-    return with_drift_test(series_steps.at_forecast_dates(dated, days), days)
+def _with_verdict(tests: DataFrame, name: str, pvalue: Column) -> DataFrame:
+    detected = F.coalesce(F.col(name) < DRIFT_LEVEL, F.lit(False))
+    return with_costly_column(tests, name, F.round(pvalue, 9)).withColumn("drift_detected", detected)
 
 
 def as_checks(tests: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
-    """Rows of the drift table. The label says that the reference window slides along."""
-    return tests.withColumn("reference_period", F.lit(f"{days}d-glissement")).select(*DRIFT_CHECKS.columns)
+    """Rows of the drift table, with null for NaN. The label says that the reference window slides along."""
+    stored = {
+        "ks_statistic": finite("ks_statistic"),
+        "ks_pvalue": finite("ks_pvalue"),
+        "drift_detected": F.coalesce("drift_detected", F.lit(False)),
+        "reference_period": F.lit(f"{days}d-glissement"),
+    }
+    return tests.withColumns(stored).select(*DRIFT_CHECKS.columns)
 
 
 def episodes(checks: DataFrame) -> DataFrame:
@@ -108,10 +139,12 @@ def fleet_drift(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -
     until, window = floor_hour(run_time), timedelta(days=days)
     totals = hourly_totals(gold.where(in_period("hour_ts", until - 2 * window, until)), "tariff_period")
     is_current = F.col("hour_ts") >= until - window
+    current, reference = (F.when(belongs, F.col("consumption_kwh")) for belongs in (is_current, ~is_current))
     levels = F.expr(f"array({', '.join(f'{(k + 0.5) / _FLEET_QUANTILES}D' for k in range(_FLEET_QUANTILES))})")
-    summaries = []
-    for name, belongs in (("current", is_current), ("reference", ~is_current)):
-        value = F.when(belongs, F.col("consumption_kwh"))
-        summaries += [F.count(value).alias(f"n_{name}"), F.percentile_approx(value, levels, SKETCH_ACCURACY).alias(name)]
-    statistic = (ks_gap("current", "reference") / _FLEET_QUANTILES**2).alias("ks_statistic")
-    return totals.groupBy("tariff_period").agg(*summaries).select("tariff_period", "n_current", "n_reference", statistic)
+    sketched = totals.groupBy("tariff_period").agg(
+        F.struct(F.count(current).alias("n_current"), F.count(reference).alias("n_reference")).alias("sizes"),
+        F.percentile_approx(current, levels, SKETCH_ACCURACY).alias("series_kwh"),
+        F.percentile_approx(reference, levels, SKETCH_ACCURACY).alias("reference_kwh"),
+    )
+    compared = ks_statistics(sketched, ["tariff_period", "sizes"], _FLEET_QUANTILES)
+    return compared.select("tariff_period", "sizes.*", "ks_statistic")

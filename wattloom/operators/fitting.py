@@ -7,14 +7,13 @@ the pooled model, which adds up a few dozen sums per task.
 import math
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.estimation import estimate, estimate_from_moments, lags_of
+from wattloom.functions.estimation import estimate, estimate_from_moments
 from wattloom.functions.evaluation import with_costly_column
-from wattloom.functions.models import MODEL_FIELDS, order_label
-from wattloom.functions.numbers import array_mean, finite, is_finite, not_negative
-from wattloom.functions.projection import project
+from wattloom.functions.models import MODEL_FIELDS, MODEL_TYPE, lags_of, order_label
+from wattloom.functions.numbers import array_mean, array_sum, finite, is_finite, not_negative, percent
 from wattloom.operators.series import NO_VARIATION, daily_change, each_hour, train_size
 from wattloom.settings import CANDIDATES, DEFAULT_ORDER, SEASON_HOURS, WARM_UP_HOURS, Order
 
@@ -30,12 +29,8 @@ def _order_literal(order: Order) -> Column:
     return F.struct(*[F.lit(size).alias(name) for name, size in order._asdict().items()])
 
 
-def _model_of(fit: Column) -> Column:
-    return F.struct(*[fit[name].alias(name) for name in MODEL_FIELDS])
-
-
 def _criteria(fit: Column, order: Column, n_residuals: Column) -> dict[str, Column]:
-    deviance = n_residuals * (F.log(2 * math.pi * fit["sigma2"]) + 1) + fit["log_spread"]
+    deviance = n_residuals * (F.log(2 * math.pi * fit["model"]["sigma2"]) + 1) + fit["log_spread"]
     n_parameters = order["p"] + order["q"] + order["seasonal_p"] + 1
     return {
         "log_likelihood": -deviance / 2,
@@ -55,19 +50,21 @@ def with_split(series: DataFrame) -> DataFrame:
     )
 
 
-def holdout_scores(means: Column) -> dict[str, Column]:
-    """Errors of forecast means, raised to zero, against ``test_kwh``; null if there are none or they ran away."""
+def holdout_errors(means: Column) -> Column:
+    """The absolute errors of forecast means, raised to zero, against ``test_kwh``."""
+    return F.zip_with("test_kwh", means, lambda kwh, mean: F.abs(kwh - not_negative(mean)))
 
-    def errors(measure) -> Column:
-        return F.zip_with("test_kwh", means, lambda kwh, mean: measure(kwh - not_negative(mean), kwh))
 
-    relative = F.array_compact(errors(lambda error, kwh: F.when(kwh > 0, F.abs(error) / kwh)))
-    scores = (
-        array_mean(errors(lambda error, _: F.abs(error))),
-        F.sqrt(array_mean(errors(lambda error, _: error * error))),
-        100 * array_mean(relative),
-    )
-    return dict(zip(HOLDOUT_SCORES, map(finite, scores)))
+def holdout_scores(errors: Column) -> dict[str, Column]:
+    """The scores of ``holdout_errors``; null if there was no forecast or it ran away."""
+    squares = F.aggregate(errors, F.lit(0.0), lambda total, error: total + error * error)
+    relative = F.zip_with(errors, "test_kwh", lambda error, kwh: F.when(kwh > 0, error / kwh).otherwise(0.0))
+    n_in_use = F.array_size(F.filter("test_kwh", lambda kwh: kwh > 0))
+    return {
+        "test_mae": finite(array_mean(errors)),
+        "test_rmse": finite(F.sqrt(F.try_divide(squares, "n_test"))),
+        "test_mape": finite(percent(array_sum(relative), n_in_use)),
+    }
 
 
 def with_candidates(series: DataFrame, exact: bool = False) -> DataFrame:
@@ -77,19 +74,18 @@ def with_candidates(series: DataFrame, exact: bool = False) -> DataFrame:
     state-space likelihood from a diffuse start, where each model skips as many hours as it has
     states. A fit that fails keeps its place in the list, with the reason and null results.
     """
-    train = F.col("train_kwh")
     fits, trials = {}, []
     for number, order in enumerate(CANDIDATES, start=1):
         n_states = SEASON_HOURS + max(order.p + SEASON_HOURS * order.seasonal_p, order.q + 1)
         warm_up, terms, name = F.lit(n_states if exact else WARM_UP_HOURS), _order_literal(order), f"fit_{number}"
-        fits[name] = estimate(train, terms, warm_up, exact)
+        fits[name] = estimate(F.col("train_kwh"), terms, warm_up, F.col("n_test"), exact)
         trials.append(
             F.struct(
                 F.lit(number).alias("candidate_idx"),
                 terms.alias("order"),
                 F.greatest(F.col("n_train") - warm_up, F.lit(0)).alias("n_residuals"),
                 F.col(name).alias("fit"),
-                project(train, _model_of(F.col(name)), F.col("n_test"))["mean"].alias("means"),
+                holdout_errors(F.col(name)["means"]).alias("errors"),
             )
         )
     tried = with_split(series).withColumns(fits).withColumn("trials", F.array(*trials))
@@ -97,16 +93,16 @@ def with_candidates(series: DataFrame, exact: bool = False) -> DataFrame:
 
 
 def _judge_trial(trial: Column) -> Column:
-    fit, order = trial["fit"], trial["order"]
+    model, order = trial["fit"]["model"], trial["order"]
     error = (
         F.when(trial["n_residuals"] < LEAST_RESIDUALS, f"fewer than {LEAST_RESIDUALS} hours after the warm-up")
-        .when(~is_finite(fit["sigma2"]), "the residual variance is not finite")
-        .when(fit["sigma2"] < NO_VARIATION, "the series has no variation to model")
+        .when(~is_finite(model["sigma2"]), "the residual variance is not finite")
+        .when(model["sigma2"] < NO_VARIATION, "the series has no variation to model")
     )
     results = (
-        {name: fit[name] for name in MODEL_FIELDS}
-        | _criteria(fit, order, trial["n_residuals"])
-        | holdout_scores(trial["means"])
+        {name: model[name] for name in MODEL_FIELDS}
+        | _criteria(trial["fit"], order, trial["n_residuals"])
+        | holdout_scores(trial["errors"])
     )
     succeeded = F.isnull(error)
     return F.struct(
@@ -139,8 +135,9 @@ def candidate_results(series: DataFrame) -> DataFrame:
 
 def likelihood_ranking(series: DataFrame) -> DataFrame:
     """One row per series and maximum-likelihood candidate; ``aic_rank`` 1 marks the winner."""
-    rows = with_candidates(series, exact=True).select("meter_id", "n_train", F.inline_outer("candidates"))
-    best_first = Window.partitionBy("meter_id").orderBy(F.asc_nulls_last("aic"), "candidate_idx")
+    ranked = with_candidates(series, exact=True).withColumn("best_first", by_merit("candidates")["candidate_idx"])
+    rows = ranked.select("meter_id", "n_train", "best_first", F.inline_outer("candidates"))
+    rank = F.array_position("best_first", F.col("candidate_idx")).cast("int")
     return rows.select(
         "meter_id",
         "candidate_idx",
@@ -153,7 +150,7 @@ def likelihood_ranking(series: DataFrame) -> DataFrame:
         "log_likelihood",
         "aic",
         "bic",
-        F.when(F.isnotnull("aic"), F.row_number().over(best_first)).alias("aic_rank"),
+        F.when(rank > 0, rank).alias("aic_rank"),
         *HOLDOUT_SCORES,
     )
 
@@ -168,10 +165,11 @@ def with_trained_model(series: DataFrame, exact: bool = False) -> DataFrame:
     order = F.struct(*[F.coalesce(winner[name], F.lit(0)).alias(name) for name in Order._fields])
     # Without a winner the warm-up takes the whole series, which leaves nothing to fit.
     warm_up = F.coalesce(F.col("n_train") - winner["n_residuals"], "n_points")
-    results = {"fitted": _model_of(fit)} | _criteria(fit, order, F.col("n_points") - warm_up)
+    results = {"fitted": fit["model"]} | _criteria(fit, order, F.col("n_points") - warm_up)
+    succeeded = is_finite(fit["model"]["sigma2"])
     return (
-        chosen.withColumn("refit", estimate(F.col("series_kwh"), order, warm_up, exact))
-        .withColumns({name: F.when(is_finite(fit["sigma2"]), result) for name, result in results.items()})
+        chosen.withColumn("refit", estimate(F.col("series_kwh"), order, warm_up, F.lit(0), exact))
+        .withColumns({name: F.when(succeeded, result) for name, result in results.items()})
         .drop("refit")
     )
 
@@ -186,20 +184,32 @@ def _flat_coefficients(model: Column) -> list[Column]:
 
 def fit_default_order(series: DataFrame) -> DataFrame:
     """The default model on each whole series. A perfect fit has variance 0 and no coefficients."""
-    fits = series.where(F.col("n_points") >= WARM_UP_HOURS + LEAST_RESIDUALS).withColumn(
-        "fit", estimate(F.col("series_kwh"), _order_literal(DEFAULT_ORDER), F.lit(WARM_UP_HOURS))
-    )
-    varies = F.col("fit.sigma2") >= NO_VARIATION
+    fit = estimate(F.col("series_kwh"), _order_literal(DEFAULT_ORDER), F.lit(WARM_UP_HOURS), steps=F.lit(0))
+    fits = series.where(F.col("n_points") >= WARM_UP_HOURS + LEAST_RESIDUALS).withColumn("model", fit["model"])
+    varies = F.col("model.sigma2") >= NO_VARIATION
     return fits.select(
         "meter_id",
         (F.col("n_points") - WARM_UP_HOURS).alias("n_residuals"),
-        *_flat_coefficients(F.when(varies, F.col("fit"))),
-        F.when(varies, F.col("fit.sigma2")).otherwise(0.0).alias("sigma2"),
+        *_flat_coefficients(F.when(varies, F.col("model"))),
+        F.when(varies, F.col("model.sigma2")).otherwise(0.0).alias("sigma2"),
     )
 
 
 def fit_pooled(series: DataFrame) -> DataFrame:
-    """One default-order model for all meters, each scaled by its mean so that all weigh the same.
+    """One default-order model for all meters, each scaled by its mean so that all weigh the same."""
+    return _pooled_fit(series).select("n_meters", "n_residuals", *_flat_coefficients(F.col("fit")), "fit.sigma2")
+
+
+def with_pooled_model(series: DataFrame) -> DataFrame:
+    """Add ``pooled``: the fleet's model, with its variance scaled back to the series' own level."""
+    fit, level = F.col("pooled"), array_mean("series_kwh")
+    model = F.struct(fit["ar"], F.array(), fit["seasonal_ar"], fit["sigma2"] * F.pow(level, 2)).cast(MODEL_TYPE)
+    fitted = series.withColumn("pooled", _pooled_fit(series).select("fit").scalar())
+    return fitted.withColumn("pooled", F.when(fit.isNotNull(), model))
+
+
+def _pooled_fit(series: DataFrame) -> DataFrame:
+    """A single row with the fleet's ``fit``, which is null without any meter in use.
 
     The mean products of the lags say everything that the fit needs, so the fleet is read once,
     by an ordinary aggregation, and only those few numbers are iterated on.
@@ -215,5 +225,4 @@ def fit_pooled(series: DataFrame) -> DataFrame:
     )
     has_data = F.col("n_meters") > 0
     moments = F.when(has_data, F.array(*[f"m{min(a, b)}_{max(a, b)}" for a in lags for b in lags]))
-    fit = fleet.withColumn("fit", F.when(has_data, estimate_from_moments(moments, DEFAULT_ORDER)))
-    return fit.select("n_meters", "n_residuals", *_flat_coefficients(F.col("fit")), "fit.sigma2")
+    return fleet.withColumn("fit", F.when(has_data, estimate_from_moments(moments, DEFAULT_ORDER)))

@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.definitions import NAME_PATTERNS, TEMPLATE_OPENING, outline, referenced_names, secret_hits
 from wattloom.functions.numbers import column
-from wattloom.operators.skew import spread_join, with_neighbours
+from wattloom.operators.skew import broadcast_if_small, spread_join, with_neighbours
 from wattloom.operators.table_checks import ERROR, WARNING
 
 EXPECTED_NAMESPACE = "metering"
 
-# The expected ids are configuration and go to every task, so their number is checked against this.
-MOST_EXPECTED_FLOWS = 10_000
 
-
-def inspect(files: DataFrame) -> DataFrame:
+def inspect(files: DataFrame, syntax: str = "json") -> DataFrame:
     """Reduce each body to what the checks need. The result holds no secret values."""
     return files.select(
         "file_id",
         "site_id",
         "file_path",
-        outline("body").alias("outline"),
+        outline("body", syntax).alias("outline"),
         *[referenced_names("body", kind).alias(kind) for kind in NAME_PATTERNS],
         secret_hits("body").alias("secrets"),
     )
@@ -34,10 +31,6 @@ def _if_parsed(value: Column | str) -> Column:
     return F.when(F.isnotnull("outline"), column(value))
 
 
-def _flow_ids(definitions: DataFrame) -> DataFrame:
-    return definitions.select("site_id", "outline.flow_id").dropna().distinct()
-
-
 def structure_errors(definitions: DataFrame, namespace: str = EXPECTED_NAMESPACE) -> DataFrame:
     """Files that don't parse, lack a required field or sit in another namespace."""
     offences = {
@@ -70,7 +63,8 @@ def broken_subflows(definitions: DataFrame) -> DataFrame:
     """Calls to sub-jobs that the site doesn't define. Templated targets can't be checked."""
     calls = definitions.select("file_id", "site_id", F.explode("outline.subflows").alias("flow_id"))
     literal = calls.where(~F.col("flow_id").contains(TEMPLATE_OPENING))
-    broken = spread_join(literal, _flow_ids(definitions), ["site_id", "flow_id"], "file_id", "left_anti")
+    defined = definitions.select("site_id", "outline.flow_id").dropna().distinct()
+    broken = spread_join(literal, defined, ["site_id", "flow_id"], "file_id", "left_anti")
     return broken.select("file_id", "site_id", F.col("flow_id").alias("target_id"))
 
 
@@ -81,7 +75,7 @@ def template_references(definitions: DataFrame, known_names: DataFrame) -> DataF
     references = references.withColumn("referenced_name", F.explode("names"))
     known = known_names.select("name_kind", F.col("known_name").alias("referenced_name"), F.lit("ok").alias("ok"))
     severity = F.coalesce("ok", F.when(F.col("name_kind") == "sql_file", ERROR).otherwise(WARNING))
-    return references.join(known, ["name_kind", "referenced_name"], "left").select(
+    return references.join(broadcast_if_small(known), ["name_kind", "referenced_name"], "left").select(
         "file_id", "site_id", "name_kind", "referenced_name", severity.alias("severity")
     )
 
@@ -93,27 +87,27 @@ def plain_secrets(definitions: DataFrame) -> DataFrame:
 
 def deployment_differences(definitions: DataFrame, known_names: DataFrame) -> DataFrame:
     """Per site, the expected jobs that are missing and the deployed jobs that aren't expected."""
-    flows = known_names.where(F.col("name_kind") == "flow_id").take(MOST_EXPECTED_FLOWS + 1)
-    if len(flows) > MOST_EXPECTED_FLOWS:
-        raise ValueError(f"more than {MOST_EXPECTED_FLOWS} jobs are expected of every site")
-    expected_ids = F.array(*[F.lit(flow.known_name) for flow in flows]).cast("array<string>")
-    is_optional = F.col("flow_id").isin([flow.known_name for flow in flows if not flow.is_required])
-
-    sites = definitions.select("site_id").distinct()
-    expected = sites.select("site_id", F.explode(expected_ids).alias("flow_id"), F.lit(True).alias("is_expected"))
-    both = expected.unionByName(_flow_ids(definitions).withColumn("is_expected", F.lit(False)))
-    sides = both.groupBy("site_id", "flow_id").agg(
-        F.count("*").alias("n_sides"), F.bool_or("is_expected").alias("is_expected")
+    flows = known_names.where(F.col("name_kind") == "flow_id").withColumnRenamed("known_name", "flow_id")
+    # A site without any job lacks all the expected ones, so each site starts with a slot for each.
+    n_slots = F.lit(max(flows.count(), 1))
+    slots = definitions.select("site_id").distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), n_slots - 1)))
+    expected = slots.join(broadcast_if_small(flows.withColumn("slot", F.pmod(F.hash("flow_id"), n_slots))), "slot")
+
+    deployed = definitions.select("site_id", "outline.flow_id", F.lit(True).alias("is_deployed")).dropna()
+    sides = (
+        expected.unionByName(deployed, allowMissingColumns=True)
+        .groupBy("site_id", "flow_id")
+        .agg(F.max("is_required").alias("is_required"), F.max("is_deployed").alias("is_deployed"))
     )
-    return sides.where(F.col("n_sides") == 1).select(
+    return sides.where(F.isnull("is_required") | F.isnull("is_deployed")).select(
         "site_id",
         "flow_id",
-        F.when(F.col("is_expected"), "missing").otherwise("unexpected").alias("difference"),
-        F.when(is_optional, WARNING).otherwise(ERROR).alias("severity"),
+        F.when(F.col("is_deployed"), "unexpected").otherwise("missing").alias("difference"),
+        F.when(~F.col("is_required"), WARNING).otherwise(ERROR).alias("severity"),
     )
 
 
-def all_findings(definitions: DataFrame, known_names: DataFrame) -> DataFrame:
+def all_findings(definitions: DataFrame, known_names: DataFrame, namespace: str = EXPECTED_NAMESPACE) -> DataFrame:
     """The findings of all per-file checks in one shape."""
 
     def shaped(rows: DataFrame, check: Column, severity: Column, detail: Column) -> DataFrame:
@@ -124,7 +118,7 @@ def all_findings(definitions: DataFrame, known_names: DataFrame) -> DataFrame:
     also_in = F.format_string("%s is also the id of file %d", "flow_id", "previous_file_id")
     on_line = F.format_string("%s on line %d", "secret_word", "line_no")
     findings = (
-        shaped(structure_errors(definitions), F.col("check_name"), error, F.col("detail"))
+        shaped(structure_errors(definitions, namespace), F.col("check_name"), error, F.col("detail"))
         .union(shaped(duplicate_ids(definitions), F.lit("duplicate_id"), error, also_in))
         .union(shaped(broken_subflows(definitions), F.lit("unknown_subflow"), error, F.col("target_id")))
         .union(shaped(unknown_names, F.expr("'unknown_' || name_kind"), F.col("severity"), F.col("referenced_name")))

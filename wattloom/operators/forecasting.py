@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.models import model_label
 from wattloom.functions.numbers import array_mean, array_sum, array_with, not_negative, rounded
 from wattloom.functions.projection import project
-from wattloom.operators.fitting import holdout_scores, with_split
+from wattloom.operators.fitting import holdout_errors, holdout_scores, with_split
 from wattloom.operators.series import NO_VARIATION, hour_after, train_size
 from wattloom.settings import HORIZON_HOURS, SEASON_HOURS, WARM_UP_HOURS, Z_80
 
@@ -65,9 +65,9 @@ def with_holdout(series: DataFrame) -> DataFrame:
 
     The scores are null without a model, or unless the series ``can_hold_out``.
     """
-    split = with_split(series)
-    projected = split.withColumn("means", project(F.col("train_kwh"), F.col("fitted"), F.col("n_test"))["mean"])
-    scored = projected.withColumns(holdout_scores(F.col("means"))).drop("means")
+    means = project(F.col("train_kwh"), F.col("fitted"), F.col("n_test"))["mean"]
+    compared = with_split(series).withColumn("errors", holdout_errors(means))
+    scored = compared.withColumns(holdout_scores(F.col("errors"))).drop("errors")
     return scored.withColumns({name: F.round(name, 9) for name in ("test_mae", "test_rmse")})
 
 

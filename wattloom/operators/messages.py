@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import topics
 from wattloom.functions.clock import utc_day
-from wattloom.operators.skew import keep_latest
+from wattloom.functions.evaluation import with_costly_column
+from wattloom.functions.numbers import finite
+from wattloom.operators.skew import broadcast_if_small, keep_latest
 from wattloom.sources.catalog import BRONZE, DISTINCT_MESSAGES, LATEST_VALUES, QUARANTINE, SILVER
 
 
 def interpret(messages: DataFrame) -> DataFrame:
     """Add ``subscribed``, ``metric`` and ``metric_value``, which is null for a bad payload."""
-    return messages.withColumns(
+    parsed = with_costly_column(messages, "metric_value", topics.payload_number("payload"))
+    return parsed.withColumns(
         {
             "subscribed": topics.is_subscribed("topic"),
             "metric": topics.metric_name("topic"),
-            "metric_value": topics.payload_value("payload"),
+            "metric_value": finite("metric_value"),
         }
     )
 
@@ -36,12 +39,13 @@ def quarantined(messages: DataFrame) -> DataFrame:
 def counter_readings(bronze: DataFrame, tiers: DataFrame) -> DataFrame:
     """Silver rows: the bronze rows whose metric is the counter of a tariff tier."""
     names = {"sent_at": "reading_ts", "metric_value": "energy_kwh", "received_at": "stored_at"}
-    return bronze.join(tiers, "metric").withColumnsRenamed(names).select(*SILVER.columns)
+    return bronze.join(broadcast_if_small(tiers), "metric").withColumnsRenamed(names).select(*SILVER.columns)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """One reading per meter, time and tier: the last one received. Any message beats an adopted row."""
-    return keep_latest(readings, SILVER.key, [F.isnotnull("message_id"), "stored_at", "message_id"])
+    last_received = [F.isnotnull("message_id"), "stored_at", "message_id"]
+    return keep_latest(readings, ["reading_ts", "meter_id", "tier_num"], last_received)
 
 
 def latest_values(bronze: DataFrame) -> DataFrame:
@@ -49,9 +53,9 @@ def latest_values(bronze: DataFrame) -> DataFrame:
     return keep_latest(bronze, LATEST_VALUES.key, ["sent_at", "received_at", "message_id"])
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per distinct message, with the earliest ``first_received`` of its copies."""
-    return deliveries.groupBy(*DISTINCT_MESSAGES.key).agg(F.min("first_received").alias("first_received"))
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """One row per distinct message, with the time at which its first copy was received."""
+    return messages.groupBy(*DISTINCT_MESSAGES.key).agg(F.min("received_at").alias("first_received"))
 
 
 def reconcile(messages: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def reconcile(messages: DataFrame, tiers: DataFrame) -> DataFrame:
         .when(F.isnotnull("tier_num"), "counter")
         .otherwise("bronze_only")
     )
-    routed = interpret(messages).join(tiers, "metric", "left")
+    routed = interpret(messages).join(broadcast_if_small(tiers), "metric", "left")
     # The copies of a message are identical, so each message_id forms exactly one group.
     distinct = routed.groupBy(
         "meter_id", utc_day("received_at").alias("received_day"), "message_id", route.alias("route")
@@ -79,7 +83,7 @@ def reconcile(messages: DataFrame, tiers: DataFrame) -> DataFrame:
 def unmapped_metrics(bronze: DataFrame, tiers: DataFrame) -> DataFrame:
     """Describe each bronze metric that is no tier's counter."""
     return (
-        bronze.join(tiers, "metric", "left_anti")
+        bronze.join(broadcast_if_small(tiers), "metric", "left_anti")
         .groupBy("metric")
         .agg(
             F.count("*").alias("n_rows"),

@@ -51,7 +51,8 @@ def choose_models(runs: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataF
 
 def usable_models(runs: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
     """The ``run_id`` and ``fitted`` model of each key that has one."""
-    return choose_models(runs, keys).where(F.isnotnull("run_id")).select(*keys, "run_id", "fitted")
+    eligible = runs.where((F.col("phase") == TRAIN) | F.isnotnull("registry_version"))
+    return choose_models(eligible, keys).where(F.isnotnull("run_id")).select(*keys, "run_id", "fitted")
 
 
 def models_known_at(runs: DataFrame, run_times: list[datetime]) -> DataFrame:

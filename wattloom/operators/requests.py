@@ -94,7 +94,9 @@ def distinct_callers(requests: DataFrame) -> DataFrame:
 
 def requested_day(query_params: str) -> Column:
     """The last date parameter, if it is a real date written YYYY-MM-DD."""
-    value = F.regexp_extract(query_params, rf"(?s)\A(?:.*&)?{DATE_PARAMETER}([^&]*)", 1)
+    # Without the parameter the whole text is left, and its leading '&' makes the value empty.
+    after_last = F.substring_index(F.concat(F.lit("&"), query_params), f"&{DATE_PARAMETER}", -1)
+    value = F.substring_index(after_last, "&", 1)
     return F.regexp_extract(value, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
 
 

@@ -9,11 +9,13 @@ from wattloom.functions.numbers import column, is_finite
 from wattloom.operators.fitting import HOLDOUT_SCORES
 from wattloom.operators.registry import FORECAST, TRAIN, version_id
 from wattloom.settings import HISTORY_DAYS, HORIZON_HOURS, TRAIN_PERCENT
+from wattloom.sources.catalog import GOLD
 
 # The log holds the beginning of an error; the run itself keeps the whole text.
 ERROR_LENGTH = 240
 
 # The names under which a forecast run logs the scores of its last complete forecast.
+_SCORE_PREFIX = f"performance_last{HORIZON_HOURS}h_"
 _SCORE_NAMES = {
     "mae": "mae_kwh",
     "mse": "mse_kwh2",
@@ -66,6 +68,7 @@ def _shared_params(phase: str) -> list[Column]:
         _param("history_days", F.lit(HISTORY_DAYS)),
         _param("n_periods", F.lit(HORIZON_HOURS)),
         _param("n_points", "n_points"),
+        _param("source", F.lit(GOLD.name)),
     ]
 
 
@@ -103,6 +106,7 @@ def training_entries(runs: DataFrame) -> DataFrame:
         _param("n_test", F.col("n_points") - F.col("n_train")),
         _param("train_ratio", F.lit(TRAIN_PERCENT / 100)),
         _param("registry_version", "registry_version"),
+        _param("archive_version", F.when(F.isnotnull("fitted"), version_id("started_at"))),
         _metric("aic", "aic"),
         _metric("bic", "bic"),
         _metric("mean_consumption", "mean_kwh"),
@@ -126,6 +130,6 @@ def forecast_entries(runs: DataFrame) -> DataFrame:
         _metric("ks_statistic", "ks_statistic", F.lit(True)),
         _metric("ks_pvalue", "ks_pvalue", F.lit(True)),
         _metric("drift_detected", F.col("drift_detected").cast("double")),
-        *[_metric(f"performance_last{HORIZON_HOURS}h_{name}", f"score.{score}") for score, name in _SCORE_NAMES.items()],
+        *[_metric(_SCORE_PREFIX + name, f"score.{score}") for score, name in _SCORE_NAMES.items()],
     ]
     return _log(runs, entries)

@@ -7,14 +7,12 @@ shortens, splits or closes the silence around it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import add_hours, day_start, hour_of_day, hours_between, utc_day
+from wattloom.functions.clock import add_hours, day_start, hour_bit, hours_between, utc_day
 
 
 def as_heard_days(messages: DataFrame) -> DataFrame:
     """Each message as the day of its ``sent_at``, with the bit of its hour set."""
-    hours = messages.withColumn("hour", hour_of_day("sent_at"))
-    bit = F.expr("shiftleft(1, hour)")
-    return hours.select("meter_id", utc_day("sent_at").alias("heard_day"), bit.alias("heard_hours"))
+    return messages.select("meter_id", utc_day("sent_at").alias("heard_day"), hour_bit("sent_at").alias("heard_hours"))
 
 
 def combine_heard_days(days: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.evaluation import with_rank
 from wattloom.functions.numbers import column
 
 SLICE = "slice_no"
@@ -18,6 +19,17 @@ SLICE = "slice_no"
 MOST_CUTS = 2**16 - 1
 # No more than about one row in this many becomes a cut point, so small groups stay whole.
 ROWS_PER_CUT = 2048
+# Lookup tables hold a few short names per row, so this many rows are a few megabytes.
+MOST_LOOKUP_ROWS = 50_000
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a lookup table, and mark it for broadcast if it is small.
+
+    A small table has few keys, so shuffling a large one by them would use only a few tasks. A
+    larger one has keys enough for an ordinary join.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MOST_LOOKUP_ROWS else lookup
 
 
 class Slices:
@@ -45,12 +57,8 @@ class Slices:
 
     def assign(self, rows: DataFrame, only_split: bool = False) -> DataFrame:
         """Number each row's slice, rising with ``order``; optionally keep only the groups that were cut."""
-        rows = self._with_cuts(rows, "inner" if only_split else "left").withColumn(SLICE, F.lit(0))
-        # A binary search, unrolled so that it stays in generated code.
-        for bit in reversed(range(self._n_cuts.bit_length())):
-            is_beyond = F.expr(f"get(cuts, {SLICE} + {2**bit - 1})") <= self._order
-            rows = rows.withColumn(SLICE, F.when(is_beyond, 2**bit).otherwise(0) + F.col(SLICE))
-        return rows.drop("cuts")
+        rows = self._with_cuts(rows, "inner" if only_split else "left").withColumn("place", self._order)
+        return with_rank(rows, SLICE, "place", "cuts", self._n_cuts).drop("place", "cuts")
 
     def copy_to_each(self, rows: DataFrame) -> DataFrame:
         """Repeat rows for every slice of their group, to join them to sliced rows."""
@@ -62,7 +70,10 @@ class Slices:
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Of each key's rows, the last in ``order``, nulls first. Rows are reduced before the shuffle."""
+    """Of each key's rows, the last in ``order``, nulls first. Rows are reduced before the shuffle.
+
+    Spark sorts by the keys to do that, which is fastest if the most varied key comes first.
+    """
     others = [name for name in rows.columns if name not in keys]
     winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
     return winners.select(*keys, "winner.*").select(*rows.columns)
@@ -107,7 +118,7 @@ def with_running_max(rows: DataFrame, keys: Sequence[str], order: str, value: Co
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    """An inner or left join whose heavy left keys are spread over tasks by the column ``spread_by``."""
+    """An inner, left or anti join whose heavy left keys are spread over tasks by the column ``spread_by``."""
     slices = Slices(left, keys, spread_by)
     return slices.assign(left).join(slices.copy_to_each(right), [*keys, SLICE], how).drop(SLICE)
 

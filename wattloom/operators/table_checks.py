@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import hours_between
 from wattloom.functions.numbers import finite, is_finite
+from wattloom.operators.consumption import TIER_LABELS, with_tier_label
 from wattloom.operators.serving import VALUES
 
 ERROR, WARNING = "error", "warning"
@@ -20,16 +21,15 @@ GOLD_CHECKS = {
 
 def gold_findings(gold: DataFrame, tiers: DataFrame) -> DataFrame:
     """The number of offending rows per meter, hour, tier and check, from one pass over the table."""
-    labels = tiers.select("tier_num", F.struct("colour", "tariff_period").alias("tier_label"))
     offenders = {
         "missing_value": F.count_if(~(is_finite("consumption_kwh") & is_finite("index_kwh"))),
         "negative_consumption": F.count_if(finite("consumption_kwh") < 0),
         "repeated_key": F.count("*") - 1,
         "unknown_tier": F.count_if(F.isnull("tier_label")),
-        "wrong_label": F.count_if(F.struct("colour", "tariff_period") != F.col("tier_label")),
+        "wrong_label": F.count_if(F.struct(*TIER_LABELS) != F.col("tier_label")),
     }
     key = ["meter_id", "hour_ts", "tier_num"]
-    counted = gold.join(labels, "tier_num", "left").groupBy(*key)
+    counted = with_tier_label(gold, tiers).groupBy(*key)
     counted = counted.agg(*[count.alias(check) for check, count in offenders.items()])
     findings = [
         F.struct(F.lit(check).alias("check_name"), F.lit(severity).alias("severity"), F.col(check).alias("n_rows"))

@@ -10,32 +10,37 @@ from wattloom.operators import drift
 from wattloom.plans import GOLD_END
 from wattloom.settings import FORECAST_EVERY
 from wattloom.sources.catalog import DRIFT_CHECKS, GOLD
+from wattloom.sources.folders import materialize
 from wattloom.sources.snapshot import read_snapshot
 from wattloom.sources.warehouse import Warehouse
 
 
+def _current_tests(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
+    return drift.exact_tests(drift.samples(read_snapshot(spark, data_dir, GOLD), run_time))
+
+
 def drift_test(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """Each meter's exact Kolmogorov-Smirnov test of its prepared last 21 days against the raw 21 before."""
-    return drift.tested_series(read_snapshot(spark, data_dir, GOLD), run_time).select("meter_id", *drift.TEST_COLUMNS)
+    return _current_tests(spark, data_dir, run_time).select("meter_id", *drift.TEST_COLUMNS)
 
 
 def drift_test_both_prepared(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """The drift test with both windows prepared alike, so that filling and capping can't pass for drift."""
-    tests = drift.both_prepared(read_snapshot(spark, data_dir, GOLD), run_time)
+    tests = drift.limit_tests(drift.samples_both_prepared(read_snapshot(spark, data_dir, GOLD), run_time))
     return tests.select("meter_id", "n_current", "n_reference", "ks_statistic", "limit_pvalue", "drift_detected")
 
 
 def drift_backfill(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END, days: int = 4) -> DataFrame:
     """The drift tests of all six-hourly runs of the last ``days``, each as it would have come out then."""
     run_times = schedule(run_time - timedelta(days=days), run_time, FORECAST_EVERY)
-    tests = drift.backfill(read_snapshot(spark, data_dir, GOLD), run_times)
+    tests = drift.exact_tests(drift.samples_for_runs(read_snapshot(spark, data_dir, GOLD), run_times))
     return tests.select("meter_id", "forecast_date", *drift.TEST_COLUMNS)
 
 
 def upsert_drift_checks(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """The drift table after this run's tests have been saved into it."""
     warehouse = Warehouse.scratch(spark, data_dir, DRIFT_CHECKS)
-    save_drift_checks(warehouse, drift.tested_series(read_snapshot(spark, data_dir, GOLD), run_time))
+    save_drift_checks(warehouse, materialize(_current_tests(spark, data_dir, run_time), "drift"))
     return warehouse.table(DRIFT_CHECKS).read()
 
 

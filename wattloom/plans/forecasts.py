@@ -74,6 +74,12 @@ def train_and_forecast(spark: SparkSession, data_dir: str, run_time: datetime =
     return issue_forecasts(warehouse, run_time).forecasts
 
 
+def forecast_with_pooled_fallback(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
+    """Forecast and save the next 72 hours, by the fleet's pooled model where a meter has none of its own."""
+    warehouse = Warehouse.scratch(spark, data_dir, GOLD, MODEL_RUNS)
+    return issue_forecasts(warehouse, run_time, pooled_fallback=True).forecasts
+
+
 def catch_up_and_forecast(spark: SparkSession, data_dir: str, run_time: datetime = BACKLOG_END) -> DataFrame:
     """Take the message backlog through all layers, and return the forecast made from the result."""
     warehouse = Warehouse.scratch(spark, data_dir, TIERS, SILVER, GOLD, MODEL_RUNS)

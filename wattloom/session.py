@@ -10,7 +10,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled series are small but costly per byte: keep all cores busy on modest inputs too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A job or batch generates more than the 100 classes kept by default, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream has its own class loader and can't reuse generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,9 +4,9 @@ Files are always read with these schemas, so a column that older files lack come
 """
 
 from wattloom.functions.clock import HOUR
+from wattloom.functions.models import MODEL_TYPE
 from wattloom.sources.spec import TableSpec
 
-MODEL_TYPE = "struct<ar: array<double>, ma: array<double>, seasonal_ar: array<double>, sigma2: double>"
 CANDIDATE_TYPE = (
     "struct<candidate_idx: int, p: int, q: int, seasonal_p: int, fit_status: string, error_text: string, "
     "aic: double, bic: double, test_mae: double, test_rmse: double, test_mape: double>"

@@ -60,7 +60,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder that all executors share, under the cluster's checkpoint folder."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = tempfile.mkdtemp(prefix="wattloom-")
         spark.sparkContext.setCheckpointDir(shared)

@@ -5,6 +5,7 @@ determines, the table's time column.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -21,44 +22,66 @@ class ContractError(ValueError):
     """New rows repeat a table's key or lack a required value."""
 
 
-def audit(rows: DataFrame, spec: TableSpec) -> dict[int, int]:
-    """Count new rows by period, and refuse them if they break the table's contract."""
+@dataclass(frozen=True)
+class Extent:
+    """Where some rows lie. ``earliest`` has the least value of each timestamp column, in microseconds."""
+
+    n_rows: int
+    periods: set[int]
+    earliest: dict[str, int]
+
+
+def audit(rows: DataFrame, spec: TableSpec) -> Extent:
+    """Refuse new rows that break the table's contract, and measure the others in the same pass."""
+    times = [name for name in spec.required if spec.columns[name] == "timestamp"]
     incomplete = reduce(or_, map(F.isnull, spec.required), F.lit(False))
-    groups = rows.groupBy(spec.period().alias("period"), *spec.key).agg(
-        F.count("*").alias("n_rows"), F.count_if(incomplete).alias("n_incomplete")
+    keys = rows.groupBy(spec.period().alias("period"), *spec.key).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(incomplete).alias("n_incomplete"),
+        *[F.min(F.unix_micros(name)).alias(f"first_{name}") for name in times],
     )
-    periods = groups.groupBy("period").agg(
+    by_period = keys.groupBy("period").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_incomplete").alias("n_incomplete"),
-        F.count_if((F.col("n_rows") > 1) & F.lit(bool(spec.key))).alias("n_repeated"),
+        F.count_if(F.col("n_rows") > 1).alias("n_repeated"),
+        *[F.min(f"first_{name}").alias(name) for name in times],
     )
-    totals = periods.collect()
+    totals = by_period.collect()
     if n_incomplete := sum(total.n_incomplete for total in totals):
         raise ContractError(f"{spec.name}: {n_incomplete} rows lack one of {', '.join(spec.required)}")
-    if n_repeated := sum(total.n_repeated for total in totals):
+    if spec.key and (n_repeated := sum(total.n_repeated for total in totals)):
         raise ContractError(f"{spec.name}: {n_repeated} values of the key {', '.join(spec.key)} repeat")
-    return {total.period: total.n_rows for total in totals}
+    return Extent(
+        n_rows=sum(total.n_rows for total in totals),
+        periods={total.period for total in totals},
+        earliest={name: min(total[name] for total in totals) for name in times if totals},
+    )
 
 
 def upsert(table: Table, rows: DataFrame, on: Sequence[str] | None = None) -> int:
     """Add rows, removing the stored rows that equal one of them in ``on`` (by default the key).
 
-    The rows are checked before anything is written. A period is rewritten only if it loses a
-    row; the others just gain files. Returns the number of rows added.
+    The rows are checked before anything is written. They are read several times, so materialize
+    costly ones first. A period is rewritten only if it loses a row; the others just gain files.
+    Returns the number of rows added.
     """
     on = list(on or table.spec.key)
     version = table.ensure()
-    rows = table.spec.conform(rows).persist()
-    try:
-        counts = audit(rows, table.spec)
-        if counts:
-            shared = only(version.folders, counts)
-            losing = table.periods_of(table.scan(shared).join(rows, on, "left_semi")) if shared else set()
-            kept = table.scan(only(shared, losing)).join(rows, on, "left_anti")
-            table.publish(version, table.stage(kept.unionByName(rows)), replacing=losing)
-        return sum(counts.values())
-    finally:
-        rows.unpersist()
+    rows = table.spec.conform(rows)
+    extent = audit(rows, table.spec)
+    if not extent.n_rows:
+        return 0
+
+    losing = set()
+    if shared := only(version.folders, extent.periods):
+        # Older rows can't match, and these bounds let the scan skip their files.
+        rivals = table.scan(shared)
+        for name in extent.earliest.keys() & on:
+            rivals = rivals.where(F.col(name) >= F.timestamp_micros(F.lit(extent.earliest[name])))
+        losing = table.periods_of(rivals.join(rows, on, "left_semi"))
+    kept = table.scan(only(shared, losing)).join(rows, on, "left_anti")
+    table.publish(version, table.restage(kept, losing), table.stage(rows), replacing=losing)
+    return extent.n_rows
 
 
 def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[int]:
@@ -69,30 +92,33 @@ def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame
     """
     version = table.ensure()
     fresh = table.stage(rows)
-    if shared := fresh.keys() & version.folders.keys():
-        both = {period: version.folders[period] + fresh[period] for period in shared}
-        fresh |= table.stage(combine(table.scan(both)))
-    if fresh:
-        table.publish(version, fresh, replacing=shared)
+    shared = fresh.keys() & version.folders.keys()
+    both = table.scan({period: version.folders[period] + fresh[period] for period in shared})
+    merged = table.restage(combine(both), shared)
+    table.publish(version, merged, only(fresh, fresh.keys() - shared), replacing=shared)
     return set(fresh)
 
 
 def append_new(table: Table, rows: DataFrame) -> set[int]:
     """Append the rows, one per key, whose key isn't stored yet. Null equals null in a key.
 
-    Returns the periods of all the rows, new or not, so that a replay refreshes whatever is
-    derived from them.
+    Stored rows are never rewritten. Returns the periods of all the rows, new or not, so that a
+    replay refreshes whatever is derived from them.
     """
+
+    def by_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        is_same = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in table.spec.key]
+        return left.alias("own").join(right.alias("other"), is_same, how)
+
     version = table.ensure()
     fresh = table.stage(rows)
-    periods = set(fresh)
-    if shared := periods & version.folders.keys():
-        offered, stored = table.scan(only(fresh, shared)), table.scan(only(version.folders, shared))
-        unseen = offered.join(stored, [offered[c].eqNullSafe(stored[c]) for c in table.spec.key], "left_anti")
-        fresh = only(fresh, periods - shared) | table.stage(unseen)
-    if fresh:
-        table.publish(version, fresh)
-    return periods
+    shared = fresh.keys() & version.folders.keys()
+    offered, stored = table.scan(only(fresh, shared)), table.scan(only(version.folders, shared))
+    # Only the right side of these joins can be broadcast. In two steps, a small batch is looked up
+    # without shuffling what is stored.
+    unseen = by_key(offered, by_key(stored, offered, "left_semi"), "left_anti")
+    table.publish(version, table.restage(unseen, shared), only(fresh, fresh.keys() - shared))
+    return set(fresh)
 
 
 def replace_periods(table: Table, periods: Collection[int], rows: DataFrame) -> None:
@@ -108,8 +134,9 @@ def replace_since(table: Table, cutoff: datetime, rows: DataFrame) -> None:
     """Remove all stored rows from ``cutoff`` on and add the given ones."""
     version = table.ensure()
     periods = table.periods_between(version, cutoff, None)
-    kept = table.scan(only(version.folders, periods)).where(table.spec.instant() < as_utc(cutoff))
-    table.publish(version, table.stage(kept.unionByName(table.spec.conform(rows))), replacing=periods)
+    straddling = periods & table.periods_between(version, None, cutoff)
+    kept = table.scan(only(version.folders, straddling)).where(table.spec.instant() < as_utc(cutoff))
+    table.publish(version, table.restage(kept, straddling), table.stage(rows), replacing=periods)
 
 
 def compact(table: Table) -> int:

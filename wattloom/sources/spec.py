@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +58,16 @@ class TableSpec:
         """A filter for the given periods, with bounds on the time column that reach the scan."""
         if self.time_column is None:
             return F.lit(True)
-        until = clock.add_hours(self._start_of(max(periods)), self.grain // clock.HOUR)
-        within = (self.instant() >= self._start_of(min(periods))) & (self.instant() < until)
-        return within & self.period().isin(periods)
+        length = int(self.grain.total_seconds())
+        starts = sorted(map(self._start_second, periods))
+        since, until = (F.timestamp_seconds(F.lit(second)) for second in (starts[0], starts[-1] + length))
+        within = (self.instant() >= since) & (self.instant() < until)
+        if starts[-1] - starts[0] == length * (len(starts) - 1):
+            return within
+        return within & F.floor(F.unix_seconds(self.instant()) / length).isin([start // length for start in starts])
 
-    def _start_of(self, period: int) -> Column:
+    def _start_second(self, period: int) -> int:
         day, hour = divmod(period, 100) if self.grain == clock.HOUR else (period, 0)
-        parts = (day // 10000, day // 100 % 100, day % 100, hour, 0, 0, "UTC")
-        return F.make_timestamp(*[F.lit(part) for part in parts])
+        # A sender's broken clock can name a year that ``datetime`` refuses.
+        month = np.datetime64(day // 10000 - 1970, "Y") + np.timedelta64(day // 100 % 100 - 1, "M")
+        return int((month + np.timedelta64(3600 * (24 * (day % 100 - 1) + hour), "s")).astype(int))

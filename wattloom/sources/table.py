@@ -27,6 +27,8 @@ from wattloom.sources.spec import TableSpec
 Folders = dict[int, list[str]]
 
 _OWN = "files/"
+# Without a shuffle every task writes a file for each period, which is cheaper up to about this many.
+_FEW_PERIODS = 16
 
 
 def only(folders: Folders, periods: Collection[int]) -> Folders:
@@ -51,6 +53,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, origin: str | None = None):
         self.spark, self.path, self.spec = spark, str(path).rstrip("/"), spec
         self._origin = origin
+        self._known: Version | None = None
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -60,7 +63,7 @@ class Table:
         version = self._latest()
         if version is None:
             return self.publish(Version(0, {}, {}), self._adopted_folders())
-        return self.publish(version, {}) if self.spec.columns.keys() - version.columns.keys() else version
+        return self.publish(version)
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The rows from ``since`` up to, but excluding, ``until``. Other periods are not even listed."""
@@ -96,28 +99,27 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Folders:
         """Write rows to a new folder. Readers see them only once that folder is published."""
-        folder, period = f"{_OWN}{uuid.uuid4().hex}", self.spec.period_name
-        rows = self.spec.conform(rows).withColumn(period, self.spec.period())
-        if self.spec.time_column:
-            # Adaptive execution splits large periods and merges small ones into well-sized files.
-            rows = rows.hint("rebalance", period)
-        writer = rows.write.format(self.spec.file_format).option("ignoreNullFields", False)
-        writer.partitionBy(period).save(f"{self.path}/{folder}")
-        written = Location(self.spark, f"{self.path}/{folder}").names()
-        return {int(name.partition("=")[2]): [folder] for name in written if name.startswith(period)}
+        return self._write(rows, regroup=self.spec.time_column is not None)
 
-    def publish(self, base: Version, added: Folders, replacing: Collection[int] = ()) -> Version:
+    def restage(self, rows: DataFrame, periods: Collection[int]) -> Folders:
+        """Like ``stage``, for rows that come from the given periods and so are grouped well already."""
+        return self._write(rows, regroup=len(periods) > _FEW_PERIODS) if periods else {}
+
+    def publish(self, base: Version, *added: Folders, replacing: Collection[int] = ()) -> Version:
         """Follow ``base`` with a version that lacks the ``replacing`` periods and has the ``added`` folders.
 
         Raises ``FileExistsError`` if another writer has published since ``base``.
         """
-        folders = only(base.folders, base.folders.keys() - replacing)
-        for period, names in added.items():
-            folders[period] = folders.get(period, []) + names
-        version = Version(base.number + 1, folders, base.columns | self.spec.columns)
-        listing = json.dumps({"columns": version.columns, "periods": sorted(folders.items())})
-        Location(self.spark, f"{self.path}/versions/{version.number:012d}.json").create_text(listing)
-        return version
+        folders, columns = only(base.folders, base.folders.keys() - replacing), base.columns | self.spec.columns
+        for staged in added:
+            for period, names in staged.items():
+                folders[period] = folders.get(period, []) + names
+        if (folders, columns) == (base.folders, base.columns):
+            return base
+        listing = json.dumps({"columns": columns, "periods": sorted(folders.items())})
+        Location(self.spark, self._version_path(base.number + 1)).create_text(listing)
+        self._known = Version(base.number + 1, folders, columns)
+        return self._known
 
     def scan(self, folders: Folders) -> DataFrame:
         """The rows in the given folders, published or not."""
@@ -137,27 +139,43 @@ class Table:
         return reduce(DataFrame.unionByName, parts)
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the current version doesn't use, for the storage's retention policy to expire.
+        """Earlier versions and the folders that only they use, for the storage's retention policy to expire.
 
-        A write in progress is listed too, so expire only what is older than the longest job.
+        A write in progress is listed too, so expire only what has been listed for longer than any job runs.
         """
-        used = {
-            self._period_path(name, period)
-            for period, names in self.ensure().folders.items()
-            for name in names
-        }
-        writes = [f"{self.path}/{_OWN}{name}" for name in Location(self.spark, f"{self.path}/{_OWN}").names()]
-        found = {
-            f"{write}/{name}"
-            for write in writes
-            for name in Location(self.spark, write).names()
-            if name.startswith(self.spec.period_name)
+        version = self.ensure()
+        used = {self._period_path(name, period) for period, names in version.folders.items() for name in names}
+        writes = Location(self.spark, f"{self.path}/{_OWN}").names()
+        written = {
+            self._period_path(_OWN + write, period) for write in writes for period in self._periods_in(_OWN + write)
         }
-        return sorted(found - used)
+        earlier = [self._version_path(number) for number in self._version_numbers() if number < version.number]
+        return sorted([*(written - used), *earlier])
+
+    def _write(self, rows: DataFrame, regroup: bool) -> Folders:
+        folder, period = f"{_OWN}{uuid.uuid4().hex}", self.spec.period_name
+        rows = self.spec.conform(rows).withColumn(period, self.spec.period())
+        if regroup:
+            # Adaptive execution splits large periods and merges small ones into well-sized files.
+            rows = rows.hint("rebalance", period)
+        writer = rows.write.format(self.spec.file_format).option("ignoreNullFields", False)
+        writer.partitionBy(period).save(f"{self.path}/{folder}")
+        return {written: [folder] for written in self._periods_in(folder)}
+
+    def _periods_in(self, folder: str) -> list[int]:
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        return [int(name.partition("=")[2]) for name in names if name.startswith(self.spec.period_name)]
 
     def _period_path(self, folder: str, period: int) -> str:
         return f"{self.path}/{folder}/{self.spec.period_name}={period}"
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
+
+    def _version_numbers(self) -> list[int]:
+        names = Location(self.spark, f"{self.path}/versions").names()
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
     def _reader(self):
         return self.spark.read.schema(self.spec.schema).option("mode", "FAILFAST")
 
@@ -167,10 +185,15 @@ class Table:
         uri = Location(self.spark, self._origin).uri()
         return {period: [uri] for period in self.periods_of(self._reader().parquet(uri))}
 
+    def _is_newest(self, number: int) -> bool:
+        this, following = (Location(self.spark, self._version_path(each)) for each in (number, number + 1))
+        return this.exists() and not following.exists()
+
     def _latest(self) -> Version | None:
-        names = Location(self.spark, f"{self.path}/versions").names()
-        name = max((name for name in names if name.endswith(".json")), default=None)
-        if name is None:
-            return None
-        listing = json.loads(Location(self.spark, f"{self.path}/versions/{name}").read_text())
-        return Version(int(name.removesuffix(".json")), dict(listing["periods"]), listing["columns"])
+        # A stream publishes with every batch, so its many versions are listed only once.
+        if self._known and self._is_newest(self._known.number):
+            return self._known
+        if number := max(self._version_numbers(), default=None):
+            listing = json.loads(Location(self.spark, self._version_path(number)).read_text())
+            self._known = Version(number, dict(listing["periods"]), listing["columns"])
+        return self._known

@@ -1,7 +1,6 @@
 """Streams of broker messages."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattloom.operators import messages, silences
 from wattloom.sources.catalog import (
@@ -15,8 +14,9 @@ from wattloom.sources.catalog import (
     TIERS,
 )
 from wattloom.sources.landing import Landing
+from wattloom.sources.merges import append_new
 from wattloom.sources.warehouse import Warehouse
-from wattloom.streaming.runner import run_fold, start_append, wait_for
+from wattloom.streaming.runner import run_batches, run_fold, start_append, wait_for
 
 
 def ingest_bronze(landing: Landing, warehouse: Warehouse) -> None:
@@ -46,11 +46,11 @@ def _merge_readings(bronze: DataFrame, landing: Landing, warehouse: Warehouse, f
 
 
 def deduplicate_messages(landing: Landing, warehouse: Warehouse) -> None:
-    """Store each distinct message once, however far apart its deliveries are."""
-    spec = DISTINCT_MESSAGES
-    stream = landing.stream(warehouse.spark, MESSAGES)
-    deliveries = stream.select(*spec.key, F.col("received_at").alias("first_received"))
-    run_fold(deliveries, landing, warehouse.checkpoint(spec), warehouse.table(spec), messages.first_deliveries)
+    """Append each distinct message once, when it first arrives, however much later its copies come."""
+    table = warehouse.table(DISTINCT_MESSAGES)
+    table.ensure()
+    stream, checkpoint = landing.stream(warehouse.spark, MESSAGES), warehouse.checkpoint(DISTINCT_MESSAGES)
+    run_batches(stream, landing, checkpoint, lambda batch: append_new(table, messages.first_deliveries(batch)))
 
 
 def track_latest_values(landing: Landing, warehouse: Warehouse) -> None:
