@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.awkward import write_awkward_snapshot
-from tests.support import SNAPSHOT_TABLES, write_parquet
+from tests.support import SNAPSHOT_TABLES, stocked_warehouse, write_parquet
 from wattloom.session import build_session
 from wattloom.sources.warehouse import Warehouse
 
@@ -24,6 +24,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def unaided_spark(spark):
+    """A session that plans as if every table were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -52,3 +60,9 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def stocked(spark, tmp_path, awkward_dir):
+    """A warehouse whose tables start as those of the awkward snapshot."""
+    return stocked_warehouse(spark, tmp_path / "stocked", awkward_dir)

@@ -3,8 +3,12 @@
 import math
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +17,8 @@ from pyspark.sql import DataFrame
 
 from wattloom.plans import GOLD_END as NOW
 from wattloom.sources import catalog
+from wattloom.sources.snapshot import snapshot_path
+from wattloom.sources.warehouse import Warehouse
 
 NAN, INF = math.nan, math.inf
 
@@ -48,6 +54,28 @@ def write_parquet(path, spec, rows) -> None:
     pq.write_table(arrow_table(spec, rows).drop_columns(_NEWER_COLUMNS.get(spec.name, [])), path)
 
 
+def stocked_warehouse(spark, root, data_dir: str, specs=catalog.SHARED_TABLES) -> Warehouse:
+    return Warehouse(spark, root, {spec.name: snapshot_path(data_dir, spec) for spec in specs})
+
+
+def files_under(folder) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def started_ahead(request, run):
+    """Futures of ``run(name)`` for each ``name`` parameter of the selected tests that use a fixture.
+
+    Small jobs leave most cores idle, so a few of them run at a time.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(item.callspec.params["name"] for item in users)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @cache
 def _database(data_dir: str):
     connection = duckdb.connect()
@@ -65,6 +93,12 @@ def rows_of(result: DataFrame | list[dict]) -> list[dict]:
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else result
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples_of(result, *columns: str) -> list[tuple]:
     """The given columns of every row, sorted."""
     return sorted((tuple(row[name] for name in columns) for row in rows_of(result)), key=_sort_key)

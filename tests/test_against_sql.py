@@ -1,11 +1,12 @@
 """Every named query that SQL can state returns what DuckDB computes from the same tables."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, physical_plan, rows_of, sql_rows, started_ahead
 from wattloom.plans.index import named_queries
 
 QUERIES = named_queries()
@@ -16,14 +17,32 @@ def statement_for(name: str) -> str | None:
     return getattr(import_module(beside), name.upper(), None) if find_spec(beside) else None
 
 
+@pytest.fixture(scope="module")
+def query_results(request, spark, data_dir):
+    with started_ahead(request, lambda name: rows_of(QUERIES[name](spark, data_dir))) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def results_without_data(request, unaided_spark, empty_dir):
+    with started_ahead(request, lambda name: QUERIES[name](unaided_spark, empty_dir)) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", list(filter(statement_for, QUERIES)))
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(query_results, data_dir, name):
     wanted = sql_rows(data_dir, statement_for(name))
     assert wanted
-    assert_same_rows(QUERIES[name](spark, data_dir), wanted)
+    assert_same_rows(query_results[name].result(), wanted)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+def test_empty_tables_give_an_empty_result(results_without_data, name):
     nobody = dict(n_meters=0, n_residuals=0, ar1=None, ar2=None, sar1=None, sar2=None, sigma2=None)
-    assert rows_of(QUERIES[name](spark, empty_dir)) == ([nobody] if name == "fit_pooled_fleet_model" else [])
+    assert rows_of(results_without_data[name].result()) == ([nobody] if name == "fit_pooled_fleet_model" else [])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(results_without_data, name):
+    plan = physical_plan(results_without_data[name].result())
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)

@@ -5,7 +5,7 @@ import numpy as np
 from tests import brute_force
 from tests.brute_force import chosen_models, hourly_sums, prepared_series
 from tests.support import NOW, assert_same_rows, at, grouped, rows_of, sql_rows
-from wattloom.plans import forecasts, gold_sql, scores_sql
+from wattloom.plans import forecasts, gold_sql, scores_sql, training
 
 
 def test_stored_models_continue_their_equation(spark, data_dir):
@@ -14,6 +14,16 @@ def test_stored_models_continue_their_equation(spark, data_dir):
     assert_same_rows(forecasts.forecast_stored_model(spark, data_dir), wanted)
 
 
+def test_the_pooled_model_stands_in_only_where_a_meter_has_none(spark, awkward_dir):
+    series, own = prepared_series(hourly_sums(awkward_dir)), chosen_models(awkward_dir)
+    [fit] = rows_of(training.fit_pooled_fleet_model(spark, awkward_dir))
+    terms = {"ar": [fit["ar1"], fit["ar2"]], "ma": [], "seasonal_ar": [fit["sar1"], fit["sar2"]]}
+    pooled = {meter: terms | {"sigma2": fit["sigma2"] * values.mean() ** 2} for meter, (_, values) in series.items()}
+    wanted = brute_force.forecasts(series, pooled | own)
+    assert len(wanted) > len(brute_force.forecasts(series, own))
+    assert_same_rows(forecasts.forecast_with_pooled_fallback(spark, awkward_dir), wanted)
+
+
 def test_holdout_sees_only_the_training_hours(spark, data_dir):
     models, wanted = chosen_models(data_dir), []
     for meter, (_, values) in prepared_series(hourly_sums(data_dir)).items():

@@ -12,17 +12,24 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import DAY, as_utc, midnight
+from wattloom.functions.clock import DAY, as_utc, midnight, schedule
 from wattloom.jobs import catch_up, forecasting, gold, publishing, stored_query, training, validation
 from wattloom.operators import serving
+from wattloom.operators.flow_checks import EXPECTED_NAMESPACE
 from wattloom.plans.index import named_queries
 from wattloom.session import build_session
+from wattloom.settings import FORECAST_EVERY
 from wattloom.sources import catalog, merges
+from wattloom.sources.definition_files import FILE_PATTERNS, read_definition_files
 from wattloom.sources.folders import Location
 from wattloom.sources.landing import Landing
 from wattloom.sources.snapshot import snapshot_path
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming import consumption, ingest, requests
+from wattloom.streaming.runner import read_appended
+
+VERSIONED = {spec.name: spec for spec in catalog.VERSIONED_TABLES}
+APPENDED = {spec.name: spec for spec in catalog.APPENDED_TABLES}
 
 STREAMS = {
     "bronze": ingest.ingest_bronze,
@@ -157,10 +164,32 @@ def train(spark: SparkSession, args: Namespace) -> bool:
     return not result.n_without_model or result.n_without_model < result.runs.count()
 
 
-@command(WAREHOUSE, RUN_TIME, option("--replace-hours", action="store_true", help="drop older issues of the hours"))
-def forecast(spark: SparkSession, args: Namespace) -> None:
-    """Six-hourly: score, test for drift and forecast."""
-    forecasting.run_forecast(Warehouse(spark, args.warehouse), args.run_time, keep_issues=not args.replace_hours)
+@command(
+    WAREHOUSE,
+    RUN_TIME,
+    option("--replace-hours", action="store_true", help="drop older issues of the hours"),
+    option("--pooled-fallback", action="store_true", help="use the fleet's model where a meter has none"),
+    option("--score-since", type=instant, help="neither score nor read forecasts issued earlier"),
+)
+def forecast(spark: SparkSession, args: Namespace) -> bool:
+    """Six-hourly: score, test for drift and forecast; fails if there were meters but no forecast."""
+    run = forecasting.run_forecast(
+        Warehouse(spark, args.warehouse),
+        args.run_time,
+        keep_issues=not args.replace_hours,
+        pooled_fallback=args.pooled_fallback,
+        score_since=args.score_since,
+    )
+    return not run.n_by_status or "ok" in run.n_by_status
+
+
+@command(WAREHOUSE, option("--first-run", required=True, type=instant), RUN_TIME)
+def backfill_drift(spark: SparkSession, args: Namespace) -> None:
+    """Save the drift results of the six-hourly runs from --first-run to --run-time."""
+    if args.first_run > args.run_time:
+        args.parser.error("--first-run is after --run-time")
+    run_times = schedule(args.first_run, args.run_time, FORECAST_EVERY)
+    forecasting.backfill_drift(Warehouse(spark, args.warehouse), run_times)
 
 
 @command(WAREHOUSE, RUN_TIME, option("--batch", required=True, help="Parquet file or folder of predictions"))
@@ -196,10 +225,16 @@ def view(spark: SparkSession, args: Namespace) -> None:
     _deliver((serving.view_figures if args.figures else serving.view_table)(forecasts, args.day), args)
 
 
-@command(WAREHOUSE)
+@command(
+    WAREHOUSE,
+    option("--folder", help="check the files in this folder tree instead of the warehouse's definitions"),
+    option("--syntax", default="json", choices=FILE_PATTERNS),
+    option("--namespace", default=EXPECTED_NAMESPACE, help="the namespace that every job must name"),
+)
 def validate_flows(spark: SparkSession, args: Namespace) -> bool:
     """Check all sites' job definitions; fails if any site has an error."""
-    verdict = validation.validate_flows(Warehouse(spark, args.warehouse))
+    files = read_definition_files(spark, args.folder, args.syntax) if args.folder else None
+    verdict = validation.validate_flows(Warehouse(spark, args.warehouse), files, args.syntax, args.namespace)
     verdict.findings.groupBy("severity", "check_name").count().orderBy("severity", "check_name").show()
     return verdict.passed
 
@@ -215,29 +250,38 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
     stored_query.run_stored_query(Warehouse(spark, args.warehouse), args.name, dict(args.set), args.folder)
 
 
-@command(option("table", choices=[spec.name for spec in catalog.VERSIONED_TABLES], metavar="table"), WAREHOUSE)
+@command(option("table", choices=VERSIONED | APPENDED, metavar="table"), WAREHOUSE, METER, OUTPUT)
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Show a table's current rows, or export them as plain Parquet."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.table in APPENDED:
+        _deliver(read_appended(warehouse, APPENDED[args.table]), args)
+    else:
+        _deliver(warehouse.table(VERSIONED[args.table]).read(), args)
+
+
+@command(option("table", choices=VERSIONED, metavar="table"), WAREHOUSE)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge a table's small appends, and list the folders that it no longer needs."""
-    spec = next(spec for spec in catalog.VERSIONED_TABLES if spec.name == args.table)
-    table = Warehouse(spark, args.warehouse).table(spec)
+    """Merge a table's small appends, and list the paths that it no longer needs."""
+    table = Warehouse(spark, args.warehouse).table(VERSIONED[args.table])
     merges.compact(table)
     print(*table.superseded_paths(), sep="\n")
 
 
 @command(
     option("name", choices=named_queries(), metavar="name"),
-    option("--snapshot", required=True, help="folder of NAME.parquet tables"),
+    option("--data", required=True, help="a snapshot; for queries that only read, also a warehouse"),
     option("--run-time", type=instant),
     option("--day", type=date.fromisoformat),
     OUTPUT,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a snapshot."""
+    """Run a named query."""
     run = named_queries()[args.name]
     times = {name: value for name in ("run_time", "day") if (value := getattr(args, name))}
     if unused := times.keys() - signature(run).parameters.keys():
         args.parser.error(f"{args.name} takes no {' or '.join(sorted(unused))}")
-    _deliver(run(spark, args.snapshot, **times), args)
+    _deliver(run(spark, args.data, **times), args)
 
 
 def build_parser() -> ArgumentParser:

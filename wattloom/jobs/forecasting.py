@@ -60,26 +60,20 @@ def run_forecast(
         projected = _project(warehouse, samples, pooled_fallback, ("mean_kwh", "std_sample", *drift.SAMPLE_COLUMNS))
         return projected, materialize(drift.exact_tests(projected), "drift")
 
-    scores, (projected, tests) = together(spark, lambda: _score(warehouse, now, score_since), forecast_and_test)
+    # Scores are saved before the new forecasts, which may replace the very rows that were scored.
+    scores, (projected, tests) = together(spark, lambda: update_scores(warehouse, now, score_since), forecast_and_test)
     meters = (
         projected.drop(*drift.SAMPLE_COLUMNS)
-        .withColumn("mean_forecast", forecasting.mean_prediction())
         .join(tests.select("meter_id", *drift.TEST_COLUMNS), "meter_id")
         .join(scores.select("meter_id", F.struct("*").alias("score")), "meter_id", "left")
         .withColumns({"run_id": registry.run_id_for(registry.FORECAST, now), "started_at": F.lit(now)})
     )
     forecasts = _forecast_rows(projected)
-
-    def save_scores_and_forecasts() -> None:
-        # Scores go first: new forecasts may replace the very rows that were scored.
-        save_scores(warehouse, scores)
-        save_forecasts(warehouse, forecasts, keep_issues)
-
     *_, n_by_status = together(
         spark,
-        save_scores_and_forecasts,
+        lambda: save_forecasts(warehouse, forecasts, keep_issues),
         lambda: save_drift_checks(warehouse, tests),
-        lambda: save_run_log(warehouse, run_log.forecast_entries(materialize(meters.drop("projection"), "run"))),
+        lambda: save_run_log(warehouse, run_log.forecast_entries(meters)),
         lambda: _report_statuses(projected),
     )
     return ForecastRun(meters, forecasts, n_by_status)
@@ -102,28 +96,32 @@ def backfill_drift(warehouse: Warehouse, run_times: list[datetime]) -> int:
     return save_drift_checks(warehouse, materialize(tests, "drift"))
 
 
-def _score(warehouse: Warehouse, now: datetime, since: datetime | None) -> DataFrame:
-    table = warehouse.table(FORECASTS)
-    table.ensure()
-    issued, gold = table.read(since), warehouse.table(GOLD).read(since, now + HOUR)
+def update_scores(warehouse: Warehouse, run_time: datetime, since: datetime | None = None) -> DataFrame:
+    """Score each meter's last complete forecast, unless it was issued before ``since``, and save the scores."""
+    issued = warehouse.table(FORECASTS).read(since, missing_ok=True)
     if since:
         issued = issued.where(F.col("forecast_date") >= as_utc(since))
-    return materialize(scoring.score_last_complete(issued, gold, now), "scores")
+    gold = warehouse.table(GOLD).read(since, floor_hour(run_time) + HOUR)
+    scores = materialize(scoring.score_last_complete(issued, gold, run_time), "scores")
+    save_scores(warehouse, scores)
+    return scores
 
 
 def _project(
     warehouse: Warehouse, prepared: DataFrame, pooled_fallback: bool, carried: tuple[str, ...] = ()
 ) -> DataFrame:
     """Run every series through its model once; all outputs of a run are derived from this copy."""
-    runs = warehouse.table(MODEL_RUNS)
-    runs.ensure()
-    models = registry.usable_models(runs.read())
+    models = registry.usable_models(warehouse.table(MODEL_RUNS).read(missing_ok=True))
     if pooled_fallback:
         modelled = fitting.with_pooled_model(prepared).join(models, "meter_id", "left")
         modelled = modelled.withColumn("fitted", F.coalesce("fitted", "pooled"))
     else:
         modelled = prepared.join(models, "meter_id", "left")
-    outcome = (forecasting.run_status().alias("run_status"), F.col("run_id").alias("model_run_id"))
+    outcome = (
+        forecasting.run_status().alias("run_status"),
+        forecasting.mean_prediction().alias("mean_forecast"),
+        F.col("run_id").alias("model_run_id"),
+    )
     return materialize(forecasting.with_projection(modelled).select(*_FORECAST_FACTS, *outcome, *carried), "forecast")
 
 

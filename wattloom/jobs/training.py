@@ -61,9 +61,8 @@ def retrain_drifted(warehouse: Warehouse, run_time: datetime, exact: bool = Fals
 
 def _earlier_runs(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """The tracked runs, without any that an earlier attempt of this same run left."""
-    runs = warehouse.table(MODEL_RUNS)
-    runs.ensure()
-    return runs.read().where(F.col("run_id") != registry.run_id_for(registry.TRAIN, run_time))
+    runs = warehouse.table(MODEL_RUNS).read(missing_ok=True)
+    return runs.where(F.col("run_id") != registry.run_id_for(registry.TRAIN, run_time))
 
 
 def _train_and_register(

@@ -5,12 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.clock import schedule
-from wattloom.jobs.forecasting import save_scores
+from wattloom.jobs.forecasting import update_scores
 from wattloom.operators import scoring
 from wattloom.plans import GOLD_END
 from wattloom.settings import FORECAST_EVERY
 from wattloom.sources.catalog import FORECASTS, GOLD, SCORES
-from wattloom.sources.folders import materialize
 from wattloom.sources.snapshot import read_snapshot
 from wattloom.sources.warehouse import Warehouse
 
@@ -39,8 +38,8 @@ def score_all_forecasts(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def upsert_forecast_scores(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """The score table after this run's scores have been saved into it. Older rows have no ``mse``."""
-    warehouse = Warehouse.scratch(spark, data_dir, SCORES)
-    save_scores(warehouse, materialize(score_previous_forecast(spark, data_dir, run_time), "scores"))
+    warehouse = Warehouse.scratch(spark, data_dir, SCORES, FORECASTS, GOLD)
+    update_scores(warehouse, run_time)
     return warehouse.table(SCORES).read()
 
 

@@ -14,6 +14,11 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation, every stream has its own class loader and can't reuse generated code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # The open hours of a whole fleet would not fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

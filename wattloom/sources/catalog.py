@@ -321,10 +321,24 @@ GOLD_FINDINGS = TableSpec(
 # The tables that a new warehouse can adopt from a snapshot, and that stored queries can read.
 SHARED_TABLES = (TIERS, SILVER, GOLD, MODEL_RUNS, FORECASTS, SCORES, DRIFT_CHECKS, FLOW_FILES, KNOWN_NAMES)
 
-# The tables that are kept as versions. The others are inputs, or appended by Spark's file sink.
+# The tables that Spark's file sink appends to.
+APPENDED_TABLES = (BRONZE, QUARANTINE, CLOSED_HOURS)
+
+# The tables that are changed by publishing a new version.
 VERSIONED_TABLES = (
     *SHARED_TABLES,
-    *(MODEL_ARCHIVE, RUN_LOG, DAY_ANSWERS, REQUEST_LOG, FLOW_FINDINGS, GOLD_FINDINGS),
-    *(LIVE_GOLD, DISTINCT_MESSAGES, LATEST_VALUES, HEARD_DAYS, COUNTER_RANGES, BREACHES),
-    *(FAILED_REQUESTS, REQUEST_ERRORS),
+    MODEL_ARCHIVE,
+    RUN_LOG,
+    DAY_ANSWERS,
+    REQUEST_LOG,
+    FLOW_FINDINGS,
+    GOLD_FINDINGS,
+    LIVE_GOLD,
+    DISTINCT_MESSAGES,
+    LATEST_VALUES,
+    HEARD_DAYS,
+    COUNTER_RANGES,
+    BREACHES,
+    FAILED_REQUESTS,
+    REQUEST_ERRORS,
 )

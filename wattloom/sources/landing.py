@@ -26,11 +26,11 @@ class Landing:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """The landed rows with their declared schema. A malformed file stops the stream."""
+        """The landed rows with their declared schema. Times without a zone are UTC; a malformed file is an error."""
         path = str(self.path)
         if Location(spark, path).is_file():
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         reader = spark.readStream.format(self.file_format).schema(spec.schema)
-        return reader.options(maxBytesPerTrigger=self.batch_bytes, mode="FAILFAST").load(path)
+        return reader.options(maxBytesPerTrigger=self.batch_bytes, mode="FAILFAST", timeZone="UTC").load(path)

@@ -18,6 +18,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.functions.clock import as_utc
 from wattloom.sources.folders import Location
@@ -65,13 +66,15 @@ class Table:
             return self.publish(Version(0, {}, {}), self._adopted_folders())
         return self.publish(version)
 
-    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    def read(self, since: datetime | None = None, until: datetime | None = None, missing_ok: bool = False) -> DataFrame:
         """The rows from ``since`` up to, but excluding, ``until``. Other periods are not even listed."""
         version = self._latest()
         if version:
             rows = self.scan(only(version.folders, self.periods_between(version, since, until)))
         elif self._origin:
             rows = self._reader().parquet(self._origin)
+        elif missing_ok:
+            rows = self.scan({})
         else:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if since:
@@ -154,11 +157,12 @@ class Table:
 
     def _write(self, rows: DataFrame, regroup: bool) -> Folders:
         folder, period = f"{_OWN}{uuid.uuid4().hex}", self.spec.period_name
-        rows = self.spec.conform(rows).withColumn(period, self.spec.period())
+        timeless = F.raise_error(f"{self.spec.name}: a row lacks its {self.spec.time_column}")
+        rows = self.spec.conform(rows).withColumn(period, F.coalesce(self.spec.period(), timeless))
         if regroup:
             # Adaptive execution splits large periods and merges small ones into well-sized files.
             rows = rows.hint("rebalance", period)
-        writer = rows.write.format(self.spec.file_format).option("ignoreNullFields", False)
+        writer = rows.write.format(self.spec.file_format).options(ignoreNullFields=False, timeZone="UTC")
         writer.partitionBy(period).save(f"{self.path}/{folder}")
         return {written: [folder] for written in self._periods_in(folder)}
 
