@@ -8,6 +8,7 @@ import pytest
 from tests.support import sql_rows
 from wattloom.cli import main
 from wattloom.plans import ingest_sql
+from wattloom.plans.index import named_queries
 
 
 @pytest.fixture
@@ -73,6 +74,12 @@ def test_failed_verdicts_set_the_exit_code(run, tmp_path):
     assert run("validate-flows", "--folder", tmp_path / "jobs", "--namespace", "home") == 0
 
 
+def test_every_query_is_listed_with_its_purpose(spark, capsys):
+    assert main(["queries"]) == 0
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == named_queries().keys() and all(purposes.values())
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -155,6 +155,15 @@ def test_appends_skip_stored_keys_and_can_be_compacted(spark, table):
     assert not any(path in name for path in superseded for name in in_use)
 
 
+def test_a_period_is_compacted_once_appends_have_moved_on(spark, table, monkeypatch):
+    monkeypatch.setattr("wattloom.sources.merges.MOST_APPENDS", 1)
+    append_new(table, frame(spark, SPEC, [(3, at(-2), 8.0)]))
+    assert len(table.ensure().folders[20250215]) == 2
+    append_new(table, frame(spark, SPEC, [(3, at(30), 9.0)]))
+    assert len(table.ensure().folders[20250215]) == 1
+    assert content(table) == [*STORED, (3, at(-2), 8.0), (3, at(30), 9.0)]
+
+
 def test_hours_of_a_broken_clock_are_filed_and_found(spark, tmp_path):
     seconds = [-70 * 10**9, -1, 0, 3599, 4 * 10**11]
     rows = spark.createDataFrame([(1, second, 1.0) for second in seconds], list(SPEC.columns))

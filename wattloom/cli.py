@@ -284,6 +284,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(run(spark, args.data, **times), args)
 
 
+@command()
+def queries(spark: SparkSession, args: Namespace) -> None:
+    """List the named queries."""
+    for name, run in named_queries().items():
+        print(f"{name}: {run.__doc__.splitlines()[0]}")
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wattloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -2,10 +2,18 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import add_hours, each_hour_of, floor_hour, hours_between, week_start
+from wattloom.functions.clock import (
+    add_hours,
+    each_hour_of,
+    floor_hour,
+    hour_number,
+    hour_of_day,
+    hours_between,
+    week_start,
+)
 from wattloom.functions.numbers import finite, is_finite, percent
 from wattloom.operators import forecasting, registry, series
 from wattloom.operators.consumption import hourly_totals
@@ -130,14 +138,16 @@ def error_by_lead(forecasts: DataFrame, gold: DataFrame, horizon: int = HORIZON_
 
 def skill_against_naive(forecasts: DataFrame, gold: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
     """Each meter's error beside that of repeating the last day before the issue; below 1 the model wins."""
-    day_before = add_hours("forecast_date", -SEASON_HOURS)
-    actuals = actuals_for(gold, forecasts, day_before)
-    naive = actuals.withColumnsRenamed({"hour_ts": "naive_hour", "actual_kwh": "naive_kwh"})
+    # Each actual carries those of the same time on the days before, so the forecasts are joined only once.
+    same_time = Window.partitionBy("meter_id", hour_of_day("hour_ts")).orderBy(hour_number("hour_ts"))
+    hours_back = range(SEASON_HOURS, horizon + SEASON_HOURS + 1, SEASON_HOURS)
+    days_before = F.array(*[F.first("actual_kwh").over(same_time.rangeBetween(-back, -back)) for back in hours_back])
+    actuals = actuals_for(gold, forecasts, add_hours("forecast_date", -SEASON_HOURS))
     compared = (
         forecasts.where(_in_horizon(horizon) & is_finite("predicted_kwh"))
-        .withColumn("naive_hour", add_hours(day_before, F.pmod(_lead_hours(), F.lit(SEASON_HOURS))))
-        .join(actuals, ["meter_id", "hour_ts"])
-        .join(naive, ["meter_id", "naive_hour"])
+        .join(actuals.withColumn("days_before", days_before), ["meter_id", "hour_ts"])
+        .withColumn("naive_kwh", F.get("days_before", (_lead_hours() / SEASON_HOURS).cast("int")))
+        .where(F.isnotnull("naive_kwh"))
     )
     meters = compared.groupBy("meter_id").agg(
         F.count("*").alias("n_points"),

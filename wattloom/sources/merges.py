@@ -17,6 +17,9 @@ from wattloom.functions.clock import as_utc
 from wattloom.sources.spec import TableSpec
 from wattloom.sources.table import Table, only
 
+# A period that has had more appends than this is worth compacting.
+MOST_APPENDS = 8
+
 
 class ContractError(ValueError):
     """New rows repeat a table's key or lack a required value."""
@@ -102,8 +105,8 @@ def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame
 def append_new(table: Table, rows: DataFrame) -> set[int]:
     """Append the rows, one per key, whose key isn't stored yet. Null equals null in a key.
 
-    Stored rows are never rewritten. Returns the periods of all the rows, new or not, so that a
-    replay refreshes whatever is derived from them.
+    A period is rewritten only to compact it, once rows have stopped arriving for it. Returns the
+    periods of all the rows, new or not, so that a replay refreshes whatever is derived from them.
     """
 
     def by_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -118,6 +121,8 @@ def append_new(table: Table, rows: DataFrame) -> set[int]:
     # without shuffling what is stored.
     unseen = by_key(offered, by_key(stored, offered, "left_semi"), "left_anti")
     table.publish(version, table.restage(unseen, shared), only(fresh, fresh.keys() - shared))
+    if fresh:
+        compact(table, MOST_APPENDS, sparing=fresh)
     return set(fresh)
 
 
@@ -139,10 +144,10 @@ def replace_since(table: Table, cutoff: datetime, rows: DataFrame) -> None:
     table.publish(version, table.restage(kept, straddling), table.stage(rows), replacing=periods)
 
 
-def compact(table: Table) -> int:
-    """Rewrite each period that appends have spread over several folders. Returns their number."""
+def compact(table: Table, most_folders: int = 1, sparing: Collection[int] = ()) -> int:
+    """Rewrite each period that appends have spread over more than ``most_folders``. Returns their number."""
     version = table.ensure()
-    scattered = {period: names for period, names in version.folders.items() if len(names) > 1}
+    scattered = {period for period, names in version.folders.items() if len(names) > most_folders} - set(sparing)
     if scattered:
-        table.publish(version, table.stage(table.scan(scattered)), replacing=scattered)
+        table.publish(version, table.stage(table.scan(only(version.folders, scattered))), replacing=scattered)
     return len(scattered)
