@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.clock import add_hours, floor_hour, hours_between, in_period
 from wattloom.functions.numbers import array_mean, array_sum, array_with, percent, rounded
 from wattloom.operators.consumption import hourly_totals
+from wattloom.session import shuffle_partitions
 from wattloom.settings import CAP_RANGES, HISTORY_DAYS, SEASON_HOURS, TRAIN_PERCENT
 
 # A value counts as capped only if it loses more than this, which rounding alone can't cause.
@@ -98,8 +99,7 @@ def history_for_runs(gold: DataFrame, run_times: list[datetime], before: timedel
     processed once per run. An explicit partition count keeps it from merging them.
     """
     span = in_period("hour_ts", floor_hour(min(run_times)) - before, floor_hour(max(run_times)) + after)
-    partitions = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return history(hourly_totals(gold.where(span)).repartition(partitions, "meter_id"))
+    return history(hourly_totals(gold.where(span)).repartition(shuffle_partitions(gold.sparkSession), "meter_id"))
 
 
 def _position(moment: Column) -> Column:

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.evaluation import with_rank
 from wattloom.functions.numbers import column
+from wattloom.session import shuffle_partitions
 
 SLICE = "slice_no"
 
+# Slices differ in size, so each task gets several.
+SLICES_PER_PARTITION = 16
 # Cut points are broadcast, and this bounds their number whatever the size of the input.
 MOST_CUTS = 2**16 - 1
 # No more than about one row in this many becomes a cut point, so small groups stay whole.
@@ -42,8 +45,7 @@ class Slices:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Column | str):
         self._group, self._order = F.xxhash64(*keys), column(order)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._n_cuts = min(8 * partitions - 1, MOST_CUTS)
+        self._n_cuts = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MOST_CUTS)
         draws = rows.select(
             F.xxhash64(self._group, self._order).alias("draw"),
             self._group.alias("cut_group"),

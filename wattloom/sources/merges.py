@@ -6,7 +6,7 @@ determines, the table's time column.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -19,6 +19,8 @@ from wattloom.sources.table import Table, only
 
 # A period that has had more appends than this is worth compacting.
 MOST_APPENDS = 8
+# About the most time that one batch of a stream covers. It only guides how its files are cut.
+BATCH_SPAN = timedelta(days=7)
 
 
 class ContractError(ValueError):
@@ -83,7 +85,8 @@ def upsert(table: Table, rows: DataFrame, on: Sequence[str] | None = None) -> in
             rivals = rivals.where(F.col(name) >= F.timestamp_micros(F.lit(extent.earliest[name])))
         losing = table.periods_of(rivals.join(rows, on, "left_semi"))
     kept = table.scan(only(shared, losing)).join(rows, on, "left_anti")
-    table.publish(version, table.restage(kept, losing), table.stage(rows), replacing=losing)
+    staged = table.stage_spread(kept, len(losing)), table.stage(rows, len(extent.periods))
+    table.publish(version, *staged, replacing=losing)
     return extent.n_rows
 
 
@@ -94,10 +97,10 @@ def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame
     maximum does, then neither batch boundaries nor replays change the table.
     """
     version = table.ensure()
-    fresh = table.stage(rows)
+    fresh = table.stage_spread(rows, BATCH_SPAN // table.spec.grain)
     shared = fresh.keys() & version.folders.keys()
     both = table.scan({period: version.folders[period] + fresh[period] for period in shared})
-    merged = table.restage(combine(both), shared)
+    merged = table.stage_spread(combine(both), len(shared))
     table.publish(version, merged, only(fresh, fresh.keys() - shared), replacing=shared)
     return set(fresh)
 
@@ -114,13 +117,13 @@ def append_new(table: Table, rows: DataFrame) -> set[int]:
         return left.alias("own").join(right.alias("other"), is_same, how)
 
     version = table.ensure()
-    fresh = table.stage(rows)
+    fresh = table.stage_spread(rows, BATCH_SPAN // table.spec.grain)
     shared = fresh.keys() & version.folders.keys()
     offered, stored = table.scan(only(fresh, shared)), table.scan(only(version.folders, shared))
     # Only the right side of these joins can be broadcast. In two steps, a small batch is looked up
     # without shuffling what is stored.
     unseen = by_key(offered, by_key(stored, offered, "left_semi"), "left_anti")
-    table.publish(version, table.restage(unseen, shared), only(fresh, fresh.keys() - shared))
+    table.publish(version, table.stage_spread(unseen, len(shared)), only(fresh, fresh.keys() - shared))
     if fresh:
         compact(table, MOST_APPENDS, sparing=fresh)
     return set(fresh)
@@ -129,7 +132,7 @@ def append_new(table: Table, rows: DataFrame) -> set[int]:
 def replace_periods(table: Table, periods: Collection[int], rows: DataFrame) -> None:
     """Make the rows the whole content of the given periods; a period without any is emptied."""
     version = table.ensure()
-    fresh = table.stage(rows)
+    fresh = table.stage(rows, len(periods))
     if stray := fresh.keys() - periods:
         raise ContractError(f"{table.spec.name}: rows of {sorted(stray)} lie outside the replaced periods")
     table.publish(version, fresh, replacing=periods)
@@ -141,7 +144,7 @@ def replace_since(table: Table, cutoff: datetime, rows: DataFrame) -> None:
     periods = table.periods_between(version, cutoff, None)
     straddling = periods & table.periods_between(version, None, cutoff)
     kept = table.scan(only(version.folders, straddling)).where(table.spec.instant() < as_utc(cutoff))
-    table.publish(version, table.restage(kept, straddling), table.stage(rows), replacing=periods)
+    table.publish(version, table.stage_spread(kept, len(straddling)), table.stage(rows), replacing=periods)
 
 
 def compact(table: Table, most_folders: int = 1, sparing: Collection[int] = ()) -> int:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.sources.catalog import REQUEST_LOG, REQUESTS
-from wattloom.sources.folders import Location
 from wattloom.sources.landing import Landing
 from wattloom.sources.spec import TableSpec
 from wattloom.sources.table import Table
@@ -15,11 +14,11 @@ def snapshot_path(data_dir: str, spec: TableSpec) -> str:
 
 def read_snapshot(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One table of a snapshot. A warehouse can stand in for it, with its tables as they are now."""
-    path = snapshot_path(data_dir, spec)
-    if Location(spark, path).exists():
-        return spark.read.schema(spec.schema).parquet(path)
     stored = REQUEST_LOG if spec == REQUESTS else spec
-    return Table(spark, f"{data_dir}/{stored.name}", stored).read().select(*spec.columns)
+    table = Table(spark, f"{data_dir}/{stored.name}", stored)
+    if table.exists():
+        return table.read().select(*spec.columns)
+    return spark.read.schema(spec.schema).parquet(snapshot_path(data_dir, spec))
 
 
 def snapshot_backlog(data_dir: str, spec: TableSpec) -> Landing:

@@ -10,6 +10,7 @@ stopped job leaves the previous version intact, and a running reader keeps its f
 """
 
 import json
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Collection
@@ -20,7 +21,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import as_utc
+from wattloom.functions.clock import DAY, as_utc
+from wattloom.session import shuffle_partitions
 from wattloom.sources.folders import Location
 from wattloom.sources.spec import TableSpec
 
@@ -28,8 +30,9 @@ from wattloom.sources.spec import TableSpec
 Folders = dict[int, list[str]]
 
 _OWN = "files/"
-# Without a shuffle every task writes a file for each period, which is cheaper up to about this many.
-_FEW_PERIODS = 16
+# A task writes one file for each period that it holds. Up to this many are still of a useful size.
+_FILES_PER_TASK = 12
+_LANES_PER_DAY = 4
 
 
 def only(folders: Folders, periods: Collection[int]) -> Folders:
@@ -100,13 +103,28 @@ class Table:
         version = self._latest() or Version(0, {}, {})
         self.publish(version, self.stage(rows), replacing=version.folders)
 
-    def stage(self, rows: DataFrame) -> Folders:
-        """Write rows to a new folder. Readers see them only once that folder is published."""
-        return self._write(rows, regroup=self.spec.time_column is not None)
+    def stage(self, rows: DataFrame, n_periods: int | None = None) -> Folders:
+        """Write rows to a new folder. Readers see them only once that folder is published.
 
-    def restage(self, rows: DataFrame, periods: Collection[int]) -> Folders:
-        """Like ``stage``, for rows that come from the given periods and so are grouped well already."""
-        return self._write(rows, regroup=len(periods) > _FEW_PERIODS) if periods else {}
+        Rows are first gathered by period, so that no task writes a small file for each. Every
+        period is spread over several lanes, the more the fewer periods there are known to be.
+        Adaptive execution then splits large lanes and merges small ones.
+        """
+        rows = self._with_period(rows)
+        if self.spec.time_column is None:
+            return self._write(rows)
+        if n_periods:
+            n_lanes = math.ceil(_FILES_PER_TASK * shuffle_partitions(self.spark) / n_periods)
+        else:
+            n_lanes = math.ceil(_LANES_PER_DAY * self.spec.grain / DAY)
+        lanes = rows.withColumn("lane", F.pmod(F.hash(rows.columns[0]), F.lit(n_lanes)))
+        return self._write(lanes.hint("rebalance", self.spec.period_name, "lane").drop("lane"))
+
+    def stage_spread(self, rows: DataFrame, n_periods: int) -> Folders:
+        """Like ``stage``, for rows that a scan or a shuffle has already spread over well-sized tasks."""
+        if n_periods > _FILES_PER_TASK:
+            return self.stage(rows)
+        return self._write(self._with_period(rows)) if n_periods else {}
 
     def publish(self, base: Version, *added: Folders, replacing: Collection[int] = ()) -> Version:
         """Follow ``base`` with a version that lacks the ``replacing`` periods and has the ``added`` folders.
@@ -155,15 +173,14 @@ class Table:
         earlier = [self._version_path(number) for number in self._version_numbers() if number < version.number]
         return sorted([*(written - used), *earlier])
 
-    def _write(self, rows: DataFrame, regroup: bool) -> Folders:
-        folder, period = f"{_OWN}{uuid.uuid4().hex}", self.spec.period_name
+    def _with_period(self, rows: DataFrame) -> DataFrame:
         timeless = F.raise_error(f"{self.spec.name}: a row lacks its {self.spec.time_column}")
-        rows = self.spec.conform(rows).withColumn(period, F.coalesce(self.spec.period(), timeless))
-        if regroup:
-            # Adaptive execution splits large periods and merges small ones into well-sized files.
-            rows = rows.hint("rebalance", period)
+        return self.spec.conform(rows).withColumn(self.spec.period_name, F.coalesce(self.spec.period(), timeless))
+
+    def _write(self, rows: DataFrame) -> Folders:
+        folder = f"{_OWN}{uuid.uuid4().hex}"
         writer = rows.write.format(self.spec.file_format).options(ignoreNullFields=False, timeZone="UTC")
-        writer.partitionBy(period).save(f"{self.path}/{folder}")
+        writer.partitionBy(self.spec.period_name).save(f"{self.path}/{folder}")
         return {written: [folder] for written in self._periods_in(folder)}
 
     def _periods_in(self, folder: str) -> list[int]:
