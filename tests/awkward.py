@@ -247,5 +247,6 @@ def _flow_files(random: Random):
         flow_id = random.choice(("load", "fit", "digest", "😀", "\uffff"))
         document = {"id": flow_id, "namespace": "metering", "tasks": [task(random.choice((0, 1, 1, 40)))]}
         body = _mostly(random, json.dumps(document | task(0), indent=1), BODIES, 0.5)
-        path = random.choice(("a", "Z", "é", "😀", "\uffff")) + f"/{random.random()}"
+        path = random.choice(("a", "Z", "é", "😀", "\uffff")) + f"/{random.random()}/"
+        path += random.choice(("load.json", "07_fit.json", "digest", "fit.old.json", "x_load.json"))
         yield file_id, _mostly(random, 0, range(1, 120), 0.6), path, body

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from importlib import import_module
+from importlib.util import find_spec
 from io import StringIO
 from pathlib import Path
 
@@ -16,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from wattloom.plans import GOLD_END as NOW
+from wattloom.plans.index import named_queries
 from wattloom.sources import catalog
 from wattloom.sources.snapshot import snapshot_path
 from wattloom.sources.warehouse import Warehouse
@@ -85,6 +88,12 @@ def _database(data_dir: str):
     return connection
 
 
+def statement_for(name: str) -> str | None:
+    """The DuckDB statement beside a named query, if it has one."""
+    beside = f"{named_queries()[name].__module__}_sql"
+    return getattr(import_module(beside), name.upper(), None) if find_spec(beside) else None
+
+
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
     return _database(str(data_dir)).sql(statement).to_arrow_table().to_pylist()
 

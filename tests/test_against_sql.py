@@ -1,22 +1,15 @@
 """Every named query that SQL can state returns what DuckDB computes from the same tables."""
 
 import re
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, rows_of, sql_rows, started_ahead
+from tests.support import assert_same_rows, physical_plan, rows_of, sql_rows, started_ahead, statement_for
 from wattloom.plans.index import named_queries
 
 QUERIES = named_queries()
 
 
-def statement_for(name: str) -> str | None:
-    beside = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(beside), name.upper(), None) if find_spec(beside) else None
-
-
 @pytest.fixture(scope="module")
 def query_results(request, spark, data_dir):
     with started_ahead(request, lambda name: rows_of(QUERIES[name](spark, data_dir))) as results:

@@ -34,6 +34,7 @@ def test_from_a_backlog_of_messages_to_the_dashboard(run, snapshot, tmp_path):
         return pq.read_table(output).to_pylist()
 
     assert run("recover", "--landing", f"{snapshot}/meter_messages.parquet") == 0
+    assert run("promote") == 0
     assert run("refresh-gold", "--run-time", "2025-02-21T00:05") == 0
     assert run("train", "--run-time", "2025-02-21T00:10") == 0
     assert run("forecast", "--run-time", "2025-02-21T01:15+01:00", "--pooled-fallback") == 0

@@ -117,6 +117,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     STREAMS[args.name](Landing(args.landing, args.format, interval=args.interval), Warehouse(spark, args.warehouse))
 
 
+@command(WAREHOUSE)
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Merge the new counter readings of bronze into silver."""
+    ingest.promote_bronze(Warehouse(spark, args.warehouse))
+
+
 @command(WAREHOUSE, RUN_TIME)
 def refresh_gold(spark: SparkSession, args: Namespace) -> None:
     """Hourly: recompute the last three hours of gold."""

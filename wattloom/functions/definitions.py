@@ -23,11 +23,11 @@ NAME_PATTERNS = {"sql_file": r"read\('([^']+)'\)", "kv_key": r"kv\('([^']+)'\)"}
 SECRET_PATTERN = r"""(?i)(password|secret)(?="?:[ \t]*+["']?[A-Za-z0-9])"""
 TEMPLATE_MARK = r"(?i:\{\{|kv\()"
 
+_KEYS = ("id", "namespace", "tasks", "inputs", "triggers")
 _OUTLINE = pa.struct(
     [
-        ("has_id", pa.bool_()),
-        ("has_namespace", pa.bool_()),
-        ("has_tasks", pa.bool_()),
+        *[(f"has_{key}", pa.bool_()) for key in _KEYS],
+        ("n_tasks", pa.int32()),
         ("flow_id", pa.string()),
         ("namespace", pa.string()),
         ("subflows", pa.list_(pa.string())),
@@ -78,10 +78,10 @@ def _outline_of(body: str | None, decode: Callable[[str], object]) -> tuple | No
         return None
     if not isinstance(document, dict):
         return None
+    tasks = document.get("tasks")
     return (
-        "id" in document,
-        "namespace" in document,
-        "tasks" in document or "inputs" in document,
+        *[key in document for key in _KEYS],
+        len(tasks) if isinstance(tasks, list) else 0,
         _text(document.get("id")) or None,
         _text(document.get("namespace")) or None,
         list(_subflow_targets(document)),

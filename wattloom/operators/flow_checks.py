@@ -37,13 +37,31 @@ def structure_errors(definitions: DataFrame, namespace: str = EXPECTED_NAMESPACE
         "unparsable": F.isnull("outline"),
         "missing_id": ~F.col("outline.has_id"),
         "missing_namespace": ~F.col("outline.has_namespace"),
-        "missing_tasks": ~F.col("outline.has_tasks"),
+        "missing_tasks": ~F.col("outline.has_tasks") & ~F.col("outline.has_inputs"),
         "wrong_namespace": F.col("outline.namespace") != namespace,
     }
-    names = F.array_compact(F.array(*[F.when(offends, check) for check, offends in offences.items()]))
     detail = F.when(F.col("check_name") == "wrong_namespace", F.col("outline.namespace"))
-    found = definitions.withColumn("check_name", F.explode(names))
-    return found.select("file_id", "site_id", "check_name", detail.alias("detail"))
+    return _each_offence(definitions, offences).select("file_id", "site_id", "check_name", detail.alias("detail"))
+
+
+def broken_conventions(definitions: DataFrame) -> DataFrame:
+    """Parsed files that are hard to find or would never do anything.
+
+    A file is named after its id, like ``load.json`` or, to give files an order, ``010_load.json``.
+    A job with inputs needs no trigger, because its callers start it.
+    """
+    file_stem = F.regexp_replace(F.substring_index("file_path", "/", -1), r"\A[0-9]++_|\.[^.]*+\z", "")
+    offences = {
+        "id_is_not_file_name": F.col("outline.flow_id") != file_stem,
+        "nothing_to_run": F.col("outline.n_tasks") == 0,
+        "never_started": ~F.col("outline.has_triggers") & ~F.col("outline.has_inputs"),
+    }
+    return _each_offence(definitions, offences).select("file_id", "site_id", "file_path", "check_name")
+
+
+def _each_offence(definitions: DataFrame, offences: dict[str, Column]) -> DataFrame:
+    names = F.array(*[F.when(offends, check) for check, offends in offences.items()])
+    return definitions.withColumn("check_name", F.explode(names)).where(F.isnotnull("check_name"))
 
 
 def duplicate_ids(definitions: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ def check_flow_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_checks.structure_errors(_definitions(spark, data_dir))
 
 
+def check_flow_conventions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Definitions that aren't named after their file, have no task, or have nothing to start them."""
+    return flow_checks.broken_conventions(_definitions(spark, data_dir))
+
+
 def check_flow_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Definitions whose id is already taken at their site, with the files that took it."""
     return flow_checks.duplicate_ids(_stored_outlines(spark, data_dir))

@@ -9,7 +9,8 @@ parsed AS MATERIALIZED (
 ),
 members AS (
     SELECT file_id, site_id, file_path, node.parent AS holder, node.path = '$' AS is_top, node.key,
-           CASE WHEN node.type = 'VARCHAR' THEN node.value ->> '$' END AS text
+           CASE WHEN node.type = 'VARCHAR' THEN node.value ->> '$' END AS text,
+           json_array_length(node.value) AS n_items
     FROM parsed, json_tree(body) node
     QUALIFY row_number() OVER (PARTITION BY file_id, node.parent, node.key ORDER BY node.id DESC) = 1
 ),
@@ -30,6 +31,19 @@ SELECT file_id, site_id, 'wrong_namespace', text
 FROM members WHERE is_top AND key = 'namespace' AND text NOT IN ('', 'metering')
 """
 
+CHECK_FLOW_CONVENTIONS = f"""
+WITH {_PARSED},
+tops AS (SELECT * FROM members WHERE is_top)
+SELECT file_id, site_id, file_path, 'id_is_not_file_name' AS check_name
+FROM ids WHERE flow_id <> regexp_replace(parse_filename(file_path, true, 'forward_slash'), '^[0-9]+_', '')
+UNION ALL
+SELECT file_id, site_id, file_path, 'nothing_to_run'
+FROM parsed ANTI JOIN (FROM tops WHERE key = 'tasks' AND n_items > 0) USING (file_id)
+UNION ALL
+SELECT file_id, site_id, file_path, 'never_started'
+FROM parsed ANTI JOIN (FROM tops WHERE key IN ('triggers', 'inputs')) USING (file_id)
+"""
+
 CHECK_FLOW_DUPLICATE_IDS = f"""
 WITH {_PARSED}
 SELECT file_id, site_id, flow_id, lag(file_id) OVER w AS previous_file_id, first(file_id) OVER w AS first_file_id

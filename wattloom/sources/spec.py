@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions import clock
@@ -40,6 +40,9 @@ class TableSpec:
         """The declared columns, in order and with their types. A missing column is an error."""
         return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()])
 
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        return self.conform(spark.range(0).selectExpr(*[f"NULL AS {name}" for name in self.columns]))
+
     def instant(self) -> Column:
         if self.time_column is None:
             raise ValueError(f"{self.name} has no time column")

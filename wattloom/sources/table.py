@@ -77,7 +77,7 @@ class Table:
         elif self._origin:
             rows = self._reader().parquet(self._origin)
         elif missing_ok:
-            rows = self.scan({})
+            rows = self.spec.no_rows(self.spark)
         else:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if since:
@@ -155,9 +155,9 @@ class Table:
             self._reader().parquet(origin).where(self.spec.in_periods(periods))
             for origin, periods in adopted.items()
         ]
-        if own or not parts:
+        if own:
             parts.append(self._reader().format(self.spec.file_format).load(own))
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, parts) if parts else self.spec.no_rows(self.spark)
 
     def superseded_paths(self) -> list[str]:
         """Earlier versions and the folders that only they use, for the storage's retention policy to expire.
