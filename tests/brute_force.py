@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
 from functools import cache
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 
@@ -188,12 +188,11 @@ def ks_statistic(first, second) -> Fraction:
 @cache
 def ks_pvalue(statistic: Fraction, n: int, m: int) -> float:
     """Count, in whole numbers, the interleavings that never reach the statistic."""
-    gap, paths = int(statistic * n * m), [1] + [0] * m
+    gap, paths = int(statistic * n * m), {0: 1}
     for i in range(n + 1):
-        left = 0
-        for j in range(m + 1):
-            paths[j] = left = paths[j] + left if abs(i * m - j * n) < gap else 0
-    return float(1 - Fraction(paths[m], math.comb(n + m, n)))
+        inside = np.flatnonzero(np.abs(i * m - np.arange(m + 1) * n) < gap).tolist()
+        paths = dict(zip(inside, accumulate(paths.get(j, 0) for j in inside)))
+    return float(1 - Fraction(paths.get(m, 0), math.comb(n + m, n)))
 
 
 def drift_tests(sums: dict, until: datetime = NOW) -> list[dict]:

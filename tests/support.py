@@ -24,6 +24,7 @@ from wattloom.sources.snapshot import snapshot_path
 from wattloom.sources.warehouse import Warehouse
 
 NAN, INF = math.nan, math.inf
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 SNAPSHOT_TABLES = (*catalog.SHARED_TABLES, catalog.MESSAGES, catalog.FORECAST_BATCH, catalog.REQUESTS)
 
@@ -95,11 +96,22 @@ def statement_for(name: str) -> str | None:
 
 
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
-    return _database(str(data_dir)).sql(statement).to_arrow_table().to_pylist()
+    return _as_rows(_database(str(data_dir)).sql(statement).to_arrow_table())
 
 
 def rows_of(result: DataFrame | list[dict]) -> list[dict]:
-    return result.toArrow().to_pylist() if isinstance(result, DataFrame) else result
+    return _as_rows(result.toArrow()) if isinstance(result, DataFrame) else result
+
+
+def _as_rows(table: pa.Table) -> list[dict]:
+    def values(column: pa.ChunkedArray) -> list:
+        if not pa.types.is_timestamp(column.type):
+            return column.to_pylist()
+        # Arrow's own conversion looks up the time zone again for every value.
+        micros = column.cast(pa.timestamp("us", "UTC")).cast(pa.int64()).to_pylist()
+        return [None if each is None else _EPOCH + timedelta(microseconds=each) for each in micros]
+
+    return [dict(zip(table.column_names, row)) for row in zip(*map(values, table.columns))]
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -128,7 +140,7 @@ def _sort_key(value):
     if isinstance(value, float):
         return (2, 0) if math.isnan(value) else (1, float(f"{value:.7g}"))
     if isinstance(value, datetime):
-        return 1, value.astimezone(UTC)
+        return 1, value - NOW
     return (0, 0) if value is None else (1, value)
 
 
@@ -147,10 +159,11 @@ def assert_same_rows(found, wanted, tolerance: float = 1e-8) -> None:
     """The same rows, as often, in any order; numbers may differ by rounding."""
     found, wanted = rows_of(found), rows_of(wanted)
     inexact = {name for row in found + wanted for name, value in row.items() if isinstance(value, (float, list))}
+    names = sorted(set().union(*found, *wanted), key=lambda name: (name in inexact, name))
 
     def exact_columns_first(row: dict):
-        return [_sort_key(row[name]) for name in sorted(row, key=lambda name: (name in inexact, name))]
+        return [_sort_key(row[name]) for name in names]
 
     for a, b in zip(sorted(found, key=exact_columns_first), sorted(wanted, key=exact_columns_first)):
-        assert _is_close(a, b, tolerance), f"of {len(found)} and {len(wanted)} rows:\n found {a}\nwanted {b}"
+        assert a == b or _is_close(a, b, tolerance), f"{len(found)}/{len(wanted)} rows:\n found {a}\nwanted {b}"
     assert len(found) == len(wanted)

@@ -21,6 +21,12 @@ def test_warnings_pass_and_no_output_repeats_a_secret(spark, stocked):
     assert "madeup42" not in str(rows_of(flow_checks.inspect(files)) + rows_of(verdict.findings))
 
 
+def test_a_reference_that_runs_over_a_secret_does_not_reveal_it(spark, stocked):
+    body = """{"sql": "read('a.sql", "password": "madeup42", "more": "')"}"""
+    findings = rows_of(validate_flows(stocked, frame(spark, FLOW_FILES, [(1, 1, "load.json", body)])).findings)
+    assert "a.sql" in str(findings) and "madeup42" not in str(findings)
+
+
 def test_having_no_definitions_is_a_failure(spark, stocked):
     assert not validate_flows(stocked, frame(spark, FLOW_FILES, [])).passed
 

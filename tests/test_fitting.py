@@ -1,6 +1,7 @@
 """Fitted models reach the optimum that a brute-force search finds, and report it truthfully."""
 
 import math
+from functools import cache
 from statistics import mode
 
 import numpy as np
@@ -11,6 +12,7 @@ from pytest import approx
 from tests import brute_force
 from tests.brute_force import ORDERS, hourly_sums, least_variance, prepared_series, variance
 from tests.support import INF, NAN, assert_same_rows, grouped, rows_of, tuples_of
+from wattloom.functions import estimation
 from wattloom.operators import fitting
 from wattloom.plans import training
 
@@ -32,11 +34,16 @@ def nudged(model: dict, by: float):
             yield model | {terms: [c + (i == place) * (-1) ** sign * by for i, c in enumerate(model[terms])]}
 
 
+@cache
+def least_for(values: tuple[float, ...], p: int, seasonal_p: int) -> float:
+    return least_variance([np.array(values)], p, seasonal_p)
+
+
 def assert_least_squares(row: dict, values: np.ndarray) -> None:
     p, q, seasonal_p = ORDERS[row["candidate_idx"]]
     assert [len(row[terms]) for terms in MODEL[:3]] == [p, q, seasonal_p]
     assert row["sigma2"] == approx(variance(values, row), rel=1e-7)
-    assert row["sigma2"] <= least_variance([values], p, seasonal_p) * (1 + 1e-8)
+    assert row["sigma2"] <= least_for(tuple(values), p, seasonal_p) * (1 + 1e-8)
     if q:
         assert abs(row["ma"][0]) <= 1
         allowed = [other for other in nudged(row, 0.01) if abs(other["ma"][0]) <= 1]
@@ -72,7 +79,7 @@ def test_every_candidate_is_optimal_or_failed_for_a_reason(grid, series):
         values = series[row["meter_id"]]
         assert row["n_train"] == 7 * len(values) // 10
         train, (p, _, seasonal_p) = values[: row["n_train"]], ORDERS[row["candidate_idx"]]
-        if len(train) < 99 or least_variance([train], p, seasonal_p) < 1e-12:
+        if len(train) < 99 or least_for(tuple(train), p, seasonal_p) < 1e-12:
             assert row["fit_status"] == "failed" and row["error_text"]
             assert all(row[name] is None for name in (*MODEL, "aic", "bic", *SCORES))
         else:
@@ -182,6 +189,19 @@ def test_a_broken_series_does_not_disturb_its_batch(spark):
     assert rows[1][0]["ar"] == approx(rows[0][0]["ar"], abs=1e-6)
 
 
+def test_a_solver_error_fails_only_its_own_series(spark, monkeypatch):
+    def lag_columns(series, *others):
+        if 140 in series.value_lengths().to_pylist():
+            raise np.linalg.LinAlgError("made up for the test")
+        return usual(series, *others)
+
+    usual = estimation._lag_columns
+    monkeypatch.setattr(estimation, "_lag_columns", lag_columns)
+    several = [np.random.default_rng(length).uniform(0, 2, length) for length in (300, 200, 250, 400)]
+    rows = fitting.candidate_results(series_frame(spark, several))
+    assert set(tuples_of(rows, "meter_id", "fit_status")) == set(enumerate(["success", "failed", "success", "success"]))
+
+
 def test_a_runaway_holdout_keeps_the_candidate_without_scores(spark):
     exploding = [0.0] * 300 + [float(200**hour + hour % 7 * 150**hour) for hour in range(52)] + [1.0] * 152
     row = rows_of(fitting.candidate_results(series_frame(spark, [exploding])))[0]

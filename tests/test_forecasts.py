@@ -1,11 +1,14 @@
 """Forecasts equal the model equation, continued one hour at a time."""
 
+import shutil
+
 import numpy as np
 
 from tests import brute_force
 from tests.brute_force import chosen_models, hourly_sums, prepared_series
-from tests.support import NOW, assert_same_rows, at, grouped, rows_of, sql_rows
+from tests.support import NOW, assert_same_rows, at, grouped, rows_of, sql_rows, write_parquet
 from wattloom.plans import forecasts, gold_sql, scores_sql, training
+from wattloom.sources.catalog import MODEL_RUNS
 
 
 def test_stored_models_continue_their_equation(spark, data_dir):
@@ -14,14 +17,19 @@ def test_stored_models_continue_their_equation(spark, data_dir):
     assert_same_rows(forecasts.forecast_stored_model(spark, data_dir), wanted)
 
 
-def test_the_pooled_model_stands_in_only_where_a_meter_has_none(spark, awkward_dir):
-    series, own = prepared_series(hourly_sums(awkward_dir)), chosen_models(awkward_dir)
+def test_the_pooled_model_stands_in_only_where_a_meter_has_none(spark, awkward_dir, tmp_path):
+    shutil.copy(f"{awkward_dir}/hourly_energy.parquet", tmp_path)
+    runs = sql_rows(awkward_dir, "FROM model_runs WHERE meter_id > 7")
+    write_parquet(tmp_path / "model_runs.parquet", MODEL_RUNS, runs)
+    own = {meter: model for meter, model in chosen_models(awkward_dir).items() if meter > 7}
+
+    series = prepared_series(hourly_sums(awkward_dir))
     [fit] = rows_of(training.fit_pooled_fleet_model(spark, awkward_dir))
     terms = {"ar": [fit["ar1"], fit["ar2"]], "ma": [], "seasonal_ar": [fit["sar1"], fit["sar2"]]}
     pooled = {meter: terms | {"sigma2": fit["sigma2"] * values.mean() ** 2} for meter, (_, values) in series.items()}
     wanted = brute_force.forecasts(series, pooled | own)
     assert len(wanted) > len(brute_force.forecasts(series, own))
-    assert_same_rows(forecasts.forecast_with_pooled_fallback(spark, awkward_dir), wanted)
+    assert_same_rows(forecasts.forecast_with_pooled_fallback(spark, tmp_path), wanted)
 
 
 def test_holdout_sees_only_the_training_hours(spark, data_dir):

@@ -33,6 +33,7 @@ from wattloom.sources.catalog import (
     MODEL_RUNS,
     RUN_LOG,
     SCORES,
+    UNSERVED_METERS,
 )
 from wattloom.sources.snapshot import read_snapshot
 
@@ -111,6 +112,8 @@ def test_a_forecast_run_after_a_stop_doubles_no_rows(stocked, awkward_dir, monke
     assert (run.n_by_status["ok"], sum(run.n_by_status.values())) == (len(issued) / 72, len(series))
     by_key = {itemgetter(*FORECASTS.key)(row): row for row in sql_rows(awkward_dir, "FROM forecast_history") + issued}
     assert_same_rows(stocked.table(FORECASTS).read(), list(by_key.values()))
+    unserved = {row["meter_id"] for row in rows_of(stocked.table(UNSERVED_METERS).read())}
+    assert unserved == series.keys() - {row["meter_id"] for row in issued}
     assert_same_rows(stocked.table(SCORES).read(), sql_rows(awkward_dir, scores_sql.UPSERT_FORECAST_SCORES))
     checks = tuples_of(stocked.table(DRIFT_CHECKS).read(since=NOW), "meter_id", "reference_period")
     assert [meter for meter, period in checks if period == "21d-glissement"] == sorted(series)

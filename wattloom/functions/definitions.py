@@ -54,6 +54,11 @@ def secret_hits(body: str) -> Column:
     return F.when(F.col(body).rlike(SECRET_PATTERN), F.flatten(F.transform(F.split(body, "\n"), hits)))
 
 
+def without_secrets(text: str) -> Column:
+    """The text, with whatever follows the colon of a password or secret hidden."""
+    return F.regexp_replace(text, r'(?is)((?:password|secret)"?:).*', "$1 [hidden]")
+
+
 def outline(body: str, syntax: str = "json") -> Column:
     """The top-level fields and sub-job calls of a body; null unless it is one strict JSON or YAML object.
 

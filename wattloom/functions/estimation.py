@@ -20,7 +20,8 @@ from wattloom.settings import SEASON_HOURS, Order
 
 # Series are solved side by side, this many at a time, which keeps their lags in the CPU cache.
 _BLOCK = 128
-_MOST_SWEEPS = 2000
+_PLAIN_SWEEPS, _MOST_SWEEPS = 6, 2000
+_STRIDE_GROWTH = 4
 # Either polynomial can absorb a trend or a cycle, and each choice is a local minimum. So each in
 # turn starts from these, which remove nothing, a level, a trend, or a cycle of 2, 3, 4 or 6 steps.
 _CYCLES = ((1,), (1, -1), (1, -2, 1), (1, 1), (1, 0, -1), (1, 2, 1), (1, 1, 1), (1, 0, 1), (1, -1, 1))
@@ -65,14 +66,24 @@ def _fit_all(series: pa.Array, problems: np.ndarray, exact: bool) -> tuple[pa.Ar
     """Fit each series by its row of ``problems``: p, q, seasonal p and the warm-up."""
     terms = [np.zeros((len(series), sizes.max())) for sizes in problems.T[:3]]
     sigma2, log_spread = np.full((2, len(series)), np.nan)
+
+    def fit_rows(rows: np.ndarray) -> None:
+        try:
+            *found, sigma2[rows], log_spread[rows] = _fit(series.take(rows), *problems[rows[0]], exact)
+        except np.linalg.LinAlgError:
+            # Halving isolates the series at fault, which keeps its NaN, and fits all the others.
+            for half in np.array_split(rows, 2) if len(rows) > 1 else ():
+                fit_rows(half)
+            return
+        for target, coefficients in zip(terms, found):
+            target[rows, : coefficients.shape[1]] = coefficients
+
     fittable = lengths_of(series) > problems[:, 3]
-    for problem in np.unique(problems[fittable], axis=0):
-        alike = np.flatnonzero(fittable & (problems == problem).all(axis=1))
-        for block in np.array_split(alike, math.ceil(len(alike) / _BLOCK)):
-            with np.errstate(all="ignore"):
-                *found, sigma2[block], log_spread[block] = _fit(series.take(block), *problem, exact)
-            for target, coefficients in zip(terms, found):
-                target[block, : coefficients.shape[1]] = coefficients
+    with np.errstate(all="ignore"):
+        for problem in np.unique(problems[fittable], axis=0):
+            alike = np.flatnonzero(fittable & (problems == problem).all(axis=1))
+            for block in np.array_split(alike, math.ceil(len(alike) / _BLOCK)):
+                fit_rows(block)
     models = pa.StructArray.from_arrays([*map(to_lists, terms, problems.T), pa.array(sigma2)], MODEL_FIELDS)
     return models, pa.array(log_spread)
 
@@ -184,18 +195,29 @@ def _pair_up(moments: np.ndarray):
 
 
 def _alternate(moments: np.ndarray, daily: np.ndarray, tolerance: float = 1e-13):
-    """From a daily polynomial, improve the two in turn until a series' sum of squares stops falling."""
+    """From a daily polynomial, improve the two in turn until a series' sum of squares stops falling.
+
+    Most series settle within a few sweeps. The others creep along a narrow valley, so their steps
+    are lengthened for as long as that pays.
+    """
     pairs, noise = _pair_up(moments)
-    hourly, daily = np.empty((len(moments), moments.shape[2])), daily.astype(float)
-    least = np.full(len(moments), np.inf)
-    moving = np.arange(len(moments))
-    for _ in range(_MOST_SWEEPS):
+    daily = daily.astype(float)
+    hourly, least = _best_factor(pairs, daily)
+    moving, stride = np.arange(len(moments)), np.ones(len(moments))
+    for sweep in range(_MOST_SWEEPS):
         own = pairs[moving]
-        hourly[moving], _ = _best_factor(own, daily[moving])
-        daily[moving], squares = _best_factor(own.transpose(0, 2, 1), hourly[moving])
-        falling = least[moving] - squares > tolerance * squares + noise[moving]
-        least[moving] = squares
-        moving = moving[falling]
+        step = _best_factor(own.transpose(0, 2, 1), hourly[moving])[0] - daily[moving]
+        new_daily = daily[moving] + stride[:, None] * step
+        new_hourly, squares = _best_factor(own, new_daily)
+
+        gain = least[moving] - squares
+        for kept, found in ((hourly, new_hourly), (daily, new_daily), (least, squares)):
+            kept[moving[gain > 0]] = found[gain > 0]
+        falling = gain > tolerance * squares + noise[moving]
+        # A long step may have overshot, so only a plain one can show that a series has settled.
+        unsettled = falling | (stride > 1)
+        stride = np.where(falling & (sweep >= _PLAIN_SWEEPS), _STRIDE_GROWTH * stride, 1.0)
+        moving, stride = moving[unsettled], stride[unsettled]
         if not len(moving):
             break
     return hourly, daily, least

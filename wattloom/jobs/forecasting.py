@@ -12,7 +12,7 @@ from wattloom.jobs.together import together
 from wattloom.jobs.training import save_run_log
 from wattloom.operators import drift, fitting, forecasting, registry, run_log, scoring, series, serving
 from wattloom.settings import HISTORY_DAYS
-from wattloom.sources.catalog import DRIFT_CHECKS, FORECASTS, GOLD, MODEL_RUNS, SCORES
+from wattloom.sources.catalog import DRIFT_CHECKS, FORECASTS, GOLD, MODEL_RUNS, SCORES, UNSERVED_METERS
 from wattloom.sources.folders import materialize
 from wattloom.sources.merges import upsert
 from wattloom.sources.warehouse import Warehouse
@@ -74,7 +74,7 @@ def run_forecast(
         lambda: save_forecasts(warehouse, forecasts, keep_issues),
         lambda: save_drift_checks(warehouse, tests),
         lambda: save_run_log(warehouse, run_log.forecast_entries(meters)),
-        lambda: _report_statuses(projected),
+        lambda: _report_statuses(warehouse, projected),
     )
     return ForecastRun(meters, forecasts, n_by_status)
 
@@ -85,8 +85,10 @@ def issue_forecasts(warehouse: Warehouse, run_time: datetime, pooled_fallback: b
     prepared = series.prepare(warehouse.table(GOLD).read(now - _WINDOW, now), now)
     projected = _project(warehouse, prepared, pooled_fallback)
     forecasts = _forecast_rows(projected)
-    save_forecasts(warehouse, forecasts)
-    return ForecastRun(projected, forecasts, _report_statuses(projected))
+    _, n_by_status = together(
+        warehouse.spark, lambda: save_forecasts(warehouse, forecasts), lambda: _report_statuses(warehouse, projected)
+    )
+    return ForecastRun(projected, forecasts, n_by_status)
 
 
 def backfill_drift(warehouse: Warehouse, run_times: list[datetime]) -> int:
@@ -129,10 +131,12 @@ def _forecast_rows(projected: DataFrame) -> DataFrame:
     return forecasting.forecast_hours(projected).select(*FORECASTS.columns)
 
 
-def _report_statuses(projected: DataFrame) -> dict[str, int]:
+def _report_statuses(warehouse: Warehouse, projected: DataFrame) -> dict[str, int]:
+    """List the meters that this run leaves without a forecast, and count all meters by status."""
+    warehouse.table(UNSERVED_METERS).overwrite(projected.where(F.col("run_status") != "ok"))
     n_by_status = dict(projected.groupBy("run_status").count().collect())
     for status in sorted(n_by_status.keys() - {"ok"}):
-        log.warning("%d meters got no forecast: %s", n_by_status[status], status)
+        log.warning("%d meters got no forecast (%s); see %s", n_by_status[status], status, UNSERVED_METERS.name)
     return n_by_status
 
 

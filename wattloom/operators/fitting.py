@@ -96,7 +96,7 @@ def _judge_trial(trial: Column) -> Column:
     model, order = trial["fit"]["model"], trial["order"]
     error = (
         F.when(trial["n_residuals"] < LEAST_RESIDUALS, f"fewer than {LEAST_RESIDUALS} hours after the warm-up")
-        .when(~is_finite(model["sigma2"]), "the residual variance is not finite")
+        .when(~is_finite(model["sigma2"]), "the estimation found no finite solution")
         .when(model["sigma2"] < NO_VARIATION, "the series has no variation to model")
     )
     results = (

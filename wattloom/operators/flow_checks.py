@@ -7,7 +7,14 @@ read that result more than once, so give them a materialized copy.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.definitions import NAME_PATTERNS, TEMPLATE_OPENING, outline, referenced_names, secret_hits
+from wattloom.functions.definitions import (
+    NAME_PATTERNS,
+    TEMPLATE_OPENING,
+    outline,
+    referenced_names,
+    secret_hits,
+    without_secrets,
+)
 from wattloom.functions.numbers import column
 from wattloom.operators.skew import broadcast_if_small, spread_join, with_neighbours
 from wattloom.operators.table_checks import ERROR, WARNING
@@ -16,7 +23,7 @@ EXPECTED_NAMESPACE = "metering"
 
 
 def inspect(files: DataFrame, syntax: str = "json") -> DataFrame:
-    """Reduce each body to what the checks need. The result holds no secret values."""
+    """Reduce each body to what the checks need. Of a secret, only its line is kept."""
     return files.select(
         "file_id",
         "site_id",
@@ -142,7 +149,9 @@ def all_findings(definitions: DataFrame, known_names: DataFrame, namespace: str
         .union(shaped(unknown_names, F.expr("'unknown_' || name_kind"), F.col("severity"), F.col("referenced_name")))
         .union(shaped(plain_secrets(definitions), F.lit("plain_secret"), F.lit(WARNING), on_line))
     )
-    return definitions.select("site_id", "file_id", "file_path").join(findings, "file_id")
+    located = definitions.select("site_id", "file_id", "file_path").join(findings, "file_id")
+    # A reference with an unclosed quote runs on through the following lines.
+    return located.withColumn("detail", without_secrets("detail"))
 
 
 def site_verdicts(files: DataFrame, findings: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ _REQUEST = dict(
 
 # From broker messages to hourly consumption
 
+# sent_at is the meter's own clock. Rows with the same message_id are copies of each other.
 MESSAGES = TableSpec(
     "meter_messages",
     dict(
@@ -39,6 +40,7 @@ MESSAGES = TableSpec(
     ),
 )
 
+# The metrics that are energy counters, one for each tariff tier.
 TIERS = TableSpec("tariff_tiers", dict(metric="string", **_TIER), key=("metric",))
 
 BRONZE = TableSpec(
@@ -67,7 +69,8 @@ QUARANTINE = TableSpec(
     time_column="received_at",
 )
 
-# message_id names the message that a reading came from; it is null in adopted rows.
+# energy_kwh is the cumulative counter. message_id names the message that it came from, and is null
+# in adopted rows.
 SILVER = TableSpec(
     "energy_readings",
     dict(
@@ -83,7 +86,7 @@ SILVER = TableSpec(
     grain=HOUR,
 )
 
-# Gold declares no key because adopted history repeats keys.
+# index_kwh is the counter's top value in the hour. Gold declares no key because adopted history repeats keys.
 GOLD = TableSpec(
     "hourly_energy",
     dict(meter_id="bigint", hour_ts="timestamp", **_TIER, consumption_kwh="double", index_kwh="double"),
@@ -93,6 +96,7 @@ GOLD = TableSpec(
 
 # Models, forecasts and their upkeep
 
+# Tracked runs. Those with a registry_version are the registry, whose latest version per meter is in force.
 MODEL_RUNS = TableSpec(
     "model_runs",
     dict(
@@ -109,6 +113,7 @@ MODEL_RUNS = TableSpec(
     time_column="started_at",
 )
 
+# Models as JSON for other programs, in a folder per training hour.
 MODEL_ARCHIVE = TableSpec(
     "model_archive",
     dict(
@@ -126,6 +131,7 @@ MODEL_ARCHIVE = TableSpec(
     file_format="json",
 )
 
+# entry_kind is 'param' or 'tag', with a param_text, or 'metric', with a metric_value.
 RUN_LOG = TableSpec(
     "run_log",
     dict(
@@ -141,6 +147,7 @@ RUN_LOG = TableSpec(
     time_column="started_at",
 )
 
+# forecast_date is the hour of issue and hour_ts the hour predicted. The bounds are the 80% interval.
 FORECASTS = TableSpec(
     "forecast_history",
     dict(meter_id="bigint", forecast_date="timestamp", hour_ts="timestamp", **_PREDICTION),
@@ -149,10 +156,16 @@ FORECASTS = TableSpec(
     time_column="hour_ts",
 )
 
+# The meters with recent consumption that the latest run could not forecast, and why.
+UNSERVED_METERS = TableSpec("unserved_meters", dict(meter_id="bigint", forecast_date="timestamp", run_status="string"))
+
+# Predictions made elsewhere that wait to be saved. batch_row_id rises with arrival.
 FORECAST_BATCH = TableSpec(
     "forecast_batch", dict(batch_row_id="bigint", meter_id="bigint", hour_ts="timestamp", **_PREDICTION)
 )
 
+# mape and coverage_80 are percentages. mse was added later: the first write adds it to an older
+# table, whose rows read as null there.
 SCORES = TableSpec(
     "forecast_scores",
     dict(
@@ -190,6 +203,7 @@ DRIFT_CHECKS = TableSpec(
 
 # The forecast service
 
+# One JSON document per meter and day, ready to be handed out.
 DAY_ANSWERS = TableSpec(
     "day_answers",
     dict(meter_id="bigint", forecast_day="date", n_hours="int", predictions=f"array<{PREDICTION_TYPE}>"),
@@ -199,6 +213,7 @@ DAY_ANSWERS = TableSpec(
     file_format="json",
 )
 
+# Records as they are shipped. Rows with the same request_id are copies of each other.
 REQUESTS = TableSpec("api_requests", dict(request_id="bigint", logged_at="timestamp", **_REQUEST))
 
 REQUEST_LOG = TableSpec(
@@ -288,6 +303,7 @@ FLOW_FILES = TableSpec(
     "flow_files", dict(file_id="bigint", site_id="bigint", file_path="string", body="string"), key=("file_id",)
 )
 
+# What definitions may refer to. name_kind is 'flow_id', 'sql_file' or 'kv_key'.
 KNOWN_NAMES = TableSpec(
     "known_names",
     dict(known_name="string", name_kind="string", is_required="boolean"),
@@ -329,6 +345,7 @@ VERSIONED_TABLES = (
     *SHARED_TABLES,
     MODEL_ARCHIVE,
     RUN_LOG,
+    UNSERVED_METERS,
     DAY_ANSWERS,
     REQUEST_LOG,
     FLOW_FINDINGS,
