@@ -9,11 +9,12 @@ from wattloom.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone 5:45 ahead of UTC exposes any hour or day that is computed in local time.
     settings = {
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # Hundreds of plans in one JVM would otherwise fill its space for compiled code.

@@ -38,7 +38,7 @@ def at(hours: float = 0, minutes: float = 0) -> datetime:
 
 @cache
 def _arrow_schema(ddl: str) -> pa.Schema:
-    ddl = ddl.replace(":", "").replace("timestamp", "timestamptz")
+    ddl = re.sub("[:`]", "", ddl).replace("timestamp", "timestamptz")
     while "<" in ddl:
         ddl = re.sub(r"array<([^<>]*)>", r"\1[]", re.sub(r"struct<([^<>]*)>", r"struct(\1)", ddl))
     return duckdb.sql(f"SELECT row.* FROM (SELECT NULL::struct({ddl}) AS row)").to_arrow_table().schema

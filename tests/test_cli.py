@@ -65,7 +65,8 @@ def test_upkeep_commands(run, snapshot, tmp_path, capsys):
     assert "period=20250216" in capsys.readouterr().out
 
 
-def test_failed_verdicts_set_the_exit_code(run, tmp_path):
+def test_refusals_and_failed_verdicts_set_the_exit_code(run, tmp_path):
+    assert run("run-sql", "absent") == run("show", "run_log") == 1
     assert run("repair-gold") == 0
     assert run("check-gold") == 1
 

@@ -11,6 +11,7 @@ from wattloom.operators.counters import hourly_consumption
 from wattloom.plans import gold_sql, ingest_sql
 from wattloom.sources.catalog import GOLD, MESSAGES, SILVER, TIERS
 from wattloom.sources.snapshot import snapshot_backlog
+from wattloom.sources.stored_queries import UnknownName
 
 
 def test_a_repeated_refresh_leaves_the_same_table(stocked, awkward_dir):
@@ -89,9 +90,14 @@ def test_a_stored_querys_parameters_never_become_its_text(stocked, tmp_path):
         stored_query.run_stored_query(stocked, "trailing_rollup", {"run_time": at(0), "hours": "3) OR (1"})
 
 
+def test_a_stored_querys_columns_need_no_plain_names(stocked, tmp_path):
+    (tmp_path / "tiers.sql").write_text("SELECT max(tier_num) * 0.5D, count(*) AS `all tiers` FROM {tariff_tiers}")
+    assert stored_query.run_stored_query(stocked, "tiers", {}, tmp_path).rows.collect() == [(3.0, 6)]
+
+
 @pytest.mark.parametrize("name", ["absent", "../queries/present", "present.sql", "present"])
 def test_unknown_queries_and_tables_are_refused(warehouse, tmp_path, name):
     (tmp_path / "queries").mkdir()
     (tmp_path / "queries" / "present.sql").write_text("SELECT * FROM {absent}")
-    with pytest.raises(LookupError):
+    with pytest.raises(UnknownName):
         stored_query.run_stored_query(warehouse, name, {}, tmp_path / "queries")

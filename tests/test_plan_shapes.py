@@ -2,8 +2,11 @@
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import NOW, physical_plan
+from wattloom.operators import fitting, series
 from wattloom.plans.index import named_queries
+from wattloom.sources.catalog import GOLD
+from wattloom.sources.snapshot import read_snapshot
 
 QUERIES = named_queries()
 
@@ -55,6 +58,13 @@ def test_scans_skip_other_hours_and_unused_columns(plan_of, name, unread):
     assert unread not in plan
 
 
+def test_gold_that_is_bucketed_by_meter_is_trained_on_without_any_shuffle(unaided_spark, awkward_dir, tmp_path):
+    writer = read_snapshot(unaided_spark, awkward_dir, GOLD).write.bucketBy(4, "meter_id")
+    writer.saveAsTable("bucketed_gold", path=str(tmp_path / "gold"))
+    trained = fitting.with_trained_model(series.prepare(unaided_spark.table("bucketed_gold"), NOW))
+    assert "Exchange" not in physical_plan(trained)
+
+
 def test_crashed_runs_are_discarded_before_the_shuffle(plan_of):
     assert "row_number(), 20, Partial" in plan_of("latest_model_lookup")
 

@@ -181,6 +181,14 @@ def test_json_files_can_land_too_and_a_malformed_one_stops_the_stream(warehouse,
     assert tuples_of(bronze, "metric", "metric_value", "sent_at") == [("power", 5.0, at(0)), ("power", 5.0, at(2))]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(warehouse, deliver):
+    ingest.ingest_bronze(deliver(MESSAGES, [(1, 1, "meter/sensor/x/state", "1", at(0), at(0))]), warehouse)
+    landing = deliver(MESSAGES, [(2, 1, "meter/sensor/x/state", "2", at(0), at(0))])
+    os.utime(landing.path / "1.parquet", (1, 1))
+    ingest.ingest_bronze(landing, warehouse)
+    assert tuples_of(read_appended(warehouse, catalog.BRONZE), "message_id") == [(1,), (2,)]
+
+
 def test_an_empty_landing_leaves_empty_tables(warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     ingest.ingest_bronze(Landing(tmp_path / "landing"), warehouse)

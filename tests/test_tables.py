@@ -182,9 +182,15 @@ def test_scratch_space_lies_in_the_clusters_checkpoint_folder(spark, tmp_path):
     assert copy.count() == 5 and all(str(tmp_path) in name for name in copy.inputFiles())
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+def test_only_a_single_machine_may_do_without_a_checkpoint_folder(spark, monkeypatch, tmp_path):
+    chosen = []
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folder = scratch_folder(spark, "numbers")
+    assert chosen[0] in folder and Location(spark, folder).exists()
+
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(spark, "numbers")

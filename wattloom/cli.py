@@ -1,6 +1,6 @@
 """The command line: one command per job, for a scheduler to call.
 
-A command exits with 1 if its verdict is a failure, and with 2 if its arguments are wrong.
+A command exits with 1 if it fails or its verdict is a failure, and with 2 if its arguments are wrong.
 """
 
 import logging
@@ -24,10 +24,13 @@ from wattloom.sources.definition_files import FILE_PATTERNS, read_definition_fil
 from wattloom.sources.folders import Location
 from wattloom.sources.landing import Landing
 from wattloom.sources.snapshot import snapshot_path
+from wattloom.sources.stored_queries import UnknownName
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming import consumption, ingest, requests
 from wattloom.streaming.runner import read_appended
 
+log = logging.getLogger(__name__)
+
 VERSIONED = {spec.name: spec for spec in catalog.VERSIONED_TABLES}
 APPENDED = {spec.name: spec for spec in catalog.APPENDED_TABLES}
 
@@ -313,4 +316,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    return 1 if args.run(spark, args) is False else 0
+    try:
+        return 1 if args.run(spark, args) is False else 0
+    except (FileNotFoundError, merges.ContractError, UnknownName) as refusal:
+        log.error("%s", refusal)
+        return 1

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wattloom.sources.catalog import SHARED_TABLES
 from wattloom.sources.spec import TableSpec
-from wattloom.sources.stored_queries import load_query
+from wattloom.sources.stored_queries import UnknownName, load_query
 from wattloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,14 +23,14 @@ class StoredResult:
 def run_stored_query(warehouse: Warehouse, name: str, parameters: dict, folder: str | None = None) -> StoredResult:
     """Run the named query into the table ``results/NAME``.
 
-    The text names tables as ``{table}`` and parameters as ``:parameter``. Spark binds the values
-    after parsing, so they never become query text.
+    The text names tables as ``{table}``, so other braces are doubled, and parameters as
+    ``:parameter``. Spark binds the values after parsing, so they never become query text.
     """
     text = load_query(name, folder)
     named = {field for _, field, _, _ in Formatter().parse(text) if field}
     tables = {spec.name: warehouse.table(spec).read() for spec in SHARED_TABLES if spec.name in named}
     if unknown := named - tables.keys():
-        raise LookupError(f"the query {name!r} reads unknown tables: {', '.join(sorted(unknown))}")
+        raise UnknownName(f"the query {name!r} reads unknown tables: {', '.join(sorted(unknown))}")
     result = warehouse.spark.sql(text, args=parameters, **tables)
     table = warehouse.table(TableSpec(f"results/{name}", dict(result.dtypes)))
     table.overwrite(result)

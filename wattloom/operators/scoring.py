@@ -87,7 +87,8 @@ def score_last_complete(
     now = floor_hour(run_time)
     complete = forecasts.where(F.col("forecast_date") <= now - timedelta(hours=horizon))
     newest = complete.groupBy("meter_id").agg(F.max("forecast_date").alias("forecast_date"))
-    hours = complete.where(_in_horizon(horizon)).join(newest, ["meter_id", "forecast_date"], "left_semi")
+    recent = complete.where(F.col("forecast_date") >= newest.select(F.min("forecast_date")).scalar())
+    hours = recent.where(_in_horizon(horizon)).join(newest, ["meter_id", "forecast_date"], "left_semi")
     actuals = actuals_for(gold.where(F.col("hour_ts") <= now), newest, "forecast_date")
     scores = _scorecard(
         hours.join(actuals, ["meter_id", "hour_ts"], "left"),

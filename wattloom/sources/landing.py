@@ -32,5 +32,6 @@ class Landing:
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.format(self.file_format).schema(spec.schema)
-        return reader.options(maxBytesPerTrigger=self.batch_bytes, mode="FAILFAST", timeZone="UTC").load(path)
+        reader = spark.readStream.format(self.file_format).schema(spec.schema).options(mode="FAILFAST", timeZone="UTC")
+        # By default Spark silently skips a file that is dated a week before the newest one it has seen.
+        return reader.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d").load(path)

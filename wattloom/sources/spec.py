@@ -30,7 +30,7 @@ class TableSpec:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     def extended(self, **columns: str) -> "TableSpec":
         """The same table with more columns, which readers of the plain declaration don't see."""
@@ -38,10 +38,10 @@ class TableSpec:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns, in order and with their types. A missing column is an error."""
-        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()])
+        return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()])
 
     def no_rows(self, spark: SparkSession) -> DataFrame:
-        return self.conform(spark.range(0).selectExpr(*[f"NULL AS {name}" for name in self.columns]))
+        return self.conform(spark.range(0).selectExpr(*[f"NULL AS `{name}`" for name in self.columns]))
 
     def instant(self) -> Column:
         if self.time_column is None:

@@ -6,10 +6,14 @@ from pathlib import Path
 SHIPPED = files("wattloom.sources") / "stored"
 
 
+class UnknownName(LookupError):
+    """A stored query, or a table that it reads, doesn't exist."""
+
+
 def load_query(name: str, folder: str | Path | None = None) -> str:
     """The text of ``NAME.sql``. The name is looked up among the folder's files, never used as a path."""
     entries = (Path(folder) if folder else SHIPPED).iterdir()
     known = {entry.name.removesuffix(".sql"): entry for entry in entries if entry.name.endswith(".sql")}
     if name not in known:
-        raise LookupError(f"no stored query is named {name!r}; there are: {', '.join(sorted(known))}")
+        raise UnknownName(f"no stored query is named {name!r}; there are: {', '.join(sorted(known))}")
     return known[name].read_text(encoding="utf-8")

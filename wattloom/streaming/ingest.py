@@ -46,10 +46,10 @@ def _merge_readings(bronze: DataFrame, landing: Landing, warehouse: Warehouse, f
 
 
 def deduplicate_messages(landing: Landing, warehouse: Warehouse) -> None:
-    """Append each distinct message once, when it first arrives, however much later its copies come."""
-    table = warehouse.table(DISTINCT_MESSAGES)
+    """Append each distinct message once, however much later its copies come. Files must land in arrival order."""
+    table, checkpoint = warehouse.table(DISTINCT_MESSAGES), warehouse.checkpoint(DISTINCT_MESSAGES)
     table.ensure()
-    stream, checkpoint = landing.stream(warehouse.spark, MESSAGES), warehouse.checkpoint(DISTINCT_MESSAGES)
+    stream = landing.stream(warehouse.spark, MESSAGES).drop("message_id")
     run_batches(stream, landing, checkpoint, lambda batch: append_new(table, messages.first_deliveries(batch)))
 
 

@@ -25,7 +25,10 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 def run_batches(stream: DataFrame, landing: Landing, checkpoint: str, handle: Callable[[DataFrame], object]) -> None:
-    """Pass each batch to ``handle``. After a stop the unfinished batch comes again, so it must be repeatable."""
+    """Pass each batch to ``handle``. After a stop the unfinished batch comes again, so it must be repeatable.
+
+    Spark can't prune a batch's scan from within ``handle``, so select and filter on the stream.
+    """
     writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
     wait_for(writer.option("checkpointLocation", checkpoint).trigger(**landing.trigger).start())
 
