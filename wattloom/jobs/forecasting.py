@@ -51,7 +51,7 @@ def run_forecast(
     Scores and drift results are saved for every meter, whether or not it can be forecast. With
     ``pooled_fallback``, a meter without a model of its own is forecast by the fleet's. With
     ``score_since``, forecasts issued earlier are neither scored nor read, which keeps the job's
-    cost from growing with the age of the tables.
+    cost from growing with the forecast history.
     """
     spark, now = warehouse.spark, floor_hour(run_time)
 

@@ -89,10 +89,10 @@ def with_candidates(series: DataFrame, exact: bool = False) -> DataFrame:
             )
         )
     tried = with_split(series).withColumns(fits).withColumn("trials", F.array(*trials))
-    return with_costly_column(tried, "candidates", F.transform("trials", _judge_trial)).drop("trials", *fits)
+    return with_costly_column(tried, "candidates", F.transform("trials", _assess_trial)).drop("trials", *fits)
 
 
-def _judge_trial(trial: Column) -> Column:
+def _assess_trial(trial: Column) -> Column:
     model, order = trial["fit"]["model"], trial["order"]
     error = (
         F.when(trial["n_residuals"] < LEAST_RESIDUALS, f"fewer than {LEAST_RESIDUALS} hours after the warm-up")

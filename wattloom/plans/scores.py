@@ -1,4 +1,4 @@
-"""Queries that judge past forecasts."""
+"""Queries that score past forecasts."""
 
 from datetime import datetime, timedelta
 

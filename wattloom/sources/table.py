@@ -32,15 +32,19 @@ Folders = dict[int, list[str]]
 _OWN = "files/"
 # A task writes one file for each period that it holds. Up to this many are still of a useful size.
 _FILES_PER_TASK = 12
+# When the number of periods isn't known beforehand, a day's rows are divided into this many lanes.
 _LANES_PER_DAY = 4
 
 
 def only(folders: Folders, periods: Collection[int]) -> Folders:
+    """The folders of just the given periods."""
     return {period: names for period, names in folders.items() if period in periods}
 
 
 @dataclass(frozen=True)
 class Version:
+    """One published state of a table."""
+
     number: int
     folders: Folders
     columns: dict[str, str]
@@ -87,9 +91,11 @@ class Table:
         return rows
 
     def read_periods(self, periods: Collection[int]) -> DataFrame:
+        """The rows of the given periods. A missing table is created."""
         return self.scan(only(self.ensure().folders, periods))
 
     def periods_between(self, version: Version, since: datetime | None, until: datetime | None) -> set[int]:
+        """The version's periods that overlap the time from ``since`` up to, but excluding, ``until``."""
         first = self.spec.period_of(since) if since else float("-inf")
         last = self.spec.period_of(until - timedelta.resolution) if until else float("inf")
         return {period for period in version.folders if first <= period <= last}
