@@ -17,8 +17,11 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # Hundreds of plans in one JVM would otherwise fill its space for compiled code.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        # Hundreds of tiny plans would fill the space for compiled code, and never repay its optimisation.
+        "spark.driver.extraJavaOptions": (
+            "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 -XX:+UseParallelGC "
+            "-Djdk.lang.Process.launchMechanism=vfork"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

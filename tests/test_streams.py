@@ -21,6 +21,7 @@ from tests.support import (
     tuples_of,
     write_parquet,
 )
+from wattloom.functions.clock import HOUR
 from wattloom.plans import gold_sql, ingest_sql, requests_sql, serving_sql
 from wattloom.sources import catalog
 from wattloom.sources.catalog import MESSAGES, REQUESTS, SILVER
@@ -153,6 +154,29 @@ def test_late_readings_are_dropped_and_counted(warehouse, deliver):
     assert tuples_of(warehouse.table(catalog.LIVE_GOLD).read(), "consumption_kwh", "index_kwh") == [(1.0, 11.0)]
 
 
+def test_a_fast_clock_counts_in_its_own_hour_and_closes_none_early(warehouse, deliver):
+    def closed_after(*readings: tuple) -> tuple:
+        dropped = consumption.emit_closed_hours(deliver(SILVER, readings), warehouse)
+        return tuples_of(read_appended(warehouse, catalog.CLOSED_HOURS), "hour_ts", "consumption_kwh"), dropped
+
+    ahead = reading(62, 12.0, 58), reading(500_000, 99.0, 59)
+    assert closed_after(reading(10, 10.0, 10), reading(50, 11.0, 50), *ahead) == ([], consumption.Dropped())
+    both = [(at(0), 1.0), (at(1), 1.0)]
+    assert closed_after(reading(90, 13.0, 90), reading(300, 20.0, 300)) == (both, consumption.Dropped())
+    late, out_of_order = reading(55, 11.5, 301), reading(5, 9.0, 6)
+    assert closed_after(late, out_of_order) == (both, consumption.Dropped(late_readings=1, closed_rows=1))
+
+
+def test_closed_hours_equal_live_gold_on_a_feed_with_wrong_clocks(warehouse, sample_dir):
+    feed = Landing(f"{sample_dir}/reading_feed.parquet")
+    n_late = consumption.maintain_live_gold(feed, warehouse)
+    assert consumption.emit_closed_hours(feed, warehouse) == consumption.Dropped(late_readings=n_late)
+    closed = rows_of(read_appended(warehouse, catalog.CLOSED_HOURS).drop("n_readings"))
+    last = max(row["hour_ts"] for row in closed)
+    assert last == at(3 * 24 + 8)
+    assert_same_rows(closed, warehouse.table(catalog.LIVE_GOLD).read(until=last + HOUR).drop("start_kwh"))
+
+
 def test_a_failed_log_write_is_a_warning_and_the_next_run_stores_the_rows(warehouse, deliver, caplog):
     landing = deliver(REQUESTS, [(1, at(0), None, "GET", "/health", "", 200, 0.125, None)])
     obstacle = Path(warehouse.path(catalog.REQUEST_LOG), "files")

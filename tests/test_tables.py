@@ -3,14 +3,25 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import at, files_under, frame, tuples_of, write_parquet
 from wattloom.functions.clock import HOUR
+from wattloom.session import MICROSECOND_TIMESTAMPS
 from wattloom.sources.folders import CHECKPOINT_SETTING, Location, materialize, scratch_folder
-from wattloom.sources.merges import ContractError, append_new, compact, fold, replace_periods, replace_since, upsert
+from wattloom.sources.merges import (
+    MOST_FOLDS,
+    ContractError,
+    append_new,
+    compact,
+    fold,
+    replace_periods,
+    replace_since,
+    upsert,
+)
 from wattloom.sources.spec import TableSpec
 from wattloom.sources.table import Table
 
@@ -135,15 +146,45 @@ def test_replacing_periods_empties_them_and_refuses_stray_rows(spark, table):
     assert content(table) == [STORED[0], STORED[2]]
 
 
-def test_fold_combines_new_rows_with_stored_ones(spark, table):
-    def greatest(rows):
-        return rows.groupBy(*SPEC.key).agg(F.max("kwh").alias("kwh"))
+def greatest(rows, keys):
+    return rows.groupBy(*keys).agg(F.max("kwh").alias("kwh"))
+
 
+def test_fold_combines_new_rows_with_stored_ones(spark, table):
+    table.spec = replace(SPEC, merge_rule=greatest)
     rows = frame(spark, SPEC, [(1, at(-2), 0.5), (2, at(-20), 3.0), (2, at(50), 6.0)])
-    assert fold(table, rows, greatest) == {20250215, 20250218}
+    assert fold(table, rows) == {20250215, 20250218}
+    assert content(table) == [*STORED[:3], (2, at(-20), 3.0), (2, at(50), 6.0)]
+    assert compact(table) == 1
     assert content(table) == [*STORED[:3], (2, at(-20), 3.0), (2, at(50), 6.0)]
 
 
+def test_small_batches_with_late_rows_are_written_at_most_three_times(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", replace(SPEC, grain=HOUR, merge_rule=greatest))
+    n_batches, n_meters, number = 24, 3000, F.col("id")
+    for batch in range(n_batches):
+        hours_late = F.when(number < 3, number + batch % 2).otherwise(0)
+        stamp = F.timestamp_seconds(int(at(0, 10 * batch).timestamp()) - 3600 * hours_late + batch)
+        fold(table, spark.range(0, n_meters, 1, 1).select(number, stamp, F.rand(batch)).toDF(*SPEC.columns))
+    n_written = sum(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet"))
+    assert table.read().count() == n_batches * n_meters < n_written <= 3 * n_batches * n_meters
+    assert max(map(len, table.ensure().folders.values())) <= MOST_FOLDS + 1
+
+
+def test_one_hour_of_one_meter_is_written_by_several_tasks(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", replace(SPEC, grain=HOUR, merge_rule=greatest))
+    fold(table, spark.range(200_000).select(F.lit(1), F.timestamp_micros("id"), F.rand(1)).toDF(*SPEC.columns))
+    assert len(table.ensure().folders) == 1 and len(table.read().inputFiles()) >= 4
+
+
+def test_timestamps_are_written_with_statistics_in_any_session(spark, tmp_path):
+    session, (setting, _) = spark.newSession(), MICROSECOND_TIMESTAMPS
+    session.conf.set(setting, "INT96")
+    Table(session, tmp_path, SPEC).overwrite(frame(session, SPEC, STORED))
+    assert {pq.read_metadata(path).schema.column(1).physical_type for path in tmp_path.rglob("*.parquet")} == {"INT64"}
+    assert session.conf.get(setting) == "INT96"
+
+
 def test_appends_skip_stored_keys_and_can_be_compacted(spark, table):
     for _ in range(2):
         append_new(table, frame(spark, SPEC, [(1, at(-2), 9.0), (None, at(-2), 8.0)]))

@@ -34,19 +34,11 @@ def hourly_consumption(readings: DataFrame) -> DataFrame:
 
 
 def as_ranges(readings: DataFrame) -> DataFrame:
-    """Each reading as a counter range of one point in its hour, ready for ``widen_ranges``."""
+    """Each reading as a counter range of one point in its hour, which other readings can widen."""
     counter = finite("energy_kwh")
     return readings.withColumns({"hour_ts": utc_hour("reading_ts"), "start_kwh": counter, "index_kwh": counter})
 
 
-def widen_ranges(ranges: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Merge the counter ranges of each key. Unlike consumption, ranges can be merged in any order."""
-    widest = ranges.groupBy(*keys).agg(
-        F.min("start_kwh").alias("start_kwh"), F.max("index_kwh").alias("index_kwh")
-    )
-    return widest.withColumn("consumption_kwh", F.col("index_kwh") - F.col("start_kwh"))
-
-
 def hourly_deltas(readings: DataFrame) -> DataFrame:
     """Consumption as the counter's rise since the previous reported hour; null after a reset."""
     tops = (

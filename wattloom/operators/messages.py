@@ -7,8 +7,8 @@ from wattloom.functions import topics
 from wattloom.functions.clock import utc_day
 from wattloom.functions.evaluation import with_costly_column
 from wattloom.functions.numbers import finite
-from wattloom.operators.skew import broadcast_if_small, keep_latest
-from wattloom.sources.catalog import BRONZE, DISTINCT_MESSAGES, LATEST_VALUES, QUARANTINE, SILVER
+from wattloom.operators.skew import broadcast_if_small
+from wattloom.sources.catalog import BRONZE, DISTINCT_MESSAGES, QUARANTINE, SILVER
 
 
 def interpret(messages: DataFrame) -> DataFrame:
@@ -42,17 +42,6 @@ def counter_readings(bronze: DataFrame, tiers: DataFrame) -> DataFrame:
     return bronze.join(broadcast_if_small(tiers), "metric").withColumnsRenamed(names).select(*SILVER.columns)
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """One reading per meter, time and tier: the last one received. Any message beats an adopted row."""
-    last_received = [F.isnotnull("message_id"), "stored_at", "message_id"]
-    return keep_latest(readings, ["reading_ts", "meter_id", "tier_num"], last_received)
-
-
-def latest_values(bronze: DataFrame) -> DataFrame:
-    """The newest row of each meter and metric by the sender's clock, so late arrivals don't win."""
-    return keep_latest(bronze, LATEST_VALUES.key, ["sent_at", "received_at", "message_id"])
-
-
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per distinct message, with the time at which its first copy was received."""
     return messages.groupBy(*DISTINCT_MESSAGES.key).agg(F.min("received_at").alias("first_received"))

@@ -15,10 +15,6 @@ def as_heard_days(messages: DataFrame) -> DataFrame:
     return messages.select("meter_id", utc_day("sent_at").alias("heard_day"), hour_bit("sent_at").alias("heard_hours"))
 
 
-def combine_heard_days(days: DataFrame) -> DataFrame:
-    return days.groupBy("meter_id", "heard_day").agg(F.bit_or("heard_hours").alias("heard_hours"))
-
-
 def silences(days: DataFrame) -> DataFrame:
     """The runs of unheard hours between two heard hours of a meter."""
     hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))

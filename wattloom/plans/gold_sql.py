@@ -49,9 +49,8 @@ QUALIFY row_number() OVER (copies ORDER BY consumption_kwh DESC NULLS LAST, inde
 STREAM_GOLD_HOURLY = f"SELECT {GOLD_COLUMNS} FROM ({gold_rows('energy_readings', _ON_TIME)})"
 
 STREAM_CLOSED_HOURS = f"""
-WITH on_time AS (SELECT *, least(reading_ts, stored_at) AS taken_at FROM energy_readings WHERE {_ON_TIME})
-SELECT * FROM ({gold_rows("on_time", hour="taken_at")})
-WHERE hour_ts + INTERVAL '185 minutes 1 second' <= (SELECT max(taken_at) FROM on_time)
+SELECT * FROM ({gold_rows("energy_readings", _ON_TIME)})
+WHERE hour_ts + INTERVAL '185 minutes 1 second' <= (SELECT max(least(reading_ts, stored_at)) FROM energy_readings)
 """
 
 CHECK_GOLD_TABLE = """

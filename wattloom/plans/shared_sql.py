@@ -14,9 +14,9 @@ def finite(value: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
-def gold_rows(readings: str, condition: str = "true", hour: str = "reading_ts") -> str:
+def gold_rows(readings: str, condition: str = "true") -> str:
     return f"""
-    SELECT meter_id, date_trunc('hour', {hour}) AS hour_ts, colour, tariff_period, tier_num,
+    SELECT meter_id, date_trunc('hour', reading_ts) AS hour_ts, colour, tariff_period, tier_num,
            max({finite("energy_kwh")}) - min({finite("energy_kwh")}) AS consumption_kwh,
            max({finite("energy_kwh")}) AS index_kwh, count({finite("energy_kwh")}) AS n_readings
     FROM {readings} WHERE {condition} GROUP BY ALL

@@ -1,12 +1,19 @@
 """A Spark session tuned for these jobs. Results do not depend on any of its settings."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import SparkSession
 
+# The default, INT96, has no Parquet statistics, so time filters could not skip row groups.
+MICROSECOND_TIMESTAMPS = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
+
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The default, INT96, has no Parquet statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **dict([MICROSECOND_TIMESTAMPS]),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled series are small but costly per byte: keep all cores busy on modest inputs too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -23,6 +30,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_override_lock, _override_users, _overridden_values = Lock(), Counter(), {}
+
 
 def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -34,3 +43,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many parts a shuffle starts with, before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a session's setting for a while. If threads overlap in this, the last one restores it."""
+    key = spark, setting
+    with _override_lock:
+        if not _override_users[key]:
+            _overridden_values[key] = spark.conf.get(setting)
+            spark.conf.set(setting, value)
+        _override_users[key] += 1
+    try:
+        yield
+    finally:
+        with _override_lock:
+            _override_users[key] -= 1
+            if not _override_users[key]:
+                del _override_users[key]
+                spark.conf.set(setting, _overridden_values.pop(key))

@@ -5,6 +5,7 @@ Files are always read with these schemas, so a column that older files lack come
 
 from wattloom.functions.clock import HOUR
 from wattloom.functions.models import MODEL_TYPE
+from wattloom.sources import merge_rules
 from wattloom.sources.spec import TableSpec
 
 CANDIDATE_TYPE = (
@@ -84,6 +85,7 @@ SILVER = TableSpec(
     key=("meter_id", "reading_ts", "tier_num"),
     time_column="reading_ts",
     grain=HOUR,
+    merge_rule=merge_rules.last_received,
 )
 
 # index_kwh is the counter's top value in the hour. Gold declares no key because adopted history repeats keys.
@@ -232,6 +234,7 @@ LIVE_GOLD = TableSpec(
     key=("meter_id", "hour_ts", *_TIER),
     time_column="hour_ts",
     grain=HOUR,
+    merge_rule=merge_rules.widest_range,
 )
 
 CLOSED_HOURS = TableSpec("closed_hours", dict(**GOLD.columns, n_readings="bigint"), time_column="hour_ts")
@@ -244,7 +247,7 @@ DISTINCT_MESSAGES = TableSpec(
     grain=HOUR,
 )
 
-LATEST_VALUES = TableSpec("latest_values", BRONZE.columns, key=("meter_id", "metric"))
+LATEST_VALUES = TableSpec("latest_values", BRONZE.columns, key=("meter_id", "metric"), merge_rule=merge_rules.last_sent)
 
 # Bit h of heard_hours is set if the meter sent anything in hour h of the day.
 HEARD_DAYS = TableSpec(
@@ -252,6 +255,7 @@ HEARD_DAYS = TableSpec(
     dict(meter_id="bigint", heard_day="date", heard_hours="int"),
     key=("meter_id", "heard_day"),
     time_column="heard_day",
+    merge_rule=merge_rules.all_heard_hours,
 )
 
 COUNTER_RANGES = TableSpec(
@@ -259,6 +263,8 @@ COUNTER_RANGES = TableSpec(
     dict(meter_id="bigint", hour_ts="timestamp", tier_num="int", start_kwh="double", index_kwh="double"),
     key=("meter_id", "hour_ts", "tier_num"),
     time_column="hour_ts",
+    grain=HOUR,
+    merge_rule=merge_rules.widest_range,
 )
 
 BREACHES = TableSpec(
@@ -274,6 +280,7 @@ BREACHES = TableSpec(
     ),
     key=("meter_id", "hour_ts"),
     time_column="hour_ts",
+    grain=HOUR,
 )
 
 FAILED_REQUESTS = TableSpec(

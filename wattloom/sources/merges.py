@@ -4,7 +4,7 @@ Rows that share a key must fall in the same period, which holds whenever the key
 determines, the table's time column.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import as_utc
 from wattloom.sources.spec import TableSpec
-from wattloom.sources.table import Table, only
+from wattloom.sources.table import Folders, Table, only
 
 # A period that has had more appends than this is worth compacting.
 MOST_APPENDS = 8
+# So many folds of comparable size may pile up in a period that is still receiving rows.
+MOST_FOLDS = 16
 # About the most time that one batch of a stream covers. It only guides how its files are cut.
 BATCH_SPAN = timedelta(days=7)
 
@@ -90,21 +92,35 @@ def upsert(table: Table, rows: DataFrame, on: Sequence[str] | None = None) -> in
     return extent.n_rows
 
 
-def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[int]:
-    """Merge rows, one per key, with the stored rows of the same periods. Returns those periods.
+def fold(table: Table, rows: DataFrame) -> set[int]:
+    """Add a batch to a table with a merge rule, at the cost of the batch. Returns the periods that it touches.
 
-    ``combine`` reduces rows to one per key. If it ignores order and repeats, as a minimum or a
-    maximum does, then neither batch boundaries nor replays change the table.
+    The batch is reduced by key and appended; readers merge it with the stored rows. A period's
+    folders are merged for good when it goes quiet or has very many, but one that outweighs all
+    smaller ones is left alone. So a few late rows never rewrite an hour of the whole fleet.
     """
     version = table.ensure()
-    fresh = table.stage_spread(rows, BATCH_SPAN // table.spec.grain)
-    shared = fresh.keys() & version.folders.keys()
-    both = table.scan({period: version.folders[period] + fresh[period] for period in shared})
-    merged = table.stage_spread(combine(both), len(shared))
-    table.publish(version, merged, only(fresh, fresh.keys() - shared), replacing=shared)
+    fresh = table.stage_spread(table.spec.combine(rows), BATCH_SPAN // table.spec.grain)
+    quiet = set(version.gained) - fresh.keys()
+    due: Folders = {}
+    for period, names in only(version.folders, quiet | fresh.keys()).items():
+        most = 1 if period in quiet else MOST_FOLDS
+        if len(names) > most and len(light := _lighter_folders(table, period, names)) > most:
+            due[period] = light
+    spared = {period: [name for name in version.folders[period] if name not in names] for period, names in due.items()}
+    table.publish(version, spared, table.stage_spread(table.scan(due), len(due)), fresh, replacing=due)
     return set(fresh)
 
 
+def _lighter_folders(table: Table, period: int, names: list[str]) -> list[str]:
+    """The folders that are worth merging: none of them is larger than the others together."""
+    sizes = {name: table.n_bytes(name, period) for name in names}
+    light = sorted(names, key=sizes.get)
+    while light and sizes[light[-1]] > sum(map(sizes.get, light[:-1])):
+        light.pop()
+    return light
+
+
 def append_new(table: Table, rows: DataFrame) -> set[int]:
     """Append the rows, one per key, whose key isn't stored yet. Null equals null in a key.
 

@@ -1,5 +1,6 @@
 """The declaration of a table: its columns, its contract and how its files are divided in time."""
 
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -17,6 +18,8 @@ class TableSpec:
     Rows are filed by *period*: the UTC day or hour of ``time_column``, written as digits like
     20250216 or 2025021605. A period is the unit that reads skip and writes replace. A table
     without a time column has the single period 0.
+
+    A table with a ``merge_rule`` may hold several rows for a key, which that rule makes one on reading.
     """
 
     name: str
@@ -27,6 +30,7 @@ class TableSpec:
     grain: timedelta = clock.DAY
     period_name: str = "period"
     file_format: str = "parquet"
+    merge_rule: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
 
     @property
     def schema(self) -> str:
@@ -40,6 +44,10 @@ class TableSpec:
         """The declared columns, in order and with their types. A missing column is an error."""
         return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()])
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key, by the merge rule."""
+        return self.conform(self.merge_rule(rows, self.key))
+
     def no_rows(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(0).selectExpr(*[f"NULL AS `{name}`" for name in self.columns]))
 
@@ -57,10 +65,10 @@ class TableSpec:
     def period_of(self, moment: datetime) -> int:
         return int(clock.as_utc(moment).strftime("%Y%m%d%H" if self.grain == clock.HOUR else "%Y%m%d"))
 
-    def in_periods(self, periods: list[int]) -> Column:
+    def in_periods(self, periods: Collection[int]) -> Column:
         """A filter for the given periods, with bounds on the time column that reach the scan."""
-        if self.time_column is None:
-            return F.lit(True)
+        if self.time_column is None or not periods:
+            return F.lit(bool(periods))
         length = int(self.grain.total_seconds())
         starts = sorted(map(self._start_second, periods))
         since, until = (F.timestamp_seconds(F.lit(second)) for second in (starts[0], starts[-1] + length))

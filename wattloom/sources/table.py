@@ -21,8 +21,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import DAY, as_utc
-from wattloom.session import shuffle_partitions
+from wattloom.functions.clock import as_utc
+from wattloom.session import MICROSECOND_TIMESTAMPS, overridden, shuffle_partitions
 from wattloom.sources.folders import Location
 from wattloom.sources.spec import TableSpec
 
@@ -32,8 +32,6 @@ Folders = dict[int, list[str]]
 _OWN = "files/"
 # A task writes one file for each period that it holds. Up to this many are still of a useful size.
 _FILES_PER_TASK = 12
-# When the number of periods isn't known beforehand, a day's rows are divided into this many lanes.
-_LANES_PER_DAY = 4
 
 
 def only(folders: Folders, periods: Collection[int]) -> Folders:
@@ -43,11 +41,12 @@ def only(folders: Folders, periods: Collection[int]) -> Folders:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table."""
+    """One published state of a table, and the periods that ``gained`` folders with it."""
 
     number: int
     folders: Folders
     columns: dict[str, str]
+    gained: Collection[int] = ()
 
 
 class Table:
@@ -112,17 +111,16 @@ class Table:
     def stage(self, rows: DataFrame, n_periods: int | None = None) -> Folders:
         """Write rows to a new folder. Readers see them only once that folder is published.
 
-        Rows are first gathered by period, so that no task writes a small file for each. Every
-        period is spread over several lanes, the more the fewer periods there are known to be.
-        Adaptive execution then splits large lanes and merges small ones.
+        Rows are first gathered by period, so that no task writes a small file for each. If the
+        number of periods is known, each gets an equal number of lanes, which adaptive execution splits
+        or merges. Otherwise ranges are sampled, which gives each period tasks in proportion to its rows.
         """
         rows = self._with_period(rows)
         if self.spec.time_column is None:
             return self._write(rows)
-        if n_periods:
-            n_lanes = math.ceil(_FILES_PER_TASK * shuffle_partitions(self.spark) / n_periods)
-        else:
-            n_lanes = math.ceil(_LANES_PER_DAY * self.spec.grain / DAY)
+        if not n_periods:
+            return self._write(rows.repartitionByRange(self.spec.period_name, rows.columns[0], self.spec.time_column))
+        n_lanes = math.ceil(_FILES_PER_TASK * shuffle_partitions(self.spark) / n_periods)
         lanes = rows.withColumn("lane", F.pmod(F.hash(rows.columns[0]), F.lit(n_lanes)))
         return self._write(lanes.hint("rebalance", self.spec.period_name, "lane").drop("lane"))
 
@@ -143,13 +141,25 @@ class Table:
                 folders[period] = folders.get(period, []) + names
         if (folders, columns) == (base.folders, base.columns):
             return base
-        listing = json.dumps({"columns": columns, "periods": sorted(folders.items())})
+        gained = sorted(set().union(*added))
+        listing = json.dumps({"columns": columns, "periods": sorted(folders.items()), "gained": gained})
         Location(self.spark, self._version_path(base.number + 1)).create_text(listing)
-        self._known = Version(base.number + 1, folders, columns)
+        self._known = Version(base.number + 1, folders, columns, gained)
         return self._known
 
     def scan(self, folders: Folders) -> DataFrame:
-        """The rows in the given folders, published or not."""
+        """The rows in the given folders, published or not. Only periods with several folders are merged."""
+        scattered = {period for period, names in folders.items() if len(names) > 1}
+        if not scattered or not self.spec.merge_rule:
+            return self._files(folders)
+        merged = self.spec.combine(self._files(only(folders, scattered)))
+        return self._files(only(folders, folders.keys() - scattered)).unionByName(merged)
+
+    def n_bytes(self, folder: str, period: int) -> float:
+        """The size of a period's folder. An adopted one counts as larger than any other."""
+        return Location(self.spark, self._period_path(folder, period)).n_bytes() if folder.startswith(_OWN) else math.inf
+
+    def _files(self, folders: Folders) -> DataFrame:
         own, adopted = [], defaultdict(list)
         for period, names in folders.items():
             for name in names:
@@ -186,7 +196,8 @@ class Table:
     def _write(self, rows: DataFrame) -> Folders:
         folder = f"{_OWN}{uuid.uuid4().hex}"
         writer = rows.write.format(self.spec.file_format).options(ignoreNullFields=False, timeZone="UTC")
-        writer.partitionBy(self.spec.period_name).save(f"{self.path}/{folder}")
+        with overridden(rows.sparkSession, *MICROSECOND_TIMESTAMPS):
+            writer.partitionBy(self.spec.period_name).save(f"{self.path}/{folder}")
         return {written: [folder] for written in self._periods_in(folder)}
 
     def _periods_in(self, folder: str) -> list[int]:
@@ -222,5 +233,5 @@ class Table:
             return self._known
         if number := max(self._version_numbers(), default=None):
             listing = json.loads(Location(self.spark, self._version_path(number)).read_text())
-            self._known = Version(number, dict(listing["periods"]), listing["columns"])
+            self._known = Version(number, dict(listing["periods"]), listing["columns"], listing.get("gained", ()))
         return self._known

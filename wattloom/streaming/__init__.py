@@ -2,6 +2,6 @@
 
 Most of these results must take in rows however late they come, so no watermark could ever clear
 their state. That state therefore lives in tables divided by event time, not on the executors: a
-batch is reduced by key and merged into just the periods it touches, in a way that neither order
-nor replay can change.
+batch is reduced by key and appended to the periods it touches, and a key's rows are merged by a rule
+that neither order nor replay can change.
 """

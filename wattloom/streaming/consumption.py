@@ -1,10 +1,11 @@
 """Streams of counter readings."""
 
 import logging
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from wattloom.functions.clock import HOUR
 from wattloom.operators import counters, serving
@@ -13,10 +14,32 @@ from wattloom.sources.catalog import BREACHES, CLOSED_HOURS, COUNTER_RANGES, FOR
 from wattloom.sources.landing import Landing
 from wattloom.sources.merges import fold, replace_periods
 from wattloom.sources.warehouse import Warehouse
-from wattloom.streaming.runner import run_batches, start_append, wait_for
+from wattloom.streaming.runner import run_batches, run_fold, start_append, wait_for
 
 log = logging.getLogger(__name__)
 
+_LATENESS = "lateness"
+
+
+@dataclass
+class Dropped:
+    """What a run has left out: late readings, and the rows whose hour was closed when readings for them landed."""
+
+    late_readings: int = 0
+    closed_rows: int = 0
+
+    def count(self, batch: StreamingQueryProgress) -> None:
+        n_late = batch.observedMetrics[_LATENESS]["n_late"] if _LATENESS in batch.observedMetrics else 0
+        n_closed = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        self.late_readings += n_late
+        self.closed_rows += n_closed
+        if n_late or n_closed:
+            log.warning("dropped %d late readings, and readings for %d closed rows; so far %s", n_late, n_closed, self)
+
+
+def _on_time(readings: DataFrame) -> DataFrame:
+    return readings.observe(_LATENESS, F.count_if(counters.is_late()).alias("n_late")).where(~counters.is_late())
+
 
 def maintain_live_gold(landing: Landing, warehouse: Warehouse) -> int:
     """Keep hourly consumption current, open hours included. Returns the late readings dropped in this run.
@@ -24,55 +47,49 @@ def maintain_live_gold(landing: Landing, warehouse: Warehouse) -> int:
     Lateness is judged by each reading's own two timestamps, not by a watermark, so the result
     doesn't depend on batch boundaries and a sender's fast clock can't make other meters late.
     """
-    gold, widen = warehouse.table(LIVE_GOLD), partial(counters.widen_ranges, keys=LIVE_GOLD.key)
-    gold.ensure()
-    n_dropped = 0
-
-    def merge(readings: DataFrame) -> None:
-        nonlocal n_dropped
-        fold(gold, widen(counters.as_ranges(readings.where(~counters.is_late()))), widen)
-        n_late = readings.where(counters.is_late()).count()
-        n_dropped += n_late
-        log.info("live gold: dropped %d late readings, %d in this run so far", n_late, n_dropped)
-
-    run_batches(landing.stream(warehouse.spark, SILVER), landing, warehouse.checkpoint(LIVE_GOLD), merge)
-    return n_dropped
+    ranges, dropped = counters.as_ranges(_on_time(landing.stream(warehouse.spark, SILVER))), Dropped()
+    run_fold(ranges, landing, warehouse.checkpoint(LIVE_GOLD), warehouse.table(LIVE_GOLD), dropped.count)
+    return dropped.late_readings
 
 
-def emit_closed_hours(landing: Landing, warehouse: Warehouse) -> None:
+def emit_closed_hours(landing: Landing, warehouse: Warehouse) -> Dropped:
     """Append each hour's consumption once, when no on-time reading can change it any more.
 
-    For consumers that can't take corrections, such as billing. Readings must land in the order
-    in which they were stored. Spark holds only the open hours, and the watermark closes them. A
-    reading stamped later than it was stored counts as taken when stored, so that a fast clock
-    can't close hours early.
+    For consumers that can't take corrections, such as billing. As in gold, a reading belongs to the
+    hour of its own stamp. Spark holds only the open hours, and the watermark closes them. Readings
+    must land in the order in which they were stored; what comes too late for that is counted.
     """
     grace = f"{int((LATE_AFTER - HOUR).total_seconds()) + 1} seconds"
+    readings = landing.stream(warehouse.spark, SILVER)
+    # A stream follows the slowest of its watermarks. This one carries no rows, and never runs ahead
+    # of the time of storage, so that a fast clock can't close hours early.
+    brake = readings.select(F.least("reading_ts", "stored_at").alias("reading_ts")).withWatermark("reading_ts", grace)
     hours = (
-        landing.stream(warehouse.spark, SILVER)
-        .where(~counters.is_late())
-        .withColumn("taken_at", F.least("reading_ts", "stored_at"))
-        .withWatermark("taken_at", grace)
-        .groupBy(F.window("taken_at", "1 hour"), "meter_id", "colour", "tariff_period", "tier_num")
+        _on_time(readings)
+        .withWatermark("reading_ts", grace)
+        .unionByName(brake.where(F.isnull("reading_ts")), allowMissingColumns=True)
+        .groupBy(F.window("reading_ts", "1 hour"), "meter_id", "colour", "tariff_period", "tier_num")
         .agg(*counters.consumption_aggregates())
+        .withColumn("hour_ts", F.col("window.start"))
     )
-    wait_for(start_append(hours.withColumn("hour_ts", F.col("window.start")), landing, warehouse, CLOSED_HOURS))
+    dropped = Dropped()
+    wait_for(start_append(hours, landing, warehouse, CLOSED_HOURS), watch=dropped.count)
+    return dropped
 
 
 def watch_interval_breaches(landing: Landing, warehouse: Warehouse) -> None:
     """Keep the table of hours whose consumption is outside the forecast interval.
 
-    The days that a batch touches are judged afresh, so a breach disappears again when more
+    The hours that a batch touches are judged afresh, so a breach disappears again when more
     readings bring its hour back into the interval.
     """
     ranges, breaches, forecasts = (warehouse.table(spec) for spec in (COUNTER_RANGES, BREACHES, FORECASTS))
-    widen = partial(counters.widen_ranges, keys=COUNTER_RANGES.key)
     breaches.ensure()
 
     def merge(batch: DataFrame) -> None:
-        days = fold(ranges, widen(batch), widen)
-        found = serving.interval_breaches(ranges.read_periods(days), forecasts.read_periods(days))
-        replace_periods(breaches, days, found)
+        hours = fold(ranges, batch)
+        predicted = forecasts.read_periods({hour // 100 for hour in hours}).where(BREACHES.in_periods(hours))
+        replace_periods(breaches, hours, serving.interval_breaches(ranges.read_periods(hours), predicted))
 
     stream = counters.as_ranges(landing.stream(warehouse.spark, SILVER)).select(*COUNTER_RANGES.columns)
     run_batches(stream, landing, warehouse.checkpoint(BREACHES), merge)

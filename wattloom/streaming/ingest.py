@@ -42,7 +42,7 @@ def promote_bronze(warehouse: Warehouse) -> None:
 def _merge_readings(bronze: DataFrame, landing: Landing, warehouse: Warehouse, feed: str) -> None:
     readings = messages.counter_readings(bronze, warehouse.table(TIERS).read())
     checkpoint = f"{warehouse.checkpoint(SILVER)}_from_{feed}"
-    run_fold(readings, landing, checkpoint, warehouse.table(SILVER), messages.latest_readings)
+    run_fold(readings, landing, checkpoint, warehouse.table(SILVER))
 
 
 def deduplicate_messages(landing: Landing, warehouse: Warehouse) -> None:
@@ -57,14 +57,14 @@ def track_latest_values(landing: Landing, warehouse: Warehouse) -> None:
     """Keep the current value of every metric of every meter."""
     spec = LATEST_VALUES
     values = messages.accepted(landing.stream(warehouse.spark, MESSAGES))
-    run_fold(values, landing, warehouse.checkpoint(spec), warehouse.table(spec), messages.latest_values)
+    run_fold(values, landing, warehouse.checkpoint(spec), warehouse.table(spec))
 
 
 def track_heard_hours(landing: Landing, warehouse: Warehouse) -> None:
     """Record the hours in which each meter sent anything; ``current_silences`` reads the gaps."""
     spec = HEARD_DAYS
     heard = silences.as_heard_days(landing.stream(warehouse.spark, MESSAGES))
-    run_fold(heard, landing, warehouse.checkpoint(spec), warehouse.table(spec), silences.combine_heard_days)
+    run_fold(heard, landing, warehouse.checkpoint(spec), warehouse.table(spec))
 
 
 def current_silences(warehouse: Warehouse) -> DataFrame:

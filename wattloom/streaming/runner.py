@@ -4,48 +4,66 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from wattloom.session import MICROSECOND_TIMESTAMPS, overridden
 from wattloom.sources.landing import Landing
 from wattloom.sources.merges import fold
 from wattloom.sources.spec import TableSpec
 from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse
 
+Watcher = Callable[[StreamingQueryProgress], None]
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+
+def wait_for(*queries: StreamingQuery, watch: Watcher | None = None) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error.
+
+    ``watch`` is told of every finished batch, once.
+    """
+    last_told = dict.fromkeys(queries, -1)
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=5)]
+            for query in queries if watch else ():
+                for progress in query.recentProgress:
+                    if "addBatch" in progress.durationMs and progress.batchId > last_told[query]:
+                        last_told[query] = progress.batchId
+                        watch(progress)
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
 
 
-def run_batches(stream: DataFrame, landing: Landing, checkpoint: str, handle: Callable[[DataFrame], object]) -> None:
+def run_batches(
+    stream: DataFrame,
+    landing: Landing,
+    checkpoint: str,
+    handle: Callable[[DataFrame], object],
+    watch: Watcher | None = None,
+) -> None:
     """Pass each batch to ``handle``. After a stop the unfinished batch comes again, so it must be repeatable.
 
     Spark can't prune a batch's scan from within ``handle``, so select and filter on the stream.
     """
     writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
-    wait_for(writer.option("checkpointLocation", checkpoint).trigger(**landing.trigger).start())
+    wait_for(writer.option("checkpointLocation", checkpoint).trigger(**landing.trigger).start(), watch=watch)
 
 
-def run_fold(
-    stream: DataFrame, landing: Landing, checkpoint: str, table: Table, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Keep a table equal to ``combine`` applied to its earlier rows and the whole stream."""
+def run_fold(stream: DataFrame, landing: Landing, checkpoint: str, table: Table, watch: Watcher | None = None) -> None:
+    """Keep a table equal to its merge rule applied to its earlier rows and the whole stream."""
     table.ensure()
-    run_batches(stream, landing, checkpoint, lambda batch: fold(table, combine(batch), combine))
+    run_batches(stream, landing, checkpoint, lambda batch: fold(table, batch), watch)
 
 
 def start_append(stream: DataFrame, landing: Landing, warehouse: Warehouse, spec: TableSpec) -> StreamingQuery:
     """Append a stream through Spark's file sink, which commits every batch exactly once."""
     writer = spec.conform(stream).withColumn(spec.period_name, spec.period()).writeStream
     writer = writer.partitionBy(spec.period_name).option("checkpointLocation", warehouse.checkpoint(spec))
-    return writer.format(spec.file_format).trigger(**landing.trigger).start(warehouse.path(spec))
+    with overridden(warehouse.spark, *MICROSECOND_TIMESTAMPS):
+        return writer.format(spec.file_format).trigger(**landing.trigger).start(warehouse.path(spec))
 
 
 def read_appended(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
