@@ -174,6 +174,30 @@ def test_known_coefficients_are_recovered(spark, exact):
         assert np.mean([row["true_order"][terms] for row in rows], axis=0) == approx(values, abs=0.04)
 
 
+def test_the_unit_of_energy_changes_no_winner(spark, sample_dir):
+    several = [values for _, values in prepared_series(hourly_sums(sample_dir)).values()]
+    several += [values[:110] for values in several[:5]]
+    trained = fitting.with_trained_model(series_frame(spark, several + [values * 1000 for values in several]), True)
+    winners = [winner for _, winner in tuples_of(trained.select("meter_id", "winner.*"), "meter_id", "candidate_idx")]
+    assert winners[: len(several)] == winners[len(several) :] and len(set(winners)) > 2
+
+
+def test_a_bound_that_only_ever_larger_coefficients_approach_is_reached(spark):
+    # The last change is explained by the one 25 hours before it, if ar1 * sar1 = -1 while sar1 vanishes.
+    values = np.zeros(99)
+    values[[73, 97, 98]] = 1
+    [row] = rows_of(fitting.fit_default_order(series_frame(spark, [values])))
+    assert (row["sigma2"], row["ar1"]) == (0, None)
+
+
+def test_series_that_outlast_the_joint_sweeps_still_converge(spark, monkeypatch):
+    monkeypatch.setattr(estimation, "_JOINT_SWEEPS", 1)
+    random, hours = np.random.default_rng(5), np.arange(352)
+    several = [2 + np.sin(hours * 2 * np.pi / cycle) + random.normal(0, 0.01, 352) for cycle in (7, 50, 130)]
+    for row in rows_of(fitting.fit_default_order(series_frame(spark, several))):
+        assert row["sigma2"] <= least_variance([several[row["meter_id"]]], 2, 2) * (1 + 1e-7)
+
+
 def test_smooth_series_do_not_end_in_a_local_minimum(spark):
     random, hours = np.random.default_rng(4), np.arange(352)
     several = [2 + np.sin(hours * 2 * np.pi / cycle) + random.normal(0, 0.01, 352) for cycle in range(5, 200, 5)]

@@ -20,7 +20,10 @@ from wattloom.settings import SEASON_HOURS, Order
 
 # Series are solved side by side, this many at a time, which keeps their lags in the CPU cache.
 _BLOCK = 128
-_PLAIN_SWEEPS, _MOST_SWEEPS = 6, 2000
+# After so many sweeps steps are lengthened, and after so many the series go on one by one.
+_PLAIN_SWEEPS, _JOINT_SWEEPS = 6, 200
+# A coefficient this large may be running off to infinity. One that large loses its residuals in rounding.
+_SUSPECT_COEFFICIENT, _LARGEST_COEFFICIENT = 20, 1e9
 _STRIDE_GROWTH = 4
 # Either polynomial can absorb a trend or a cycle, and each choice is a local minimum. So each in
 # turn starts from these, which remove nothing, a level, a trend, or a cycle of 2, 3, 4 or 6 steps.
@@ -107,6 +110,11 @@ def _fit(series: pa.Array, p: int, q: int, seasonal_p: int, warm_up: int, exact:
         columns = _whiten(columns, ma)
         moments, spread = _moments(columns, ma, shape)
         hourly, daily, _ = _alternate(moments, daily)
+    else:
+        # Moments can't resolve a valley that only ever larger coefficients descend; the lags themselves can.
+        for row in np.flatnonzero(np.abs(np.hstack([hourly, daily])).max(axis=1) > _SUSPECT_COEFFICIENT):
+            lagged = columns[:, row, :-1].reshape(-1, *shape)
+            hourly[row], daily[row], _ = _follow_valley(lagged, hourly[row], daily[row])
 
     # Residuals are formed directly: the moments would lose a nearly perfect fit in rounding.
     weights = (daily[:, :, None] * hourly[:, None, :]).reshape(len(series), -1)
@@ -198,13 +206,13 @@ def _alternate(moments: np.ndarray, daily: np.ndarray, tolerance: float = 1e-13)
     """From a daily polynomial, improve the two in turn until a series' sum of squares stops falling.
 
     Most series settle within a few sweeps. The others creep along a narrow valley, so their steps
-    are lengthened for as long as that pays.
+    are lengthened for as long as that pays, and the slowest are finished by ``_follow_valley``.
     """
     pairs, noise = _pair_up(moments)
     daily = daily.astype(float)
     hourly, least = _best_factor(pairs, daily)
     moving, stride = np.arange(len(moments)), np.ones(len(moments))
-    for sweep in range(_MOST_SWEEPS):
+    for sweep in range(_JOINT_SWEEPS):
         own = pairs[moving]
         step = _best_factor(own.transpose(0, 2, 1), hourly[moving])[0] - daily[moving]
         new_daily = daily[moving] + stride[:, None] * step
@@ -220,9 +228,46 @@ def _alternate(moments: np.ndarray, daily: np.ndarray, tolerance: float = 1e-13)
         moving, stride = moving[unsettled], stride[unsettled]
         if not len(moving):
             break
+    for row in moving:
+        shape = moments.shape[1:3]
+        square = pairs[row].reshape(np.repeat(shape, 2)).transpose(0, 2, 1, 3).reshape(math.prod(shape), -1)
+        root = np.linalg.cholesky(square).T.reshape(-1, *shape)
+        hourly[row], daily[row], least[row] = _follow_valley(root, hourly[row], daily[row])
     return hourly, daily, least
 
 
+def _follow_valley(root: np.ndarray, hourly: np.ndarray, daily: np.ndarray):
+    """Take one series on until no step gains, by Gauss-Newton steps with variable projection.
+
+    ``root[:, daily lag, hourly lag]`` is a square root of the moments. The polynomial with the larger
+    coefficients is solved for exactly, so it may grow without bound while the other takes small steps.
+    """
+    if np.abs(daily).max() > np.abs(hourly).max():
+        daily, hourly, least = _follow_valley(root.transpose(0, 2, 1), daily, hourly)
+        return hourly, daily, least
+
+    def regress(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
+        norms = np.linalg.norm(columns, axis=0).clip(1e-13 * np.abs(root).max())
+        return -np.linalg.lstsq(columns / norms, target, rcond=None)[0] / norms
+
+    def squares(own_hourly: np.ndarray, own_daily: np.ndarray) -> float:
+        return float(((own_daily @ root @ own_hourly) ** 2).sum())
+
+    least = squares(hourly, daily)
+    while True:
+        slopes = np.hstack([(root @ hourly)[:, 1:], (daily @ root)[:, 1:]])
+        step = np.append(0, regress(slopes, daily @ root @ hourly)[: len(daily) - 1])
+        for new_daily in (daily + step / 2**halvings for halvings in range(30)):
+            design = new_daily @ root
+            new_hourly = np.append(1, regress(design[:, 1:], design[:, 0]))
+            is_exact = np.abs(new_hourly).max() * np.abs(new_daily).max() < _LARGEST_COEFFICIENT
+            if is_exact and squares(new_hourly, new_daily) < least * (1 - 1e-11):
+                break
+        else:
+            return hourly, daily, least
+        hourly, daily, least = new_hourly, new_daily, squares(new_hourly, new_daily)
+
+
 def _best_factor(pairs: np.ndarray, fixed: np.ndarray):
     """One polynomial by least squares, given the other, and the sum of squares that it reaches."""
     size = math.isqrt(pairs.shape[2])

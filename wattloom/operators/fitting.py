@@ -72,19 +72,29 @@ def with_candidates(series: DataFrame, exact: bool = False) -> DataFrame:
 
     By default fits are least squares after a common warm-up. With ``exact`` they maximise the
     state-space likelihood from a diffuse start, where each model skips as many hours as it has
-    states. A fit that fails keeps its place in the list, with the reason and null results.
+    states. AICs over different hours would rank by the unit of energy, so ``common_aic`` is always
+    taken over the hours that all candidates share. A fit that fails keeps its place in the list,
+    with the reason and null results.
     """
+    n_states = [SEASON_HOURS + max(order.p + SEASON_HOURS * order.seasonal_p, order.q + 1) for order in CANDIDATES]
+    common_warm_up = F.greatest(
+        F.lit(min(n_states)), *[F.when(F.col("n_train") >= skipped + LEAST_RESIDUALS, skipped) for skipped in n_states]
+    )
     fits, trials = {}, []
-    for number, order in enumerate(CANDIDATES, start=1):
-        n_states = SEASON_HOURS + max(order.p + SEASON_HOURS * order.seasonal_p, order.q + 1)
-        warm_up, terms, name = F.lit(n_states if exact else WARM_UP_HOURS), _order_literal(order), f"fit_{number}"
+    for number, (order, skipped) in enumerate(zip(CANDIDATES, n_states), start=1):
+        warm_up, terms, name = F.lit(skipped if exact else WARM_UP_HOURS), _order_literal(order), f"fit_{number}"
         fits[name] = estimate(F.col("train_kwh"), terms, warm_up, F.col("n_test"), exact)
+        common, common_start = name, warm_up
+        if exact:
+            common, common_start = f"common_{name}", F.greatest(warm_up, common_warm_up)
+            fits[common] = estimate(F.col("train_kwh"), terms, common_start, F.lit(0), exact)
         trials.append(
             F.struct(
                 F.lit(number).alias("candidate_idx"),
                 terms.alias("order"),
                 F.greatest(F.col("n_train") - warm_up, F.lit(0)).alias("n_residuals"),
                 F.col(name).alias("fit"),
+                _criteria(F.col(common), terms, F.col("n_train") - common_start)["aic"].alias("common_aic"),
                 holdout_errors(F.col(name)["means"]).alias("errors"),
             )
         )
@@ -102,6 +112,7 @@ def _assess_trial(trial: Column) -> Column:
     results = (
         {name: model[name] for name in MODEL_FIELDS}
         | _criteria(trial["fit"], order, trial["n_residuals"])
+        | {"common_aic": trial["common_aic"]}
         | holdout_scores(trial["errors"])
     )
     succeeded = F.isnull(error)
@@ -115,12 +126,12 @@ def _assess_trial(trial: Column) -> Column:
     )
 
 
-def by_merit(candidates: str) -> Column:
+def by_merit(candidates: str, criterion: str = "aic") -> Column:
     """The eligible entries of a candidate list, best first: by AIC, then number, then list position."""
 
     def keyed(entry: Column, position: Column) -> Column:
-        eligible = (entry["fit_status"] == "success") & is_finite(entry["aic"])
-        key = F.struct(entry["aic"], entry["candidate_idx"], position.alias("position"), entry.alias("entry"))
+        eligible = (entry["fit_status"] == "success") & is_finite(entry[criterion])
+        key = F.struct(entry[criterion], entry["candidate_idx"], position.alias("position"), entry.alias("entry"))
         return F.when(eligible & F.isnotnull(entry["candidate_idx"]), key)
 
     return F.sort_array(F.array_compact(F.transform(candidates, keyed)))["entry"]
@@ -134,10 +145,15 @@ def candidate_results(series: DataFrame) -> DataFrame:
 
 
 def likelihood_ranking(series: DataFrame) -> DataFrame:
-    """One row per series and maximum-likelihood candidate; ``aic_rank`` 1 marks the winner."""
-    ranked = with_candidates(series, exact=True).withColumn("best_first", by_merit("candidates")["candidate_idx"])
-    rows = ranked.select("meter_id", "n_train", "best_first", F.inline_outer("candidates"))
-    rank = F.array_position("best_first", F.col("candidate_idx")).cast("int")
+    """One row per series and maximum-likelihood candidate. Training registers ``common_aic_rank`` 1."""
+
+    def rank(criterion: str) -> Column:
+        place = F.array_position(f"by_{criterion}", F.col("candidate_idx")).cast("int")
+        return F.when(place > 0, place).alias(f"{criterion}_rank")
+
+    orders = {f"by_{name}": by_merit("candidates", name)["candidate_idx"] for name in ("aic", "common_aic")}
+    ranked = with_candidates(series, exact=True).withColumns(orders)
+    rows = ranked.select("meter_id", "n_train", *orders, F.inline_outer("candidates"))
     return rows.select(
         "meter_id",
         "candidate_idx",
@@ -150,8 +166,10 @@ def likelihood_ranking(series: DataFrame) -> DataFrame:
         "log_likelihood",
         "aic",
         "bic",
-        F.when(rank > 0, rank).alias("aic_rank"),
+        rank("aic"),
         *HOLDOUT_SCORES,
+        "common_aic",
+        rank("common_aic"),
     )
 
 
@@ -160,7 +178,7 @@ def with_trained_model(series: DataFrame, exact: bool = False) -> DataFrame:
 
     The refit gives ``fitted``, ``aic`` and ``bic``; they are null if no candidate succeeded.
     """
-    chosen = with_costly_column(with_candidates(series, exact), "winner", F.get(by_merit("candidates"), 0))
+    chosen = with_costly_column(with_candidates(series, exact), "winner", F.get(by_merit("candidates", "common_aic"), 0))
     winner, fit = F.col("winner"), F.col("refit")
     order = F.struct(*[F.coalesce(winner[name], F.lit(0)).alias(name) for name in Order._fields])
     # Without a winner the warm-up takes the whole series, which leaves nothing to fit.
@@ -201,11 +219,15 @@ def fit_pooled(series: DataFrame) -> DataFrame:
 
 
 def with_pooled_model(series: DataFrame) -> DataFrame:
-    """Add ``pooled``: the fleet's model, with its variance scaled back to the series' own level."""
+    """Add ``pooled``: the fleet's model, with its variance scaled back to the series' own level.
+
+    While no meter has hours enough for a fit, the model repeats the last day, give or take that level.
+    """
     fit, level = F.col("pooled"), array_mean("series_kwh")
-    model = F.struct(fit["ar"], F.array(), fit["seasonal_ar"], fit["sigma2"] * F.pow(level, 2)).cast(MODEL_TYPE)
+    ar, seasonal_ar = (F.coalesce(fit[terms], F.array()) for terms in ("ar", "seasonal_ar"))
+    model = F.struct(ar, F.array(), seasonal_ar, F.coalesce(fit["sigma2"], F.lit(1.0)) * F.pow(level, 2))
     fitted = series.withColumn("pooled", _pooled_fit(series).select("fit").scalar())
-    return fitted.withColumn("pooled", F.when(fit.isNotNull(), model))
+    return fitted.withColumn("pooled", model.cast(MODEL_TYPE))
 
 
 def _pooled_fit(series: DataFrame) -> DataFrame:
