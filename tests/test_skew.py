@@ -63,13 +63,12 @@ def test_as_of_join_equals_trying_every_state(spark, rows):
     assert_identical(found, wanted.select(*rows.columns, "state.*"))
 
 
-def test_sliced_quantiles_equal_sparks_exact_ones(rows):
+def test_bracketed_quantiles_equal_sparks_exact_ones(rows):
     rows = rows.withColumn("key", F.nullif("key", F.lit(0)))
     levels = {"least": 0.0, "median": 0.5, "high": 0.95, "greatest": 1.0}
     exact = [F.percentile("value", level).alias(name) for name, level in levels.items()]
     wanted = rows.groupBy("key").agg(F.count("*").alias("n"), *exact)
-    frequencies = rows.groupBy("key", "value").count()
-    found = summarize_with_quantiles(frequencies, ["key"], "value", "count", levels, [F.sum("count").alias("n")])
+    found = summarize_with_quantiles(rows, ["key"], "value", levels, [F.count("*").alias("n")])
     assert_same_rows(found, wanted, tolerance=1e-12)
 
 

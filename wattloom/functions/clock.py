@@ -3,7 +3,10 @@
 Everything is arithmetic on epoch seconds, so results are the same in any session time zone.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +45,17 @@ def in_period(instant: str, since: datetime, until: datetime) -> Column:
     return (F.col(instant) >= as_utc(since)) & (F.col(instant) < as_utc(until))
 
 
+def in_any_period(instant: str, starts: Iterable[datetime], length: timedelta) -> Column:
+    """Within ``length`` of one of the starts, in a form that reaches the scan. Overlapping periods become one."""
+    periods: list[list[datetime]] = []
+    for start in sorted(starts):
+        if periods and start <= periods[-1][1]:
+            periods[-1][1] = start + length
+        else:
+            periods.append([start, start + length])
+    return reduce(or_, [in_period(instant, *period) for period in periods], F.lit(False))
+
+
 def hour_number(instant: Column | str) -> Column:
     """Whole hours since the epoch."""
     return F.floor(F.unix_seconds(instant) / 3600)

@@ -1,13 +1,11 @@
 """Quantiles of groups of any size."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.operators.skew import SLICE, Slices
+from wattloom.operators.skew import broadcast_if_small
 from wattloom.sources.folders import materialize
 
 # An approximate quantile is off by at most one rank in this many.
@@ -25,54 +23,49 @@ def sketch_quantiles(
 
 
 def summarize_with_quantiles(
-    frequencies: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weight: str,
-    levels: dict[str, float],
-    totals: Sequence[Column],
+    rows: DataFrame, keys: Sequence[str], value: str, levels: dict[str, float], totals: Sequence[Column]
 ) -> DataFrame:
     """Per group, the aggregates ``totals`` and the exact, linearly interpolated quantiles ``levels``.
 
-    ``frequencies`` has one row per group and distinct ``value``, with its count in ``weight``.
     Null values enter the totals only; a null key is a group like any other.
 
-    Spark's ``percentile`` holds a group's distinct values in the memory of one task. Here slices
-    of the value range are counted first, and only those that hold a wanted rank are sorted.
+    Spark's ``percentile`` holds a group's distinct values in the memory of one task. Here a first
+    pass gathers the totals and a sketch, which brackets each quantile. A second pass only counts the
+    values outside a bracket, so that about one value in a thousand is shuffled and sorted.
     """
+    margin = 2 / SKETCH_ACCURACY
+    edges = [min(max(level + side * margin, 0.0), 1.0) for level in levels.values() for side in (-1, 1)]
     # Structs compare null fields as equal, which makes the joins below safe for null keys.
-    table = materialize(frequencies, "frequencies").withColumn("group", F.struct(*keys))
-    values = table.where(F.isnotnull(value)).select("group", value, weight)
-    quantiles = _exact_quantiles(values, value, weight, levels)
-    summary = table.groupBy("group").agg(*totals).join(quantiles, "group", "left")
-    return summary.select("group.*", *summary.columns[1:])
-
-
-def _exact_quantiles(values: DataFrame, value: str, weight: str, levels: dict[str, float]) -> DataFrame:
-    positions = {name: (F.col("n_values") - 1) * level for name, level in levels.items()}
-
-    def holds(rank: Column, size: str) -> Column:
-        return (F.col("first_rank") <= rank) & (rank < F.col("first_rank") + F.col(size))
-
-    sliced = Slices(values, ["group"], value).assign(values)
-    group = Window.partitionBy("group")
-    sizes = sliced.groupBy("group", SLICE).agg(F.sum(weight).alias("size"))
-    sizes = sizes.withColumns(
-        {
-            "first_rank": F.sum("size").over(group.orderBy(SLICE)) - F.col("size"),
-            "n_values": F.sum("size").over(group),
-        }
+    grouped = rows.withColumn("group", F.struct(*keys))
+    sketched = grouped.groupBy("group").agg(F.percentile_approx(value, edges, SKETCH_ACCURACY).alias("edges"), *totals)
+    summary = materialize(sketched, "summary")
+
+    values = grouped.select("group", F.col(value).alias("value")).dropna(subset="value")
+    bracketed = values.join(broadcast_if_small(summary.select("group", "edges")), "group")
+    found = summary.drop("edges").join(_exact_quantiles(bracketed, levels), "group", "left")
+    return found.select("group.*", *found.columns[1:])
+
+
+def _exact_quantiles(bracketed: DataFrame, levels: dict[str, float]) -> DataFrame:
+    """All values on one side of a bracket form one step. Its innermost value may be needed to interpolate."""
+    value, level_no, side = F.col("value"), F.col("level_no"), F.col("side")
+    low, high = (F.get("edges", 2 * level_no + end) for end in (0, 1))
+    placed = bracketed.withColumn("level_no", F.explode(F.lit(list(range(len(levels))))))
+    placed = placed.withColumn("side", F.when(value < low, -1).when(value > high, 1).otherwise(0))
+    steps = placed.groupBy("group", "level_no", "side", F.when(side == 0, value).alias("inside")).agg(
+        F.count("*").alias("size"), F.when(side < 0, F.max(value)).otherwise(F.min(value)).alias("value")
+    )
+    bracket = Window.partitionBy("group", "level_no")
+    ranked = steps.repartition("group").withColumns(
+        {"n_up_to": F.sum("size").over(bracket.orderBy("value")), "n_values": F.sum("size").over(bracket)}
     )
-    ranks = [to_rank(position) for position in positions.values() for to_rank in (F.floor, F.ceil)]
-    wanted = sizes.where(reduce(or_, [holds(rank, "size") for rank in ranks]))
-
-    passed = F.sum(weight).over(Window.partitionBy("group", SLICE).orderBy(value)) - F.col(weight)
-    ranked = sliced.join(wanted, ["group", SLICE]).withColumn("first_rank", F.col("first_rank") + passed)
 
-    def at(position: Column) -> Column:
+    def quantile(number: int, level: float) -> Column:
+        position = (F.col("n_values") - 1) * level
         below, above = (
-            F.max(F.when(holds(to_rank(position), weight), F.col(value))) for to_rank in (F.floor, F.ceil)
+            F.min(F.when((level_no == number) & (F.col("n_up_to") > to_rank(position)), value))
+            for to_rank in (F.floor, F.ceil)
         )
         return below + (above - below) * F.max(position - F.floor(position))
 
-    return ranked.groupBy("group").agg(*[at(position).alias(name) for name, position in positions.items()])
+    return ranked.groupBy("group").agg(*[quantile(number, levels[name]).alias(name) for number, name in enumerate(levels)])

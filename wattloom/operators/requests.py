@@ -42,27 +42,19 @@ def error_counts(distinct_failures: DataFrame) -> DataFrame:
 
 def hourly_rollup(requests: DataFrame) -> DataFrame:
     """Requests, errors and exact latency percentiles by hour and path."""
-    status, duration, n_rows = F.col("status_code"), F.col("duration"), F.col("n_rows")
-    frequencies = (
-        requests.select("request_id", "logged_at", "url_path", "status_code", "duration_ms")
-        .distinct()
-        .groupBy(utc_hour("logged_at").alias("hour_ts"), "url_path", finite("duration_ms").alias("duration"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(status.between(400, 499)).alias("n_client"),
-            F.count_if(status >= 500).alias("n_server"),
-        )
-    )
+    status, duration = F.col("status_code"), F.col("duration")
+    hour, timed = utc_hour("logged_at").alias("hour_ts"), finite("duration_ms").alias("duration")
+    once = requests.select("request_id", hour, "url_path", status, timed).distinct()
     totals = [
-        F.sum(n_rows).alias("n_requests"),
-        F.sum("n_client").alias("n_client_errors"),
-        F.sum("n_server").alias("n_server_errors"),
-        percent(F.sum("n_client") + F.sum("n_server"), F.sum(n_rows)).alias("error_pct"),
-        (F.sum(duration * n_rows) / F.sum(F.when(F.isnotnull(duration), n_rows))).alias("mean_ms"),
+        F.count("*").alias("n_requests"),
+        F.count_if(status.between(400, 499)).alias("n_client_errors"),
+        F.count_if(status >= 500).alias("n_server_errors"),
+        percent(F.count_if(status >= 400), F.count("*")).alias("error_pct"),
+        F.avg(duration).alias("mean_ms"),
         F.max(duration).alias("max_ms"),
     ]
     levels = {"p50_ms": 0.5, "p95_ms": 0.95}
-    rollup = summarize_with_quantiles(frequencies, ["hour_ts", "url_path"], "duration", "n_rows", levels, totals)
+    rollup = summarize_with_quantiles(once, ["hour_ts", "url_path"], "duration", levels, totals)
     return rollup.select(*rollup.drop("max_ms").columns, "max_ms")
 
 

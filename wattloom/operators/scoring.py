@@ -12,15 +12,19 @@ from wattloom.functions.clock import (
     hour_number,
     hour_of_day,
     hours_between,
+    in_any_period,
+    midnight,
+    utc_day,
     week_start,
 )
 from wattloom.functions.numbers import finite, is_finite, percent
 from wattloom.operators import forecasting, registry, series
 from wattloom.operators.consumption import hourly_totals
 from wattloom.operators.quantiles import summarize_with_quantiles
-from wattloom.operators.skew import keep_latest
+from wattloom.operators.skew import broadcast_if_small, keep_latest, with_neighbours, with_running_max
 from wattloom.settings import HISTORY_DAYS, HORIZON_HOURS, SEASON_HOURS
 from wattloom.sources.catalog import SCORES
+from wattloom.sources.folders import materialize
 
 
 def _lead_hours() -> Column:
@@ -62,8 +66,11 @@ def actuals_for(gold: DataFrame, forecasts: DataFrame, earliest: Column | str) -
 
     Gold reaches much further back than the forecasts, and the bound is pushed into its scan.
     """
-    relevant = gold.where(F.col("hour_ts") >= forecasts.select(F.min(earliest)).scalar())
-    return hourly_totals(relevant).select("meter_id", "hour_ts", F.col("consumption_kwh").alias("actual_kwh"))
+    return _as_actuals(gold.where(F.col("hour_ts") >= forecasts.select(F.min(earliest)).scalar()))
+
+
+def _as_actuals(gold: DataFrame) -> DataFrame:
+    return hourly_totals(gold).select("meter_id", "hour_ts", F.col("consumption_kwh").alias("actual_kwh"))
 
 
 def scorable_forecasts(forecasts: DataFrame, run_times: list[datetime], horizon: int = HORIZON_HOURS) -> DataFrame:
@@ -80,18 +87,33 @@ def scorable_forecasts(forecasts: DataFrame, run_times: list[datetime], horizon:
     )
 
 
+def last_complete_hours(
+    forecasts: DataFrame, gold: DataFrame, run_time: datetime, horizon: int = HORIZON_HOURS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of each meter's newest forecast whose horizon has passed, and the gold rows of just those hours.
+
+    The issues are found once. Both scans are limited to the days that some meter needs, and each meter
+    keeps only its own hours, so a meter that was removed long ago adds no work for the others.
+    """
+    complete = forecasts.where(F.col("forecast_date") <= floor_hour(run_time) - timedelta(hours=horizon))
+    newest = materialize(complete.groupBy("meter_id").agg(F.max("forecast_date").alias("forecast_date")), "issues")
+    n_by_day = dict(newest.groupBy(utc_day("forecast_date")).count().collect())
+    newest = broadcast_if_small(newest, sum(n_by_day.values()))
+    needed = in_any_period("hour_ts", map(midnight, n_by_day), timedelta(days=1, hours=horizon))
+    return (
+        forecasts.where(needed & _in_horizon(horizon)).join(newest, ["meter_id", "forecast_date"], "left_semi"),
+        gold.where(needed).join(newest, "meter_id").where(_in_horizon(horizon)),
+    )
+
+
 def score_last_complete(
     forecasts: DataFrame, gold: DataFrame, run_time: datetime, horizon: int = HORIZON_HOURS
 ) -> DataFrame:
     """Score each meter's newest forecast whose horizon has passed. An older one never stands in."""
     now = floor_hour(run_time)
-    complete = forecasts.where(F.col("forecast_date") <= now - timedelta(hours=horizon))
-    newest = complete.groupBy("meter_id").agg(F.max("forecast_date").alias("forecast_date"))
-    recent = complete.where(F.col("forecast_date") >= newest.select(F.min("forecast_date")).scalar())
-    hours = recent.where(_in_horizon(horizon)).join(newest, ["meter_id", "forecast_date"], "left_semi")
-    actuals = actuals_for(gold.where(F.col("hour_ts") <= now), newest, "forecast_date")
+    predicted, measured = last_complete_hours(forecasts, gold, now, horizon)
     scores = _scorecard(
-        hours.join(actuals, ["meter_id", "hour_ts"], "left"),
+        predicted.join(_as_actuals(measured), ["meter_id", "hour_ts"], "left"),
         ["meter_id", "forecast_date"],
         F.min_by("model_order", "hour_ts").alias("model_order"),
     )
@@ -113,25 +135,18 @@ def score_all(forecasts: DataFrame, gold: DataFrame, run_time: datetime, horizon
 
 def error_by_lead(forecasts: DataFrame, gold: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
     """Fleet-wide errors, with their exact median, and coverage per model order and lead time."""
-    error, n_rows, covered = F.col("error"), F.col("n_rows"), _is_covered()
-    frequencies = (
-        _with_actuals(forecasts, gold, horizon)
-        .groupBy("model_order", _lead_hours().alias("lead_hours"), _absolute_error().alias("error"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(covered).alias("n_intervals"),
-            F.count_if(covered).alias("n_covered"),
-        )
+    error, covered = F.col("error"), F.col("covered")
+    errors = _with_actuals(forecasts, gold, horizon).select(
+        "model_order", _lead_hours().alias("lead_hours"), _absolute_error().alias("error"), _is_covered().alias("covered")
     )
-    n_points = F.sum(F.when(F.isnotnull(error), n_rows))
     totals = [
-        n_points.alias("n_points"),
-        (F.sum(error * n_rows) / n_points).alias("mae"),
-        F.sqrt(F.sum(error * error * n_rows) / n_points).alias("rmse"),
-        percent(F.sum("n_covered"), F.sum("n_intervals")).alias("coverage_80"),
+        F.count(error).alias("n_points"),
+        F.avg(error).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        percent(F.count_if(covered), F.count(covered)).alias("coverage_80"),
     ]
     keys = ["model_order", "lead_hours"]
-    leads = summarize_with_quantiles(frequencies, keys, "error", "n_rows", {"median_abs_error": 0.5}, totals)
+    leads = summarize_with_quantiles(materialize(errors, "errors"), keys, "error", {"median_abs_error": 0.5}, totals)
     return leads.where(F.col("n_points") > 0).select(
         *keys, "n_points", "mae", "rmse", "median_abs_error", "coverage_80"
     )
@@ -179,6 +194,38 @@ def weekly_trend(scores: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
     )
 
 
+def version_history(runs: DataFrame, scores: DataFrame, checks: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
+    """Each registered version with the scores and drift checks of the time when it was its meter's greatest.
+
+    Versions, scores and checks form one timeline per meter, so no score is paired with every version.
+    """
+    registered = runs.select("meter_id", "registry_version", "run_id", "started_at").dropna(subset="registry_version")
+    versions = keep_latest(registered, ["meter_id", "registry_version"], ["run_id"])
+    evaluations = scores.where(F.col("horizon_hours") == horizon)
+    evaluations = evaluations.select("meter_id", "forecast_date", "evaluation_date", "mae", "n_points")
+    latest = keep_latest(evaluations, ["meter_id", "forecast_date"], ["evaluation_date"]).drop("evaluation_date")
+    timeline = (
+        versions.withColumn("forecast_date", F.col("started_at"))
+        .unionByName(latest.where(is_finite("mae") & (F.col("n_points") > 0)), allowMissingColumns=True)
+        .unionByName(checks.selectExpr("meter_id", "forecast_date", "drift_detected IS TRUE AS drifted"), True)
+    )
+    dated = with_running_max(
+        materialize(timeline, "timeline"), ["meter_id"], "forecast_date", F.col("registry_version"), "in_force"
+    )
+    owner = F.coalesce("registry_version", "in_force").alias("registry_version")
+    records = dated.dropna(subset="in_force").groupBy("meter_id", owner)
+    records = records.agg(
+        F.max("run_id").alias("run_id"),
+        F.max("started_at").alias("started_at"),
+        F.count("mae").alias("n_forecasts"),
+        (F.sum(F.col("mae") * F.col("n_points")) / F.sum("n_points")).alias("mae"),
+        F.count("drifted").alias("n_checks"),
+        F.count_if("drifted").alias("n_drifted"),
+    )
+    compared = with_neighbours(materialize(records, "versions"), ["meter_id"], ["registry_version"])
+    return compared.select(*records.columns[:-2], F.col("previous.mae").alias("previous_mae"), "n_checks", "n_drifted")
+
+
 def backtest(
     gold: DataFrame,
     runs: DataFrame,

@@ -26,13 +26,14 @@ ROWS_PER_CUT = 2048
 MOST_LOOKUP_ROWS = 50_000
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a lookup table, and mark it for broadcast if it is small.
+def broadcast_if_small(lookup: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Count a lookup table, unless its ``n_rows`` are known, and mark it for broadcast if it is small.
 
     A small table has few keys, so shuffling a large one by them would use only a few tasks. A
     larger one has keys enough for an ordinary join.
     """
-    return F.broadcast(lookup) if lookup.count() <= MOST_LOOKUP_ROWS else lookup
+    n_rows = lookup.count() if n_rows is None else n_rows
+    return F.broadcast(lookup) if n_rows <= MOST_LOOKUP_ROWS else lookup
 
 
 class Slices:

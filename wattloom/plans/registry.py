@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.models import model_label
 from wattloom.jobs import training
-from wattloom.operators import registry, run_log
-from wattloom.sources.catalog import MODEL_ARCHIVE, MODEL_RUNS, RUN_LOG
+from wattloom.operators import registry, run_log, scoring
+from wattloom.sources.catalog import DRIFT_CHECKS, MODEL_ARCHIVE, MODEL_RUNS, RUN_LOG, SCORES
 from wattloom.sources.snapshot import read_snapshot
 from wattloom.sources.warehouse import Warehouse
 
@@ -34,3 +34,8 @@ def run_log_long(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     training.save_run_log(warehouse, run_log.candidate_entries(read_snapshot(spark, data_dir, MODEL_RUNS)))
     return warehouse.table(RUN_LOG).read().drop("started_at")
+
+
+def model_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast error and drift under each registered version of a meter's model, beside the one before."""
+    return scoring.version_history(*(read_snapshot(spark, data_dir, spec) for spec in (MODEL_RUNS, SCORES, DRIFT_CHECKS)))

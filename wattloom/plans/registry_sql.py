@@ -74,3 +74,33 @@ SELECT run_id, meter_id, 'metric', 'candidate_' || candidate_idx || '_' || entry
 FROM metrics
 WHERE entry IN ('aic', 'bic') OR (NOT isnan(test_mae) AND (entry <> 'test_mape' OR NOT isnan(test_mape)))
 """
+
+MODEL_VERSION_HISTORY = """
+WITH versions AS (
+    SELECT meter_id, registry_version, max(run_id) AS run_id, arg_max(started_at, run_id) AS started_at
+    FROM model_runs WHERE registry_version IS NOT NULL GROUP BY ALL
+),
+evaluations AS (
+    SELECT * FROM forecast_scores WHERE horizon_hours = 72
+    QUALIFY row_number() OVER (PARTITION BY meter_id, forecast_date ORDER BY evaluation_date DESC) = 1
+),
+scores AS (
+    SELECT meter_id, registry_version, count(*) AS n_forecasts, sum(mae * n_points) / sum(n_points) AS mae
+    FROM (
+        SELECT meter_id, forecast_date, mae, n_points, max(registry_version) AS registry_version
+        FROM evaluations JOIN versions USING (meter_id)
+        WHERE started_at <= forecast_date AND isfinite(mae) AND n_points > 0 GROUP BY ALL
+    ) GROUP BY ALL
+),
+checks AS (
+    SELECT meter_id, registry_version, count(*) AS n_checks, count(*) FILTER (drift_detected) AS n_drifted
+    FROM (
+        SELECT meter_id, forecast_date, drift_detected, max(registry_version) AS registry_version
+        FROM drift_checks JOIN versions USING (meter_id) WHERE started_at <= forecast_date GROUP BY ALL
+    ) GROUP BY ALL
+)
+SELECT versions.*, coalesce(n_forecasts, 0) AS n_forecasts, mae,
+       lag(mae) OVER (PARTITION BY meter_id ORDER BY registry_version) AS previous_mae,
+       coalesce(n_checks, 0) AS n_checks, coalesce(n_drifted, 0) AS n_drifted
+FROM versions LEFT JOIN scores USING (meter_id, registry_version) LEFT JOIN checks USING (meter_id, registry_version)
+"""
