@@ -1,7 +1,9 @@
 """Run a stored query and keep its result."""
 
 import logging
+import re
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from string import Formatter
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from wattloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_READS_SINCE = re.compile(r"^-- reads (\w+) since (.+)$", re.MULTILINE)
+
 
 @dataclass(frozen=True)
 class StoredResult:
@@ -24,12 +28,16 @@ def run_stored_query(warehouse: Warehouse, name: str, parameters: dict, folder:
     """Run the named query into the table ``results/NAME``.
 
     The text names tables as ``{table}``, so other braces are doubled, and parameters as
-    ``:parameter``. Spark binds the values after parsing, so they never become query text.
+    ``:parameter``. Spark binds the values after parsing, so they never become query text. A line
+    ``-- reads TABLE since EXPRESSION`` limits a table to the rows from that time on, which spares
+    listing and opening its earlier periods.
     """
     text = load_query(name, folder)
     named = {field for _, field, _, _ in Formatter().parse(text) if field}
-    tables = {spec.name: warehouse.table(spec).read() for spec in SHARED_TABLES if spec.name in named}
-    if unknown := named - tables.keys():
+    starts = {table: _instant(warehouse, start, parameters) for table, start in _READS_SINCE.findall(text)}
+    specs = [spec for spec in SHARED_TABLES if spec.name in named]
+    tables = {spec.name: warehouse.table(spec).read(starts.get(spec.name)) for spec in specs}
+    if unknown := (named | starts.keys()) - tables.keys():
         raise UnknownName(f"the query {name!r} reads unknown tables: {', '.join(sorted(unknown))}")
     result = warehouse.spark.sql(text, args=parameters, **tables)
     table = warehouse.table(TableSpec(f"results/{name}", dict(result.dtypes)))
@@ -38,3 +46,8 @@ def run_stored_query(warehouse: Warehouse, name: str, parameters: dict, folder:
     stored = StoredResult(rows, rows.count())
     log.info("stored query %s: %d rows in %s", name, stored.n_rows, table.path)
     return stored
+
+
+def _instant(warehouse: Warehouse, expression: str, parameters: dict) -> datetime:
+    [second] = warehouse.spark.sql(f"SELECT unix_seconds({expression})", args=parameters).first()
+    return datetime.fromtimestamp(second, UTC)

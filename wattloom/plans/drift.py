@@ -8,15 +8,19 @@ from wattloom.functions.clock import schedule
 from wattloom.jobs.forecasting import save_drift_checks
 from wattloom.operators import drift
 from wattloom.plans import GOLD_END
-from wattloom.settings import FORECAST_EVERY
-from wattloom.sources.catalog import DRIFT_CHECKS, GOLD
+from wattloom.settings import FORECAST_EVERY, HISTORY_DAYS
+from wattloom.sources.catalog import DRIFT_CHECKS
 from wattloom.sources.folders import materialize
-from wattloom.sources.snapshot import read_snapshot
+from wattloom.sources.snapshot import read_snapshot, recent_gold
 from wattloom.sources.warehouse import Warehouse
 
 
+def _both_windows(spark: SparkSession, data_dir: str, run_time: datetime, earlier_days: int = 0) -> DataFrame:
+    return recent_gold(spark, data_dir, run_time, 2 * HISTORY_DAYS + earlier_days)
+
+
 def _current_tests(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
-    return drift.exact_tests(drift.samples(read_snapshot(spark, data_dir, GOLD), run_time))
+    return drift.exact_tests(drift.samples(_both_windows(spark, data_dir, run_time), run_time))
 
 
 def drift_test(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
@@ -26,14 +30,14 @@ def drift_test(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END
 
 def drift_test_both_prepared(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """The drift test with both windows prepared alike, so that filling and capping can't pass for drift."""
-    tests = drift.limit_tests(drift.samples_both_prepared(read_snapshot(spark, data_dir, GOLD), run_time))
+    tests = drift.limit_tests(drift.samples_both_prepared(_both_windows(spark, data_dir, run_time), run_time))
     return tests.select("meter_id", "n_current", "n_reference", "ks_statistic", "limit_pvalue", "drift_detected")
 
 
 def drift_backfill(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END, days: int = 4) -> DataFrame:
     """The drift tests of all six-hourly runs of the last ``days``, each as it would have come out then."""
     run_times = schedule(run_time - timedelta(days=days), run_time, FORECAST_EVERY)
-    tests = drift.exact_tests(drift.samples_for_runs(read_snapshot(spark, data_dir, GOLD), run_times))
+    tests = drift.exact_tests(drift.samples_for_runs(_both_windows(spark, data_dir, run_time, days), run_times))
     return tests.select("meter_id", "forecast_date", *drift.TEST_COLUMNS)
 
 
@@ -51,4 +55,4 @@ def drift_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_fleet_drift(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """An estimate of how far the whole fleet's consumption has shifted in each tariff period."""
-    return drift.fleet_drift(read_snapshot(spark, data_dir, GOLD), run_time)
+    return drift.fleet_drift(_both_windows(spark, data_dir, run_time), run_time)

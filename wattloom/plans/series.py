@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators import series
 from wattloom.plans import GOLD_END
-from wattloom.sources.catalog import GOLD
-from wattloom.sources.snapshot import read_snapshot
+from wattloom.sources.snapshot import recent_gold
 
 
 def series_hourly_window(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """Each meter's observed hours, summed over tiers."""
-    return series.recent_hours(read_snapshot(spark, data_dir, GOLD), run_time)
+    return series.recent_hours(recent_gold(spark, data_dir, run_time), run_time)
 
 
 def series_missing_hours(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
@@ -27,30 +26,30 @@ def series_interpolated(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def series_outlier_caps(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """Each meter's quartiles, its outlier cap, and the energy above that cap."""
-    return series.cap_report(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return series.cap_report(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
 
 
 def series_prepared(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """The series that models see: one value per hour, filled, never negative, outliers capped."""
-    return series.prepared_hours(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return series.prepared_hours(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
 
 
 def series_train_test_split(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """The prepared hours, the first 70% marked for training and the rest for testing."""
-    return series.train_test_split(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return series.train_test_split(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
 
 
 def series_summary_stats(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """The mean, extremes and both standard deviations of each prepared series."""
-    described = series.with_statistics(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    described = series.with_statistics(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
     return described.select("meter_id", "n_points", "mean_kwh", "min_kwh", "max_kwh", "std_population", "std_sample")
 
 
 def series_seasonal_difference(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """Each prepared hour's change since the day before, which removes the daily cycle."""
-    return series.seasonal_difference(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return series.seasonal_difference(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """Each series' autocorrelation up to two days back, to see whether the models' lags are there."""
-    return series.autocorrelation(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return series.autocorrelation(series.prepare(recent_gold(spark, data_dir, run_time), run_time))

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions.clock import DAY, midnight
 from wattloom.jobs.forecasting import save_batch
 from wattloom.jobs.publishing import publish_day_answers
 from wattloom.operators import serving, table_checks
@@ -16,6 +17,12 @@ from wattloom.streaming.consumption import watch_interval_breaches
 VIEW_START = GOLD_END.date()
 
 
+def _forecasts_from(spark: SparkSession, data_dir: str, day: date, n_days: int = serving.VIEW_DAYS) -> DataFrame:
+    if day is None:
+        raise ValueError("a day is required")
+    return read_snapshot(spark, data_dir, FORECASTS, midnight(day), midnight(day) + n_days * DAY)
+
+
 def check_forecast_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's errors, warnings and verdict for the predictions that wait to be saved."""
     return table_checks.batch_verdicts(read_snapshot(spark, data_dir, FORECAST_BATCH))
@@ -42,17 +49,17 @@ def serve_day_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_single_day(spark: SparkSession, data_dir: str, day: date = VIEW_START) -> DataFrame:
     """The service's answers for one requested day, straight from the forecast table."""
-    return serving.day_answers(serving.on_days(read_snapshot(spark, data_dir, FORECASTS), day, 1))
+    return serving.day_answers(_forecasts_from(spark, data_dir, day, 1))
 
 
 def forecast_view_72h(spark: SparkSession, data_dir: str, day: date = VIEW_START) -> DataFrame:
     """The dashboard's table of hourly predictions for the three days from ``day``."""
-    return serving.view_table(read_snapshot(spark, data_dir, FORECASTS), day)
+    return serving.view_table(_forecasts_from(spark, data_dir, day), day)
 
 
 def forecast_kpis_72h(spark: SparkSession, data_dir: str, day: date = VIEW_START) -> DataFrame:
     """The dashboard's total, peak and trough for the three days from ``day``."""
-    return serving.view_figures(read_snapshot(spark, data_dir, FORECASTS), day)
+    return serving.view_figures(_forecasts_from(spark, data_dir, day), day)
 
 
 def missing_forecast_days(spark: SparkSession, data_dir: str, day: date = VIEW_START) -> DataFrame:

@@ -10,7 +10,7 @@ from wattloom.jobs import training
 from wattloom.operators import fitting, registry, series
 from wattloom.plans import GOLD_END
 from wattloom.sources.catalog import GOLD, MODEL_RUNS
-from wattloom.sources.snapshot import read_snapshot
+from wattloom.sources.snapshot import recent_gold
 from wattloom.sources.warehouse import Warehouse
 
 
@@ -52,7 +52,7 @@ def retrain_drifted_meters(spark: SparkSession, data_dir: str, run_time: datetim
 
 def fit_candidate_grid(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """All five candidates of every meter, fitted by least squares and scored on the held-out hours."""
-    return fitting.candidate_results(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return fitting.candidate_results(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
 
 
 def fit_state_space_likelihood(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
@@ -61,14 +61,14 @@ def fit_state_space_likelihood(spark: SparkSession, data_dir: str, run_time: dat
     Nothing forces a model to be stationary. A moving-average term and its reciprocal have the same
     likelihood, so the maximum is unconstrained there too, and the one within [-1, 1] is reported.
     """
-    return fitting.likelihood_ranking(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return fitting.likelihood_ranking(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
 
 
 def fit_default_order(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """The model with two hourly and two daily lags, fitted to each meter's whole series."""
-    return fitting.fit_default_order(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return fitting.fit_default_order(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
 
 
 def fit_pooled_fleet_model(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """One default-order model for the whole fleet, to fall back on where a meter has none."""
-    return fitting.fit_pooled(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return fitting.fit_pooled(series.prepare(recent_gold(spark, data_dir, run_time), run_time))

@@ -1,8 +1,12 @@
 """A snapshot is a read-only folder with one Parquet file or folder per table, ``NAME.parquet``."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.sources.catalog import REQUEST_LOG, REQUESTS
+from wattloom.functions.clock import DAY, floor_hour
+from wattloom.settings import HISTORY_DAYS
+from wattloom.sources.catalog import GOLD, REQUEST_LOG, REQUESTS
 from wattloom.sources.landing import Landing
 from wattloom.sources.spec import TableSpec
 from wattloom.sources.table import Table
@@ -12,13 +16,21 @@ def snapshot_path(data_dir: str, spec: TableSpec) -> str:
     return f"{str(data_dir).rstrip('/')}/{spec.name}.parquet"
 
 
-def read_snapshot(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """One table of a snapshot. A warehouse can stand in for it, with its tables as they are now."""
+def read_snapshot(
+    spark: SparkSession, data_dir: str, spec: TableSpec, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """One table of a snapshot, optionally within a time. A warehouse can stand in for it, as it is now."""
     stored = REQUEST_LOG if spec == REQUESTS else spec
     table = Table(spark, f"{data_dir}/{stored.name}", stored)
-    if table.exists():
-        return table.read().select(*spec.columns)
-    return spark.read.schema(spec.schema).parquet(snapshot_path(data_dir, spec))
+    if not table.exists():
+        table = Table(spark, table.path, spec, origin=snapshot_path(data_dir, spec))
+    return table.read(since, until).select(*spec.columns)
+
+
+def recent_gold(spark: SparkSession, data_dir: str, run_time: datetime, days: float = HISTORY_DAYS) -> DataFrame:
+    """Gold of the days before the run's hour. A warehouse's other days are not even listed."""
+    until = floor_hour(run_time)
+    return read_snapshot(spark, data_dir, GOLD, until - days * DAY, until)
 
 
 def snapshot_backlog(data_dir: str, spec: TableSpec) -> Landing:
