@@ -11,11 +11,12 @@ from importlib import import_module
 from importlib.util import find_spec
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from wattloom.plans import GOLD_END as NOW
 from wattloom.plans.index import named_queries
@@ -80,6 +81,19 @@ def started_ahead(request, run):
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def recorded_writes():
+    """A list that receives every DataFrame that is written meanwhile."""
+    written, usual = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written.append(rows)
+        usual(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield written
+
+
 @cache
 def _database(data_dir: str):
     connection = duckdb.connect()

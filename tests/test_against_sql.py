@@ -4,10 +4,25 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, rows_of, sql_rows, started_ahead, statement_for
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    recorded_writes,
+    rows_of,
+    sql_rows,
+    started_ahead,
+    statement_for,
+)
 from wattloom.plans.index import named_queries
 
 QUERIES = named_queries()
+WASTEFUL = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
+
+@pytest.fixture(scope="module", autouse=True)
+def written():
+    with recorded_writes() as frames:
+        yield frames
 
 
 @pytest.fixture(scope="module")
@@ -38,4 +53,12 @@ def test_empty_tables_give_an_empty_result(results_without_data, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(results_without_data, name):
     plan = physical_plan(results_without_data[name].result())
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    # Every site is held against the counted, broadcast list of expected jobs.
+    intended = {"BroadcastNestedLoopJoin"} if name == "expected_flows_difference" else set()
+    assert set(re.findall(WASTEFUL, plan)) == intended
+
+
+def test_nor_does_any_plan_whose_rows_the_queries_above_wrote(written):
+    if not written:
+        pytest.skip("no query that writes was selected")
+    assert [plan for plan in map(physical_plan, written) if re.search(WASTEFUL, plan)] == []

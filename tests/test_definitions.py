@@ -2,11 +2,13 @@
 
 import pytest
 
-from tests.support import frame, rows_of, tuples_of
-from wattloom.jobs.validation import validate_flows
+from tests.support import assert_same_rows, frame, rows_of, sql_rows, tuples_of
+from wattloom.cli import main
+from wattloom.jobs.validation import gate_release, validate_flows
 from wattloom.operators import flow_checks
+from wattloom.plans import flows, flows_sql
 from wattloom.sources.catalog import FLOW_FILES
-from wattloom.sources.definition_files import read_definition_files
+from wattloom.sources.definition_files import ReleaseError, read_definition_files
 
 
 def test_warnings_pass_and_no_output_repeats_a_secret(spark, stocked):
@@ -31,6 +33,11 @@ def test_having_no_definitions_is_a_failure(spark, stocked):
     assert not validate_flows(stocked, frame(spark, FLOW_FILES, [])).passed
 
 
+def test_all_conventions_can_be_switched_on(spark, awkward_dir):
+    found = flows.check_flow_conventions(spark, awkward_dir, flow_checks.CONVENTIONS)
+    assert_same_rows(found, sql_rows(awkward_dir, flows_sql.ALL_BROKEN_CONVENTIONS))
+
+
 def test_calls_are_found_at_any_depth(spark):
     body = '{"then": [' * 20_000 + '{"type": "jobs.Subflow", "flowId": "deep"}' + "]}" * 20_000
     definitions = flow_checks.inspect(frame(spark, FLOW_FILES, [(1, 1, "deep.json", body)]))
@@ -58,3 +65,76 @@ def test_a_tree_of_yaml_files_is_validated_site_by_site(spark, stocked, tmp_path
         (1, "plain_secret"),
         (2, "unknown_subflow"),
     ]
+
+
+def test_a_syntax_error_is_placed_on_the_last_line_that_could_still_be_completed(spark):
+    wanted = {
+        None: ("empty", None),
+        " \t\r\n": ("empty", None),
+        "\n[1]\n": ("not_object", None),
+        '{"NaN": "Infinity"}\n\n': ("ok", None),
+        "\n\x0c": ("syntax", 2),
+        '{"a": 1,\n\n}': ("syntax", 3),
+        '{"a": [1,\n]\n}': ("syntax", 2),
+        '{"NaN":\n-Infinity,\n"b": NaN}': ("syntax", 2),
+        '{\n"a": "b\nc"}': ("syntax", 2),
+        '{\n"a": tru\ne}': ("syntax", 2),
+        '{\n"a": 1.\n}': ("syntax", 2),
+        '{\n"a": [\n\n': ("syntax", 4),
+        "{}\n\n{}\n": ("syntax", 3),
+    }
+    files = frame(spark, FLOW_FILES, [(number, 1, "any", body) for number, body in enumerate(wanted)])
+    found = tuples_of(flow_checks.inspect(files), "file_id", "parse_status", "error_line")
+    assert [row[1:] for row in found] == list(wanted.values())
+
+
+@pytest.fixture
+def release(tmp_path):
+    """Write more files into a release with one sound definition, and return its three locations."""
+
+    def with_files(texts: dict[str, str]) -> list[str]:
+        sound = {
+            "my jobs/load.json": """{"id": "load", "namespace": "metering", "inputs": ["read('_a/b.sql') kv('URL')"]}""",
+            "sql/_a/b.sql": "",
+            "keys.json": '{"kv_keys": ["URL", "URL"]}',
+        }
+        for name, text in (sound | texts).items():
+            (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / name).write_text(text)
+        return [str(tmp_path / name) for name in ("my jobs", "sql", "keys.json")]
+
+    return with_files
+
+
+def test_the_gate_judges_empty_and_hidden_files_and_says_why_without_quoting_them(warehouse, release):
+    texts = {"empty.json": "", "_x.json": '{\n"password": madeup42}', ".x.json": "[]", "_shared/site=2/x.json": "{"}
+    verdict = gate_release(warehouse, *release({f"my jobs/{name}": text for name, text in texts.items()}))
+    assert tuples_of(verdict.findings, "file_path", "check_name", "detail") == [
+        (".x.json", "unparsable", "the file holds a list or a single value, not an object"),
+        ("_shared/site=2/x.json", "unparsable", "Expecting property name enclosed in double quotes on line 1"),
+        ("_x.json", "unparsable", "Expecting value on line 2"),
+        ("empty.json", "unparsable", "the file is empty"),
+    ]
+    by_file = tuples_of(verdict.by_file(), "site_id", "n_errors", "site_passed")
+    assert by_file == [(0, 0, False), *[(0, 1, False)] * 3, (2, 1, False)]
+
+
+def test_the_gate_fails_on_a_convention_only_if_it_is_chosen(spark, warehouse, release):
+    locations = zip(("--folder", "--sql-folder", "--key-file"), release({}))
+    line = ["gate-release", "--warehouse", warehouse.root, *(part for pair in locations for part in pair)]
+    assert (main(line), main([*line, "--convention", "nothing_to_run"])) == (0, 1)
+
+
+@pytest.mark.parametrize("keys", ["", "{", "[]", "{}", '{"kv_keys": "URL"}', '{"kv_keys": ["URL", 1]}'])
+def test_a_bad_key_file_is_refused(warehouse, release, keys):
+    with pytest.raises(ReleaseError, match="key file"):
+        gate_release(warehouse, *release({"keys.json": keys}))
+
+
+def test_missing_locations_and_a_folder_without_definitions_are_refused(warehouse, release):
+    locations = release({})
+    for missing in locations:
+        with pytest.raises(FileNotFoundError):
+            gate_release(warehouse, *(f"{each}-absent" if each == missing else each for each in locations))
+    with pytest.raises(ReleaseError, match="holds no json definitions"):
+        gate_release(warehouse, locations[1], *locations[1:])

@@ -7,8 +7,8 @@ import numpy as np
 from tests import brute_force
 from tests.brute_force import chosen_models, hourly_sums, prepared_series
 from tests.support import NOW, assert_same_rows, at, grouped, rows_of, sql_rows, write_parquet
-from wattloom.plans import forecasts, gold_sql, scores_sql, training
-from wattloom.sources.catalog import MODEL_RUNS
+from wattloom.plans import forecasts, gold_sql, registry_sql, scores_sql, training
+from wattloom.sources.catalog import GOLD, MODEL_RUNS
 
 
 def test_stored_models_continue_their_equation(spark, data_dir):
@@ -27,9 +27,23 @@ def test_the_pooled_model_stands_in_only_where_a_meter_has_none(spark, awkward_d
     [fit] = rows_of(training.fit_pooled_fleet_model(spark, awkward_dir))
     terms = {"ar": [fit["ar1"], fit["ar2"]], "ma": [], "seasonal_ar": [fit["sar1"], fit["sar2"]]}
     pooled = {meter: terms | {"sigma2": fit["sigma2"] * values.mean() ** 2} for meter, (_, values) in series.items()}
-    wanted = brute_force.forecasts(series, pooled | own)
-    assert len(wanted) > len(brute_force.forecasts(series, own))
-    assert_same_rows(forecasts.forecast_with_pooled_fallback(spark, tmp_path), wanted)
+
+    def lengthened(values: np.ndarray) -> np.ndarray:
+        first_day = [*values, *[values.mean()] * 24][:24]
+        return np.array([*first_day * 4, *values][-max(75, len(values)) :])
+
+    wanted = brute_force.forecasts({meter: (end, lengthened(own_values)) for meter, (end, own_values) in series.items()}, pooled | own)
+    wanted = [row if row["meter_id"] in own else row | {"model_order": f"pooled {row['model_order']}"} for row in wanted]
+    assert len(wanted) == 72 * len(series) > len(brute_force.forecasts(series, pooled))
+    found = rows_of(forecasts.forecast_with_pooled_fallback(spark, tmp_path))
+    assert all((row.pop("model_source") == "pooled") == (row["meter_id"] not in own) for row in found)
+    assert_same_rows(found, wanted)
+
+
+def test_a_fleet_too_young_for_a_pooled_model_is_still_served(spark, tmp_path):
+    write_parquet(tmp_path / "hourly_energy.parquet", GOLD, [(1, at(-1), "blue", "peak", 2, 2.0)])
+    write_parquet(tmp_path / "model_runs.parquet", MODEL_RUNS, [])
+    assert tuples_of(forecasts.forecast_with_pooled_fallback(spark, tmp_path), "predicted_kwh") == [(2.0,)] * 72
 
 
 def test_holdout_sees_only_the_training_hours(spark, data_dir):
@@ -102,6 +116,8 @@ def test_six_hourly_run_reports_scores_drift_and_forecast(spark, data_dir):
 
 def test_the_run_log_holds_what_the_run_found(spark, awkward_dir):
     logged = grouped(forecasts.forecast_run_log(spark, awkward_dir))
+    lookups = sql_rows(awkward_dir, registry_sql.LATEST_MODEL_LOOKUP)
+    sources = {row["meter_id"]: row["model_source"] for row in lookups if row["run_id"] is not None}
     for run in expected_run(awkward_dir):
         entries = logged.pop(run["meter_id"])
         texts = {row["entry_key"]: row["param_text"] for row in entries if row["entry_kind"] != "metric"}
@@ -109,6 +125,7 @@ def test_the_run_log_holds_what_the_run_found(spark, awkward_dir):
         assert len(entries) == len(texts) + len(metrics)
         assert texts.items() >= {"phase": "forecast", "run_name": "forecast_20250216_000000"}.items()
         assert (texts["run_status"], texts["n_points"]) == (run["run_status"], str(run["n_points"]))
+        assert texts.get("model_source") == sources.get(run["meter_id"])
         assert ("performance_last72h_mape_pct" in metrics) == (run["mape"] is not None)
         names = ("mean_consumption", "std_consumption", "mean_forecast", "ks_pvalue", "drift_detected")
         assert_same_rows([{name: metrics.get(name) for name in names}], [{name: run[name] for name in names}])

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, at, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, at, frame, rows_of, sql_rows, stocked_warehouse, tuples_of
 from wattloom.jobs import catch_up, gold, stored_query, validation
 from wattloom.operators.counters import hourly_consumption
 from wattloom.plans import gold_sql, ingest_sql
 from wattloom.sources.catalog import GOLD, MESSAGES, SILVER, TIERS
+from wattloom.sources.merges import fold
 from wattloom.sources.snapshot import snapshot_backlog
 from wattloom.sources.stored_queries import UnknownName
 
@@ -33,13 +34,37 @@ def test_hourly_refreshes_add_up_to_a_full_rebuild(spark, warehouse):
     assert_same_rows(warehouse.table(GOLD).read(), hourly_consumption(readings).drop("n_readings"))
 
 
-def test_one_day_of_rebuilt_gold_is_read_by_itself(stocked):
-    days = {row["hour_ts"].date() for row in rows_of(gold.rebuild(stocked))}
+def test_one_day_of_rebuilt_gold_is_read_by_itself(spark, tmp_path, awkward_dir):
+    warehouse = stocked_warehouse(spark, tmp_path, awkward_dir, [SILVER])
+    days = {row["hour_ts"].date() for row in rows_of(gold.rebuild(warehouse))}
     assert len(days) > 2
-    files = stocked.table(GOLD).read(at(0), at(24)).inputFiles()
+    files = warehouse.table(GOLD).read(at(0), at(24)).inputFiles()
     assert {Path(name).parent.name for name in files} == {"period=20250216"}
 
 
+def test_a_rebuild_keeps_the_hours_outside_silver_and_outside_its_days(stocked, awkward_dir):
+    def after_rebuilding(condition: str) -> list[dict]:
+        fresh = f"SELECT * EXCLUDE n_readings FROM ({gold_sql.GOLD_FULL_REBUILD}) WHERE {condition}"
+        return sql_rows(awkward_dir, f"({fresh}) UNION ALL FROM hourly_energy ANTI JOIN ({fresh}) USING (meter_id, hour_ts)")
+
+    day = at(0).date()
+    assert {row["hour_ts"].date() for row in rows_of(gold.rebuild(stocked, day, day))} == {day}
+    assert_same_rows(stocked.table(GOLD).read(), after_rebuilding(f"hour_ts::DATE = '{day}'"))
+    assert_same_rows(gold.rebuild(stocked), sql_rows(awkward_dir, gold_sql.GOLD_FULL_REBUILD))
+    assert_same_rows(stocked.table(GOLD).read(), after_rebuilding("true"))
+
+
+def test_recovery_recomputes_just_the_hours_that_changed_however_old(spark, warehouse):
+    def recomputed(*readings: tuple) -> int:
+        rows = [(1, at(hour, minute), "blue", "peak", 2, kwh, at(1)) for hour, minute, kwh in readings]
+        fold(warehouse.table(SILVER), frame(spark, SILVER, rows))
+        return gold.recompute_hours(warehouse)
+
+    assert [recomputed((-900, 0, 1.0), (-5, 0, 7.0), (0, 0, 8.0)), recomputed((-900, 30, 3.0)), recomputed()] == [3, 1, 0]
+    hours = tuples_of(warehouse.table(GOLD).read(), "hour_ts", "consumption_kwh")
+    assert hours == [(at(-900), 2.0), (at(-5), 0.0), (at(0), 0.0)]
+
+
 def test_a_second_repair_removes_nothing(stocked, awkward_dir):
     n_before = len(sql_rows(awkward_dir, "FROM hourly_energy"))
     first, second = gold.repair_duplicates(stocked), gold.repair_duplicates(stocked)

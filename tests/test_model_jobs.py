@@ -85,6 +85,15 @@ def test_training_after_a_stop_leaves_one_registered_archived_and_logged_model(s
             assert (entries[f"candidate_{number}_status"] == "failed") == (f"candidate_{number}_error" in entries)
 
 
+def test_training_an_earlier_week_leaves_the_newest_model_in_force(spark, tmp_path, awkward_dir):
+    warehouse = stocked_warehouse(spark, tmp_path, awkward_dir, [GOLD])
+    for hours in (-168, 0, -168, -336):
+        training.train(warehouse, at(hours))
+    runs = warehouse.table(MODEL_RUNS).read().where("meter_id = 1")
+    assert tuples_of(runs, "started_at", "registry_version") == [(at(-336), None), (at(-168), 1), (NOW, 2)]
+    assert tuples_of(registry.choose_models(runs), "started_at", "model_source") == [(NOW, "registry")]
+
+
 def test_retraining_changes_the_models_of_drifted_meters_only(stocked, awkward_dir):
     models = new_models(training.retrain_drifted(stocked, NOW))
     tests = brute_force.drift_tests(brute_force.hourly_sums(awkward_dir))
@@ -121,8 +130,8 @@ def test_a_forecast_run_after_a_stop_doubles_no_rows(stocked, awkward_dir, monke
     assert len(entries) == len(set(entries))
 
 
-def test_a_forecast_run_can_replace_older_issues_and_skip_stale_ones(stocked, awkward_dir):
-    run = forecasting.run_forecast(stocked, NOW, keep_issues=False, score_since=at(-200))
+def test_a_forecast_run_can_replace_older_issues_and_still_scores_stale_ones(stocked, awkward_dir):
+    run = forecasting.run_forecast(stocked, NOW, keep_issues=False)
     hours = set(tuples_of(run.forecasts, "meter_id", "hour_ts"))
     stored = sql_rows(awkward_dir, "FROM forecast_history")
     kept = [row for row in stored if (row["meter_id"], row["hour_ts"]) not in hours]
@@ -130,9 +139,8 @@ def test_a_forecast_run_can_replace_older_issues_and_skip_stale_ones(stocked, aw
     assert_same_rows(stocked.table(FORECASTS).read(), kept + rows_of(run.forecasts))
 
     scorable = sql_rows(awkward_dir, scores_sql.SCORE_PREVIOUS_FORECAST)
-    recent = [score for score in scorable if score["forecast_date"] >= at(-200)]
-    assert len(recent) < len(scorable)
-    assert_same_rows(stocked.table(SCORES).read().dropna(subset="mse"), recent)
+    assert any(score["forecast_date"] <= at(-600) for score in scorable)
+    assert_same_rows(stocked.table(SCORES).read().dropna(subset="mse"), scorable)
 
 
 def test_a_first_run_creates_its_tables_and_reports_meters_without_a_model(spark, tmp_path, awkward_dir, caplog):

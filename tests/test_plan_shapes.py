@@ -1,11 +1,14 @@
 """Plans keep the properties that matter on a large cluster."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.support import NOW, physical_plan
+from tests.support import NOW, at, physical_plan, recorded_writes
+from wattloom.jobs.stored_query import run_stored_query
 from wattloom.operators import fitting, series
 from wattloom.plans.index import named_queries
-from wattloom.sources.catalog import GOLD
+from wattloom.sources.catalog import FORECASTS, GOLD, SILVER
 from wattloom.sources.snapshot import read_snapshot
 
 QUERIES = named_queries()
@@ -71,3 +74,27 @@ def test_crashed_runs_are_discarded_before_the_shuffle(plan_of):
 
 def test_a_payload_is_parsed_once(plan_of):
     assert plan_of("unmapped_metrics").count("try_cast(payload") == 1
+
+
+@pytest.mark.parametrize(
+    "name, most_shuffles",
+    [("request_hourly_rollup", 6), ("error_by_lead_hour", 7), ("validate_flow_files", 9), ("score_previous_forecast", 4)],
+)
+def test_all_steps_of_a_job_together_shuffle_little(unaided_spark, awkward_dir, name, most_shuffles):
+    with recorded_writes() as written:
+        result = QUERIES[name](unaided_spark, awkward_dir)
+    assert sum(physical_plan(step).count(") Exchange") for step in (*written, result)) <= most_shuffles
+
+
+def test_queries_open_only_their_own_periods_of_a_warehouse(spark, warehouse, awkward_dir):
+    def periods(rows) -> list[int]:
+        return sorted({int(Path(name).parent.name.partition("=")[2]) for name in rows.inputFiles()})
+
+    for spec in (GOLD, FORECASTS, SILVER):
+        warehouse.table(spec).overwrite(read_snapshot(spark, awkward_dir, spec))
+    assert periods(QUERIES["serve_single_day"](spark, warehouse.root)) == [20250216]
+    days = periods(QUERIES["series_prepared"](spark, warehouse.root))
+    assert (days[0], days[-1], len(days)) == (20250126, 20250215, 21)
+    with recorded_writes() as written:
+        run_stored_query(warehouse, "trailing_rollup", {"run_time": at(50, 5), "hours": 3})
+    assert periods(written[0]) == [2025021723, 2025021800, 2025021801, 2025021802]

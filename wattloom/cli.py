@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from wattloom.functions.clock import DAY, as_utc, midnight, schedule
 from wattloom.jobs import catch_up, forecasting, gold, publishing, stored_query, training, validation
 from wattloom.operators import serving
-from wattloom.operators.flow_checks import EXPECTED_NAMESPACE
+from wattloom.operators.flow_checks import CONVENTIONS, EXPECTED_NAMESPACE
 from wattloom.plans.index import named_queries
 from wattloom.session import build_session
 from wattloom.settings import FORECAST_EVERY
 from wattloom.sources import catalog, merges
-from wattloom.sources.definition_files import FILE_PATTERNS, read_definition_files
+from wattloom.sources.definition_files import SUFFIXES, ReleaseError, read_definition_files
 from wattloom.sources.folders import Location
 from wattloom.sources.landing import Landing
 from wattloom.sources.snapshot import snapshot_path
@@ -75,6 +75,12 @@ DAY_OPTION = option("--day", required=True, type=date.fromisoformat)
 METER = option("--meter", type=int, help="only this meter")
 OUTPUT = option("--output", help="write all rows to this new Parquet folder instead of showing the first")
 EXACT = option("--exact", action="store_true", help="fit by state-space maximum likelihood")
+OPEN_HOUR = option("--open-hour", action="store_true", help="include the hour that is still running")
+DEFINITION_RULES = (
+    option("--syntax", default="json", choices=SUFFIXES),
+    option("--namespace", default=EXPECTED_NAMESPACE, help="the namespace that every job must name"),
+    option("--convention", action="append", default=[], choices=CONVENTIONS, help="count this as an error too"),
+)
 LANDING = (
     option("--landing", required=True, help="file or folder of landed records"),
     option("--format", default="parquet", choices=("parquet", "json")),
@@ -132,10 +138,10 @@ def refresh_gold(spark: SparkSession, args: Namespace) -> None:
     gold.refresh_trailing(Warehouse(spark, args.warehouse), args.run_time)
 
 
-@command(WAREHOUSE)
+@command(WAREHOUSE, option("--first-day", type=date.fromisoformat), option("--last-day", type=date.fromisoformat))
 def rebuild_gold(spark: SparkSession, args: Namespace) -> None:
-    """Replace all of gold by what silver gives."""
-    gold.rebuild(Warehouse(spark, args.warehouse))
+    """Recompute the hours of gold that silver has readings for; all others stay."""
+    gold.rebuild(Warehouse(spark, args.warehouse), args.first_day, args.last_day)
 
 
 @command(WAREHOUSE)
@@ -150,26 +156,21 @@ def check_gold(spark: SparkSession, args: Namespace) -> bool:
     return validation.check_gold(Warehouse(spark, args.warehouse)).passed
 
 
-@command(
-    WAREHOUSE,
-    *LANDING,
-    option("--since", type=instant, help="leave earlier hours of gold alone"),
-    option("--run-time", type=instant, help="also issue a forecast for this time"),
-)
+@command(WAREHOUSE, *LANDING, option("--run-time", type=instant, help="also issue a forecast for this time"))
 def recover(spark: SparkSession, args: Namespace) -> None:
     """After an outage: take the message backlog through bronze, silver and gold."""
     landing, warehouse = Landing(args.landing, args.format), Warehouse(spark, args.warehouse)
     if args.run_time:
-        catch_up.catch_up_and_forecast(landing, warehouse, args.run_time, args.since)
+        catch_up.catch_up_and_forecast(landing, warehouse, args.run_time)
     else:
-        catch_up.catch_up(landing, warehouse, args.since)
+        catch_up.catch_up(landing, warehouse)
 
 
-@command(WAREHOUSE, RUN_TIME, EXACT, option("--drifted-only", action="store_true"))
+@command(WAREHOUSE, RUN_TIME, EXACT, OPEN_HOUR, option("--drifted-only", action="store_true"))
 def train(spark: SparkSession, args: Namespace) -> bool:
     """Weekly: train and register each meter's model; fails if there were meters but no model."""
     job = training.retrain_drifted if args.drifted_only else training.train
-    result = job(Warehouse(spark, args.warehouse), args.run_time, args.exact)
+    result = job(Warehouse(spark, args.warehouse), args.run_time, args.exact, args.open_hour)
     return not result.n_without_model or result.n_without_model < result.runs.count()
 
 
@@ -178,7 +179,7 @@ def train(spark: SparkSession, args: Namespace) -> bool:
     RUN_TIME,
     option("--replace-hours", action="store_true", help="drop older issues of the hours"),
     option("--pooled-fallback", action="store_true", help="use the fleet's model where a meter has none"),
-    option("--score-since", type=instant, help="neither score nor read forecasts issued earlier"),
+    OPEN_HOUR,
 )
 def forecast(spark: SparkSession, args: Namespace) -> bool:
     """Six-hourly: score, test for drift and forecast; fails if there were meters but no forecast."""
@@ -187,7 +188,7 @@ def forecast(spark: SparkSession, args: Namespace) -> bool:
         args.run_time,
         keep_issues=not args.replace_hours,
         pooled_fallback=args.pooled_fallback,
-        score_since=args.score_since,
+        open_hour=args.open_hour,
     )
     return not run.n_by_status or "ok" in run.n_by_status
 
@@ -234,18 +235,34 @@ def view(spark: SparkSession, args: Namespace) -> None:
     _deliver((serving.view_figures if args.figures else serving.view_table)(forecasts, args.day), args)
 
 
+def _summarised(verdict: validation.FlowVerdict) -> bool:
+    verdict.findings.groupBy("severity", "check_name").count().orderBy("severity", "check_name").show()
+    return verdict.passed
+
+
 @command(
     WAREHOUSE,
     option("--folder", help="check the files in this folder tree instead of the warehouse's definitions"),
-    option("--syntax", default="json", choices=FILE_PATTERNS),
-    option("--namespace", default=EXPECTED_NAMESPACE, help="the namespace that every job must name"),
+    *DEFINITION_RULES,
 )
 def validate_flows(spark: SparkSession, args: Namespace) -> bool:
     """Check all sites' job definitions; fails if any site has an error."""
     files = read_definition_files(spark, args.folder, args.syntax) if args.folder else None
-    verdict = validation.validate_flows(Warehouse(spark, args.warehouse), files, args.syntax, args.namespace)
-    verdict.findings.groupBy("severity", "check_name").count().orderBy("severity", "check_name").show()
-    return verdict.passed
+    rules = args.syntax, args.namespace, args.convention
+    return _summarised(validation.validate_flows(Warehouse(spark, args.warehouse), files, *rules))
+
+
+@command(
+    WAREHOUSE,
+    option("--folder", required=True, help="folder tree of the definitions"),
+    option("--sql-folder", required=True, help="folder of the SQL files that they may read"),
+    option("--key-file", required=True, help="JSON or YAML file whose kv_keys list the keys that they may use"),
+    *DEFINITION_RULES,
+)
+def gate_release(spark: SparkSession, args: Namespace) -> bool:
+    """Check a release's definitions against its own SQL files and keys; fails if any site has an error."""
+    release, rules = (args.folder, args.sql_folder, args.key_file), (args.syntax, args.namespace, args.convention)
+    return _summarised(validation.gate_release(Warehouse(spark, args.warehouse), *release, *rules))
 
 
 @command(
@@ -318,6 +335,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         return 1 if args.run(spark, args) is False else 0
-    except (FileNotFoundError, merges.ContractError, UnknownName) as refusal:
+    except (FileNotFoundError, merges.ContractError, ReleaseError, UnknownName) as refusal:
         log.error("%s", refusal)
         return 1

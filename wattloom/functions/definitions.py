@@ -1,6 +1,7 @@
 """What the checks need to know about the text of a job definition."""
 
 import json
+import re
 import sys
 from collections.abc import Callable, Iterator
 
@@ -33,6 +34,16 @@ _OUTLINE = pa.struct(
         ("subflows", pa.list_(pa.string())),
     ]
 )
+_READING = pa.struct({"parse_status": pa.string(), "error_line": pa.int32(), "problem": pa.string(), "outline": _OUTLINE})
+_BLANKS = " \t\r\n"
+
+
+class SyntaxProblem(ValueError):
+    """Why and where a text stops being valid. It never quotes the text, which may hold a secret."""
+
+    def __init__(self, reason: str, line: int | None):
+        super().__init__(f"{reason} on line {line}" if line else reason)
+        self.line = line
 
 
 def referenced_names(body: str, name_kind: str) -> Column:
@@ -59,48 +70,72 @@ def without_secrets(text: str) -> Column:
     return F.regexp_replace(text, r'(?is)((?:password|secret)"?:).*', "$1 [hidden]")
 
 
-def outline(body: str, syntax: str = "json") -> Column:
-    """The top-level fields and sub-job calls of a body; null unless it is one strict JSON or YAML object.
+def decoder_for(syntax: str) -> Callable[[str], object]:
+    """A strict reader of 'json' or 'yaml' text, which raises ``SyntaxProblem``."""
+    if syntax == "yaml" and yaml is None:
+        raise ImportError("reading YAML needs the PyYAML package")
+    return {"json": _decode_json, "yaml": _decode_yaml}[syntax]
+
+
+def read_body(body: str, syntax: str = "json") -> Column:
+    """The ``outline`` of a body that is one strict JSON or YAML object, or else its ``problem``.
 
-    Spark's JSON functions ignore trailing text and can't search to any depth, so Python reads
-    the bodies.
+    ``parse_status`` is 'ok', 'not_object', 'empty' or 'syntax'; the last comes with the ``error_line``
+    on which the text can no longer be completed. Spark's JSON functions ignore trailing text and
+    can't search to any depth, so Python reads the bodies.
     """
-    decode = {"json": _decode_json, "yaml": _decode_yaml}[syntax]
-    if syntax == "yaml" and yaml is None:
-        raise ImportError("reading YAML definitions needs the PyYAML package")
+    decode = decoder_for(syntax)
 
-    def outline_batch(bodies: pa.Array) -> pa.Array:
-        return pa.array([_outline_of(body, decode) for body in bodies.to_pylist()], _OUTLINE)
+    def read_batch(bodies: pa.Array) -> pa.Array:
+        return pa.array([_reading_of(body or "", decode) for body in bodies.to_pylist()], _READING)
 
     # Marked like this, the call isn't repeated for each filter on its result.
-    return F.arrow_udf(outline_batch, from_arrow_type(_OUTLINE)).asNondeterministic()(body)
+    return F.arrow_udf(read_batch, from_arrow_type(_READING)).asNondeterministic()(body)
 
 
-def _outline_of(body: str | None, decode: Callable[[str], object]) -> tuple | None:
+def _reading_of(body: str, decode: Callable[[str], object]) -> tuple:
+    if not body.strip(_BLANKS):
+        return "empty", None, "the file is empty", None
     try:
-        document = decode(body or "")
-    except ValueError:
-        return None
+        document = decode(body)
+    except SyntaxProblem as problem:
+        return "syntax", problem.line, str(problem), None
     if not isinstance(document, dict):
-        return None
+        return "not_object", None, "the file holds a list or a single value, not an object", None
     tasks = document.get("tasks")
-    return (
+    outline = (
         *[key in document for key in _KEYS],
         len(tasks) if isinstance(tasks, list) else 0,
         _text(document.get("id")) or None,
         _text(document.get("namespace")) or None,
         list(_subflow_targets(document)),
     )
+    return "ok", None, None, outline
 
 
 def _decode_yaml(body: str):
     try:
         return yaml.safe_load(body)
-    except (yaml.YAMLError, RecursionError) as error:
-        raise ValueError("not a YAML document") from error
+    except (yaml.YAMLError, RecursionError, ValueError) as error:
+        mark = getattr(error, "problem_mark", None)
+        raise SyntaxProblem("invalid YAML", mark and mark.line + 1) from None
 
 
 def _decode_json(body: str):
+    try:
+        return _scan_json(body)
+    except json.JSONDecodeError as error:
+        valid = error.pos
+        if "trailing comma" in error.msg:
+            # The comma could still be followed by a value; the bracket after it is what goes wrong.
+            valid = len(body) - len(body[valid + 1 :].lstrip(_BLANKS))
+        raise SyntaxProblem(re.sub("( starting)? at$", "", error.msg), body.count("\n", 0, valid) + 1) from None
+    except ValueError:
+        # Python knows NaN and Infinity, and refusing them tells no position. Misspelt, they get one.
+        return _decode_json(body.replace("NaN", "?").replace("Infinity", "?"))
+
+
+def _scan_json(body: str):
     # Numbers are never used, so integers of any length may pass as floats; int() refuses NaN and Infinity.
     decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
     try:

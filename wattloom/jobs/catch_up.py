@@ -24,16 +24,15 @@ class LayerCounts:
     gold: int
 
 
-def catch_up(landing: Landing, warehouse: Warehouse, since: datetime | None = None) -> LayerCounts:
+def catch_up(landing: Landing, warehouse: Warehouse) -> LayerCounts:
     """Take all landed messages through bronze and silver into gold, and count each layer's rows.
 
-    The two streams resume from their checkpoints and gold is recomputed from silver, so the job
-    can simply be started again after a stop anywhere. If the outage is known to have begun after
-    ``since``, earlier hours of gold are left alone.
+    The two streams resume from their checkpoints and gold is recomputed wherever silver has
+    changed, so the job can simply be started again after a stop anywhere.
     """
     ingest_bronze(replace(landing, interval=None), warehouse)
     promote_bronze(warehouse)
-    recompute_hours(warehouse, since)
+    recompute_hours(warehouse)
     counts = LayerCounts(
         *together(
             warehouse.spark,
@@ -47,9 +46,7 @@ def catch_up(landing: Landing, warehouse: Warehouse, since: datetime | None = No
     return counts
 
 
-def catch_up_and_forecast(
-    landing: Landing, warehouse: Warehouse, run_time: datetime, since: datetime | None = None
-) -> ForecastRun:
+def catch_up_and_forecast(landing: Landing, warehouse: Warehouse, run_time: datetime) -> ForecastRun:
     """Catch up, then issue a fresh forecast from the completed gold table."""
-    catch_up(landing, warehouse, since)
+    catch_up(landing, warehouse)
     return issue_forecasts(warehouse, run_time)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import HOUR, as_utc, floor_hour
+from wattloom.functions.clock import HOUR, floor_hour
 from wattloom.jobs.together import together
 from wattloom.jobs.training import save_run_log
 from wattloom.operators import drift, fitting, forecasting, registry, run_log, scoring, series, serving
@@ -44,24 +44,24 @@ def run_forecast(
     run_time: datetime,
     keep_issues: bool = True,
     pooled_fallback: bool = False,
-    score_since: datetime | None = None,
+    open_hour: bool = False,
 ) -> ForecastRun:
     """The six-hourly job: score the last complete forecast, test for drift, forecast, and log it all.
 
     Scores and drift results are saved for every meter, whether or not it can be forecast. With
-    ``pooled_fallback``, a meter without a model of its own is forecast by the fleet's. With
-    ``score_since``, forecasts issued earlier are neither scored nor read, which keeps the job's
-    cost from growing with the forecast history.
+    ``pooled_fallback``, every meter is forecast: by the fleet's model if it has none, and however
+    short its series is. With ``open_hour``, series include the hour that is still running.
     """
     spark, now = warehouse.spark, floor_hour(run_time)
 
     def forecast_and_test() -> tuple[DataFrame, DataFrame]:
-        samples = series.with_statistics(drift.samples(warehouse.table(GOLD).read(now - 2 * _WINDOW, now), now))
+        gold = warehouse.table(GOLD).read(now - 2 * _WINDOW, now + open_hour * HOUR)
+        samples = series.with_statistics(drift.samples(gold, now, open_hour=open_hour))
         projected = _project(warehouse, samples, pooled_fallback, ("mean_kwh", "std_sample", *drift.SAMPLE_COLUMNS))
         return projected, materialize(drift.exact_tests(projected), "drift")
 
     # Scores are saved before the new forecasts, which may replace the very rows that were scored.
-    scores, (projected, tests) = together(spark, lambda: update_scores(warehouse, now, score_since), forecast_and_test)
+    scores, (projected, tests) = together(spark, lambda: update_scores(warehouse, now), forecast_and_test)
     meters = (
         projected.drop(*drift.SAMPLE_COLUMNS)
         .join(tests.select("meter_id", *drift.TEST_COLUMNS), "meter_id")
@@ -98,12 +98,10 @@ def backfill_drift(warehouse: Warehouse, run_times: list[datetime]) -> int:
     return save_drift_checks(warehouse, materialize(tests, "drift"))
 
 
-def update_scores(warehouse: Warehouse, run_time: datetime, since: datetime | None = None) -> DataFrame:
-    """Score each meter's last complete forecast, unless it was issued before ``since``, and save the scores."""
-    issued = warehouse.table(FORECASTS).read(since, missing_ok=True)
-    if since:
-        issued = issued.where(F.col("forecast_date") >= as_utc(since))
-    gold = warehouse.table(GOLD).read(since, floor_hour(run_time) + HOUR)
+def update_scores(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Score each meter's last complete forecast, however old it is, and save the scores."""
+    issued = warehouse.table(FORECASTS).read(missing_ok=True)
+    gold = warehouse.table(GOLD).read(until=floor_hour(run_time) + HOUR)
     scores = materialize(scoring.score_last_complete(issued, gold, run_time), "scores")
     save_scores(warehouse, scores)
     return scores
@@ -115,16 +113,16 @@ def _project(
     """Run every series through its model once; all outputs of a run are derived from this copy."""
     models = registry.usable_models(warehouse.table(MODEL_RUNS).read(missing_ok=True))
     if pooled_fallback:
-        modelled = fitting.with_pooled_model(prepared).join(models, "meter_id", "left")
-        modelled = modelled.withColumn("fitted", F.coalesce("fitted", "pooled"))
+        projected = forecasting.with_fallback(fitting.with_pooled_model(prepared).join(models, "meter_id", "left"))
     else:
-        modelled = prepared.join(models, "meter_id", "left")
+        projected = forecasting.with_projection(prepared.join(models, "meter_id", "left"))
     outcome = (
         forecasting.run_status().alias("run_status"),
         forecasting.mean_prediction().alias("mean_forecast"),
         F.col("run_id").alias("model_run_id"),
+        "model_source",
     )
-    return materialize(forecasting.with_projection(modelled).select(*_FORECAST_FACTS, *outcome, *carried), "forecast")
+    return materialize(projected.select(*_FORECAST_FACTS, *outcome, *carried), "forecast")
 
 
 def _forecast_rows(projected: DataFrame) -> DataFrame:

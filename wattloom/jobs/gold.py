@@ -2,21 +2,24 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import HOUR, as_utc, floor_hour
+from wattloom.functions.clock import DAY, HOUR, as_utc, floor_hour, midnight
 from wattloom.operators import consumption, counters
 from wattloom.settings import REFRESH_HOURS
 from wattloom.sources.catalog import GOLD, SILVER
+from wattloom.sources.changes import changed_rows
 from wattloom.sources.folders import materialize
 from wattloom.sources.merges import replace_since, upsert
 from wattloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_METER_HOUR = ("meter_id", "hour_ts")
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -47,18 +50,30 @@ def refresh_trailing(warehouse: Warehouse, run_time: datetime, hours: int = REFR
     return refresh
 
 
-def recompute_hours(warehouse: Warehouse, since: datetime | None = None) -> int:
-    """Replace each meter's hours that silver has readings for, late ones included. Returns the new rows."""
-    readings = warehouse.table(SILVER).read(since=floor_hour(since) if since else None)
-    hours = materialize(counters.hourly_consumption(readings), "hours")
-    return upsert(warehouse.table(GOLD), hours, on=["meter_id", "hour_ts"])
+def recompute_hours(warehouse: Warehouse) -> int:
+    """Replace each meter's hours that silver has readings for, late ones included. Returns the new rows.
+
+    Only the hours in which silver has changed since the last call are read.
+    """
+    with changed_rows(warehouse.table(SILVER), warehouse.checkpoint(GOLD)) as readings:
+        hours = materialize(counters.hourly_consumption(readings), "hours")
+        return upsert(warehouse.table(GOLD), hours, on=_METER_HOUR)
 
 
-def rebuild(warehouse: Warehouse) -> DataFrame:
-    """Replace all of gold by what silver gives, and return it with each row's ``n_readings``."""
+def rebuild(warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Recompute every hour of a meter that silver has readings for, optionally on some days only.
+
+    All other hours stay, so gold keeps the history that silver no longer has. Returns the rebuilt
+    rows, with their ``n_readings``.
+    """
     gold = warehouse.table(GOLD.extended(n_readings="bigint"))
-    gold.overwrite(counters.hourly_consumption(warehouse.table(SILVER).read()))
-    return gold.read()
+    readings = warehouse.table(SILVER).read(first_day and midnight(first_day), last_day and midnight(last_day) + DAY)
+    if not gold.ensure().folders:
+        gold.overwrite(counters.hourly_consumption(readings))
+        return gold.read()
+    hours = materialize(counters.hourly_consumption(readings), "hours")
+    upsert(gold, hours, on=_METER_HOUR)
+    return hours
 
 
 def repair_duplicates(warehouse: Warehouse) -> Repair:

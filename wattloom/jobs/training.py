@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import floor_hour
+from wattloom.functions.clock import HOUR, floor_hour
 from wattloom.jobs.together import together
 from wattloom.operators import drift, fitting, forecasting, registry, run_log, series
 from wattloom.settings import HISTORY_DAYS
@@ -31,32 +31,35 @@ class Training:
     n_without_model: int
 
 
-def train(warehouse: Warehouse, run_time: datetime, exact: bool = False) -> Training:
+def train(warehouse: Warehouse, run_time: datetime, exact: bool = False, open_hour: bool = False) -> Training:
     """The weekly job: compare the candidates on every meter's series, refit the best and register it.
 
-    ``exact`` fits by state-space maximum likelihood instead of least squares.
+    ``exact`` fits by state-space maximum likelihood instead of least squares. With ``open_hour``,
+    series include the hour that is still running.
     """
-    gold = warehouse.table(GOLD).read(floor_hour(run_time) - timedelta(days=HISTORY_DAYS), run_time)
-    prepared = series.prepare(gold, run_time)
-    return _train_and_register(warehouse, prepared, _earlier_runs(warehouse, run_time), run_time, exact)
+    prepared = series.prepare(_recent_gold(warehouse, run_time, HISTORY_DAYS), run_time, open_hour=open_hour)
+    return _train_and_register(warehouse, prepared, run_time, exact)
 
 
-def retrain_drifted(warehouse: Warehouse, run_time: datetime, exact: bool = False) -> Training:
+def retrain_drifted(warehouse: Warehouse, run_time: datetime, exact: bool = False, open_hour: bool = False) -> Training:
     """Train only the meters whose consumption drifted.
 
     Their runs also carry ``ks_statistic``, and the replaced model's ``old_run_id`` and
     ``old_test_mae`` on the same held-out hours as the new one.
     """
-    gold = warehouse.table(GOLD).read(floor_hour(run_time) - timedelta(days=2 * HISTORY_DAYS), run_time)
-    samples = drift.samples(gold, run_time).select(*drift.TEST_KEY, "n_points", *drift.SAMPLE_COLUMNS)
-    samples = materialize(samples, "samples")
+    samples = drift.samples(_recent_gold(warehouse, run_time, 2 * HISTORY_DAYS), run_time, open_hour=open_hour)
+    samples = materialize(samples.select(*drift.TEST_KEY, "n_points", *drift.SAMPLE_COLUMNS), "samples")
     detections = drift.exact_tests(samples).where("drift_detected").select("meter_id", "ks_statistic")
     drifted = samples.drop("reference_kwh").join(detections, "meter_id")
     earlier = _earlier_runs(warehouse, run_time)
     compared = forecasting.with_holdout(drifted.join(registry.usable_models(earlier), "meter_id", "left"))
     old = {"old_run_id": F.when(forecasting.can_hold_out(), F.col("run_id")), "old_test_mae": F.col("test_mae")}
     prepared = compared.withColumns(old).select(*drifted.columns, *old)
-    return _train_and_register(warehouse, prepared, earlier, run_time, exact, carried=("ks_statistic", *old))
+    return _train_and_register(warehouse, prepared, run_time, exact, carried=("ks_statistic", *old))
+
+
+def _recent_gold(warehouse: Warehouse, run_time: datetime, days: int) -> DataFrame:
+    return warehouse.table(GOLD).read(floor_hour(run_time) - timedelta(days=days), floor_hour(run_time) + HOUR)
 
 
 def _earlier_runs(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -66,17 +69,13 @@ def _earlier_runs(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def _train_and_register(
-    warehouse: Warehouse,
-    prepared: DataFrame,
-    earlier_runs: DataFrame,
-    run_time: datetime,
-    exact: bool,
-    carried: tuple[str, ...] = (),
+    warehouse: Warehouse, prepared: DataFrame, run_time: datetime, exact: bool, carried: tuple[str, ...] = ()
 ) -> Training:
     trained = fitting.with_trained_model(series.with_statistics(prepared), exact).select(
         registry.run_id_for(registry.TRAIN, run_time).alias("run_id"), *_SERIES_FACTS, *_MODEL_FACTS, *carried
     )
-    runs = materialize(registry.as_registered_runs(trained, earlier_runs), "training")
+    stored = warehouse.table(MODEL_RUNS).read(missing_ok=True)
+    runs = materialize(registry.as_registered_runs(trained, stored, run_time), "training")
     *_, n_without_model = together(
         warehouse.spark,
         lambda: upsert(warehouse.table(MODEL_RUNS), runs),

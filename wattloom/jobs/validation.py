@@ -1,11 +1,14 @@
 """Jobs that store the findings of checks and give a verdict. Only errors fail it."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from wattloom.operators import flow_checks, table_checks
+from wattloom.operators.skew import broadcast_if_small
+from wattloom.sources import definition_files
 from wattloom.sources.catalog import FLOW_FILES, FLOW_FINDINGS, GOLD, GOLD_FINDINGS, KNOWN_NAMES, TIERS
 from wattloom.sources.folders import materialize
 from wattloom.sources.warehouse import Warehouse
@@ -27,7 +30,16 @@ class GoldVerdict:
 @dataclass(frozen=True)
 class FlowVerdict:
     findings: DataFrame
-    sites: DataFrame
+    files: DataFrame
+
+    @property
+    def sites(self) -> DataFrame:
+        return flow_checks.site_verdicts(self.files)
+
+    def by_file(self) -> DataFrame:
+        """Each file's verdict, and whether its site passed."""
+        sites = materialize(self.sites.selectExpr("site_id", "passed AS site_passed"), "sites")
+        return self.files.join(broadcast_if_small(sites), "site_id").select(*self.files.columns, "site_passed")
 
     @property
     def passed(self) -> bool:
@@ -51,11 +63,40 @@ def validate_flows(
     files: DataFrame | None = None,
     syntax: str = "json",
     namespace: str = flow_checks.EXPECTED_NAMESPACE,
+    conventions: Collection[str] = (),
+    known_names: DataFrame | None = None,
 ) -> FlowVerdict:
-    """Run every check on the given job definitions, by default the warehouse's. Each body is read once."""
+    """Run every check on job definitions. They and the known names are by default the warehouse's.
+
+    Each body is read once. Only the chosen ``conventions`` count in the verdict.
+    """
     files = warehouse.table(FLOW_FILES).read() if files is None else files
+    known_names = warehouse.table(KNOWN_NAMES).read() if known_names is None else known_names
     definitions = materialize(flow_checks.inspect(files, syntax), "definitions")
     table = warehouse.table(FLOW_FINDINGS)
-    table.overwrite(flow_checks.all_findings(definitions, warehouse.table(KNOWN_NAMES).read(), namespace))
+    table.overwrite(flow_checks.all_findings(definitions, known_names, namespace, conventions))
     findings = table.read()
-    return FlowVerdict(findings, flow_checks.site_verdicts(definitions, findings))
+    return FlowVerdict(findings, flow_checks.file_verdicts(definitions, findings))
+
+
+def gate_release(
+    warehouse: Warehouse,
+    folder: str,
+    sql_folder: str,
+    key_file: str,
+    syntax: str = "json",
+    namespace: str = flow_checks.EXPECTED_NAMESPACE,
+    conventions: Collection[str] = (),
+    layout: definition_files.Layout = definition_files.folder_per_site,
+) -> FlowVerdict:
+    """Judge every definition in a folder tree against the SQL files and the key list that ship with it.
+
+    A missing location, a bad key file and a folder without definitions are refused.
+    """
+    spark = warehouse.spark
+    files = definition_files.read_definition_files(spark, folder, syntax, layout)
+    known_names = materialize(definition_files.read_known_names(spark, sql_folder, key_file), "names")
+    verdict = validate_flows(warehouse, files, syntax, namespace, conventions, known_names)
+    if verdict.files.isEmpty():
+        raise definition_files.ReleaseError(f"{folder} holds no {syntax} definitions")
+    return verdict

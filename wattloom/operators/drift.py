@@ -28,9 +28,9 @@ TEST_COLUMNS = ("n_current", "n_reference", "ks_statistic", "ks_pvalue", "drift_
 _FLEET_QUANTILES = 1000
 
 
-def samples(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -> DataFrame:
+def samples(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS, open_hour: bool = False) -> DataFrame:
     """Each meter's prepared series and the raw hours of the window before it, from one read of both."""
-    return _with_reference(series.prepare(gold, run_time, days, earlier_days=days), days)
+    return _with_reference(series.prepare(gold, run_time, days, earlier_days=days, open_hour=open_hour), days)
 
 
 def samples_for_runs(gold: DataFrame, run_times: list[datetime], days: int = HISTORY_DAYS) -> DataFrame:
@@ -40,16 +40,19 @@ def samples_for_runs(gold: DataFrame, run_times: list[datetime], days: int = HIS
     return _with_reference(series.at_forecast_dates(dated, days), days)
 
 
+def _reference_window(days: int) -> list[Column]:
+    return [add_hours("forecast_date", -24 * days * windows) for windows in (2, 1)]
+
+
 def _with_reference(prepared: DataFrame, days: int) -> DataFrame:
-    since, until = (add_hours("forecast_date", -24 * days * windows) for windows in (2, 1))
-    return prepared.withColumn("reference_kwh", F.array_compact(series.observed_between(since, until)))
+    return prepared.withColumn("reference_kwh", F.array_compact(series.observed_between(*_reference_window(days))))
 
 
 def samples_both_prepared(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -> DataFrame:
     """Like ``samples``, with the reference window filled and capped too."""
     histories = series.history(series.recent_hours(gold, run_time, 2 * days))
     histories = histories.withColumn("forecast_date", F.lit(floor_hour(run_time)))
-    earlier = series.with_window(histories, add_hours("forecast_date", -24 * days), days)
+    earlier = series.with_window(histories, *_reference_window(days))
     reference = F.transform("series_kwh", lambda kwh: rounded(kwh, 6)).alias("reference_kwh")
     return series.at_forecast_dates(earlier.select(*histories.columns, reference), days)
 

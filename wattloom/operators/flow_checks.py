@@ -4,13 +4,15 @@
 read that result more than once, so give them a materialized copy.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.definitions import (
     NAME_PATTERNS,
     TEMPLATE_OPENING,
-    outline,
+    read_body,
     referenced_names,
     secret_hits,
     without_secrets,
@@ -20,15 +22,17 @@ from wattloom.operators.skew import broadcast_if_small, spread_join, with_neighb
 from wattloom.operators.table_checks import ERROR, WARNING
 
 EXPECTED_NAMESPACE = "metering"
+CONVENTIONS = ("id_is_not_file_name", "nothing_to_run", "never_started")
+
+# Every check carries these along, so that no finding has to be joined back to its file.
+_FILE = ("file_id", "site_id", "file_path")
 
 
 def inspect(files: DataFrame, syntax: str = "json") -> DataFrame:
     """Reduce each body to what the checks need. Of a secret, only its line is kept."""
-    return files.select(
-        "file_id",
-        "site_id",
-        "file_path",
-        outline("body", syntax).alias("outline"),
+    return files.withColumn("reading", read_body("body", syntax)).select(
+        *_FILE,
+        "reading.*",
         *[referenced_names("body", kind).alias(kind) for kind in NAME_PATTERNS],
         secret_hits("body").alias("secrets"),
     )
@@ -48,22 +52,25 @@ def structure_errors(definitions: DataFrame, namespace: str = EXPECTED_NAMESPACE
         "wrong_namespace": F.col("outline.namespace") != namespace,
     }
     detail = F.when(F.col("check_name") == "wrong_namespace", F.col("outline.namespace"))
-    return _each_offence(definitions, offences).select("file_id", "site_id", "check_name", detail.alias("detail"))
+    return _each_offence(definitions, offences).select(*_FILE, "check_name", detail.alias("detail"))
 
 
-def broken_conventions(definitions: DataFrame) -> DataFrame:
-    """Parsed files that are hard to find or would never do anything.
+def broken_conventions(definitions: DataFrame, conventions: Collection[str] = CONVENTIONS) -> DataFrame:
+    """Parsed files that are hard to find or would never do anything, by the chosen conventions.
 
     A file is named after its id, like ``load.json`` or, to give files an order, ``010_load.json``.
     A job with inputs needs no trigger, because its callers start it.
     """
+    if unknown := set(conventions) - set(CONVENTIONS):
+        raise ValueError(f"unknown conventions: {', '.join(sorted(unknown))}")
     file_stem = F.regexp_replace(F.substring_index("file_path", "/", -1), r"\A[0-9]++_|\.[^.]*+\z", "")
     offences = {
         "id_is_not_file_name": F.col("outline.flow_id") != file_stem,
         "nothing_to_run": F.col("outline.n_tasks") == 0,
         "never_started": ~F.col("outline.has_triggers") & ~F.col("outline.has_inputs"),
     }
-    return _each_offence(definitions, offences).select("file_id", "site_id", "file_path", "check_name")
+    chosen = {check: offends & F.lit(check in conventions) for check, offends in offences.items()}
+    return _each_offence(definitions, chosen).select(*_FILE, "check_name")
 
 
 def _each_offence(definitions: DataFrame, offences: dict[str, Column]) -> DataFrame:
@@ -76,8 +83,7 @@ def duplicate_ids(definitions: DataFrame) -> DataFrame:
     holders = definitions.select("site_id", "outline.flow_id", "file_path", "file_id").dropna(subset="flow_id")
     ordered = with_neighbours(holders, ["site_id", "flow_id"], ["file_path", "file_id"])
     return ordered.where(F.isnotnull("previous.file_id")).select(
-        "file_id",
-        "site_id",
+        *_FILE,
         "flow_id",
         F.col("previous.file_id").alias("previous_file_id"),
         F.col("first.file_id").alias("first_file_id"),
@@ -86,38 +92,52 @@ def duplicate_ids(definitions: DataFrame) -> DataFrame:
 
 def broken_subflows(definitions: DataFrame) -> DataFrame:
     """Calls to sub-jobs that the site doesn't define. Templated targets can't be checked."""
-    calls = definitions.select("file_id", "site_id", F.explode("outline.subflows").alias("flow_id"))
+    calls = definitions.select(*_FILE, F.explode("outline.subflows").alias("flow_id"))
     literal = calls.where(~F.col("flow_id").contains(TEMPLATE_OPENING))
     defined = definitions.select("site_id", "outline.flow_id").dropna().distinct()
     broken = spread_join(literal, defined, ["site_id", "flow_id"], "file_id", "left_anti")
-    return broken.select("file_id", "site_id", F.col("flow_id").alias("target_id"))
+    return broken.select(*_FILE, F.col("flow_id").alias("target_id"))
+
+
+def _id_errors(definitions: DataFrame) -> DataFrame:
+    """The findings of ``duplicate_ids`` and ``broken_subflows``, from one lookup of each id's first holder."""
+    holders = definitions.select("site_id", "outline.flow_id", F.struct("file_path", "file_id").alias("holder"))
+    firsts = holders.dropna(subset="flow_id").groupBy("site_id", "flow_id").agg(F.min("holder").alias("first"))
+    mentioned = F.concat(F.array("outline.flow_id"), "outline.subflows")
+    mentions = definitions.select(*_FILE, F.posexplode(mentioned).alias("turn", "flow_id")).dropna(subset="flow_id")
+    is_own = F.col("turn") == 0
+    literal = mentions.where(is_own | ~F.col("flow_id").contains(TEMPLATE_OPENING))
+    looked_up = spread_join(literal, firsts, ["site_id", "flow_id"], "file_id", "left")
+    also_in = F.format_string("%s is also the id of %s", "flow_id", "first.file_path")
+    return looked_up.where(F.isnull("first") | (is_own & (F.col("first.file_id") != F.col("file_id")))).select(
+        *_FILE,
+        F.when(is_own, "duplicate_id").otherwise("unknown_subflow").alias("check_name"),
+        F.when(is_own, also_in).otherwise(F.col("flow_id")).alias("detail"),
+    )
 
 
 def template_references(definitions: DataFrame, known_names: DataFrame) -> DataFrame:
     """Every file and key reference: 'ok' if known, else an error for a file and a warning for a key."""
     kinds = [F.struct(F.lit(kind).alias("name_kind"), F.col(kind).alias("names")) for kind in NAME_PATTERNS]
-    references = definitions.select("file_id", "site_id", F.inline(_if_parsed(F.array(*kinds))))
+    references = definitions.select(*_FILE, F.inline(_if_parsed(F.array(*kinds))))
     references = references.withColumn("referenced_name", F.explode("names"))
     known = known_names.select("name_kind", F.col("known_name").alias("referenced_name"), F.lit("ok").alias("ok"))
     severity = F.coalesce("ok", F.when(F.col("name_kind") == "sql_file", ERROR).otherwise(WARNING))
     return references.join(broadcast_if_small(known), ["name_kind", "referenced_name"], "left").select(
-        "file_id", "site_id", "name_kind", "referenced_name", severity.alias("severity")
+        *_FILE, "name_kind", "referenced_name", severity.alias("severity")
     )
 
 
 def plain_secrets(definitions: DataFrame) -> DataFrame:
     """The lines on which a password or secret is written out."""
-    return definitions.select("file_id", "site_id", F.inline(_if_parsed("secrets")))
+    return definitions.select(*_FILE, F.inline(_if_parsed("secrets")))
 
 
 def deployment_differences(definitions: DataFrame, known_names: DataFrame) -> DataFrame:
     """Per site, the expected jobs that are missing and the deployed jobs that aren't expected."""
     flows = known_names.where(F.col("name_kind") == "flow_id").withColumnRenamed("known_name", "flow_id")
-    # A site without any job lacks all the expected ones, so each site starts with a slot for each.
-    n_slots = F.lit(max(flows.count(), 1))
-    slots = definitions.select("site_id").distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), n_slots - 1)))
-    expected = slots.join(broadcast_if_small(flows.withColumn("slot", F.pmod(F.hash("flow_id"), n_slots))), "slot")
-
+    # A site without any job lacks all the expected ones, so this product can be the size of the result.
+    expected = definitions.select("site_id").distinct().crossJoin(broadcast_if_small(flows))
     deployed = definitions.select("site_id", "outline.flow_id", F.lit(True).alias("is_deployed")).dropna()
     sides = (
         expected.unionByName(deployed, allowMissingColumns=True)
@@ -132,36 +152,48 @@ def deployment_differences(definitions: DataFrame, known_names: DataFrame) -> Da
     )
 
 
-def all_findings(definitions: DataFrame, known_names: DataFrame, namespace: str = EXPECTED_NAMESPACE) -> DataFrame:
-    """The findings of all per-file checks in one shape."""
+def all_findings(
+    definitions: DataFrame,
+    known_names: DataFrame,
+    namespace: str = EXPECTED_NAMESPACE,
+    conventions: Collection[str] = (),
+) -> DataFrame:
+    """The findings of all per-file checks in one shape. Breaking one of the ``conventions`` is an error too."""
 
     def shaped(rows: DataFrame, check: Column, severity: Column, detail: Column) -> DataFrame:
-        return rows.select("file_id", check.alias("check_name"), severity.alias("severity"), detail.alias("detail"))
+        return rows.select(*_FILE, check.alias("check_name"), severity.alias("severity"), detail.alias("detail"))
 
-    error = F.lit(ERROR)
+    error, check, is_parsed = F.lit(ERROR), F.col("check_name"), F.isnotnull("outline")
     unknown_names = template_references(definitions, known_names).where(F.col("severity") != "ok")
-    also_in = F.format_string("%s is also the id of file %d", "flow_id", "previous_file_id")
     on_line = F.format_string("%s on line %d", "secret_word", "line_no")
     findings = (
-        shaped(structure_errors(definitions, namespace), F.col("check_name"), error, F.col("detail"))
-        .union(shaped(duplicate_ids(definitions), F.lit("duplicate_id"), error, also_in))
-        .union(shaped(broken_subflows(definitions), F.lit("unknown_subflow"), error, F.col("target_id")))
+        shaped(definitions.where(~is_parsed), F.lit("unparsable"), error, F.col("problem"))
+        .union(shaped(structure_errors(definitions.where(is_parsed), namespace), check, error, F.col("detail")))
+        .union(shaped(_id_errors(definitions), check, error, F.col("detail")))
         .union(shaped(unknown_names, F.expr("'unknown_' || name_kind"), F.col("severity"), F.col("referenced_name")))
         .union(shaped(plain_secrets(definitions), F.lit("plain_secret"), F.lit(WARNING), on_line))
     )
-    located = definitions.select("site_id", "file_id", "file_path").join(findings, "file_id")
+    if conventions:
+        findings = findings.union(shaped(broken_conventions(definitions, conventions), check, error, F.lit(None)))
     # A reference with an unclosed quote runs on through the following lines.
-    return located.withColumn("detail", without_secrets("detail"))
+    return findings.withColumn("detail", without_secrets("detail"))
 
 
-def site_verdicts(files: DataFrame, findings: DataFrame) -> DataFrame:
-    """Count each site's files and findings. A site passes if it has no error."""
-    per_file = findings.groupBy("file_id").agg(
+def file_verdicts(definitions: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each file with how it parsed and the numbers of its findings."""
+    files = definitions.select("file_id", "site_id", "parse_status", "error_line")
+    rows = files.unionByName(findings.select("file_id", "site_id", "severity"), allowMissingColumns=True)
+    return rows.groupBy("file_id", "site_id").agg(
+        F.max("parse_status").alias("parse_status"),
+        F.max("error_line").alias("error_line"),
         F.count_if(F.col("severity") == ERROR).alias("n_errors"),
         F.count_if(F.col("severity") == WARNING).alias("n_warnings"),
     )
-    counted = files.select("site_id", "file_id").join(per_file, "file_id", "left").fillna(0)
-    return counted.groupBy("site_id").agg(
+
+
+def site_verdicts(files: DataFrame) -> DataFrame:
+    """Add up each site's ``file_verdicts``. A site passes if it has no error."""
+    return files.groupBy("site_id").agg(
         F.count("*").alias("n_files"),
         F.count_if(F.col("n_errors") > 0).alias("n_bad_files"),
         F.sum("n_errors").alias("n_errors"),

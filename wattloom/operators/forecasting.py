@@ -13,6 +13,8 @@ from wattloom.operators.fitting import holdout_errors, holdout_scores, with_spli
 from wattloom.operators.series import NO_VARIATION, hour_after, train_size
 from wattloom.settings import HORIZON_HOURS, SEASON_HOURS, WARM_UP_HOURS, Z_80
 
+POOLED = "pooled"
+
 
 def prediction_columns(mean: Column, standard_error: Column) -> list[Column]:
     """The prediction and its 80% interval. Only the upper bound may be negative."""
@@ -26,7 +28,7 @@ def prediction_columns(mean: Column, standard_error: Column) -> list[Column]:
 
 def run_status() -> Column:
     """On series rows joined to their model: 'ok', or the reason why there is no forecast."""
-    too_short = F.col("n_points") < WARM_UP_HOURS
+    too_short = F.array_size("series_kwh") < WARM_UP_HOURS
     return F.when(F.isnull("fitted"), "no_model").when(too_short, "too_short").otherwise("ok")
 
 
@@ -39,6 +41,28 @@ def with_projection(series: DataFrame, horizon: int = HORIZON_HOURS) -> DataFram
     return series.withColumns({"projection": projection, "model_order": model_label("fitted")})
 
 
+def with_fallback(series: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
+    """Like ``with_projection``, but for every series: the ``pooled`` model stands in for a missing one.
+
+    Its label starts with 'pooled', so that scores keep the two apart. A series that is shorter than
+    the warm-up is continued backwards by its first day, or by its mean where it has no such hour.
+    """
+    n_missing = F.greatest(WARM_UP_HOURS - F.col("n_points"), F.lit(0))
+    lead_in = F.transform(
+        F.array_repeat(array_mean("series_kwh"), n_missing),
+        lambda mean, place: F.coalesce(F.get("series_kwh", F.pmod(place - n_missing, F.lit(SEASON_HOURS))), mean),
+    )
+    completed = series.withColumns(
+        {
+            "series_kwh": F.when(n_missing > 0, F.concat(lead_in, "series_kwh")).otherwise(F.col("series_kwh")),
+            "fitted": F.coalesce("fitted", "pooled"),
+            "model_source": F.coalesce("model_source", F.lit(POOLED)),
+        }
+    )
+    label = F.concat_ws(" ", F.when(F.col("model_source") == POOLED, POOLED), "model_order")
+    return with_projection(completed, horizon).withColumn("model_order", label)
+
+
 def mean_prediction() -> Column:
     """The mean of a projection's predictions; null for an empty one."""
     return array_mean(F.transform("projection.mean", lambda mean: rounded(not_negative(mean), 9)))

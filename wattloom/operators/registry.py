@@ -18,7 +18,10 @@ TRAIN, FORECAST = "train", "forecast"
 # If the registered model doesn't load, this many of the newest training runs are tried.
 FALLBACK_RUNS = 20
 
-_TRACKED_FIELDS = ("candidate_idx", *Order._fields, "fit_status", "error_text", "aic", "bic", *HOLDOUT_SCORES)
+# The tracked fields of a candidate, and where each comes from. Its AIC is the one that chose the winner.
+_TRACKED_FIELDS = {
+    name: name for name in ("candidate_idx", *Order._fields, "fit_status", "error_text", "aic", "bic", *HOLDOUT_SCORES)
+} | {"aic": "common_aic"}
 
 
 def run_id_for(phase: str, run_time: datetime) -> Column:
@@ -50,9 +53,9 @@ def choose_models(runs: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataF
 
 
 def usable_models(runs: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
-    """The ``run_id`` and ``fitted`` model of each key that has one."""
+    """The ``run_id``, ``fitted`` model and ``model_source`` of each key that has one."""
     eligible = runs.where((F.col("phase") == TRAIN) | F.isnotnull("registry_version"))
-    return choose_models(eligible, keys).where(F.isnotnull("run_id")).select(*keys, "run_id", "fitted")
+    return choose_models(eligible, keys).where(F.isnotnull("run_id")).drop("started_at")
 
 
 def models_known_at(runs: DataFrame, run_times: list[datetime]) -> DataFrame:
@@ -77,19 +80,33 @@ def best_candidates(runs: DataFrame) -> DataFrame:
     )
 
 
-def as_registered_runs(trained: DataFrame, earlier_runs: DataFrame) -> DataFrame:
-    """Turn training results into runs. Each one with a model becomes its meter's next version."""
-    versions = earlier_runs.groupBy("meter_id").agg(F.max("registry_version").alias("registry_version"))
-    next_version = F.coalesce("registry_version", F.lit(0)) + 1
-    tracked = F.transform("candidates", lambda tried: F.struct(*[tried[f].alias(f) for f in _TRACKED_FIELDS]))
-    return trained.join(versions, "meter_id", "left").withColumns(
+def as_registered_runs(trained: DataFrame, stored_runs: DataFrame, run_time: datetime) -> DataFrame:
+    """Turn training results into runs. Each one with a model becomes its meter's next version.
+
+    Going back in time never changes which run is in force: a repeated run keeps its version, and
+    one that is older than a registered run is tracked without a version.
+    """
+    version = F.col("registry_version")
+    known = stored_runs.where(version.isNotNull()).groupBy("meter_id")
+    known = known.agg(
+        F.max(F.when(F.col("run_id") == run_id_for(TRAIN, run_time), version)).alias("own_version"),
+        F.max(version).alias("last_version"),
+        F.bool_or(utc_hour("started_at") > floor_hour(run_time)).alias("is_outdated"),
+    )
+    next_version = F.when(~F.col("is_outdated").eqNullSafe(True), F.coalesce("last_version", F.lit(0)) + 1)
+
+    def tracked(tried: Column) -> Column:
+        return F.struct(*[tried[source].alias(name) for name, source in _TRACKED_FIELDS.items()])
+
+    runs = trained.join(known, "meter_id", "left").withColumns(
         {
             "phase": F.lit(TRAIN),
             "started_at": F.col("forecast_date"),
-            "registry_version": F.when(F.isnotnull("fitted"), next_version),
-            "candidates": tracked,
+            "registry_version": F.when(F.isnotnull("fitted"), F.coalesce("own_version", next_version)),
+            "candidates": F.transform("candidates", tracked),
         }
     )
+    return runs.drop("own_version", "last_version", "is_outdated")
 
 
 def archive_entries(runs: DataFrame) -> DataFrame:

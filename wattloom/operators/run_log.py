@@ -124,6 +124,7 @@ def forecast_entries(runs: DataFrame) -> DataFrame:
         _param("forecast_date", iso_hour("started_at")),
         _param("run_status", "run_status"),
         _param("model_run_id", "model_run_id"),
+        _param("model_source", "model_source"),
         _metric("mean_consumption", "mean_kwh"),
         _metric("std_consumption", "std_sample"),
         _metric("mean_forecast", "mean_forecast"),

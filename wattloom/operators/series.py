@@ -29,10 +29,10 @@ CAP_TOLERANCE = 1e-7
 NO_VARIATION = 1e-12
 
 
-def recent_hours(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -> DataFrame:
-    """Hourly totals of the days before the run. The run's own hour is still open and is left out."""
-    until = floor_hour(run_time)
-    return hourly_totals(gold.where(in_period("hour_ts", until - timedelta(days=days), until)))
+def recent_hours(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS, open_hour: bool = False) -> DataFrame:
+    """Hourly totals of the days before the run. The run's own hour is incomplete, and only taken with ``open_hour``."""
+    now = floor_hour(run_time)
+    return hourly_totals(gold.where(in_period("hour_ts", now - timedelta(days=days), now + timedelta(hours=open_hour))))
 
 
 def _with_next_hour(hours: DataFrame) -> DataFrame:
@@ -112,13 +112,12 @@ def observed_between(since: Column, until: Column) -> Column:
     return F.slice("observed_kwh", _position(since) + 1, _position(until) - _position(since))
 
 
-def with_window(histories: DataFrame, until: Column, days: int = HISTORY_DAYS) -> DataFrame:
-    """Add the prepared window of the days before ``until``. It is empty if nothing was observed.
+def with_window(histories: DataFrame, since: Column, until: Column) -> DataFrame:
+    """Add the prepared window from ``since`` up to ``until``. It is empty if nothing was observed.
 
     The window is trimmed to its first and last observed hour, so no filled value in it leans on
     an hour outside it.
     """
-    since = add_hours(until, -24 * days)
     flagged = histories.withColumn("is_observed", F.transform(observed_between(since, until), F.isnotnull))
     ends = flagged.withColumns(
         {
@@ -157,17 +156,18 @@ def _cap_outliers(windows: DataFrame) -> DataFrame:
     )
 
 
-def at_forecast_dates(histories: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+def at_forecast_dates(histories: DataFrame, days: int = HISTORY_DAYS, open_hour: bool = False) -> DataFrame:
     """Series rows for history rows that have a ``forecast_date`` and any hour in the window before it."""
-    until = F.col("forecast_date")
-    has_hours = F.exists(observed_between(add_hours(until, -24 * days), until), F.isnotnull)
-    return with_window(histories.where(has_hours), until, days)
+    since, until = add_hours("forecast_date", -24 * days), add_hours("forecast_date", int(open_hour))
+    return with_window(histories.where(F.exists(observed_between(since, until), F.isnotnull)), since, until)
 
 
-def prepare(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS, earlier_days: int = 0) -> DataFrame:
+def prepare(
+    gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS, earlier_days: int = 0, open_hour: bool = False
+) -> DataFrame:
     """Each meter's series for one run. Its history also holds the ``earlier_days`` before the window."""
-    histories = history(recent_hours(gold, run_time, days + earlier_days))
-    return at_forecast_dates(histories.withColumn("forecast_date", F.lit(floor_hour(run_time))), days)
+    histories = history(recent_hours(gold, run_time, days + earlier_days, open_hour))
+    return at_forecast_dates(histories.withColumn("forecast_date", F.lit(floor_hour(run_time))), days, open_hour)
 
 
 def hour_after(steps: Column | int) -> Column:

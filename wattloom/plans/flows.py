@@ -1,7 +1,10 @@
 """Queries that check the job definitions deployed at each site."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions.definitions import NAME_PATTERNS, SECRET_PATTERN
 from wattloom.jobs import validation
 from wattloom.operators import flow_checks
 from wattloom.sources.catalog import FLOW_FILES, KNOWN_NAMES
@@ -10,8 +13,10 @@ from wattloom.sources.snapshot import read_snapshot
 from wattloom.sources.warehouse import Warehouse
 
 
-def _definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flow_checks.inspect(read_snapshot(spark, data_dir, FLOW_FILES))
+def _definitions(spark: SparkSession, data_dir: str, matching: str | None = None) -> DataFrame:
+    """The inspected files. With a pattern, only the bodies that match it are parsed."""
+    files = read_snapshot(spark, data_dir, FLOW_FILES)
+    return flow_checks.inspect(files.where(files["body"].rlike(matching)) if matching else files)
 
 
 def _stored_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,32 +30,38 @@ def validate_flow_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_flow_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Definitions that are no JSON object, lack a required field or name the wrong namespace."""
-    return flow_checks.structure_errors(_definitions(spark, data_dir))
+    return flow_checks.structure_errors(_definitions(spark, data_dir)).drop("file_path")
+
 
+def check_flow_conventions(
+    spark: SparkSession, data_dir: str, conventions: Collection[str] = ("id_is_not_file_name", "nothing_to_run")
+) -> DataFrame:
+    """Definitions that aren't named after their file or have no task.
 
-def check_flow_conventions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Definitions that aren't named after their file, have no task, or have nothing to start them."""
-    return flow_checks.broken_conventions(_definitions(spark, data_dir))
+    Add 'never_started' where jobs carry their own triggers rather than being started from outside.
+    """
+    return flow_checks.broken_conventions(_definitions(spark, data_dir), conventions)
 
 
 def check_flow_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Definitions whose id is already taken at their site, with the files that took it."""
-    return flow_checks.duplicate_ids(_stored_outlines(spark, data_dir))
+    return flow_checks.duplicate_ids(_stored_outlines(spark, data_dir)).drop("file_path")
 
 
 def check_subflow_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, at any depth, to sub-jobs that don't exist at the site."""
-    return flow_checks.broken_subflows(_stored_outlines(spark, data_dir))
+    return flow_checks.broken_subflows(_stored_outlines(spark, data_dir)).drop("file_path")
 
 
 def check_template_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SQL file and stored key that a definition mentions, and whether it is known."""
-    return flow_checks.template_references(_definitions(spark, data_dir), read_snapshot(spark, data_dir, KNOWN_NAMES))
+    definitions = _definitions(spark, data_dir, "|".join(NAME_PATTERNS.values()))
+    return flow_checks.template_references(definitions, read_snapshot(spark, data_dir, KNOWN_NAMES)).drop("file_path")
 
 
 def check_plain_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that spell out a password or secret, without repeating it."""
-    return flow_checks.plain_secrets(_definitions(spark, data_dir))
+    return flow_checks.plain_secrets(_definitions(spark, data_dir, SECRET_PATTERN)).drop("file_path")
 
 
 def expected_flows_difference(spark: SparkSession, data_dir: str) -> DataFrame:

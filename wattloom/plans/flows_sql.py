@@ -31,7 +31,7 @@ SELECT file_id, site_id, 'wrong_namespace', text
 FROM members WHERE is_top AND key = 'namespace' AND text NOT IN ('', 'metering')
 """
 
-CHECK_FLOW_CONVENTIONS = f"""
+ALL_BROKEN_CONVENTIONS = f"""
 WITH {_PARSED},
 tops AS (SELECT * FROM members WHERE is_top)
 SELECT file_id, site_id, file_path, 'id_is_not_file_name' AS check_name
@@ -44,6 +44,8 @@ SELECT file_id, site_id, file_path, 'never_started'
 FROM parsed ANTI JOIN (FROM tops WHERE key IN ('triggers', 'inputs')) USING (file_id)
 """
 
+CHECK_FLOW_CONVENTIONS = f"SELECT * FROM ({ALL_BROKEN_CONVENTIONS}) WHERE check_name <> 'never_started'"
+
 CHECK_FLOW_DUPLICATE_IDS = f"""
 WITH {_PARSED}
 SELECT file_id, site_id, flow_id, lag(file_id) OVER w AS previous_file_id, first(file_id) OVER w AS first_file_id

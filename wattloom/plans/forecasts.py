@@ -5,13 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import schedule
+from wattloom.functions.clock import DAY, HOUR, floor_hour, schedule
 from wattloom.jobs import catch_up
 from wattloom.jobs.forecasting import issue_forecasts, run_forecast
 from wattloom.jobs.training import train
 from wattloom.operators import fitting, forecasting, registry, scoring, series
 from wattloom.plans import BACKLOG_END, GOLD_END
-from wattloom.settings import FORECAST_EVERY, HORIZON_HOURS
+from wattloom.settings import FORECAST_EVERY, HISTORY_DAYS, HORIZON_HOURS
 from wattloom.sources.catalog import (
     DRIFT_CHECKS,
     FORECASTS,
@@ -23,13 +23,13 @@ from wattloom.sources.catalog import (
     SILVER,
     TIERS,
 )
-from wattloom.sources.snapshot import read_snapshot, snapshot_backlog
+from wattloom.sources.snapshot import read_snapshot, recent_gold, snapshot_backlog
 from wattloom.sources.warehouse import Warehouse
 
 
 def _series_with_models(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
     models = registry.usable_models(read_snapshot(spark, data_dir, MODEL_RUNS))
-    return series.prepare(read_snapshot(spark, data_dir, GOLD), run_time).join(models, "meter_id")
+    return series.prepare(recent_gold(spark, data_dir, run_time), run_time).join(models, "meter_id")
 
 
 def _forecast_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -75,9 +75,12 @@ def train_and_forecast(spark: SparkSession, data_dir: str, run_time: datetime =
 
 
 def forecast_with_pooled_fallback(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
-    """Forecast and save the next 72 hours, by the fleet's pooled model where a meter has none of its own."""
-    warehouse = Warehouse.scratch(spark, data_dir, GOLD, MODEL_RUNS)
-    return issue_forecasts(warehouse, run_time, pooled_fallback=True).forecasts
+    """Forecast and save the next 72 hours, by the fleet's pooled model where a meter has none of its own.
+
+    Every meter with a series is served, however short that is. ``model_source`` tells by which model.
+    """
+    run = issue_forecasts(Warehouse.scratch(spark, data_dir, GOLD, MODEL_RUNS), run_time, pooled_fallback=True)
+    return forecasting.forecast_hours(run.meters).select(*FORECASTS.columns, "model_source")
 
 
 def catch_up_and_forecast(spark: SparkSession, data_dir: str, run_time: datetime = BACKLOG_END) -> DataFrame:
@@ -88,12 +91,12 @@ def catch_up_and_forecast(spark: SparkSession, data_dir: str, run_time: datetime
 
 def forecast_seasonal_naive(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """The baseline that any model should beat: each meter's last day, three times over."""
-    return forecasting.seasonal_naive(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return forecasting.seasonal_naive(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
 
 
 def forecast_seasonal_ar1(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
     """A forecast from a one-lag model of day-on-day changes, fitted on the spot."""
-    return forecasting.seasonal_ar1(series.prepare(read_snapshot(spark, data_dir, GOLD), run_time))
+    return forecasting.seasonal_ar1(series.prepare(recent_gold(spark, data_dir, run_time), run_time))
 
 
 def holdout_stored_model(spark: SparkSession, data_dir: str, run_time: datetime = GOLD_END) -> DataFrame:
@@ -107,9 +110,10 @@ def backtest_rolling_origin(
 ) -> DataFrame:
     """Replay and score the six-hourly forecasts of the last ``days`` whose horizon ends by ``run_time``."""
     last = run_time - timedelta(hours=HORIZON_HOURS)
+    first = last - timedelta(days=days)
     scores = scoring.backtest(
-        read_snapshot(spark, data_dir, GOLD),
+        read_snapshot(spark, data_dir, GOLD, floor_hour(first) - HISTORY_DAYS * DAY, run_time + HOUR),
         read_snapshot(spark, data_dir, MODEL_RUNS),
-        schedule(last - timedelta(days=days), last, FORECAST_EVERY),
+        schedule(first, last, FORECAST_EVERY),
     )
     return scores.drop("mse", "mape")

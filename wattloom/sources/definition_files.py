@@ -1,25 +1,104 @@
-"""Job definitions as they lie in a repository: one file each, in any folder tree."""
+"""A release as it lies in a repository: folders of job definitions, their SQL files, and a list of keys.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's readers skip empty files and names that start with ``_`` or ``.``, and a gate that skips a
+broken file passes it. So tasks list and read the folders through Arrow's file systems, which cover
+shared mounts, S3, GCS and HDFS.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.sources.catalog import FLOW_FILES
+from wattloom.functions.definitions import decoder_for
+from wattloom.session import shuffle_partitions
+from wattloom.sources.catalog import FLOW_FILES, KNOWN_NAMES
+from wattloom.sources.folders import Location
+
+SUFFIXES = {"json": (".json",), "yaml": (".yaml", ".yml")}
+_FILES_AT_ONCE = 256
+
+# Gives a file's file_id, site_id and file_path from its path within the release.
+Layout = Callable[[Column], dict[str, Column]]
+
+
+class ReleaseError(ValueError):
+    """A part of a release can't be used, so the release can't be judged."""
+
+
+def folder_per_site(path: Column) -> dict[str, Column]:
+    """A file under a folder named like ``site=42`` belongs to that site, and any other to site 0."""
+    site = F.regexp_extract(path, "(?:^|/)site=([0-9]+)/", 1).try_cast("long")
+    return {"file_id": F.xxhash64(path), "site_id": F.coalesce(site, F.lit(0)), "file_path": path}
+
+
+def open_folder(spark: SparkSession, folder: str) -> FileSystem:
+    """A file system with the folder as its root, which can be sent to tasks."""
+    location = Location(spark, str(folder))
+    if not location.exists() or location.is_file():
+        raise FileNotFoundError(f"there is no folder at {folder}")
+    scheme, _, path = location.uri().partition(":")
+    if scheme == "file":
+        return SubTreeFileSystem(path, LocalFileSystem())
+    system, root = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{path}")
+    return SubTreeFileSystem(root, system)
+
+
+def list_files(spark: SparkSession, folder: FileSystem, suffixes: tuple[str, ...] = ("",)) -> DataFrame:
+    """The ``path`` of every file with one of the suffixes. Tasks share out the top level's folders."""
+
+    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry in (entry for batch in batches for entry in folder.get_file_info(batch["path"].to_pylist())):
+            is_folder = entry.type == FileType.Directory
+            found = folder.get_file_info(FileSelector(entry.path, recursive=True)) if is_folder else [entry]
+            if paths := [each.path for each in found if each.is_file and each.path.endswith(suffixes)]:
+                yield pa.record_batch({"path": paths})
+
+    top = pa.array([entry.path for entry in folder.get_file_info(FileSelector(""))], pa.string())
+    shared_out = spark.createDataFrame(pa.table({"path": top})).repartition(shuffle_partitions(spark), "path")
+    return shared_out.mapInArrow(descend, "path string")
+
+
+def read_definition_files(
+    spark: SparkSession, folder: str, syntax: str = "json", layout: Layout = folder_per_site
+) -> DataFrame:
+    """Every file of one syntax in a folder tree, as rows of the definitions table."""
+    release = open_folder(spark, folder)
+
+    def text_of(path: str) -> str:
+        with release.open_input_file(path) as file:
+            return file.read().decode(errors="replace")
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                paths = batch["path"][start : start + _FILES_AT_ONCE]
+                yield pa.record_batch({"path": paths, "body": list(map(text_of, paths.to_pylist()))})
+
+    paths = list_files(spark, release, SUFFIXES[syntax]).repartition(shuffle_partitions(spark), "path")
+    return FLOW_FILES.conform(paths.mapInArrow(read, "path string, body string").withColumns(layout(F.col("path"))))
 
-FILE_PATTERNS = {"json": "*.json", "yaml": "*.{yaml,yml}"}
 
+def read_known_names(spark: SparkSession, sql_folder: str, key_file: str) -> DataFrame:
+    """What definitions may refer to: the paths in the SQL folder, and the ``kv_keys`` of a JSON or YAML file."""
+    keys = spark.createDataFrame(pa.table({"known_name": pa.array(_read_keys(spark, str(key_file)), pa.string())}))
+    files = list_files(spark, open_folder(spark, sql_folder)).toDF("known_name")
+    names = files.withColumn("name_kind", F.lit("sql_file")).union(keys.withColumn("name_kind", F.lit("kv_key")))
+    return KNOWN_NAMES.conform(names.withColumn("is_required", F.lit(False)))
 
-def read_definition_files(spark: SparkSession, folder: str, syntax: str = "json") -> DataFrame:
-    """The files of one syntax as rows of the definitions table. Spark doesn't list files of zero bytes.
 
-    A file under a folder named like ``site=42`` belongs to that site, and any other to site 0.
-    """
-    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter=FILE_PATTERNS[syntax])
-    path = F.col("_metadata.file_path")
-    site = F.regexp_extract(path, "/site=([0-9]+)/", 1).try_cast("long")
-    rows = files.select(
-        F.xxhash64(path).alias("file_id"),
-        F.coalesce(site, F.lit(0)).alias("site_id"),
-        path.alias("file_path"),
-        F.col("value").alias("body"),
-    )
-    return FLOW_FILES.conform(rows)
+def _read_keys(spark: SparkSession, key_file: str) -> list[str]:
+    location = Location(spark, key_file)
+    if not location.is_file():
+        raise FileNotFoundError(f"there is no key file at {key_file}")
+    decode = decoder_for("yaml" if key_file.endswith(SUFFIXES["yaml"]) else "json")
+    try:
+        content = decode(location.read_text())
+    except ValueError as error:
+        raise ReleaseError(f"the key file {key_file} is malformed: {error}") from error
+    match content:
+        case {"kv_keys": list(keys)} if {type(key) for key in keys} <= {str}:
+            return sorted(set(keys))
+    raise ReleaseError(f"the key file {key_file} has no kv_keys list of strings")
