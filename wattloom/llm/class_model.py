@@ -10,6 +10,7 @@ little context of their own, move together with those of the same ending.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from math import log10
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import offsets_of, tally, to_lists
 from wattloom.llm.corpus import settle, texts_of
-from wattloom.llm.exchange_clustering import BOUNDARY, cluster, contexts_of
+from wattloom.llm.exchange_clustering import cluster, contexts_of
 from wattloom.llm.records import Batches
 from wattloom.llm.words import chunks, hash_ranges, split_words
 
@@ -29,7 +30,8 @@ END = 0
 # The low bits of a word's key hash its last bytes.
 N_ENDINGS = 1 << 10
 ENDING_BYTES = 2
-TOKENS_AT_ONCE = 1 << 22
+TOKENS_AT_ONCE = 1 << 21
+BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -162,11 +164,18 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(vocabulary: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of the end token and then of the most frequent words."""
-    ranked = vocabulary.orderBy(F.col("word") != END, F.desc("count"), "word").limit(n_words + 1).toArrow()
+    """The keys and counts of the end token, which becomes the boundary unit, and then of the most frequent words.
+
+    A histogram of the counts rules out the rare words first, so that no task is sent every partition's best.
+    """
+    band = F.floor(BANDS_PER_DOUBLING * F.log2("count")).alias("band")
+    bands = sorted(vocabulary.groupBy(band).count().collect(), reverse=True)
+    n_from_top = accumulate(size for _, size in bands)
+    lowest = next((number for (number, _), total in zip(bands, n_from_top) if total > n_words), 0)
+    contenders = vocabulary.where((band >= lowest) | (F.col("word") == END))
+    ranked = contenders.orderBy(F.col("word") != END, F.desc("count"), "word").limit(n_words + 1).toArrow()
     if not ranked.num_rows:
         return np.array([END]), np.array([0])
-    assert ranked["word"][BOUNDARY].as_py() == END
     return ranked["word"].to_numpy(), ranked["count"].to_numpy()
 
 

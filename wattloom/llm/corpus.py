@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.session import overridden
 from wattloom.sources.folders import materialize
 
 # A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
@@ -49,10 +50,5 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
     Later steps, and their retries, start from the written rows, so local disks hold only one
     step's shuffles at a time.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(FREE_SHUFFLES)
-    settings.set(FREE_SHUFFLES, "true")
-    try:
+    with overridden(rows.sparkSession, FREE_SHUFFLES, "true"):
         return materialize(rows, purpose)
-    finally:
-        settings.set(FREE_SHUFFLES, before)
