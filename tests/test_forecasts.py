@@ -6,7 +6,7 @@ import numpy as np
 
 from tests import brute_force
 from tests.brute_force import chosen_models, hourly_sums, prepared_series
-from tests.support import NOW, assert_same_rows, at, grouped, rows_of, sql_rows, write_parquet
+from tests.support import NOW, assert_same_rows, at, grouped, rows_of, sql_rows, tuples_of, write_parquet
 from wattloom.plans import forecasts, gold_sql, registry_sql, scores_sql, training
 from wattloom.sources.catalog import GOLD, MODEL_RUNS
 

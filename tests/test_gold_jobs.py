@@ -60,7 +60,8 @@ def test_recovery_recomputes_just_the_hours_that_changed_however_old(spark, ware
         fold(warehouse.table(SILVER), frame(spark, SILVER, rows))
         return gold.recompute_hours(warehouse)
 
-    assert [recomputed((-900, 0, 1.0), (-5, 0, 7.0), (0, 0, 8.0)), recomputed((-900, 30, 3.0)), recomputed()] == [3, 1, 0]
+    assert [recomputed((-900, 0, 1.0), (-5, 0, 7.0), (0, 0, 8.0)), recomputed((-900, 30, 3.0))] == [3, 1]
+    assert gold.recompute_hours(warehouse) == 0
     hours = tuples_of(warehouse.table(GOLD).read(), "hour_ts", "consumption_kwh")
     assert hours == [(at(-900), 2.0), (at(-5), 0.0), (at(0), 0.0)]
 

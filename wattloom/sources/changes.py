@@ -12,7 +12,10 @@ from wattloom.sources.table import Table
 
 @contextmanager
 def changed_rows(table: Table, bookmarks: str) -> Iterator[DataFrame]:
-    """All rows of the periods that changed since the last block with this folder of ``bookmarks`` succeeded."""
+    """All rows of the periods that changed since the last block with this folder of ``bookmarks`` succeeded.
+
+    A period that was only compacted counts as changed too.
+    """
     version = table.ensure()
     last = max((name for name in Location(table.spark, bookmarks).names() if name.endswith(".json")), default=None)
     seen = dict(json.loads(Location(table.spark, f"{bookmarks}/{last}").read_text())) if last else {}
