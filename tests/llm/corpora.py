@@ -7,7 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+DOCUMENTS = {
+    "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()
+}
 # Extra columns with names that the operators use themselves.
 CLASHING = ("spans", "size", "count", "score", "kept", "row", "words", "lines", "label", "owner", "mix_position", "a.b")
 SYLLABLES = ("ka", "lo", "mi", "ne", "ru", "so", "ta", "vé", "zü", "an", "or", "is")
@@ -28,7 +30,9 @@ def edited(text: str, seed: int, n_edits: int = 1) -> str:
 
 
 QUESTION = prose(900, 24, 24)
-ITEMS = [(2, QUESTION), (2, QUESTION), (10, QUESTION.upper()), (3, "Who's there?"), (4, None), (5, "?!"), (None, "no id")]
+ITEMS = [
+    (2, QUESTION), (2, QUESTION), (10, QUESTION.upper()), (3, "Who's there?"), (4, None), (5, "?!"), (None, "no id")
+]
 
 
 def awkward_texts() -> list[str | None]:
@@ -52,9 +56,9 @@ def awkward_texts() -> list[str | None]:
 def write_corpus(folder: Path, texts: list[str | None], odd_rows: bool = True) -> str:
     """Write documents, labels and a benchmark. Ids are in no order, of both signs, and beyond 32 bits."""
     ids = Random(0).sample([*range(-20, len(texts)), 2**40, 2**62], len(texts))
-    sources = ("big", "big", "big", "Zed", "éa", "", None)
+    languages, sources = ("en", "en", None), ("big", "big", "big", "Zed", "éa", "", None)
     rows = [
-        dict(zip(DOCUMENTS, (doc_id, text, ("en", "en", None)[number % 3], sources[number % 7], text and len(text) or None)))
+        dict(zip(DOCUMENTS, (doc_id, text, languages[number % 3], sources[number % 7], text and len(text) or None)))
         for number, (doc_id, text) in enumerate(zip(ids, texts))
     ]
     if rows and odd_rows:

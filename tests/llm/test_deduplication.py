@@ -56,7 +56,9 @@ def test_small_shards_and_crowded_anchors_change_no_result(spark, monkeypatch, m
     for name, size in sizes.items():
         monkeypatch.setattr(suffix_dedup, name, size)
     texts = random_texts(["a", "é"], 60)
-    cut = by_id(suffix_dedup.remove_repeated_bytes(frame_of(spark, texts), min_length), "n_bytes", "n_removed", "spans", "kept")
+    cut = by_id(
+        suffix_dedup.remove_repeated_bytes(frame_of(spark, texts), min_length), "n_bytes", "n_removed", "spans", "kept"
+    )
     found = {doc_id: (*counts, len(spans), brute_force.digest(kept)) for doc_id, (*counts, spans, kept) in cut.items()}
     assert found == brute_force.repeated_bytes(texts, min_length)
 

@@ -67,7 +67,9 @@ def test_robust_estimates_ignore_a_fifth_of_outliers_in_each_cohort(spark):
         points = random.multivariate_normal([centre] * 2, [[1, correlation], [correlation, 1]], 2000)
         points[:400] += (12, -3)
         rows += [(cohort, *point) for point in points.tolist()]
-    estimates = fit_cohorts(spark.createDataFrame(rows, "cohort long, x0 double, x1 double").coalesce(2), [0.01] * 2, 0.75)
+    estimates = fit_cohorts(
+        spark.createDataFrame(rows, "cohort long, x0 double, x1 double").coalesce(2), [0.01] * 2, 0.75
+    )
     found = [(row.m0, row.m1, row.l1_0 / np.hypot(row.l1_0, row.l1_1)) for row in sorted(estimates.collect())]
     assert found == [pytest.approx((0, 0, 0.9), abs=0.08), pytest.approx((5, 5, -0.6), abs=0.08)]
 
@@ -79,5 +81,7 @@ def test_a_text_is_judged_by_its_own_source_unless_that_is_too_small(spark):
     rows = [(seed, prose(seed, 120), "en", "books") for seed in range(400)]
     rows += [(seed, table(seed), "en", None) for seed in range(400, 460)]
     strays = [(-1, table(1), "en", "books"), (-2, prose(2, 120), "en", None), (-3, table(3), "en", "rare")]
-    docs = spark.createDataFrame([*rows, *strays, (-4, prose(4, 120), "xx", "rare")], ["doc_id", "text", "lang", "source"])
+    docs = spark.createDataFrame(
+        [*rows, *strays, (-4, prose(4, 120), "xx", "rare")], ["doc_id", "text", "lang", "source"]
+    )
     assert by_id(judge_quality(docs.coalesce(2)).where("NOT kept")).keys() == {-1, -2, -3}

@@ -29,7 +29,9 @@ def output(spark, corpus):
         return sorted((row.asDict() for row in result.collect()), key=lambda row: row["doc_id"])
 
     with ThreadPoolExecutor(6) as pool:
-        futures = {step: pool.submit(run, step) for step in (corpus_pipeline.run, *dict(corpus_pipeline.STAGES).values())}
+        futures = {
+            step: pool.submit(run, step) for step in (corpus_pipeline.run, *dict(corpus_pipeline.STAGES).values())
+        }
         yield lambda step: futures[step].result()
 
 
@@ -44,7 +46,9 @@ def texts_of(rows: list[dict]) -> dict:
 
 def after_line_dedup(rows: list[dict]) -> list[dict]:
     results = brute_force.without_repeated_lines(texts_of(rows))
-    cut = {doc_id: {"text": text, "n_chars": len(text)} for doc_id, (text, _, n_removed) in results.items() if n_removed}
+    cut = {
+        doc_id: {"text": text, "n_chars": len(text)} for doc_id, (text, _, n_removed) in results.items() if n_removed
+    }
     emptied = {doc_id for doc_id in cut if not brute_force.words(cut[doc_id]["text"])}
     return [row | cut.get(row["doc_id"], {}) for row in rows if row["doc_id"] not in emptied]
 

@@ -11,7 +11,11 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents_in, stored_rows
 from wattloom.llm import queries
 
-REPORTS = [query for name, query in getmembers(queries, isfunction) if query.__module__ == queries.__name__ and name[0] != "_"]
+REPORTS = [
+    query
+    for name, query in getmembers(queries, isfunction)
+    if query.__module__ == queries.__name__ and not name.startswith("_")
+]
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +101,9 @@ def test_repeated_lines(report, texts):
 
 
 def test_secret_spans(report, texts):
-    found = report(queries.secret_spans, "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string")
+    found = report(
+        queries.secret_spans, "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
+    )
     expected = {doc_id: brute_force.certain_secrets(text) for doc_id, text in texts.items()}
     assert {doc_id: row[:-1] for doc_id, row in found.items()} == expected
     for *_, base_sha256, spans in found.values():

@@ -26,10 +26,18 @@ def test_a_stored_index_finds_phrases_and_near_phrases_block_by_block(spark, tmp
     random = Random(0)
     docs = {doc_id: random.choices("aaabbcd", k=random.randint(0, 25)) for doc_id in range(60)}
     items = {str(number): random.choices("abcd", k=2 + number) for number in range(7)}
-    PositionalIndex.build(frame_of(spark, {doc_id: " ".join(own) for doc_id, own in docs.items()}), str(tmp_path / "index"))
-    benchmark = spark.createDataFrame([(name, "-".join(own)) for name, own in items.items()], "item_id string, text string")
-    matches = PositionalIndex(spark, str(tmp_path / "index")).search(benchmark.coalesce(1), window=4, slop=2, block_bytes=30)
-    found = [(row.doc_id, row.item_id, place, row.exact) for row in matches.collect() for place in range(row.start, row.end)]
+    PositionalIndex.build(
+        frame_of(spark, {doc_id: " ".join(own) for doc_id, own in docs.items()}), str(tmp_path / "index")
+    )
+    benchmark = spark.createDataFrame(
+        [(name, "-".join(own)) for name, own in items.items()], "item_id string, text string"
+    )
+    matches = PositionalIndex(spark, str(tmp_path / "index")).search(
+        benchmark.coalesce(1), window=4, slop=2, block_bytes=30
+    )
+    found = [
+        (row.doc_id, row.item_id, place, row.exact) for row in matches.collect() for place in range(row.start, row.end)
+    ]
     expected = {
         (doc_id, name, *place)
         for doc_id, words in docs.items()
@@ -72,7 +80,9 @@ def test_every_stretch_of_the_mix_follows_the_weights_whatever_the_partitioning(
         sizes = session.range(0, 3000, 1, n_partitions).selectExpr(
             "id AS doc_id", "array('web', 'books', NULL, 'web', 'spam')[int(id % 5)] AS source", "id % 7 AS size"
         )
-        weights = session.sql("SELECT * FROM VALUES ('web', 1), ('books', 2), (NULL, 1), ('absent', 9) AS t(source, weight)")
+        weights = session.sql(
+            "SELECT * FROM VALUES ('web', 1), ('books', 2), (NULL, 1), ('absent', 9) AS t(source, weight)"
+        )
         return sorted(mixing.fair_mix(sizes, mixing.source_targets(sizes, weights, 6000), 6000).collect())
 
     mix = mix_of(7)

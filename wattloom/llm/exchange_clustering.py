@@ -81,8 +81,9 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
 
 def _units_in(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for unit, neighbours, counts in zip(*batch.columns):
-            yield unit.as_py(), np.frombuffer(neighbours.as_buffer(), np.int32), np.frombuffer(counts.as_buffer(), np.int64)
+        for unit, *packed in zip(*batch.columns):
+            neighbours, counts = (values.as_buffer() for values in packed)
+            yield unit.as_py(), np.frombuffer(neighbours, np.int32), np.frombuffer(counts, np.int64)
 
 
 def _class_pairs(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
@@ -115,7 +116,9 @@ def _moved(contexts: DataFrame, classes: np.ndarray, class_pairs: np.ndarray) ->
             new = moves[unit] = 1 + int(np.argmax(_gains(pairs, sizes, after, before, loops)[1:]))
             _add_unit(pairs, sizes, new, after, before, loops)
             sides[[unit, unit + n_units]] = new, new + n_classes
-        yield pa.record_batch({"unit": pa.array(moves.keys(), pa.int64()), "class": pa.array(moves.values(), pa.int64())})
+        yield pa.record_batch(
+            {"unit": pa.array(moves.keys(), pa.int64()), "class": pa.array(moves.values(), pa.int64())}
+        )
 
     moved = classes.copy()
     for unit, new_class in contexts.mapInArrow(exchange, "unit long, class long").collect():

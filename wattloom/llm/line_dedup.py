@@ -162,13 +162,17 @@ def _pair_with_earliest(batches: Batches) -> Iterator[pa.RecordBatch]:
     partners = np.where(is_whole, first, np.minimum(first_whole, first_with_gap))
     later = np.flatnonzero(partners < met["turn"])
     sides = (("", later), ("earlier_", partners[later]))
-    yield pa.record_batch({side + name: met[name].to_numpy()[rows] for side, rows in sides for name in ("doc_id", "line_no")})
+    yield pa.record_batch(
+        {side + name: met[name].to_numpy()[rows] for side, rows in sides for name in ("doc_id", "line_no")}
+    )
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
     n_partitions = partitions_for(lines.sparkSession, text_bytes(lines) / BYTES_PER_WORD)
     by_variant = scatter(lines, _variants, n_partitions, lambda keys, found: keys + found["gap"].astype(np.uint64))
-    return by_variant.mapInArrow(_pair_with_earliest, "doc_id long, line_no int, earlier_doc_id long, earlier_line_no int")
+    return by_variant.mapInArrow(
+        _pair_with_earliest, "doc_id long, line_no int, earlier_doc_id long, earlier_line_no int"
+    )
 
 
 def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:

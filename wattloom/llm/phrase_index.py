@@ -143,7 +143,9 @@ def _segments(batches: Batches) -> Iterator[pa.RecordBatch]:
         order = np.argsort(hashes)
         firsts, frequencies = runs(changes(hashes[order]))
         positions = np.sort(owners_of(frequencies) << 32 | order).astype(np.uint32)
-        postings = {"terms": hashes[order[firsts]], "frequencies": frequencies.astype(np.uint32), "positions": positions}
+        postings = {
+            "terms": hashes[order[firsts]], "frequencies": frequencies.astype(np.uint32), "positions": positions
+        }
         documents = {"doc_ids": [chunk.doc_ids], "doc_words": [words.counts()]}
         yield pa.record_batch(documents | {name: [values.tobytes()] for name, values in postings.items()})
 

@@ -165,7 +165,12 @@ def _examples(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(
-    model: FactorisationMachine, examples: pa.Table, steps: int, rate: float, penalty: float, random: np.random.Generator
+    model: FactorisationMachine,
+    examples: pa.Table,
+    steps: int,
+    rate: float,
+    penalty: float,
+    random: np.random.Generator,
 ) -> None:
     (features, lengths), (values, _) = from_lists(examples["features"]), from_lists(examples["values"])
     features, values, offsets = features.to_numpy(), values.to_numpy(), offsets_of(lengths)

@@ -79,7 +79,8 @@ def _start(points: DataFrame, ridges: Sequence[float]) -> DataFrame:
 def _concentrate(rows: DataFrame, ridges: Sequence[float], support: float) -> DataFrame:
     """Estimate anew from the points nearest to the present estimate, gathered in thin shells around it."""
     size = len(ridges)
-    moments = {"n": "1"} | {f"s{i}": f"x{i}" for i in range(size)} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in _triangle(size)}
+    moments = {"n": "1"} | {f"s{i}": f"x{i}" for i in range(size)}
+    moments |= {f"s{i}_{j}": f"x{i} * x{j}" for i, j in _triangle(size)}
     shell = F.floor(F.log1p("squared_distance") * SHELLS_PER_UNIT).alias("shell")
     shells = with_squared_distance(rows, size).groupBy("cohort", F.col("log_determinant").alias("previous"), shell)
     shells = shells.agg(*[F.expr(f"sum({term}) AS {name}") for name, term in moments.items()])

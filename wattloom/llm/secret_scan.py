@@ -39,7 +39,9 @@ MIN_DISTINCT_CHARACTERS = 6
 MIN_ALTERNATIONS = 3
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 3) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 3
+) -> DataFrame:
     """List every candidate of the ``RULES``, with how widely its value is held in the whole corpus.
 
     Returns ``doc_id``, ``kind``, ``start`` and ``end`` (code points from 0, end exclusive), ``secret_hash``,
@@ -64,7 +66,9 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     )
     judged = spread_join(candidates, spread, ["secret_hash"], "doc_id", "inner").withColumn("verdict", verdict)
     reported = F.expr("certain OR (verdict = 'live' AND NOT overlaps_certain)").alias("reported")
-    return judged.select("doc_id", "kind", "start", "end", "secret_hash", "n_repositories", "n_owners", "verdict", reported)
+    return judged.select(
+        "doc_id", "kind", "start", "end", "secret_hash", "n_repositories", "n_owners", "verdict", reported
+    )
 
 
 def _matches(kind: str, rule: Rule) -> Column:
@@ -87,7 +91,9 @@ def _matches(kind: str, rule: Rule) -> Column:
 def _candidates(texts: DataFrame) -> DataFrame:
     found = {f"{kind}_matches": F.regexp_extract_all("text", F.lit(rule.pattern), 0) for kind, rule in RULES.items()}
     matches = F.concat(*[_matches(kind, rule) for kind, rule in RULES.items()])
-    rows = texts.withColumns(found).select("doc_id", "owner", "repository", F.posexplode(matches).alias("turn", "match"))
+    rows = texts.withColumns(found).select(
+        "doc_id", "owner", "repository", F.posexplode(matches).alias("turn", "match")
+    )
 
     value = F.col("match.value")
     varied = F.size(F.array_distinct(F.split(value, ""))) >= MIN_DISTINCT_CHARACTERS

@@ -26,10 +26,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut repeated lines and renew ``n_chars``. Drop a document that loses all its words; leave uncut ones as they are."""
+    """Cut repeated lines and renew ``n_chars``. A document that loses all its words goes; uncut ones are unchanged."""
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     marked = attach(rows, find_repeated_lines(docs)).withColumn("lines", F.split("row.text", "\n"))
-    cut = marked.select("row", F.when(F.size("removed_lines") > 0, without_lines("lines", "removed_lines")).alias("rest"))
+    rest = F.when(F.size("removed_lines") > 0, without_lines("lines", "removed_lines"))
+    cut = marked.select("row", rest.alias("rest"))
     renewed = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         renewed = renewed.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
@@ -54,7 +55,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     ``mix_position`` is the order to train in, and ``mix_pass`` counts a document's repeats from 0.
     They replace input columns of the same names.
     """
-    places = plan_mix(docs)[2].select("doc_id", F.col("position").alias("mix_position"), F.col("pass_no").alias("mix_pass"))
+    _, _, mix = plan_mix(docs)
+    places = mix.selectExpr("doc_id", "position AS mix_position", "pass_no AS mix_pass")
     rows = one_row_per_id(docs).drop("mix_position", "mix_pass").select("doc_id", F.struct("*").alias("row"))
     return attach(rows, places, "inner").select("row.*", "mix_position", "mix_pass")
 

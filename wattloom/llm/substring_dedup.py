@@ -109,4 +109,6 @@ def _cut_words(batches: Batches) -> Iterator[pa.RecordBatch]:
                 kept[index] = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
                 n_removed[index] = sum(span["end"] - span["start"] for span in spans)
         columns = {"doc_id": chunk.doc_ids, "text": pa.array(kept, pa.binary()).view(pa.string())}
-        yield pa.record_batch(columns | {"n_words": words.counts(), "n_removed": n_removed, "spans": chunk.rows["spans"]})
+        yield pa.record_batch(
+            columns | {"n_words": words.counts(), "n_removed": n_removed, "spans": chunk.rows["spans"]}
+        )

@@ -19,7 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import changes, from_lists, merge_spans, offsets_of, over_runs, owners_of, ranges, runs, to_lists
+from wattloom.llm.arrays import (
+    changes,
+    from_lists,
+    merge_spans,
+    offsets_of,
+    over_runs,
+    owners_of,
+    ranges,
+    runs,
+    to_lists,
+)
 from wattloom.llm.burrows_wheeler import common_prefixes, suffix_array, symbols_of
 from wattloom.llm.corpus import attach, settle, text_bytes, texts_of
 from wattloom.llm.records import (
@@ -208,7 +218,9 @@ def _match_in_shards(texts: DataFrame, pieces: DataFrame, window: int) -> DataFr
 
     n_bytes = pieces.select(F.inline("pieces")).agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     n_tasks = max(shuffle_partitions(texts.sparkSession), n_bytes // (SHARD_BYTES * SHARDS_PER_TASK))
-    contents = attach(texts, pieces, "inner").mapInArrow(_contents, "shard long, doc_id long, start int, content binary")
+    contents = attach(texts, pieces, "inner").mapInArrow(
+        _contents, "shard long, doc_id long, start int, content binary"
+    )
     return contents.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(search, f"doc_id long, spans {SPANS}")
 
 
