@@ -93,8 +93,9 @@ def release(tmp_path):
     """Write more files into a release with one sound definition, and return its three locations."""
 
     def with_files(texts: dict[str, str]) -> list[str]:
+        body = """{"id": "load", "namespace": "metering", "inputs": ["read('_a/b.sql') kv('URL')"]}"""
         sound = {
-            "my jobs/load.json": """{"id": "load", "namespace": "metering", "inputs": ["read('_a/b.sql') kv('URL')"]}""",
+            "my jobs/load.json": body,
             "sql/_a/b.sql": "",
             "keys.json": '{"kv_keys": ["URL", "URL"]}',
         }

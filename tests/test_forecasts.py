@@ -32,8 +32,12 @@ def test_the_pooled_model_stands_in_only_where_a_meter_has_none(spark, awkward_d
         first_day = [*values, *[values.mean()] * 24][:24]
         return np.array([*first_day * 4, *values][-max(75, len(values)) :])
 
-    wanted = brute_force.forecasts({meter: (end, lengthened(own_values)) for meter, (end, own_values) in series.items()}, pooled | own)
-    wanted = [row if row["meter_id"] in own else row | {"model_order": f"pooled {row['model_order']}"} for row in wanted]
+    wanted = brute_force.forecasts(
+        {meter: (end, lengthened(own_values)) for meter, (end, own_values) in series.items()}, pooled | own
+    )
+    wanted = [
+        row if row["meter_id"] in own else row | {"model_order": f"pooled {row['model_order']}"} for row in wanted
+    ]
     assert len(wanted) == 72 * len(series) > len(brute_force.forecasts(series, pooled))
     found = rows_of(forecasts.forecast_with_pooled_fallback(spark, tmp_path))
     assert all((row.pop("model_source") == "pooled") == (row["meter_id"] not in own) for row in found)

@@ -45,7 +45,9 @@ def test_one_day_of_rebuilt_gold_is_read_by_itself(spark, tmp_path, awkward_dir)
 def test_a_rebuild_keeps_the_hours_outside_silver_and_outside_its_days(stocked, awkward_dir):
     def after_rebuilding(condition: str) -> list[dict]:
         fresh = f"SELECT * EXCLUDE n_readings FROM ({gold_sql.GOLD_FULL_REBUILD}) WHERE {condition}"
-        return sql_rows(awkward_dir, f"({fresh}) UNION ALL FROM hourly_energy ANTI JOIN ({fresh}) USING (meter_id, hour_ts)")
+        return sql_rows(
+            awkward_dir, f"({fresh}) UNION ALL FROM hourly_energy ANTI JOIN ({fresh}) USING (meter_id, hour_ts)"
+        )
 
     day = at(0).date()
     assert {row["hour_ts"].date() for row in rows_of(gold.rebuild(stocked, day, day))} == {day}

@@ -78,7 +78,12 @@ def test_a_payload_is_parsed_once(plan_of):
 
 @pytest.mark.parametrize(
     "name, most_shuffles",
-    [("request_hourly_rollup", 6), ("error_by_lead_hour", 7), ("validate_flow_files", 9), ("score_previous_forecast", 4)],
+    [
+        ("request_hourly_rollup", 6),
+        ("error_by_lead_hour", 7),
+        ("validate_flow_files", 9),
+        ("score_previous_forecast", 4),
+    ],
 )
 def test_all_steps_of_a_job_together_shuffle_little(unaided_spark, awkward_dir, name, most_shuffles):
     with recorded_writes() as written:

@@ -24,7 +24,9 @@ def test_scores_of_the_last_complete_forecast(spark):
     gold = gold_of(spark, (1, -72, 1.0), (1, -71, 1.5), (1, -71, 0.5), (1, -70, 4.0), (1, -69, 0.0), (1, -68, 3.0))
     [score] = rows_of(scoring.score_last_complete(frame(spark, FORECASTS, issue + others), gold, NOW))
     # The errors are 1, 2 and 1; the zero hour has no percentage; two of three intervals hold their actual.
-    assert [score[name] for name in ("mae", "mse", "rmse", "mape", "coverage_80")] == approx([4 / 3, 2, 2**0.5, 50, 200 / 3])
+    assert [score[name] for name in ("mae", "mse", "rmse", "mape", "coverage_80")] == approx(
+        [4 / 3, 2, 2**0.5, 50, 200 / 3]
+    )
     assert (score["forecast_date"], score["n_points"], score["model_order"]) == (at(-72), 3, "lead 1")
 
 
@@ -69,7 +71,9 @@ def test_weekly_accuracy_weighs_each_forecasts_last_evaluation(spark):
 def test_a_score_belongs_to_the_greatest_version_started_by_then(spark):
     starts = {1: (1, -100), 2: (3, -50), 3: (2, -40), 4: (4, -30), 5: (4, -10), 6: (None, -5)}
     runs = [(run_id, 1, "train", at(hour), version) for run_id, (version, hour) in starts.items()]
-    scores = [score(1, -101, 72, 9.0, 1), score(1, -100, 72, 1.0, 1), score(1, -50, 72, 2.0, 3), score(1, -20, 72, 6.0, 1)]
+    scores = [
+        score(1, -101, 72, 9.0, 1), score(1, -100, 72, 1.0, 1), score(1, -50, 72, 2.0, 3), score(1, -20, 72, 6.0, 1)
+    ]
     withdrawn = [score(1, -6, 72, 4.0, 1), score(1, -6, 78, NAN, 1)]
     checks = [(1, at(hour), None, None, detected) for hour, detected in ((-10, True), (-4, None))]
     tables = (MODEL_RUNS, runs), (SCORES, scores + withdrawn), (DRIFT_CHECKS, checks)
@@ -87,7 +91,9 @@ def test_requests_are_answered_from_the_issues_known_at_their_time(spark):
     forecasts = frame(spark, FORECASTS, [(1, at(-12), at(0), 1.5), (1, at(-12), at(1), 2.0), (1, at(-6), at(1), 4.0)])
     asked = [(-13, 1, "date=2025-02-16"), (-12, 1, "date=2025-02-16"), (-5, 1, "date=2025-02-16")]
     asked += [(-5, 1, "date=2025-02-17"), (-5, 1, ""), (-5, None, "date=2025-02-16")]
-    log = [(number, at(hour), meter, "GET", requests.FORECAST_PATH, query) for number, (hour, meter, query) in enumerate(asked)]
+    log = [
+        (number, at(hour), meter, "GET", requests.FORECAST_PATH, query) for number, (hour, meter, query) in enumerate(asked)
+    ]
     answers = requests.audit_answers(frame(spark, REQUESTS, log), forecasts)
     assert tuples_of(answers, "request_id", "answer_code", "n_hours", "total_kwh") == [
         (0, 404, 0, None),

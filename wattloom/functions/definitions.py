@@ -34,7 +34,9 @@ _OUTLINE = pa.struct(
         ("subflows", pa.list_(pa.string())),
     ]
 )
-_READING = pa.struct({"parse_status": pa.string(), "error_line": pa.int32(), "problem": pa.string(), "outline": _OUTLINE})
+_READING = pa.struct(
+    {"parse_status": pa.string(), "error_line": pa.int32(), "problem": pa.string(), "outline": _OUTLINE}
+)
 _BLANKS = " \t\r\n"
 
 

@@ -178,7 +178,9 @@ def with_trained_model(series: DataFrame, exact: bool = False) -> DataFrame:
 
     The refit gives ``fitted``, ``aic`` and ``bic``; they are null if no candidate succeeded.
     """
-    chosen = with_costly_column(with_candidates(series, exact), "winner", F.get(by_merit("candidates", "common_aic"), 0))
+    chosen = with_costly_column(
+        with_candidates(series, exact), "winner", F.get(by_merit("candidates", "common_aic"), 0)
+    )
     winner, fit = F.col("winner"), F.col("refit")
     order = F.struct(*[F.coalesce(winner[name], F.lit(0)).alias(name) for name in Order._fields])
     # Without a winner the warm-up takes the whole series, which leaves nothing to fit.

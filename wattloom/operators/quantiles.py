@@ -68,4 +68,6 @@ def _exact_quantiles(bracketed: DataFrame, levels: dict[str, float]) -> DataFram
         )
         return below + (above - below) * F.max(position - F.floor(position))
 
-    return ranked.groupBy("group").agg(*[quantile(number, levels[name]).alias(name) for number, name in enumerate(levels)])
+    return ranked.groupBy("group").agg(
+        *[quantile(number, levels[name]).alias(name) for number, name in enumerate(levels)]
+    )

@@ -137,7 +137,10 @@ def error_by_lead(forecasts: DataFrame, gold: DataFrame, horizon: int = HORIZON_
     """Fleet-wide errors, with their exact median, and coverage per model order and lead time."""
     error, covered = F.col("error"), F.col("covered")
     errors = _with_actuals(forecasts, gold, horizon).select(
-        "model_order", _lead_hours().alias("lead_hours"), _absolute_error().alias("error"), _is_covered().alias("covered")
+        "model_order",
+        _lead_hours().alias("lead_hours"),
+        _absolute_error().alias("error"),
+        _is_covered().alias("covered"),
     )
     totals = [
         F.count(error).alias("n_points"),

@@ -38,4 +38,6 @@ def run_log_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast error and drift under each registered version of a meter's model, beside the one before."""
-    return scoring.version_history(*(read_snapshot(spark, data_dir, spec) for spec in (MODEL_RUNS, SCORES, DRIFT_CHECKS)))
+    return scoring.version_history(
+        *(read_snapshot(spark, data_dir, spec) for spec in (MODEL_RUNS, SCORES, DRIFT_CHECKS))
+    )

@@ -8,12 +8,12 @@ from threading import Lock
 from pyspark.sql import SparkSession
 
 # The default, INT96, has no Parquet statistics, so time filters could not skip row groups.
-MICROSECOND_TIMESTAMPS = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
+TIMESTAMP_TYPE, MICROSECONDS = MICROSECOND_TIMESTAMPS = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
 
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    **dict([MICROSECOND_TIMESTAMPS]),
+    TIMESTAMP_TYPE: MICROSECONDS,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled series are small but costly per byte: keep all cores busy on modest inputs too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

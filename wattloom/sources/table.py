@@ -157,7 +157,9 @@ class Table:
 
     def n_bytes(self, folder: str, period: int) -> float:
         """The size of a period's folder. An adopted one counts as larger than any other."""
-        return Location(self.spark, self._period_path(folder, period)).n_bytes() if folder.startswith(_OWN) else math.inf
+        if not folder.startswith(_OWN):
+            return math.inf
+        return Location(self.spark, self._period_path(folder, period)).n_bytes()
 
     def _files(self, folders: Folders) -> DataFrame:
         own, adopted = [], defaultdict(list)
