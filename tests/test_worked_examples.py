@@ -92,7 +92,8 @@ def test_requests_are_answered_from_the_issues_known_at_their_time(spark):
     asked = [(-13, 1, "date=2025-02-16"), (-12, 1, "date=2025-02-16"), (-5, 1, "date=2025-02-16")]
     asked += [(-5, 1, "date=2025-02-17"), (-5, 1, ""), (-5, None, "date=2025-02-16")]
     log = [
-        (number, at(hour), meter, "GET", requests.FORECAST_PATH, query) for number, (hour, meter, query) in enumerate(asked)
+        (number, at(hour), meter, "GET", requests.FORECAST_PATH, query)
+        for number, (hour, meter, query) in enumerate(asked)
     ]
     answers = requests.audit_answers(frame(spark, REQUESTS, log), forecasts)
     assert tuples_of(answers, "request_id", "answer_code", "n_hours", "total_kwh") == [
