@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, edited, frame_of, prose
-from wattloom.llm import records, suffix_dedup
+from wattloom.llm import jaccard_join, records, suffix_dedup
 from wattloom.llm.components import connected_components
 from wattloom.llm.jaccard_join import jaccard_components
 from wattloom.llm.line_dedup import remove_repeated_lines
@@ -77,6 +77,34 @@ def test_a_large_group_of_near_copies_is_multiplied_in_tiles_without_losing_a_li
     assert by_id(found, "n_shingles", "component_id", "n_links") == brute_force.near_duplicates(texts, 2, 75)
 
 
+@pytest.mark.parametrize("pivot_part", [2, 10**9], ids=["some pivots", "no pivots"])
+def test_groups_are_the_same_without_counting_links(spark, monkeypatch, pivot_part):
+    monkeypatch.setattr(jaccard_join, "PIVOT_PART", pivot_part)
+    base = prose(1, 40, 40)
+    texts = random_texts(list("abc"), 9) | {100 + seed: edited(base, seed, 1 + seed % 6) for seed in range(70)}
+    for doc_id in range(170, 190):
+        texts[doc_id] = edited(texts[doc_id - 1], doc_id, 2)
+    texts |= {200: None, 201: "", 202: texts[185]}
+    found = jaccard_components(frame_of(spark, texts), shingle_words=2, threshold=0.75, tile_rows=8, count_links=False)
+    assert found.columns == ["doc_id", "n_shingles", "component_id"]
+    wanted = brute_force.near_duplicates(texts, 2, 75)
+    assert by_id(found, "n_shingles", "component_id") == {doc_id: row[:2] for doc_id, row in wanted.items()}
+
+
+def test_a_close_knit_group_is_connected_through_few_of_its_pairs(spark, monkeypatch):
+    products, multiply = [], jaccard_join._multiply_blocks
+
+    def recorded(*arguments):
+        products.append(multiply(*arguments))
+        return products[-1]
+
+    monkeypatch.setattr(jaccard_join, "_multiply_blocks", recorded)
+    texts = {doc_id: f"{prose(1, 60)} page{doc_id}" for doc_id in range(2000)}
+    found = jaccard_components(frame_of(spark, texts), tile_rows=64, count_links=False)
+    assert by_id(found, "component_id") == dict.fromkeys(texts, (0,))
+    assert sum(links.agg(F.sum("n_links")).first()[0] or 0 for links in products) < len(texts) ** 2 / 50
+
+
 def test_a_long_chain_becomes_one_component(spark):
     nodes = Random(3).sample(range(20), 20)
     edges = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(31, 30)]

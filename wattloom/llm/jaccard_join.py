@@ -9,6 +9,7 @@ can only link if they overlap in a share ``threshold`` of each, and that bound p
    columns with the same first row, their *leader*, make one block, so a row is in few blocks.
 4. Blocks are cut into tiles of bounded size, and tiles are multiplied in pairs. A product is
    reduced on the spot to link counts and a spanning forest: pairs never become Spark rows.
+5. If only the groups are wanted, rows of a crowded block that are already connected aren't multiplied.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import changes, from_lists, offsets_of, owners_of, portions, ranges, to_lists
@@ -35,12 +36,19 @@ PROBE_EXTRA = 6
 # A tile has about so many entries, and so many rows, at most.
 TILE_ENTRIES = 1 << 18
 TILE_ROWS = 512
+# A block of more tiles than this is crowded. Its pivots fill one part in so many of a tile.
+CROWDED_TILES = 2
+PIVOT_PART = 8
 # A column that adds to more than one in so many cells of a product is cheaper to multiply densely.
 DENSE_COLUMN = 64
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_rows: int = TILE_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -49,6 +57,10 @@ def jaccard_components(
     shingles are told apart by 64-bit hashes. A text with fewer words than a shingle is one shingle.
     Null, empty and blank texts have none and link with nothing. A similarity exactly at the
     threshold links. See :mod:`wattloom.llm` for odd rows.
+
+    Counting the links of a group of different near copies costs the square of its size. Without
+    ``count_links``, ``n_links`` is left out and the components are the same, but a close-knit group
+    costs in proportion to its size.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word at least, and the threshold must be above 0 and at most 1")
@@ -61,16 +73,21 @@ def jaccard_components(
     hopeful = attach(texts, _hopeful_rows(texts, sets, shingle_words, share), "inner")
     matrix = settle(_incidence(hopeful, shingle_words), "incidence")
     blocks = settle(_blocks(matrix, share), "blocks")
-    links = settle(_multiply_blocks(matrix, blocks, share, tile_rows), "links")
-    roots = connected_components(links.where("root < doc_id").selectExpr("doc_id AS high", "root AS low"))
-
-    degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    verdicts = sets.join(degrees, "doc_id", "left").join(roots.withColumnRenamed("high", "doc_id"), "doc_id", "left")
-    verdicts = verdicts.selectExpr(
-        "fingerprint", "coalesce(low, doc_id) AS root", "copies - 1 + coalesce(n_links, 0) AS n_links"
-    )
-    return spread_join(members, verdicts.where("n_links > 0"), ["fingerprint"], "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
+    places = blocks.withColumn("leader", F.explode("leaders"))
+    if count_links:
+        earlier = F.expr("filter(leaders, other -> other < leader)")
+        links = _multiply_blocks(matrix, places, share, tile_rows, passive=F.lit(False), earlier_blocks=earlier)
+        degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        sets = sets.join(degrees, "doc_id", "left").withColumn("n_links", F.expr("copies - 1 + coalesce(n_links, 0)"))
+    else:
+        links = _spanning_links(matrix, places, share, tile_rows)
+
+    counts = ["n_links"] if count_links else []
+    verdicts = sets.join(_roots(links), "doc_id", "left")
+    verdicts = verdicts.where("n_links > 0" if count_links else "copies > 1 OR root IS NOT NULL")
+    verdicts = verdicts.selectExpr("fingerprint", "coalesce(root, doc_id) AS root", *counts)
+    return spread_join(members, verdicts, ["fingerprint"], "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", *[f"coalesce({n}, 0) AS {n}" for n in counts]
     )
 
 
@@ -147,8 +164,54 @@ def _blocks(matrix: DataFrame, share: Fraction) -> DataFrame:
     return rarest.groupBy("doc_id", "size").agg(F.collect_set("leader").alias("leaders"))
 
 
-def _multiply_blocks(matrix: DataFrame, blocks: DataFrame, share: Fraction, tile_rows: int) -> DataFrame:
-    """For each pair of tiles, every linked row's ``n_links`` there, and the least ``root`` it reaches there."""
+def _roots(links: DataFrame) -> DataFrame:
+    """The least ``root`` that each row's links lead to, for the rows that aren't the least themselves."""
+    edges = links.where("root < doc_id").selectExpr("doc_id AS high", "root AS low")
+    return connected_components(edges).selectExpr("high AS doc_id", "low AS root")
+
+
+def _n_tiles(chosen: Column, tile_rows: int) -> Column:
+    """An aggregate: how many tiles the chosen rows of a block fill."""
+    n_rows, n_entries = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+    return F.least(F.ceil(F.greatest(n_entries / TILE_ENTRIES, n_rows / tile_rows)), n_rows)
+
+
+def _spanning_links(matrix: DataFrame, places: DataFrame, share: Fraction, tile_rows: int) -> DataFrame:
+    """Links enough to connect whatever all links connect.
+
+    A crowded block is first multiplied with a few of its rows, the pivots. The largest group that
+    this connects has nothing more to learn about itself. All other rows then meet the whole block,
+    so the choice of pivots decides the cost, never the result.
+    """
+
+    def multiplied(rows: DataFrame, passive: Column) -> DataFrame:
+        anywhere = F.array().cast("array<long>")
+        return _multiply_blocks(matrix, rows, share, tile_rows, passive, anywhere).select("doc_id", "root")
+
+    crowds = places.groupBy("leader").agg(_n_tiles(F.lit(True), tile_rows).alias("crowd"))
+    crowds = settle(crowds.where(F.col("crowd") > CROWDED_TILES), "crowded-blocks")
+    if crowds.isEmpty():
+        return multiplied(places, F.lit(False))
+
+    places = settle(spread_join(places.drop("leaders"), crowds, ["leader"], "doc_id", "left"), "places")
+    draw = F.pmod(F.xxhash64("doc_id", "leader"), F.col("crowd") * PIVOT_PART)
+    roots = _roots(multiplied(places, F.coalesce(draw > 0, F.lit(False))))
+
+    crowded = places.where("crowd IS NOT NULL").join(roots, "doc_id", "left")
+    crowded = settle(crowded.withColumn("root", F.coalesce("root", "doc_id")), "crowded-places")
+    groups = crowded.groupBy("leader", "root").count()
+    largest = groups.groupBy("leader").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    crowded = settle(spread_join(crowded, largest, ["leader"], "doc_id", "inner"), "crowded-places")
+    return roots.unionByName(multiplied(crowded, F.col("root") == F.col("largest")))
+
+
+def _multiply_blocks(
+    matrix: DataFrame, places: DataFrame, share: Fraction, tile_rows: int, passive: Column, earlier_blocks: Column
+) -> DataFrame:
+    """For each pair of tiles, every linked row's ``n_links`` there, and the least ``root`` it reaches there.
+
+    A block's ``passive`` rows get tiles of their own, which are multiplied only with those of its active rows.
+    """
 
     def multiply(tiles: pa.Table) -> pa.Table:
         left, right = (tiles.filter(tiles["tile"].to_numpy() == tiles[side].to_numpy()) for side in ("low", "high"))
@@ -159,26 +222,29 @@ def _multiply_blocks(matrix: DataFrame, blocks: DataFrame, share: Fraction, tile
         linked &= _product(left["earlier_blocks"], right["earlier_blocks"]) == 0
         return _summarise(linked, left, right, same_tile=tiles["low"][0] == tiles["high"][0])
 
-    places = blocks.withColumn("leader", F.explode("leaders"))
-    n_tiles = F.ceil(F.greatest(F.sum("size") / TILE_ENTRIES, F.count("*") / tile_rows))
+    places = places.select("doc_id", "size", "leader", passive.alias("passive"), earlier_blocks.alias("earlier_blocks"))
     tiling = places.groupBy("leader").agg(
-        F.count("*").alias("n_rows"), F.sum("size").alias("n_entries"), F.least(n_tiles, F.count("*")).alias("n_tiles")
+        F.count("*").alias("n_rows"),
+        F.sum("size").alias("n_entries"),
+        _n_tiles(~F.col("passive"), tile_rows).alias("n_active"),
+        _n_tiles(F.col("passive"), tile_rows).alias("n_passive"),
     )
-    tiling = settle(tiling.where("n_rows > 1"), "tiling")
-    n_entries = tiling.agg(F.sum(F.col("n_entries") * F.col("n_tiles"))).first()[0] or 0
+    tiling = settle(tiling.where("n_rows > 1 AND n_active > 0"), "tiling")
+    n_entries = tiling.agg(F.sum(F.col("n_entries") * F.col("n_active"))).first()[0] or 0
     n_tasks = max(shuffle_partitions(matrix.sparkSession), n_entries // (8 * TILE_ENTRIES))
 
-    tiled = places.join(tiling, "leader").selectExpr(
+    tiled = spread_join(places, tiling, ["leader"], "doc_id", "inner").selectExpr(
         "doc_id",
         "leader",
-        "n_tiles",
-        "filter(leaders, other -> other < leader) AS earlier_blocks",
-        "pmod(xxhash64(doc_id), n_tiles) AS tile",
+        "earlier_blocks",
+        "if(passive, n_active, 0) + pmod(xxhash64(doc_id), if(passive, n_passive, n_active)) AS tile",
+        "n_active + if(passive, 0, n_passive) AS n_partners",
     )
-    paired = attach(matrix, tiled, "inner").withColumn("other", F.explode(F.expr("sequence(0L, n_tiles - 1)")))
+    paired = attach(matrix, tiled, "inner").withColumn("other", F.explode(F.expr("sequence(0L, n_partners - 1)")))
     paired = paired.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-    products = paired.drop("other", "n_tiles").repartition(n_tasks, "leader", "low", "high")
-    return products.groupBy("leader", "low", "high").applyInArrow(multiply, "doc_id long, root long, n_links long")
+    products = paired.drop("other", "n_partners").repartition(n_tasks, "leader", "low", "high")
+    links = products.groupBy("leader", "low", "high").applyInArrow(multiply, "doc_id long, root long, n_links long")
+    return settle(links, "links")
 
 
 def _product(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:

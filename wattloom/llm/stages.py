@@ -41,7 +41,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles agree to 80%. Texts without words all stay."""
-    return _filtered(docs, jaccard_components(docs, shingle_words=5, threshold=0.8).where("component_id < doc_id"))
+    groups = jaccard_components(docs, shingle_words=5, threshold=0.8, count_links=False)
+    return _filtered(docs, groups.where("component_id < doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
