@@ -6,13 +6,14 @@ follows the number of records, which bounds the memory of the tasks that unpack
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.llm.arrays import changes, merge_spans, over_runs, runs, to_lists
+from wattloom.llm.arrays import changes, merge_spans, offsets_of, over_runs, runs, to_lists
 from wattloom.llm.words import mix
 from wattloom.session import shuffle_partitions
 
@@ -50,11 +51,14 @@ def scatter(
     With it, hot groups are split as :func:`_salted` describes, and rows must have a ``doc_id``.
     """
 
+    def pack(routes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        picks = np.arange(len(records))
+        if likeness:
+            routes, picks = _salted(routes, records["doc_id"], likeness(routes, records))
+        return _packed(records, picks, routes % np.uint64(n_partitions))
+
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for routes, records in _in_loads(emit(batches)):
-            if likeness:
-                routes, records = _salted(routes, records, likeness(routes, records))
-            yield _packed(records, routes % np.uint64(n_partitions))
+        return starmap(pack, _in_loads(emit(batches)))
 
     if likeness:
         # Salts depend on which rows meet in a load, so a retried task must see its rows in the same order.
@@ -64,10 +68,12 @@ def scatter(
 
 def unpack(batches: Batches, layout: np.dtype) -> np.ndarray:
     """The records in some batches of a scattered DataFrame."""
-    planes = [np.empty((layout.itemsize, 0), np.uint8)]
-    for batch in batches:
-        planes += [np.frombuffer(load, np.uint8).reshape(layout.itemsize, -1) for load in batch["payload"].to_pylist()]
-    return np.concatenate(planes, axis=1).T.ravel().view(layout)
+    loads = (np.frombuffer(load.as_buffer(), np.uint8) for batch in batches for load in batch["payload"])
+    matrices = [load.reshape(layout.itemsize, -1).T for load in loads]
+    records = np.empty(sum(map(len, matrices)), layout)
+    if matrices:
+        np.concatenate(matrices, out=_bytes_of(records))
+    return records
 
 
 def by_document(records: np.ndarray) -> Routed:
@@ -113,40 +119,59 @@ def span_lists(spans: np.ndarray) -> pa.RecordBatch:
 
 def _in_loads(parts: Iterable[Routed]) -> Iterator[Routed]:
     held, size = [], 0
+
+    def drain() -> Routed:
+        load = tuple(map(np.concatenate, zip(*held)))
+        held.clear()
+        return load
+
     for part in parts:
         held.append(part)
         size += len(part[0])
         if size >= RECORDS_PER_TASK:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, size = [], 0
+            yield drain()
+            size = 0
     if size:
-        yield tuple(map(np.concatenate, zip(*held)))
+        yield drain()
 
 
-def _salted(routes: np.ndarray, records: np.ndarray, likeness: np.ndarray) -> Routed:
+def _salted(routes: np.ndarray, doc_ids: np.ndarray, likeness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give each hot group of a load a route of its own; only its earliest document also takes the usual one.
 
     Every record thus still meets an earlier alike record if there is one, while a group that fills
-    the corpus sends just one document per load to its usual partition.
+    the corpus sends just one document per load to its usual partition. Returns the routes to take,
+    and the number of the record that takes each.
     """
     ordered = np.sort(likeness)
     hot = pd.Index(ordered[HOT_GROUP:][ordered[HOT_GROUP:] == ordered[:-HOT_GROUP]]).unique()
     groups = hot.get_indexer(likeness)
     members = np.flatnonzero(groups >= 0)
-    groups, doc_ids = groups[members], records["doc_id"][members]
+    groups, doc_ids = groups[members], doc_ids[members]
     earliest = np.full(len(hot), np.iinfo(np.int64).max)
     np.minimum.at(earliest, groups, doc_ids)
     envoys = members[doc_ids == earliest[groups]]
     routes = np.concatenate([routes, routes[envoys]])
     routes[members] = mix(hot.to_numpy() + earliest.astype(np.uint64))[groups]
-    return routes, np.concatenate([records, records.take(envoys)])
+    return routes, np.concatenate([np.arange(len(likeness)), envoys])
 
 
-def _packed(records: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
-    """A row per partition. Equal bytes of the records lie side by side, where they compress well."""
+def _packed(records: np.ndarray, picks: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+    """A row per partition. Equal bytes of the picked records lie side by side, where they compress well.
+
+    Records are written straight into the batch's buffer, so a task holds its load only twice.
+    """
     parts = parts.astype(np.min_scalar_type(parts.max()))
     order = np.argsort(parts, kind="stable")
-    parts, matrix = parts[order], records.take(order).view(np.uint8).reshape(len(records), -1)
+    parts, picks = parts[order], picks[order]
     starts, lengths = runs(changes(parts))
-    payloads = [matrix[start : start + length].T.tobytes() for start, length in zip(starts, lengths)]
-    return pa.record_batch({"part": parts[starts].astype(np.int32), "payload": pa.array(payloads, pa.binary())})
+    edges, content = offsets_of(lengths), np.empty((len(picks), records.itemsize), np.uint8)
+    for start, end in pairwise(edges.tolist()):
+        content[start:end].reshape(records.itemsize, -1)[:] = _bytes_of(records.take(picks[start:end])).T
+    offsets = pa.array(edges * records.itemsize, pa.int32()).buffers()[1]
+    payloads = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(content)])
+    return pa.record_batch({"part": parts[starts].astype(np.int32), "payload": payloads})
+
+
+def _bytes_of(records: np.ndarray) -> np.ndarray:
+    """A view with one row of bytes per record."""
+    return records.view(np.uint8).reshape(-1, records.itemsize)
