@@ -29,11 +29,42 @@ def test_a_key_of_a_third_of_all_records_is_spread_over_tasks(spark, monkeypatch
             keys = np.where(doc_ids % 3, doc_ids, 0)
             yield keys.astype(np.uint64), records.records_of(records.SPAN, doc_id=doc_ids, start=0, end=0)
 
-    scattered = records.scatter(spark.range(0, 300_000, 1, 2).toDF("doc_id"), emit, 16, lambda routes, _: routes)
+    rows = spark.range(0, 300_000, 1, 2).toDF("doc_id")
+    scattered = records.scatter(rows, emit, records.SPAN, 16, lambda routes, _: routes)
     loads = [load for _, load in scattered.groupBy("part").agg(F.sum(F.length("payload"))).collect()]
     assert max(loads) < 1.5 * sum(loads) / 16
 
 
+def test_relays_deliver_the_same_records_in_fewer_packets(spark, monkeypatch):
+    def emit(batches):
+        for doc_ids in (batch["id"].to_numpy() for batch in batches):
+            yield records.by_document(records.records_of(records.SPAN, doc_id=doc_ids, start=doc_ids % 7, end=-doc_ids))
+
+    def delivered() -> tuple[int, list]:
+        packets = records.scatter(spark.range(0, 20_000, 1, 20), emit, records.SPAN, 22).toArrow()
+        rows = packets.to_batches(max_chunksize=1)
+        found = [(row["part"][0].as_py(), span) for row in rows for span in records.unpack([row], records.SPAN).tolist()]
+        return len(packets), sorted(found)
+
+    n_direct, wanted = delivered()
+    monkeypatch.setattr(records, "MOST_DIRECT_PARTITIONS", 1)
+    assert (n_direct, len(wanted)) == (20 * 22, 20_000)
+    assert delivered() == (5 * 22, wanted)
+
+
+def test_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(records, "MOST_DIRECT_PARTITIONS", 1)
+    texts = random_texts(["a", "é", "a", "é", "\n"], 40)
+    docs = frame_of(spark, texts)
+
+    passages = by_id(remove_repeated_passages(docs, window=9), "n_words", "n_removed")
+    assert passages == {doc_id: row[:2] for doc_id, row in brute_force.repeated_passages(texts, 9).items()}
+    cut = by_id(suffix_dedup.remove_repeated_bytes(docs, min_length=22), "n_bytes", "n_removed")
+    assert cut == {doc_id: row[:2] for doc_id, row in brute_force.repeated_bytes(texts, 22).items()}
+    lines = by_id(remove_repeated_lines(docs, min_words_to_edit=2), "text", "n_lines", "n_removed")
+    assert lines == brute_force.without_repeated_lines(texts, min_words=2)
+
+
 @pytest.mark.parametrize("window, period", [(9, 9), (9, 1)])
 def test_the_period_of_the_cover_changes_no_result(spark, window, period):
     texts = random_texts(["a", "b"], 30)

@@ -53,7 +53,7 @@ def contexts_of(texts: DataFrame, sequences: Callable[[Batches], Iterable[np.nda
             }
         )
 
-    contexts = scatter(texts, count, n_parts).mapInArrow(add_up, "unit long, neighbours binary, counts binary")
+    contexts = scatter(texts, count, PAIR, n_parts).mapInArrow(add_up, "unit long, neighbours binary, counts binary")
     return settle(contexts, "word-contexts")
 
 

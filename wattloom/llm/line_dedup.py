@@ -112,7 +112,7 @@ def _screen(texts: DataFrame, min_words_to_edit: int) -> DataFrame:
         yield pa.record_batch(columns | {"line_no": lines["line_no"][shared], "varied": varied[shared]})
 
     n_partitions = partitions_for(texts.sparkSession, text_bytes(texts) / BYTES_PER_HALF)
-    by_half = scatter(texts, halves, n_partitions, likeness=lambda routes, _: routes)
+    by_half = scatter(texts, halves, HALF, n_partitions, likeness=lambda routes, _: routes)
     schema = "digest long, check long, doc_id long, line_no int, varied boolean"
     shared = settle(by_half.mapInArrow(compare, schema), "shared-lines")
     place = F.struct("doc_id", "line_no")
@@ -169,7 +169,9 @@ def _pair_with_earliest(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _candidates(lines: DataFrame) -> DataFrame:
     n_partitions = partitions_for(lines.sparkSession, text_bytes(lines) / BYTES_PER_WORD)
-    by_variant = scatter(lines, _variants, n_partitions, lambda keys, found: keys + found["gap"].astype(np.uint64))
+    by_variant = scatter(
+        lines, _variants, VARIANT, n_partitions, likeness=lambda keys, found: keys + found["gap"].astype(np.uint64)
+    )
     return by_variant.mapInArrow(
         _pair_with_earliest, "doc_id long, line_no int, earlier_doc_id long, earlier_line_no int"
     )

@@ -2,15 +2,18 @@
 
 As Spark rows they would cost several times their size. So each task packs the records that are
 bound for one partition into one binary value, and Spark shuffles those. The number of partitions
-follows the number of records, which bounds the memory of the tasks that unpack them.
+follows the number of records, which bounds the memory of the tasks that unpack them. With very many
+partitions a task would have next to nothing for each, so records then travel in two hops.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise, starmap
+from math import isqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.llm.arrays import changes, merge_spans, offsets_of, over_runs, runs, to_lists
@@ -18,6 +21,8 @@ from wattloom.llm.words import mix
 from wattloom.session import shuffle_partitions
 
 RECORDS_PER_TASK = 1 << 20
+# Up to this many partitions, a full load has over a hundred records for each, and is sent directly.
+MOST_DIRECT_PARTITIONS = 1 << 13
 # A group of alike records is hot if one task has more than this many of them at once.
 HOT_GROUP = 4
 SPAN = np.dtype([("doc_id", "i8"), ("start", "i4"), ("end", "i4")])
@@ -26,6 +31,8 @@ SPANS = "array<struct<start: int, end: int>>"
 Batches = Iterable[pa.RecordBatch]
 # Records with their routes: unsigned hashes that choose the partition.
 Routed = tuple[np.ndarray, np.ndarray]
+# Records, the numbers of those to send, and the partition for each of these.
+Addressed = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def partitions_for(spark: SparkSession, n_records: float) -> int:
@@ -42,6 +49,7 @@ def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
 def scatter(
     rows: DataFrame,
     emit: Callable[[Batches], Iterable[Routed]],
+    layout: np.dtype,
     n_partitions: int,
     likeness: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
@@ -51,19 +59,21 @@ def scatter(
     With it, hot groups are split as :func:`_salted` describes, and rows must have a ``doc_id``.
     """
 
-    def pack(routes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    def address(routes: np.ndarray, records: np.ndarray) -> Addressed:
         picks = np.arange(len(records))
         if likeness:
             routes, picks = _salted(routes, records["doc_id"], likeness(routes, records))
-        return _packed(records, picks, routes % np.uint64(n_partitions))
+        return records, picks, routes % np.uint64(n_partitions)
 
-    def send(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return starmap(pack, _in_loads(emit(batches)))
+    def loads(batches: Batches) -> Iterator[Addressed]:
+        return starmap(address, _in_loads(emit(batches)))
 
     if likeness:
         # Salts depend on which rows meet in a load, so a retried task must see its rows in the same order.
         rows = rows.sortWithinPartitions(*[name for name, kind in rows.dtypes if kind in ("bigint", "int")])
-    return rows.mapInArrow(send, "part int, payload binary").repartitionById(n_partitions, "part")
+    if n_partitions > MOST_DIRECT_PARTITIONS:
+        return _relayed(rows, loads, layout, n_partitions)
+    return _sent(rows, loads, n_partitions)
 
 
 def unpack(batches: Batches, layout: np.dtype) -> np.ndarray:
@@ -104,8 +114,8 @@ def repeated_spans(
         yield by_document(records_of(SPAN, doc_id=found["doc_id"], start=starts, end=ends))
 
     n_partitions = partitions_for(rows.sparkSession, n_records)
-    by_key = scatter(rows, emit, n_partitions, likeness=lambda routes, _: routes)
-    found = scatter(by_key, find, n_partitions)
+    by_key = scatter(rows, emit, layout, n_partitions, likeness=lambda routes, _: routes)
+    found = scatter(by_key, find, SPAN, n_partitions)
     return found.mapInArrow(lambda batches: [span_lists(unpack(batches, SPAN))], f"doc_id long, spans {SPANS}")
 
 
@@ -117,6 +127,35 @@ def span_lists(spans: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc_ids[firsts], "spans": to_lists(merged, counts)})
 
 
+def _sent(rows: DataFrame, loads: Callable[[Batches], Iterable[Addressed]], n_partitions: int) -> DataFrame:
+    packed = rows.mapInArrow(lambda batches: starmap(_packed, loads(batches)), "part int, payload binary")
+    return packed.repartitionById(n_partitions, "part")
+
+
+def _relayed(
+    rows: DataFrame, loads: Callable[[Batches], Iterable[Addressed]], layout: np.dtype, n_partitions: int
+) -> DataFrame:
+    """Deliver what :func:`_sent` would, while each task writes to only about √n of the n partitions.
+
+    Consecutive partitions form groups. A task sends all it has for a group to one relay there, which
+    deals it out. The task's number alone chooses the relay, so a retry chooses the same one.
+    """
+    width = isqrt(n_partitions - 1) + 1
+    labelled = np.dtype([("part", "u4"), ("record", layout)])
+
+    def label(records: np.ndarray, picks: np.ndarray, parts: np.ndarray) -> Addressed:
+        relays = parts - parts % width + TaskContext.get().partitionId() % width
+        return records_of(labelled, part=parts, record=records.take(picks)), np.arange(len(parts)), relays
+
+    def deal_out(batches: Batches) -> Iterator[Addressed]:
+        arrived = (unpack([batch], labelled) for batch in batches)
+        for parts, records in _in_loads((each["part"], each["record"]) for each in arrived):
+            yield records, np.arange(len(parts)), parts
+
+    at_relays = _sent(rows, lambda batches: starmap(label, loads(batches)), width * width)
+    return _sent(at_relays, deal_out, n_partitions)
+
+
 def _in_loads(parts: Iterable[Routed]) -> Iterator[Routed]:
     held, size = [], 0
 

@@ -156,9 +156,9 @@ def _place_pieces(texts: DataFrame, window: int) -> DataFrame:
         return (_pieces(chunk, window, anchors) for chunk in chunks(batches))
 
     n_partitions = partitions_for(spark, 1.5 * text_bytes(texts) / _anchor_shape(window)[1])
-    by_anchor = scatter(texts, cut, n_partitions, likeness=lambda _, pieces: pieces["digest"])
+    by_anchor = scatter(texts, cut, PIECE, n_partitions, likeness=lambda _, pieces: pieces["digest"])
     schema = f"doc_id long, copies {SPANS}, pieces array<struct<start: int, end: int, shard: long>>"
-    return scatter(by_anchor, _assign_shards, n_partitions).mapInArrow(_list_by_document, schema)
+    return scatter(by_anchor, _assign_shards, PLACED, n_partitions).mapInArrow(_list_by_document, schema)
 
 
 def _assign_shards(batches: Batches) -> Iterator[Routed]:
