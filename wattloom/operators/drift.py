@@ -114,14 +114,14 @@ def as_checks(tests: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
 
 
 def episodes(checks: DataFrame) -> DataFrame:
-    """Runs of consecutive detections. The last check without drift before a run identifies it."""
-    checks = checks.select("meter_id", "forecast_date", "ks_statistic", "drift_detected")
+    """Runs of consecutive detections. The next check without drift identifies a run, which is open if there is none."""
+    age = (-F.unix_micros("forecast_date")).alias("age")
+    checks = checks.select("meter_id", "forecast_date", "ks_statistic", "drift_detected", age)
     detected = F.col("drift_detected").eqNullSafe(True)
-    calm_date = F.when(~detected, F.col("forecast_date"))
     runs = (
-        with_running_max(checks, ["meter_id"], "forecast_date", calm_date, "last_calm")
+        with_running_max(checks, ["meter_id"], "age", F.when(~detected, F.col("age")), "next_calm")
         .where(detected)
-        .groupBy("meter_id", "last_calm")
+        .groupBy("meter_id", "next_calm")
         .agg(
             F.min("forecast_date").alias("first_date"),
             F.max("forecast_date").alias("last_date"),
@@ -129,9 +129,7 @@ def episodes(checks: DataFrame) -> DataFrame:
             F.max(finite("ks_statistic")).alias("max_statistic"),
         )
     )
-    newest = checks.groupBy("meter_id").agg(F.max("forecast_date").alias("last_date"), F.lit(True).alias("is_open"))
-    marked = runs.join(newest, ["meter_id", "last_date"], "left").fillna({"is_open": False})
-    return marked.select("meter_id", "first_date", "last_date", "n_checks", "max_statistic", "is_open")
+    return runs.withColumn("is_open", F.isnull("next_calm")).drop("next_calm")
 
 
 def fleet_drift(gold: DataFrame, run_time: datetime, days: int = HISTORY_DAYS) -> DataFrame:
