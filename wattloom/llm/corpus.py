@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.operators.skew import MOST_LOOKUP_ROWS, spread_join
 from wattloom.session import overridden
 from wattloom.sources.folders import materialize
 
@@ -44,6 +45,16 @@ def attach(texts: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     return texts.join(facts.hint("shuffle_hash"), "doc_id", how)
 
 
+def look_up(docs: DataFrame, groups: DataFrame, key: str, how: str = "inner", n_groups: int | None = None) -> DataFrame:
+    """Join documents to a short row per group, such as their source, without giving a group to one task.
+
+    The groups are counted, unless ``n_groups`` is known. Few are broadcast; of many, the heavy ones are split.
+    """
+    if (groups.count() if n_groups is None else n_groups) <= MOST_LOOKUP_ROWS:
+        return docs.join(F.broadcast(groups), key, how)
+    return spread_join(docs, groups, [key], "doc_id", how)
+
+
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared scratch space, and let Spark free the shuffles that made them.
 

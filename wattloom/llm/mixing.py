@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.corpus import WORD, settle, texts_of
-from wattloom.operators.skew import broadcast_if_small
+from wattloom.llm.corpus import WORD, look_up, settle, texts_of
 
 
 def document_sizes(docs: DataFrame, source: str = "source") -> DataFrame:
@@ -52,9 +51,9 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_pass
 
 
 def with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add the ``source_size`` and ``target`` of each row's source."""
-    known = broadcast_if_small(targets.withColumnRenamed("source", "target_source"))
-    return rows.join(known, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
+    """Add the ``source_size`` and ``target`` of each document's source. Inside a struct, null matches null."""
+    key = {"source_key": F.struct("source")}
+    return look_up(rows.withColumns(key), targets.withColumns(key).drop("source"), "source_key").drop("source_key")
 
 
 def fair_mix(sizes: DataFrame, targets: DataFrame, budget: float, seed: int = 0) -> DataFrame:

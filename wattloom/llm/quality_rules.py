@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.corpus import WORD, settle, texts_of
+from wattloom.llm.corpus import WORD, look_up, settle, texts_of
 from wattloom.llm.robust_covariance import chi_square_quantile, fit_cohorts, with_squared_distance
-from wattloom.operators.skew import broadcast_if_small
 
 # The characters that are counted in each text.
 CHARACTER_COUNTS = {"n_symbols": "[#*$%&|<>]", "n_capitals": r"\p{Lu}", "n_digits": "[0-9]"}
@@ -54,12 +53,12 @@ def judge_quality(
 
     passed = measured.where("NOT base_failed")
     choices = settle(_choose_cohorts(passed, levels, min_cohort), "cohorts")
-    needed = broadcast_if_small(choices.select("cohort"))
-    points = passed.withColumn("cohort", F.explode(F.array(*levels))).join(needed, "cohort", "semi")
+    needed = settle(choices.select("cohort").distinct(), "needed-cohorts")
+    points = look_up(passed.withColumn("cohort", F.explode(F.array(*levels))), needed, "cohort")
     estimates = fit_cohorts(points, list(COORDINATES.values()), support)
 
-    per_group = broadcast_if_small(settle(choices.join(estimates, "cohort"), "estimates"))
-    placed = with_squared_distance(measured.join(per_group, levels[0], "left"), len(COORDINATES))
+    per_group = settle(choices.join(estimates, "cohort"), "estimates")
+    placed = with_squared_distance(look_up(measured, per_group, levels[0], "left"), len(COORDINATES))
     ordinary = F.coalesce(F.col("squared_distance") <= chi_square_quantile(confidence, len(COORDINATES)), F.lit(True))
     verdict = (~F.col("base_failed") & ordinary).alias("kept")
     return placed.select("doc_id", *COUNTS, "base_failed", verdict, F.sqrt("squared_distance").alias("distance"))

@@ -1,8 +1,8 @@
 """Minimum-covariance-determinant estimates for many cohorts at once, in Spark SQL alone.
 
 This is the concentration step of Rousseeuw and Van Driessen (1999) from a deterministic start, with
-a ridge as in Boudt et al. (2020). Points have a ``cohort`` and coordinates ``x0, x1, ...``. An
-estimate has a centre ``m0, m1, ...`` and the Cholesky factor ``l0_0, l1_0, ...`` of its covariance.
+a ridge as in Boudt et al. (2020). Points have a ``doc_id``, a ``cohort`` and coordinates ``x0, x1, ...``.
+An estimate has a centre ``m0, m1, ...`` and the Cholesky factor ``l0_0, l1_0, ...`` of its covariance.
 Only sums are shuffled, so a cohort may be of any size, and estimates stay a table, so there may be
 any number of cohorts.
 """
@@ -14,8 +14,7 @@ from math import exp, lgamma, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.corpus import settle
-from wattloom.operators.skew import MOST_LOOKUP_ROWS
+from wattloom.llm.corpus import look_up, settle
 
 # Points whose squared distances differ by less than about one part in so many enter a subset together.
 SHELLS_PER_UNIT = 64
@@ -47,8 +46,8 @@ def fit_cohorts(points: DataFrame, ridges: Sequence[float], support: float) -> D
     """
     moving, done = settle(_start(points, ridges), "estimates"), []
     while n_moving := moving.count():
-        known = F.broadcast(moving) if n_moving <= MOST_LOOKUP_ROWS else moving
-        stepped = settle(_concentrate(points.join(known, "cohort"), ridges, support), "estimates")
+        placed = look_up(points, moving, "cohort", n_groups=n_moving)
+        stepped = settle(_concentrate(placed, ridges, support), "estimates")
         done.append(stepped.where("NOT improved"))
         moving = stepped.where("improved")
     return reduce(DataFrame.unionByName, done, moving).drop("improved")
