@@ -43,7 +43,7 @@ def test_relays_deliver_the_same_records_in_fewer_packets(spark, monkeypatch):
     def delivered() -> tuple[int, list]:
         packets = records.scatter(spark.range(0, 20_000, 1, 20), emit, records.SPAN, 22).toArrow()
         rows = packets.to_batches(max_chunksize=1)
-        found = [(row["part"][0].as_py(), span) for row in rows for span in records.unpack([row], records.SPAN).tolist()]
+        found = [(row["part"][0].as_py(), own) for row in rows for own in records.unpack([row], records.SPAN).tolist()]
         return len(packets), sorted(found)
 
     n_direct, wanted = delivered()
@@ -122,7 +122,9 @@ def test_groups_are_the_same_without_counting_links(spark, monkeypatch, pivot_pa
     assert by_id(found, "n_shingles", "component_id") == {doc_id: row[:2] for doc_id, row in wanted.items()}
 
 
-def test_a_close_knit_group_is_connected_through_few_of_its_pairs(spark, monkeypatch):
+@pytest.fixture
+def n_multiplied_links(monkeypatch):
+    """Tells how many links have been found by multiplying tiles."""
     products, multiply = [], jaccard_join._multiply_blocks
 
     def recorded(*arguments):
@@ -130,10 +132,30 @@ def test_a_close_knit_group_is_connected_through_few_of_its_pairs(spark, monkeyp
         return products[-1]
 
     monkeypatch.setattr(jaccard_join, "_multiply_blocks", recorded)
+    return lambda: sum(links.agg(F.sum("n_links")).first()[0] or 0 for links in products)
+
+
+def test_a_close_knit_group_is_connected_through_few_of_its_pairs(spark, n_multiplied_links):
     texts = {doc_id: f"{prose(1, 60)} page{doc_id}" for doc_id in range(2000)}
     found = jaccard_components(frame_of(spark, texts), tile_rows=64, count_links=False)
     assert by_id(found, "component_id") == dict.fromkeys(texts, (0,))
-    assert sum(links.agg(F.sum("n_links")).first()[0] or 0 for links in products) < len(texts) ** 2 / 50
+    assert n_multiplied_links() < len(texts) ** 2 / 50
+
+
+def test_the_links_of_a_close_knit_group_are_counted_without_its_pairs(spark, n_multiplied_links):
+    texts = {doc_id: f"{prose(1, 60)} page{doc_id}" for doc_id in range(2000)}
+    found = jaccard_components(frame_of(spark, texts), tile_rows=64)
+    assert by_id(found, "component_id", "n_links") == dict.fromkeys(texts, (0, len(texts) - 1))
+    assert n_multiplied_links() == 0
+
+
+def test_links_within_between_and_around_cliques_count_once(spark, n_multiplied_links):
+    bases = [prose(1, 60, 60), edited(prose(1, 60, 60), 1, 7), prose(2, 60, 60)]
+    texts = {seed: edited(bases[seed % 3], seed, seed % 7) for seed in range(240)}
+    wanted = brute_force.near_duplicates(texts, 2, 75)
+    found = jaccard_components(frame_of(spark, texts), shingle_words=2, threshold=0.75, tile_rows=16)
+    assert by_id(found, "n_shingles", "component_id", "n_links") == wanted
+    assert 0 < n_multiplied_links() < 0.75 * sum(n_links for *_, n_links in wanted.values())
 
 
 def test_a_long_chain_becomes_one_component(spark):

@@ -9,7 +9,8 @@ can only link if they overlap in a share ``threshold`` of each, and that bound p
    columns with the same first row, their *leader*, make one block, so a row is in few blocks.
 4. Blocks are cut into tiles of bounded size, and tiles are multiplied in pairs. A product is
    reduced on the spot to link counts and a spanning forest: pairs never become Spark rows.
-5. If only the groups are wanted, rows of a crowded block that are already connected aren't multiplied.
+5. Rows of a crowded block aren't multiplied with each other if they are known to link, or, where only
+   the groups are wanted, to be connected.
 """
 
 from collections.abc import Iterator
@@ -58,9 +59,9 @@ def jaccard_components(
     Null, empty and blank texts have none and link with nothing. A similarity exactly at the
     threshold links. See :mod:`wattloom.llm` for odd rows.
 
-    Counting the links of a group of different near copies costs the square of its size. Without
-    ``count_links``, ``n_links`` is left out and the components are the same, but a close-knit group
-    costs in proportion to its size.
+    Near copies within half the allowed distance of their common text cost in proportion to their
+    number. Each looser one is compared with its whole group to count its links. Without ``count_links``,
+    ``n_links`` is left out and the components are the same, which spares most of those comparisons too.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word at least, and the threshold must be above 0 and at most 1")
@@ -75,8 +76,7 @@ def jaccard_components(
     blocks = settle(_blocks(matrix, share), "blocks")
     places = blocks.withColumn("leader", F.explode("leaders"))
     if count_links:
-        earlier = F.expr("filter(leaders, other -> other < leader)")
-        links = _multiply_blocks(matrix, places, share, tile_rows, passive=F.lit(False), earlier_blocks=earlier)
+        links = _counted_links(matrix, places, share, tile_rows)
         degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
         sets = sets.join(degrees, "doc_id", "left").withColumn("n_links", F.expr("copies - 1 + coalesce(n_links, 0)"))
     else:
@@ -176,6 +176,58 @@ def _n_tiles(chosen: Column, tile_rows: int) -> Column:
     return F.least(F.ceil(F.greatest(n_entries / TILE_ENTRIES, n_rows / tile_rows)), n_rows)
 
 
+def _crowds(places: DataFrame, tile_rows: int) -> DataFrame:
+    """The crowded blocks, with the number of tiles that each fills as ``crowd``."""
+    sized = places.groupBy("leader").agg(_n_tiles(F.lit(True), tile_rows).alias("crowd"))
+    return settle(sized.where(F.col("crowd") > CROWDED_TILES), "crowded-blocks")
+
+
+def _with_largest(places: DataFrame, group: str) -> DataFrame:
+    """Add ``in_largest``: whether a row's ``group`` has the most rows of its block. Null is no group."""
+    groups = places.dropna(subset=group).groupBy("leader", group).count()
+    largest = groups.groupBy("leader").agg(F.max_by(group, F.struct("count", group)).alias("largest"))
+    marked = spread_join(places, largest, ["leader"], "doc_id", "left")
+    return settle(marked.withColumn("in_largest", F.expr(f"({group} = largest) IS TRUE")), "grouped-places")
+
+
+def _counted_links(matrix: DataFrame, places: DataFrame, share: Fraction, tile_rows: int) -> DataFrame:
+    """Every link, counted once for each of its rows. Those within a clique are counted from its size."""
+    crowds = _crowds(places, tile_rows)
+    if crowds.isEmpty():
+        earlier = F.expr("filter(leaders, other -> other < leader)")
+        return _multiply_blocks(matrix, places, share, tile_rows, F.lit(False), earlier)
+
+    crowded = spread_join(places.select("doc_id", "leader"), crowds, ["leader"], "doc_id", "inner")
+    cliques = settle(_cliques(settle(attach(matrix, crowded, "inner"), "crowded-rows"), share), "cliques")
+    totals = cliques.groupBy("clique").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total"))
+    within = spread_join(cliques, totals, ["clique"], "doc_id", "inner")
+
+    places = _with_largest(settle(attach(places, cliques.drop("copies")), "places"), "clique")
+    # To its members, a clique is a block that comes before all others.
+    earlier = F.expr("filter(leaders, other -> other < leader OR other = clique)")
+    across = _multiply_blocks(matrix, places, share, tile_rows, F.col("in_largest"), earlier)
+    return across.unionByName(within.selectExpr("doc_id", "root", "total - copies AS n_links"))
+
+
+def _cliques(crowded: DataFrame, share: Fraction) -> DataFrame:
+    """The rows that lie close to the centre of a crowded block, with that block's leader as their ``clique``.
+
+    Jaccard distance is a metric, so rows within half the allowed distance of one set all link to each
+    other. A centre has the columns of most rows in one tile. Its choice decides the cost, never the result.
+    """
+    voters = crowded.where(F.pmod(F.xxhash64("doc_id", "leader"), F.col("crowd")) == 0)
+    voters = voters.withColumn("n_voters", F.count("*").over(Window.partitionBy("leader")))
+    votes = voters.withColumn("shingle", F.explode("shingles")).groupBy("leader", "n_voters", "shingle").count()
+    centres = votes.where("2 * count > n_voters").groupBy("leader").agg(F.collect_list("shingle").alias("centre"))
+
+    # The least overlap, as a share of both sizes together, of sets with a similarity of (1 + share) / 2.
+    least = (1 + share) / (3 + share)
+    overlap = F.size(F.array_intersect("shingles", "centre")).cast("long")
+    is_close = overlap * least.denominator >= (F.col("size") + F.size("centre")) * least.numerator
+    close = spread_join(crowded, centres, ["leader"], "doc_id", "inner").where(is_close)
+    return close.groupBy("doc_id", "copies").agg(F.max_by("leader", F.struct("crowd", "leader")).alias("clique"))
+
+
 def _spanning_links(matrix: DataFrame, places: DataFrame, share: Fraction, tile_rows: int) -> DataFrame:
     """Links enough to connect whatever all links connect.
 
@@ -188,8 +240,7 @@ def _spanning_links(matrix: DataFrame, places: DataFrame, share: Fraction, tile_
         anywhere = F.array().cast("array<long>")
         return _multiply_blocks(matrix, rows, share, tile_rows, passive, anywhere).select("doc_id", "root")
 
-    crowds = places.groupBy("leader").agg(_n_tiles(F.lit(True), tile_rows).alias("crowd"))
-    crowds = settle(crowds.where(F.col("crowd") > CROWDED_TILES), "crowded-blocks")
+    crowds = _crowds(places, tile_rows)
     if crowds.isEmpty():
         return multiplied(places, F.lit(False))
 
@@ -199,10 +250,7 @@ def _spanning_links(matrix: DataFrame, places: DataFrame, share: Fraction, tile_
 
     crowded = places.where("crowd IS NOT NULL").join(roots, "doc_id", "left")
     crowded = settle(crowded.withColumn("root", F.coalesce("root", "doc_id")), "crowded-places")
-    groups = crowded.groupBy("leader", "root").count()
-    largest = groups.groupBy("leader").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-    crowded = settle(spread_join(crowded, largest, ["leader"], "doc_id", "inner"), "crowded-places")
-    return roots.unionByName(multiplied(crowded, F.col("root") == F.col("largest")))
+    return roots.unionByName(multiplied(_with_largest(crowded, "root"), F.col("in_largest")))
 
 
 def _multiply_blocks(
