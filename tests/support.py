@@ -98,8 +98,8 @@ def recorded_writes():
 def _database(data_dir: str):
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for spec in SNAPSHOT_TABLES:
-        connection.read_parquet(f"{data_dir}/{spec.name}.parquet").create_view(spec.name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
