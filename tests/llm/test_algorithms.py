@@ -87,6 +87,22 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     assert np.diff(gains) == pytest.approx(np.diff(likelihoods))
 
 
+def test_words_that_choose_together_each_get_the_gain_of_moving_alone():
+    words, classes = np.random.default_rng(1).zipf(1.4, 400) % 40, np.arange(40) % 4
+    word_pairs, members = np.zeros((40, 40)), np.eye(4)[classes]
+    np.add.at(word_pairs, (np.roll(words, 1), words), 1)
+
+    def likelihood_with(word: int, own_class: int) -> float:
+        moved = np.eye(4)[np.where(np.arange(40) == word, own_class, classes)]
+        return exchange_clustering.likelihood(moved.T @ word_pairs @ moved)
+
+    pairs, loops = members.T @ word_pairs @ members, word_pairs.diagonal()
+    others = word_pairs - np.diag(loops)
+    gains = exchange_clustering._gains_from(classes, pairs, pairs.sum(0), others @ members, others.T @ members, loops)
+    likelihoods = [[likelihood_with(word, own_class) for own_class in range(4)] for word in range(40)]
+    assert np.diff(gains) == pytest.approx(np.diff(likelihoods), abs=1e-9)
+
+
 def test_the_sum_of_squares_identity_gives_every_pairwise_interaction():
     random = np.random.default_rng(2)
     model = FactorisationMachine(0.3, random.normal(size=10), random.normal(0, 0.5, (3, 10)))

@@ -41,9 +41,21 @@ def test_a_score_is_the_product_of_transitions_and_emissions(spark, grammar_mode
     assert scores[1][0] > max(scores[2][0], scores[3][0]) + 2 and (scores[3][1], scores[4][1]) == (3, 1)
 
 
-def test_words_that_tasks_do_not_hold_are_scored_just_the_same(spark):
+def test_every_word_of_a_large_vocabulary_is_clustered_by_its_own_contexts(spark):
+    # Made-up words that are equally rare and end alike, so that only their neighbours tell the two kinds apart.
+    nouns, verbs = ([f"{kind}{number}xx" for number in range(6000)] for kind in "nv")
+    texts = [f"the {noun} sleeps " * 40 for noun in nouns] + [f"we {verb} gladly " * 40 for verb in verbs]
+    model = train_class_model(frame_of(spark, dict(enumerate(texts))))
+    probes = {number: f"the {word} sleeps" for number, word in enumerate(nouns + verbs)}
+    scores = by_id(score_documents(frame_of(spark, probes), model), "score")
+    scores = [scores[number][0] for number in probes]
+    assert min(scores[: len(nouns)]) > max(scores[len(nouns) :]) + 2
+
+
+@pytest.mark.parametrize("sweeps", [0, 1])
+def test_words_that_tasks_do_not_hold_are_scored_just_the_same(spark, sweeps):
     docs = frame_of(spark, {number: prose(number, 80) for number in range(40)})
-    models = [train_class_model(docs.where("doc_id < 30"), 4, 10, held, sweeps=0) for held in (10, 10_000)]
+    models = [train_class_model(docs.where("doc_id < 30"), 4, held, sweeps=sweeps) for held in (10, 10_000)]
     few, every = (by_id(score_documents(docs, model), "n_known", "unigram_score", "score") for model in models)
     assert len(models[0].frequent_words) == 11 < len(models[1].frequent_words)
     assert few == {doc_id: pytest.approx(row) for doc_id, row in every.items()}

@@ -3,9 +3,9 @@
     P(word | previous word) = P(class | previous class) · P(word | class)
 
 Every word of the training texts is counted, and the vocabulary stays a distributed table. Tasks
-hold only its most frequent words; the counts of the others reach them by a join, in which no key
-can be hot. Clustering moves *units*: each frequent word is one, and rarer words, which have too
-little context of their own, move together with those of the same ending.
+hold only its most frequent words; the counts and classes of the others reach them by a join, in which
+no key can be hot. Every word, however rare, is clustered by its own contexts. A word that training
+never saw has none, and is scored in the class that has the most words with its ending.
 """
 
 from collections.abc import Iterator
@@ -21,26 +21,29 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import offsets_of, tally, to_lists
 from wattloom.llm.corpus import settle, texts_of
-from wattloom.llm.exchange_clustering import cluster, contexts_of
+from wattloom.llm.exchange_clustering import BOUNDARY, cluster, contexts_of, held_classes, lanes_for
 from wattloom.llm.records import Batches
 from wattloom.llm.words import chunks, hash_ranges, split_words
 
 # The key of the token that ends each text, and stands before its first word.
-END = 0
+END = BOUNDARY
 # The low bits of a word's key hash its last bytes.
 N_ENDINGS = 1 << 10
 ENDING_BYTES = 2
 TOKENS_AT_ONCE = 1 << 21
 BANDS_PER_DOUBLING = 8
+# A token of a word that tasks don't hold. A neighbour's class is -1 if that is such a word too.
+RARE_FIELDS = ("place", "word", "class_before", "class_after")
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The counts of a trained model. Only ``vocabulary``, a table of ``word`` keys and counts, grows."""
+    """The counts of a trained model. Only ``vocabulary``, a table of ``word`` keys, counts and classes, grows."""
 
     vocabulary: DataFrame
     frequent_words: np.ndarray
     frequent_counts: np.ndarray
+    # The classes of the frequent words, and then those for unknown words of each ending.
     unit_classes: np.ndarray
     class_pairs: np.ndarray
     class_words: np.ndarray
@@ -54,37 +57,45 @@ class ClassModel:
         return int(self.class_words.sum())
 
 
-def train_class_model(
-    docs: DataFrame, n_classes: int = 64, single_words: int = 8192, held_words: int = 1 << 19, sweeps: int = 3
-) -> ClassModel:
-    """Count the words and word pairs of all texts, and cluster the words into ``n_classes``.
+def train_class_model(docs: DataFrame, n_classes: int = 64, held_words: int = 1 << 19, sweeps: int = 3) -> ClassModel:
+    """Count the words and word pairs of all texts, and cluster all words into ``n_classes``.
 
-    Words are lower-cased in A-Z, and each text, even a null or empty one, has an end token. The
-    ``single_words`` most frequent words are clustered one by one; ties go by their hashes. The
-    ``held_words`` most frequent are broadcast, which changes no score. Without texts, the model
-    knows no word. See :mod:`wattloom.llm` for odd rows.
+    Words are lower-cased in A-Z, and each text, even a null or empty one, has an end token. Each class
+    starts with one of the most frequent words, and with the other words of some endings. The ``held_words``
+    most frequent, and at least those first ones, are broadcast, which changes no class and no score.
+    Without texts, the model knows no word. See :mod:`wattloom.llm` for odd rows.
     """
-    if n_classes < 2 or not 0 <= single_words <= held_words:
-        raise ValueError("a model needs two classes, and must hold the words that it clusters singly")
+    if n_classes < 2 or held_words < 0:
+        raise ValueError("a model needs two classes, and can't hold a negative number of words")
     texts = texts_of(docs)
     counted = texts.mapInArrow(_count_words, "word long, count long")
     vocabulary = settle(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    words, counts = _most_frequent(vocabulary, held_words)
-    n_single = min(single_words + 1, len(words))
-    singles = texts.sparkSession.sparkContext.broadcast(words[:n_single])
-
-    def unit_sequences(batches: Batches) -> Iterator[np.ndarray]:
-        known = pd.Index(singles.value)
-        return (_units(keys, known.get_indexer(keys), n_single) for keys in _token_loads(batches))
-
-    n_units = n_single + N_ENDINGS
-    classes, class_pairs = cluster(contexts_of(texts, unit_sequences, n_units), n_units, n_classes, sweeps)
-
-    seen = counts[:n_single] > 0
-    unit_words = np.concatenate([seen, -np.bincount(words[:n_single][seen] % N_ENDINGS, minlength=N_ENDINGS)])
-    for ending, n_words in vocabulary.groupBy(F.pmod("word", F.lit(N_ENDINGS))).count().collect():
-        unit_words[n_single + ending] += n_words
-    return ClassModel(vocabulary, words, counts, classes, class_pairs, np.bincount(classes, unit_words, n_classes))
+    words, counts = _most_frequent(vocabulary, max(held_words, n_classes - 1))
+    held = texts.sparkSession.sparkContext.broadcast(words)
+
+    def usual(keys: np.ndarray) -> np.ndarray:
+        return _first_classes(keys, n_classes)
+
+    def start(batches: Batches) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(held.value)
+        for batch in batches:
+            keys = batch["word"].to_numpy()
+            ranks = known.get_indexer(keys)
+            first = np.where((ranks >= 0) & (ranks < n_classes), ranks, usual(keys))
+            yield pa.record_batch({"word": keys, "rank": ranks, "class": first})
+
+    n_lanes = lanes_for(*vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first())
+    contexts = contexts_of(texts, _token_loads, words, counts, n_lanes)
+    classes = settle(vocabulary.mapInArrow(start, "word long, rank long, class long"), "word-classes")
+    classes, class_pairs = cluster(contexts, classes, usual, n_lanes, n_classes, sweeps)
+
+    by_ending = np.zeros((N_ENDINGS, n_classes), np.int64)
+    for ending, own_class, n_words in classes.groupBy(F.pmod("word", F.lit(N_ENDINGS)), "class").count().collect():
+        by_ending[ending, own_class] = n_words
+    of_words, unseen = by_ending[:, 1:], _first_classes(np.arange(N_ENDINGS), n_classes)
+    unit_classes = np.append(held_classes(classes), np.where(of_words.any(axis=1), 1 + of_words.argmax(axis=1), unseen))
+    vocabulary = vocabulary.join(classes.drop("rank").hint("shuffle_hash"), "word")
+    return ClassModel(vocabulary, words, counts, unit_classes, class_pairs, by_ending.sum(axis=0))
 
 
 def score_documents(docs: DataFrame, model: ClassModel, smoothing: float = 0.5) -> DataFrame:
@@ -103,31 +114,44 @@ def score_documents(docs: DataFrame, model: ClassModel, smoothing: float = 0.5)
     steps = np.log10(pairs / pairs.sum(axis=1, keepdims=True) / class_mass)
     held = docs.sparkSession.sparkContext.broadcast((model.frequent_words, model.frequent_counts, model.unit_classes))
 
+    def terms_of(counts: np.ndarray) -> dict[str, np.ndarray]:
+        known = (counts > 0).astype(np.int64)
+        return {"n_known": known, "unigram": np.log10(counts + 1), "emitted": np.log10(counts + smoothing)}
+
     def score_frequent(batches: Batches) -> Iterator[pa.RecordBatch]:
         words, counts, classes = held.value
-        known = pd.Index(words)
-        # The added last entry answers for rare words, whose rank is -1.
-        terms = {"n_known": counts > 0, "unigram": np.log10(counts + 1), "emitted": np.log10(counts + smoothing)}
-        terms = {name: np.append(values, 0) for name, values in terms.items()}
+        # The added last entries answer for rare words, whose rank is -1.
+        known, classes, known_steps = pd.Index(words), np.append(classes[: len(words)], -1), np.pad(steps, (0, 1))
+        terms = {name: np.append(values, 0) for name, values in terms_of(counts).items()}
         for chunk in chunks(batches):
             keys, lengths = _tokens(chunk.texts)
             ranks, firsts = known.get_indexer(keys), offsets_of(lengths)[:-1]
-            path = classes[_units(keys, ranks, len(classes) - N_ENDINGS)]
-            per_token = {"steps": steps[np.roll(path, 1), path]} | {name: terms[name][ranks] for name in terms}
+            path, places = classes[ranks], np.flatnonzero(ranks < 0)
+            per_token = {"steps": known_steps[np.roll(path, 1), path]} | {name: terms[name][ranks] for name in terms}
             sums = {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
-            rare = to_lists(keys[ranks < 0], np.add.reduceat(ranks < 0, firsts))
+            rare = pa.StructArray.from_arrays([places, keys[places], path[places - 1], path[places + 1]], RARE_FIELDS)
+            rare = to_lists(rare, np.add.reduceat(ranks < 0, firsts))
             yield pa.record_batch({"doc_id": chunk.doc_ids, "n_tokens": lengths, **sums, "rare": rare})
 
-    schema = "doc_id long, n_tokens long, steps double, n_known long, unigram double, emitted double, rare array<long>"
+    def score_rare(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # Rows come in the order of the texts, so a rare word before a rare word is the row before.
+        ending_classes, last = held.value[2][-N_ENDINGS:], BOUNDARY
+        for batch in filter(len, batches):
+            doc_ids, keys, before, after, counts, own = (column.to_numpy() for column in batch.columns)
+            own = np.where(own < 0, ending_classes[keys % N_ENDINGS], own)
+            before, last = np.where(before < 0, np.append(last, own[:-1]), before), own[-1]
+            both_steps = steps[before, own] + np.where(after < 0, 0, steps[own, after])
+            yield pa.record_batch({"doc_id": doc_ids, "steps": both_steps, **terms_of(counts)})
+
+    sums = "steps double, n_known long, unigram double, emitted double"
+    rare_type = ", ".join(f"{name}: long" for name in RARE_FIELDS)
+    schema = f"doc_id long, n_tokens long, {sums}, rare array<struct<{rare_type}>>"
     partial = settle(texts_of(docs).mapInArrow(score_frequent, schema), "partial-scores")
-    rare = partial.select("doc_id", F.explode("rare").alias("word"))
-    rare = rare.join(model.vocabulary.hint("shuffle_hash"), "word", "left").fillna({"count": 0})
-    rare_terms = rare.select(
-        "doc_id",
-        (F.col("count") > 0).cast("long").alias("n_known"),
-        F.log10(F.col("count") + 1).alias("unigram"),
-        F.log10(F.col("count") + smoothing).alias("emitted"),
-    )
+    rare = partial.select("doc_id", F.inline("rare"))
+    rare = rare.join(model.vocabulary.hint("shuffle_hash"), "word", "left").fillna({"count": 0, "class": -1})
+    rare = rare.repartition("doc_id").sortWithinPartitions("doc_id", "place")
+    rare = rare.select("doc_id", "word", "class_before", "class_after", "count", "class")
+    rare_terms = rare.mapInArrow(score_rare, f"doc_id long, {sums}")
     scores = partial.drop("rare").unionByName(rare_terms, allowMissingColumns=True).groupBy("doc_id")
     scores = scores.agg(
         F.sum("n_tokens").alias("n_tokens"),
@@ -164,7 +188,7 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(vocabulary: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of the end token, which becomes the boundary unit, and then of the most frequent words.
+    """The keys and counts of the end token, and then of the most frequent words.
 
     A histogram of the counts rules out the rare words first, so that no task is sent every partition's best.
     """
@@ -179,6 +203,5 @@ def _most_frequent(vocabulary: DataFrame, n_words: int) -> tuple[np.ndarray, np.
     return ranked["word"].to_numpy(), ranked["count"].to_numpy()
 
 
-def _units(keys: np.ndarray, ranks: np.ndarray, n_single: int) -> np.ndarray:
-    endings = keys.astype(np.int32) & (N_ENDINGS - 1)
-    return np.where((ranks >= 0) & (ranks < n_single), ranks.astype(np.int32), n_single + endings)
+def _first_classes(keys: np.ndarray, n_classes: int) -> np.ndarray:
+    return 1 + keys % N_ENDINGS % (n_classes - 1)

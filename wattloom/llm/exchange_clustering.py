@@ -1,73 +1,146 @@
 """Distributed exchange clustering for class bigram models (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
-Each task holds the neighbour counts of some units, and moves one after the other to the class that
-raises the likelihood most. It can't see what other tasks move meanwhile, so only half of the units
-move before the class counts are gathered anew, and a step that lowers the likelihood is undone.
+Every word moves by its own contexts. The counts of word pairs and the words' classes are tables, which
+each step joins and sums to every word's neighbours by class. The words are dealt into lanes, and a lane
+moves its words to the classes that raise the likelihood most. It can't see what other lanes move
+meanwhile, so only half of the words move before the counts are gathered anew, and a step that lowers
+the likelihood is undone, and tried again with fewer words at a time.
+
+Likelihood alone would fit rare words to their chance neighbours. So a word takes another class than its
+usual one only if that gains more than it costs to name the class, the logarithm of their number.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import tally
+from wattloom.llm.arrays import changes, from_lists, offsets_of, portions, tally, to_lists
 from wattloom.llm.corpus import settle
 from wattloom.llm.records import Batches, Routed, records_of, scatter, unpack
-from wattloom.session import shuffle_partitions
+from wattloom.llm.words import mix
 
-# The unit between texts. It has the class of the same number to itself.
+# The key of the token between texts. It has the class of the same number to itself.
 BOUNDARY = 0
-# A neighbour is a unit that follows, or the number of units plus one that precedes.
-PAIR = np.dtype([("unit", "i4"), ("neighbour", "i4"), ("count", "i4")])
-CELLS_PER_TASK = 1 << 23
+# Words that tasks hold go by their rank, which compresses well, and all others by their key.
+PAIR = np.dtype([("word", "i8"), ("neighbour", "i8"), ("precedes", "u1"), ("count", "i4")])
+# The pairs of a word that is more frequent than this are counted by several tasks.
+TOKENS_PER_STRIPE = 1 << 15
+WORDS_PER_LANE, TOKENS_PER_LANE = 1 << 16, 1 << 20
+FEWEST_LANES = 32
+# Undone steps are halved until a sweep would take this many.
+MOST_TURNS = 8
+# Light words choose their classes together: up to so many, with about this share of an average class's tokens.
+WORDS_AT_ONCE, SHARE_AT_ONCE = 512, 1 / 64
+MEMBERS = "lane long, word array<long>, rank array<long>, class array<long>"
+
+
+def lanes_for(n_words: int, n_tokens: int) -> int:
+    return max(FEWEST_LANES, n_words // WORDS_PER_LANE + 1, n_tokens // TOKENS_PER_LANE + 1)
 
 
-def contexts_of(texts: DataFrame, sequences: Callable[[Batches], Iterable[np.ndarray]], n_units: int) -> DataFrame:
-    """Count every unit's neighbours in ``sequences``, which end with the boundary. One row per unit."""
-    n_parts = min(n_units, max(shuffle_partitions(texts.sparkSession), 2 * n_units**2 // CELLS_PER_TASK + 1))
+def contexts_of(
+    texts: DataFrame,
+    sequences: Callable[[Batches], Iterable[np.ndarray]],
+    held_words: np.ndarray,
+    held_counts: np.ndarray,
+    n_lanes: int,
+) -> DataFrame:
+    """Count every word's neighbours in ``sequences`` of keys, which end with the boundary.
+
+    A ``block`` has the ``content`` of one lane's words, and of some stripes of frequent words. It numbers
+    neighbours among ``held_words`` by rank. Further rows list the others that are ``wanted`` from each ``lane``.
+    """
+    held, n_held = texts.sparkSession.sparkContext.broadcast((held_words, held_counts)), len(held_words)
 
     def count(batches: Batches) -> Iterator[Routed]:
-        for units in sequences(batches):
-            pairs, counts = tally(np.roll(units, 1).astype(np.int64) * n_units + units)
-            firsts, seconds = np.divmod(pairs, n_units)
-            for own, other in ((firsts, seconds), (seconds, firsts + n_units)):
-                yield own.view(np.uint64), records_of(PAIR, unit=own, neighbour=other, count=counts)
+        known, held_stripes = pd.Index(held.value[0]), np.append(held.value[1] // TOKENS_PER_STRIPE + 1, 1)
+        for keys in sequences(batches):
+            codes, words = pd.factorize(keys)
+            ranks = known.get_indexer(words)
+            ids, stripes = np.where(ranks < 0, words, ranks), held_stripes[ranks].astype(np.uint64)
+            order = np.argsort(ids)
+            codes, ids, stripes = np.argsort(order)[codes], ids[order], stripes[order]
+            lanes = _lane_of(words[order], n_lanes).view(np.uint64)
+            pairs, counts = tally(np.roll(codes, 1) * len(ids) + codes)
+            ends, hashes = np.divmod(pairs, len(ids)), mix(ids.view(np.uint64))
+            for side, (own, other) in enumerate((ends, ends[::-1])):
+                routes = lanes[own] + hashes[other] % stripes[own]
+                yield routes, records_of(PAIR, word=ids[own], neighbour=ids[other], precedes=side, count=counts)
 
     def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
-        totals, part = np.zeros((n_units // n_parts + 1, 2 * n_units), np.int64), 0
-        for batch in batches:
-            part = batch["part"][0].as_py()
-            for row in range(len(batch)):
-                pairs = unpack([batch[row : row + 1]], PAIR)
-                cells = pairs["unit"].astype(np.int64) // n_parts * 2 * n_units + pairs["neighbour"]
-                np.add.at(totals.ravel(), cells, pairs["count"].astype(np.int64))
-        rows = np.flatnonzero(totals.any(axis=1))
-        neighbours = [np.flatnonzero(totals[row]).astype(np.int32) for row in rows]
-        yield pa.record_batch(
-            {
-                "unit": rows * n_parts + part,
-                "neighbours": pa.array([own.tobytes() for own in neighbours], pa.binary()),
-                "counts": pa.array([totals[row, own].tobytes() for row, own in zip(rows, neighbours)], pa.binary()),
-            }
-        )
-
-    contexts = scatter(texts, count, PAIR, n_parts).mapInArrow(add_up, "unit long, neighbours binary, counts binary")
-    return settle(contexts, "word-contexts")
-
-
-def cluster(contexts: DataFrame, n_units: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Offer every unit a move ``sweeps`` times. Returns the units' classes and the counts of class pairs."""
-    classes = np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1))
-    pairs = _class_pairs(contexts, classes, n_classes)
-    for step in range(2 * sweeps):
-        in_turn = F.pmod(F.xxhash64("unit", F.lit(step // 2)), F.lit(2)) == step % 2
-        moved = _moved(contexts.where(in_turn & (F.col("unit") != BOUNDARY)), classes, pairs)
-        moved_pairs = _class_pairs(contexts, moved, n_classes)
-        if likelihood(moved_pairs) > likelihood(pairs):
-            classes, pairs = moved, moved_pairs
-    return classes, pairs
+        if not (batches := list(batches)):
+            return
+        block, pairs = batches[0]["part"][0].as_py(), unpack(batches, PAIR)
+        batches.clear()
+        (owners, words, _), (others, neighbours, slots) = by_lane(pairs["word"]), by_lane(pairs["neighbour"])
+        looping = pairs["word"] == pairs["neighbour"]
+        loops = np.bincount(owners[looping], pairs["count"][looping], len(words)).astype(np.int64) // 2
+        cells = (2 * owners + pairs["precedes"]) * len(neighbours) + others
+        cells, counts = cells[~looping], pairs["count"][~looping]
+        del pairs, owners, others
+        cells, counts = _sum_by(cells, counts)
+        wanted = neighbours[slots < 0]
+        slots[slots < 0] = n_held + np.arange(len(wanted))
+        lengths = np.bincount(cells // len(neighbours), minlength=2 * len(words))
+        content = _packed(words, loops, lengths, slots.astype(np.int32)[cells % len(neighbours)], counts)
+        rows = [{"block": block, "content": content}]
+        rows += [{"block": block, "lane": to, "wanted": wanted[own].tobytes()} for to, own in _cuts(wanted, n_lanes)]
+        kinds = {"block": pa.int64(), "content": pa.binary(), "lane": pa.int64(), "wanted": pa.binary()}
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+
+    def by_lane(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number the distinct words in the order of their lanes. Also returns their keys, and their ranks or -1."""
+        codes, ids = pd.factorize(ids)
+        ranks = np.where((ids >= 0) & (ids < n_held), ids, -1)
+        keys = np.where(ranks < 0, ids, held.value[0][ranks])
+        order = np.argsort(_lane_of(keys, n_lanes))
+        return np.argsort(order)[codes], keys[order], ranks[order]
+
+    schema = "block long, content binary, lane long, wanted binary"
+    return settle(scatter(texts, count, PAIR, n_lanes).mapInArrow(add_up, schema), "word-contexts")
+
+
+def cluster(
+    contexts: DataFrame, classes: DataFrame, usual: Callable, n_lanes: int, n_classes: int, sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Offer every word a move ``sweeps`` times. Returns the new ``classes`` and the counts of class pairs.
+
+    ``classes`` has each ``word``, its ``rank`` among the held words or -1, and its ``class``.
+    ``usual`` maps an array of words to the classes that are expected of them without contexts.
+    """
+
+    def enlist(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("word")
+        return _members(rows["lane"][0].as_py(), *(rows[name].to_numpy() for name in ("word", "rank", "class")))
+
+    dealt = classes.withColumn("lane", F.pmod(F.shiftright("word", 32), F.lit(n_lanes))).groupBy("lane")
+    members = settle(dealt.applyInArrow(enlist, MEMBERS), "word-classes")
+    lanes = _gathered(contexts, members, n_lanes, n_classes)
+    pairs = _class_pairs(lanes, n_classes)
+    for sweep in range(sweeps):
+        turns = [(1, 2), (0, 2)]
+        while turns:
+            turn, n_turns = turns.pop()
+            moved = _moved(lanes, pairs, usual, sweep, turn, n_turns)
+            moved_lanes = _gathered(contexts, moved, n_lanes, n_classes)
+            moved_pairs = _class_pairs(moved_lanes, n_classes)
+            gain = likelihood(moved_pairs) - likelihood(pairs)
+            if gain > 0:
+                members, lanes, pairs = moved, moved_lanes, moved_pairs
+            elif gain < 0 and n_turns < MOST_TURNS:
+                turns += [(turn, 2 * n_turns), (turn + n_turns, 2 * n_turns)]
+    return _listed(members), pairs
+
+
+def held_classes(classes: DataFrame) -> np.ndarray:
+    """The classes of the held words, by rank. The boundary comes first, even if there are no texts."""
+    held = classes.where("rank > 0").select("rank", "class").toArrow().sort_by("rank")
+    return np.append(BOUNDARY, held["class"].to_numpy()).astype(np.int32)
 
 
 def likelihood(pairs: np.ndarray) -> float:
@@ -79,64 +152,191 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _units_in(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for unit, *packed in zip(*batch.columns):
-            neighbours, counts = (values.as_buffer() for values in packed)
-            yield unit.as_py(), np.frombuffer(neighbours, np.int32), np.frombuffer(counts, np.int64)
+def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(changes(keys[order]))
+    return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
+def _lane_of(words: np.ndarray, n_lanes: int) -> np.ndarray:
+    return (words >> 32) % n_lanes
+
+
+def _cuts(words: np.ndarray, n_lanes: int) -> list[tuple[int, slice]]:
+    """The lanes of words that are ordered by lane, and where each lane's words lie."""
+    lanes, sizes = tally(_lane_of(words, n_lanes))
+    return [(lane, slice(*ends)) for lane, ends in zip(lanes.tolist(), pairwise(offsets_of(sizes).tolist()))]
+
+
+def _packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of integers as a compressed Arrow stream, each in the narrowest type that holds it."""
+    narrow = [own if own.min(initial=0) < 0 else own.astype(np.min_scalar_type(own.max(initial=0))) for own in arrays]
+    batch = pa.record_batch({str(number): to_lists(own, [len(own)]) for number, own in enumerate(narrow)})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(content: pa.BinaryScalar) -> list[np.ndarray]:
+    stream = pa.ipc.open_stream(content.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return [_flat(column).astype(np.int64) for column in stream.read_all().columns]
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return from_lists(lists)[0].to_numpy()
+
 
+def _members(lane: int, words: np.ndarray, ranks: np.ndarray, classes: np.ndarray) -> pa.Table:
+    lists = [to_lists(values, [len(words)]) for values in (words, ranks, classes)]
+    return pa.table([[lane], *lists], ["lane", "word", "rank", "class"])
 
-def _class_pairs(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros((n_classes, n_classes))
-        for unit, neighbours, counts in _units_in(batches):
-            n_following = np.searchsorted(neighbours, len(classes))
-            pairs[classes[unit]] += np.bincount(classes[neighbours[:n_following]], counts[:n_following], n_classes)
-        cells = np.flatnonzero(pairs)
-        yield pa.record_batch({"cell": cells, "count": pairs.ravel()[cells].astype(np.int64)})
 
+def _listed(members: DataFrame) -> DataFrame:
+    return members.select(F.inline(F.arrays_zip("word", "rank", "class")))
+
+
+def _gathered(contexts: DataFrame, members: DataFrame, n_lanes: int, n_classes: int) -> DataFrame:
+    """One row per lane, with its words' neighbours by side and class, and its share of the class ``pairs``."""
+    held = contexts.sparkSession.sparkContext.broadcast(held_classes(_listed(members)))
+    width, class_type = 2 * n_classes, np.min_scalar_type(n_classes)
+
+    def answer(own: pa.Table, asked: pa.Table) -> pa.Table:
+        known, classes = pd.Index(_flat(own["word"])), _flat(own["class"]).astype(class_type)
+        wanted = (np.frombuffer(keys, np.int64) for keys in asked["wanted"].to_pylist())
+        found = pa.array([classes[known.get_indexer(keys)].tobytes() for keys in wanted], pa.binary())
+        return asked.select(["block", "lane"]).append_column("classes", found)
+
+    def sum_by_class(block: pa.Table, answers: pa.Table) -> pa.Table:
+        words, loops, lengths, slots, counts = _unpacked(block["content"][0])
+        answered = np.frombuffer(b"".join(answers.sort_by("lane")["classes"].to_pylist()), class_type)
+        cells = np.repeat(np.arange(len(lengths)) * n_classes, lengths) + np.append(held.value, answered)[slots]
+        totals, rows = np.bincount(cells, counts, len(words) * width).reshape(-1, width), []
+        for lane, own in _cuts(words, n_lanes):
+            cells = np.flatnonzero(totals[own] > 0)
+            gaps, counts = np.diff(cells, prepend=0), totals[own].ravel()[cells].astype(np.int64)
+            rows.append({"lane": lane, "content": _packed(words[own], loops[own], gaps, counts)})
+        return pa.Table.from_pylist(rows)
+
+    def add_up(own: pa.Table, parts: pa.Table) -> pa.Table:
+        words, ranks, classes = (_flat(own[name]) for name in ("word", "rank", "class"))
+        known, loops, found = pd.Index(words), np.zeros(len(words), np.int64), [np.empty((2, 0), np.int64)]
+        for keys, own_loops, gaps, counts in map(_unpacked, parts["content"]):
+            places, (owners, cells) = known.get_indexer(keys), np.divmod(gaps.cumsum(), width)
+            loops[places] += own_loops
+            found.append((places[owners] * width + cells, counts))
+        cells, counts = _sum_by(*map(np.concatenate, zip(*found)))
+        pairs = np.bincount(classes[cells // width] * width + cells % width, counts, n_classes * width)
+        pairs = pairs.reshape(n_classes, width)[:, :n_classes] + np.diag(np.bincount(classes, loops, n_classes))
+        content = _packed(words, ranks, classes, loops, np.diff(cells, prepend=0), counts)
+        pairs = to_lists(pairs.astype(np.int64).ravel(), [pairs.size])
+        return pa.table({"lane": own["lane"], "content": [content], "pairs": pairs})
+
+    def joined(left: DataFrame, right: DataFrame, key: str, combine: Callable, schema: str) -> DataFrame:
+        left = left.select(*[F.col(name).alias(name) for name in left.columns])
+        return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(combine, schema)
+
+    asked = contexts.where("lane IS NOT NULL").select("lane", "block", "wanted")
+    answers = joined(members.drop("rank"), asked, "lane", answer, "block long, lane long, classes binary")
+    blocks = contexts.where("lane IS NULL").select("block", "content")
+    parts = joined(blocks, answers, "block", sum_by_class, "lane long, content binary")
+    lanes = joined(members, parts, "lane", add_up, "lane long, content binary, pairs array<long>")
+    return settle(lanes, "class-contexts")
+
+
+def _class_pairs(lanes: DataFrame, n_classes: int) -> np.ndarray:
     totals = np.zeros(n_classes**2, np.int64)
-    for cell, total in contexts.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").collect():
+    for cell, total in lanes.select(F.posexplode("pairs")).where("col > 0").groupBy("pos").sum("col").collect():
         totals[cell] = total
     return totals.reshape(n_classes, n_classes)
 
 
-def _moved(contexts: DataFrame, classes: np.ndarray, class_pairs: np.ndarray) -> np.ndarray:
-    n_units, n_classes = len(classes), len(class_pairs)
+def _moved(lanes: DataFrame, class_pairs: np.ndarray, usual: Callable, sweep: int, turn: int, n_turns: int) -> DataFrame:
+    """All words' classes after those of one turn have moved. Each sweep deals the turns anew."""
+    n_classes = len(class_pairs)
+    most_tokens = max(1, int(SHARE_AT_ONCE * class_pairs.sum() / n_classes))
 
     def exchange(batches: Batches) -> Iterator[pa.RecordBatch]:
-        pairs, sides, moves = class_pairs.astype(float), np.concatenate([classes, classes + n_classes]), {}
-        sizes = pairs.sum(axis=0)
-        for unit, neighbours, counts in _units_in(batches):
-            old, loops = sides[unit], counts[neighbours == unit].sum()
-            after, before = np.bincount(sides[neighbours], counts, 2 * n_classes).reshape(2, n_classes)
-            after[old] -= loops
-            before[old] -= loops
-            _add_unit(pairs, sizes, old, -after, -before, -loops)
-            new = moves[unit] = 1 + int(np.argmax(_gains(pairs, sizes, after, before, loops)[1:]))
-            _add_unit(pairs, sizes, new, after, before, loops)
-            sides[[unit, unit + n_units]] = new, new + n_classes
-        yield pa.record_batch(
-            {"unit": pa.array(moves.keys(), pa.int64()), "class": pa.array(moves.values(), pa.int64())}
-        )
-
-    moved = classes.copy()
-    for unit, new_class in contexts.mapInArrow(exchange, "unit long, class long").collect():
-        moved[unit] = new_class
-    return moved
-
-
-def _add_unit(pairs: np.ndarray, sizes: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: int) -> None:
-    pairs[to] += after
-    pairs[:, to] += before
-    pairs[to, to] += loops
-    sizes[to] += after.sum() + loops
-
-
-def _gains(pairs: np.ndarray, sizes: np.ndarray, after: np.ndarray, before: np.ndarray, loops: int) -> np.ndarray:
-    """What the likelihood gains if a unit, with these neighbours by class, joins each class."""
-    now, in_rows, in_columns = _x_log_x(pairs), _x_log_x(pairs + after), _x_log_x(pairs + before[:, None])
-    crossing = _x_log_x(pairs.diagonal() + after + before + loops)
-    crossing -= in_rows.diagonal() + in_columns.diagonal() - now.diagonal()
-    growth = _x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes)
-    return (in_rows - now).sum(axis=1) + (in_columns - now).sum(axis=0) + crossing - 2 * growth
+        for lane, content in (row for batch in batches for row in zip(*batch.columns)):
+            words, ranks, classes, loops, gaps, counts = _unpacked(content)
+            pairs, sizes = class_pairs.astype(float), class_pairs.sum(axis=0).astype(float)
+            neighbours = np.bincount(gaps.cumsum(), counts, len(words) * 2 * n_classes).reshape(-1, 2, n_classes)
+            weights = neighbours[:, 0].sum(axis=1).astype(np.int64) + loops
+            turns = mix(words.view(np.uint64) + np.uint64(sweep)) % n_turns
+            in_turn = np.flatnonzero((turns == turn) & (words != BOUNDARY))
+            in_turn = in_turn[np.argsort(-weights[in_turn], kind="stable")]
+            for part in portions(np.maximum(weights[in_turn], -(-most_tokens // WORDS_AT_ONCE)), most_tokens):
+                own = in_turn[part]
+                classes[own] = _exchange(pairs, sizes, neighbours[own], loops[own], classes[own], usual(words[own]))
+            yield from _members(lane.as_py(), words, ranks, classes).to_batches()
+
+    return settle(lanes.select("lane", "content").mapInArrow(exchange, MEMBERS), "word-classes")
+
+
+def _exchange(
+    pairs: np.ndarray, sizes: np.ndarray, neighbours: np.ndarray, loops: np.ndarray, old: np.ndarray, usual: np.ndarray
+) -> np.ndarray:
+    """Choose the best class for each of some words, and book the moves in ``pairs`` and ``sizes``."""
+    after, before = neighbours[:, 0], neighbours[:, 1]
+    gains = _gains_from(old, pairs, sizes, after, before, loops)
+    gains[np.arange(len(old)), usual] += np.log(len(pairs) - 1)
+    new = 1 + gains[:, 1:].argmax(axis=1)
+    moving = new != old
+    after, before, loops = after[moving], before[moving], loops[moving]
+    for to, sign in ((old[moving], -1.0), (new[moving], 1.0)):
+        cells = (to[:, None] * len(pairs) + np.arange(len(pairs))).ravel()
+        rows, columns = (np.bincount(cells, side.ravel(), pairs.size).reshape(pairs.shape) for side in (after, before))
+        own = np.bincount(to, loops, len(pairs))
+        pairs += sign * (rows + columns.T + np.diag(own))
+        sizes += sign * (rows.sum(axis=1) + own)
+    return new
+
+
+def _where(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(marks), marks.shape[1])
+
+
+def _rise(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + more) - _x_log_x(counts)
+
+
+def _gains(
+    pairs: np.ndarray, sizes: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """What the likelihood gains if a word, with these neighbours by class, joins each class.
+
+    ``loops`` counts how often it follows itself. Several words, one to a row, are each judged alone.
+    """
+    shape, after, before, loops = after.shape, np.atleast_2d(after), np.atleast_2d(before), np.atleast_1d(loops)
+    which, weights = pd.factorize(after.sum(axis=1) + loops)
+    gains = -2 * _rise(sizes, weights[:, None])[which]
+
+    # Rare words have few neighbours and share their counts, so each count in each cell is priced once.
+    sides, by_cell = np.hstack([after, before]), np.vstack([pairs.T, pairs])
+    words, cells = _where(sides > 0)
+    which, priced = pd.factorize(sides[words, cells].astype(np.int64) * len(by_cell) + cells)
+    prices = _rise(by_cell[priced % len(by_cell)], priced[:, None] // len(by_cell))
+    starts = np.flatnonzero(changes(words))
+    gains[words[starts]] += np.add.reduceat(prices[which], starts)
+
+    words, to = _where((after > 0) & (before > 0) | (loops > 0)[:, None])
+    inner, out, into = pairs[to, to], after[words, to], before[words, to]
+    gains[words, to] += _rise(inner + out, into + loops[words]) - _rise(inner, into)
+    return gains.reshape(shape)
+
+
+def _gains_from(
+    old: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """The :func:`_gains` of words that are still counted in their ``old`` classes, as if each alone were taken out."""
+    gains, everyone = _gains(pairs, sizes, after, before, loops), np.arange(len(old))
+    staying = 2 * _rise(sizes[old], -after.sum(axis=1) - loops)
+    staying -= _rise(pairs[old, old], -after[everyone, old] - before[everyone, old] - loops)
+    for counts, side, opposite in ((pairs, after, before), (pairs.T, before, after)):
+        words, to = _where(side > 0)
+        cell, lost, won = counts[old[words], to], side[words, to], opposite[words, old[words]]
+        gains[words, to] += _rise(cell - lost, won) - _rise(cell, won)
+        staying -= np.bincount(words, _rise(cell, -lost) * (to != old[words]), len(old))
+    gains[everyone, old] = staying
+    return gains
