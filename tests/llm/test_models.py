@@ -97,3 +97,11 @@ def test_a_text_is_judged_by_its_own_source_unless_that_is_too_small(spark):
         [*rows, *strays, (-4, prose(4, 120), "xx", "rare")], ["doc_id", "text", "lang", "source"]
     )
     assert by_id(judge_quality(docs.coalesce(2)).where("NOT kept")).keys() == {-1, -2, -3}
+
+
+def test_repetition_below_the_base_rule_is_rejected_where_the_cohort_has_none(spark):
+    # Made-up texts, padded on purpose: one with 41% duplicate lines and 41% repeated words, one with 64% and 14%.
+    both = prose(1, 144) + "\nsinta kelo maru venda toli raska meno dula pirta nolo" * 10
+    lines = prose(2, 144) + "\nsinta" * 24
+    docs = frame_of(spark, {seed: prose(seed, 144) for seed in range(3, 200)} | {1: both, 2: lines})
+    assert by_id(judge_quality(docs, group_by=()).where("NOT kept"), "base_failed") == {1: (False,), 2: (False,)}

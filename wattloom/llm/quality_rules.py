@@ -18,8 +18,8 @@ COORDINATES = {
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.06,
     "asin(sqrt(n_digits / word_chars))": 0.09,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
-    "asin(sqrt(n_repeat_words / n_words))": 0.2,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.18,
+    "asin(sqrt(n_repeat_words / n_words))": 0.16,
 }
 
 
