@@ -35,7 +35,7 @@ def test_a_key_of_a_third_of_all_records_is_spread_over_tasks(spark, monkeypatch
     assert max(loads) < 1.5 * sum(loads) / 16
 
 
-def test_relays_deliver_the_same_records_in_fewer_packets(spark, monkeypatch):
+def test_ordinary_rows_deliver_the_same_records_in_one_packet_per_partition(spark, monkeypatch):
     def emit(batches):
         for doc_ids in (batch["id"].to_numpy() for batch in batches):
             yield records.by_document(records.records_of(records.SPAN, doc_id=doc_ids, start=doc_ids % 7, end=-doc_ids))
@@ -49,10 +49,10 @@ def test_relays_deliver_the_same_records_in_fewer_packets(spark, monkeypatch):
     n_direct, wanted = delivered()
     monkeypatch.setattr(records, "MOST_DIRECT_PARTITIONS", 1)
     assert (n_direct, len(wanted)) == (20 * 22, 20_000)
-    assert delivered() == (5 * 22, wanted)
+    assert delivered() == (22, wanted)
 
 
-def test_relays_change_no_result(spark, monkeypatch):
+def test_shuffling_ordinary_rows_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(records, "MOST_DIRECT_PARTITIONS", 1)
     texts = random_texts(["a", "é", "a", "é", "\n"], 40)
     docs = frame_of(spark, texts)

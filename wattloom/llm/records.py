@@ -3,25 +3,24 @@
 As Spark rows they would cost several times their size. So each task packs the records that are
 bound for one partition into one binary value, and Spark shuffles those. The number of partitions
 follows the number of records, which bounds the memory of the tasks that unpack them. With very many
-partitions a task would have next to nothing for each, so records then travel in two hops.
+partitions a task would have next to nothing for each, so records then travel as ordinary rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise, starmap
-from math import isqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattloom.llm.arrays import changes, merge_spans, offsets_of, over_runs, runs, to_lists
 from wattloom.llm.words import mix
 from wattloom.session import shuffle_partitions
 
 RECORDS_PER_TASK = 1 << 20
-# Up to this many partitions, a full load has over a hundred records for each, and is sent directly.
+# Up to this many partitions, a full load has over a hundred records for each, and is sent in packets.
 MOST_DIRECT_PARTITIONS = 1 << 13
 # A group of alike records is hot if one task has more than this many of them at once.
 HOT_GROUP = 4
@@ -72,7 +71,7 @@ def scatter(
         # Salts depend on which rows meet in a load, so a retried task must see its rows in the same order.
         rows = rows.sortWithinPartitions(*[name for name, kind in rows.dtypes if kind in ("bigint", "int")])
     if n_partitions > MOST_DIRECT_PARTITIONS:
-        return _relayed(rows, loads, layout, n_partitions)
+        return _sent_as_rows(rows, loads, layout, n_partitions)
     return _sent(rows, loads, n_partitions)
 
 
@@ -132,28 +131,25 @@ def _sent(rows: DataFrame, loads: Callable[[Batches], Iterable[Addressed]], n_pa
     return packed.repartitionById(n_partitions, "part")
 
 
-def _relayed(
+def _sent_as_rows(
     rows: DataFrame, loads: Callable[[Batches], Iterable[Addressed]], layout: np.dtype, n_partitions: int
 ) -> DataFrame:
-    """Deliver what :func:`_sent` would, while each task writes to only about √n of the n partitions.
-
-    Consecutive partitions form groups. A task sends all it has for a group to one relay there, which
-    deals it out. The task's number alone chooses the relay, so a retry chooses the same one.
-    """
-    width = isqrt(n_partitions - 1) + 1
-    labelled = np.dtype([("part", "u4"), ("record", layout)])
-
-    def label(records: np.ndarray, picks: np.ndarray, parts: np.ndarray) -> Addressed:
-        relays = parts - parts % width + TaskContext.get().partitionId() % width
-        return records_of(labelled, part=parts, record=records.take(picks)), np.arange(len(parts)), relays
-
-    def deal_out(batches: Batches) -> Iterator[Addressed]:
-        arrived = (unpack([batch], labelled) for batch in batches)
-        for parts, records in _in_loads((each["part"], each["record"]) for each in arrived):
-            yield records, np.arange(len(parts)), parts
-
-    at_relays = _sent(rows, lambda batches: starmap(label, loads(batches)), width * width)
-    return _sent(at_relays, deal_out, n_partitions)
+    """Deliver what :func:`_sent` would, but let Spark shuffle a row per record, and pack them on arrival."""
+    # Spark has no unsigned integers, so each field travels as the signed one with the same bits.
+    signed = {name: np.dtype(f"i{layout[name].itemsize}") for name in layout.names}
+    schema = pa.schema({"part": pa.int32()} | {name: pa.from_numpy_dtype(kind) for name, kind in signed.items()})
+
+    def to_columns(records: np.ndarray, picks: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+        fields = [records[name][picks].view(kind) for name, kind in signed.items()]
+        return pa.record_batch([parts.astype(np.int32), *fields], schema=schema)
+
+    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            records = records_of(layout, **{name: batch[name].to_numpy().view(layout[name]) for name in signed})
+            yield _packed(records, np.arange(len(records)), batch["part"].to_numpy())
+
+    columns = rows.mapInArrow(lambda batches: starmap(to_columns, loads(batches)), from_arrow_schema(schema))
+    return columns.repartitionById(n_partitions, "part").mapInArrow(pack, "part int, payload binary")
 
 
 def _in_loads(parts: Iterable[Routed]) -> Iterator[Routed]:
