@@ -171,7 +171,7 @@ def certain_secrets(text: str | None) -> tuple:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = ("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
     spans = sorted(
-        (match.start(group), rule_no, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rule_no, f"{kind}:{match.start()}:{match.end()}")
         for rule_no, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

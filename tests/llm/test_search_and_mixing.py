@@ -5,7 +5,8 @@ from random import Random
 
 import pytest
 
-from tests.llm.corpora import frame_of
+from tests.llm.brute_force import digest
+from tests.llm.corpora import by_id, documents_in, frame_of, write_corpus
 from tests.support import physical_plan, recorded_writes
 from wattloom.llm import mixing, queries
 from wattloom.llm.phrase_index import PositionalIndex
@@ -73,6 +74,24 @@ def test_who_holds_a_secret_decides_what_it_is(spark):
     assert private not in str(found)
 
 
+def test_an_assignment_is_reported_from_its_keyword_to_the_end_of_its_value(spark, tmp_path):
+    # All of these values are made up for the test.
+    cases = {
+        "token=abcdef": (1, 0, 0, "assign:0:12", ""),
+        "token=abcde secret=token:abcdef": (0, 0, 0, "", ""),
+        "token=abc é😀 my_PassWord' : 'hunter22'": (1, 0, 0, "assign:16:37", ""),
+        f"api_key={'0f' * 12} secret:AKIA{'Q7' * 8}": (2, 1, 1, "assign:0:32,hex:8:32,assign:33:60,access:40:60", ""),
+        "passwd=abcdef db://me:Hh4uY7eD0s@host": (1, 0, 0, "assign:0:13", ",login:22:32"),
+        None: (0, 0, 0, "", ""),
+    }
+    folder = write_corpus(tmp_path, list(cases), odd_rows=False)
+    found = by_id(queries.secret_spans(spark, folder), "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    docs = documents_in(folder)
+    assert {docs[doc_id]["text"]: row for doc_id, row in found.items()} == {
+        text: (*counts, digest(certain), certain + added) for text, (*counts, certain, added) in cases.items()
+    }
+
+
 def test_every_stretch_of_the_mix_follows_the_weights_whatever_the_partitioning(spark):
     def mix_of(n_partitions: int) -> list:
         session = spark.newSession()

@@ -91,11 +91,15 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each text holds credentials, and how many of them are live or examples. A source is an owner."""
+    """Where each text holds credentials, and how many of them are live or examples. A source is an owner.
+
+    The span of a certain kind is its whole match, so an assignment's includes the keyword.
+    """
     docs = read_table(spark, data_dir, "documents")
     kind, certain = F.col("kind"), [name for name, rule in RULES.items() if rule.certain]
-    label = F.concat_ws(":", "kind", "start", "end").alias("label")
-    span = F.struct("start", F.array_position(F.lit(list(RULES)), kind).alias("rule_no"), label)
+    start = F.when(kind.isin(certain), F.col("match_start")).otherwise(F.col("start")).alias("start")
+    label = F.concat_ws(":", "kind", start, "end").alias("label")
+    span = F.struct(start, F.array_position(F.lit(list(RULES)), kind).alias("rule_no"), label)
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(spans))["label"], ",")
